@@ -1,6 +1,7 @@
 """Split the inventory into batches and stages for separate runs.
 
-These label inventory rows; they do not schedule anything. Each window runs
+These label inventory rows; they do not schedule anything. Ascending orders put
+NULLs last, as the metastore's backing database does. Each window runs
 over one row per table, so its single window partition is bounded by the
 number of tables, not by the data in them.
 """
@@ -23,13 +24,13 @@ def _check_b(b: int) -> None:
 def batch_by_partition_count(inventory: DataFrame, b: int = 3) -> DataFrame:
     """Deal tables round-robin, largest partition count first: batch = rank % B + 1."""
     _check_b(b)
-    w = Window.orderBy(F.desc("partition_count"), F.asc("fully_qualified_table_name"))
+    w = Window.orderBy(F.desc("partition_count"), F.asc_nulls_last("fully_qualified_table_name"))
     return inventory.withColumn("batch", (F.row_number().over(w) % F.lit(int(b)) + 1).cast("long"))
 
 
 def batch_by_prefix(inventory: DataFrame, b: int | None = None) -> DataFrame:
     """Tables sharing a prefix share a batch: dense rank of the prefix, mod B when given."""
-    g = F.dense_rank().over(Window.orderBy(F.asc("table_prefix")))
+    g = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("table_prefix")))
     if b is None:
         return inventory.withColumn("batch", (g + 1).cast("long"))
     _check_b(b)
@@ -39,7 +40,7 @@ def batch_by_prefix(inventory: DataFrame, b: int | None = None) -> DataFrame:
 def batch_by_create_time(inventory: DataFrame, b: int = 3) -> DataFrame:
     """B nearly equal groups, newest first; batches run from 2 to B + 1."""
     _check_b(b)
-    w = Window.orderBy(F.desc("last_create_time"), F.asc("fully_qualified_table_name"))
+    w = Window.orderBy(F.desc("last_create_time"), F.asc_nulls_last("fully_qualified_table_name"))
     return inventory.withColumn("batch", (F.ntile(int(b)).over(w) + 1).cast("long"))
 
 
@@ -61,7 +62,8 @@ def assign_stages(batched: DataFrame, b: int = 3, s: int = 1) -> DataFrame:
         raise ValueError(f"number of stages must be between 1 and B={b}, got {s!r}")
     per_stage = int(b) // int(s)
     return (batched.withColumn("stage", (F.expr(f"(batch - 1) div {per_stage}") + 1).cast("long"))
-            .orderBy("batch", "table_prefix", "fully_qualified_table_name"))
+            .orderBy(F.asc_nulls_last("batch"), F.asc_nulls_last("table_prefix"),
+                     F.asc_nulls_last("fully_qualified_table_name")))
 
 
 def stage_summary(manifest: DataFrame) -> DataFrame:

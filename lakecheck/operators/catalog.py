@@ -57,12 +57,12 @@ CATALOG_PARTITIONS_AS_OF_SQL = """
 WITH locs AS (SELECT DISTINCT s.LOCATION AS s3_location
               FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID
               WHERE s.LOCATION IS NOT NULL),
-at AS (SELECT s.LOCATION AS s3_location, t.TBL_ID
+located AS (SELECT s.LOCATION AS s3_location, t.TBL_ID
        FROM hms_tbls t JOIN hms_sds s ON s.SD_ID = t.SD_ID),
-tc AS (SELECT s3_location, count(*) AS n FROM at GROUP BY s3_location),
-pc AS (SELECT at.s3_location, count(*) AS n,
-              string_agg(p.PART_NAME, ',' ORDER BY p.PART_NAME COLLATE "C") AS names
-       FROM at JOIN hms_partitions p ON p.TBL_ID = at.TBL_ID GROUP BY at.s3_location)
+tc AS (SELECT s3_location, count(*) AS n FROM located GROUP BY s3_location),
+pc AS (SELECT located.s3_location, count(*) AS n,
+              string_agg(p.PART_NAME, ',' ORDER BY p.PART_NAME) AS names
+       FROM located JOIN hms_partitions p ON p.TBL_ID = located.TBL_ID GROUP BY located.s3_location)
 SELECT l.s3_location, CAST(coalesce(tc.n, 0) AS BIGINT) AS table_count,
        CAST(coalesce(pc.n, 0) AS BIGINT) AS partition_count,
        coalesce(pc.names, '') AS partition_names,

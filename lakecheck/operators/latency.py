@@ -93,8 +93,8 @@ def slowest_tables(stats: DataFrame, k: int = 40) -> DataFrame:
 
     The top-k is taken first (``TakeOrderedAndProject``); only k rows are ranked.
     """
-    top = stats.orderBy(F.desc("max_latency_ms"), F.asc("table_name")).limit(int(k))
-    w = Window.orderBy(F.desc("max_latency_ms"), F.asc("table_name"))
+    top = stats.orderBy(F.desc("max_latency_ms"), F.asc_nulls_last("table_name")).limit(int(k))
+    w = Window.orderBy(F.desc("max_latency_ms"), F.asc_nulls_last("table_name"))
     return top.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
@@ -111,7 +111,7 @@ def latency_report(samples: DataFrame, k: int = 40) -> DataFrame:
     per = (samples.withColumn("period", period).where(F.col("period").isNotNull())
            .groupBy("period", "table_name").agg(*_stats_aggs())
            .select("period", "table_name", *_stats_columns()))
-    w = Window.partitionBy("period").orderBy(F.desc("max_latency_ms"), F.asc("table_name"))
+    w = Window.partitionBy("period").orderBy(F.desc("max_latency_ms"), F.asc_nulls_last("table_name"))
     ranked = per.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= int(k))
     return ranked.select("period", "rank", "table_name", "min_latency_sec", "avg_latency_sec",
                          "max_latency_sec", "min_latency_min", "avg_latency_min", "max_latency_min",

@@ -213,3 +213,45 @@ def declared_layout_partitions(ms: Metastore, listing: DataFrame,
     if with_ids:
         cols = ["TBL_ID"] + cols
     return j.where(keep).select(*cols).distinct()
+
+
+STORAGE_PARTITIONS_CTE = """
+WITH inv AS (
+  SELECT d.NAME || '.' || t.TBL_NAME AS fully_qualified_table_name, d.NAME AS database_name,
+         t.TBL_NAME AS table_name, s.LOCATION AS s3_location,
+         CASE WHEN EXISTS (SELECT 1 FROM hms_partition_keys k WHERE k.TBL_ID = t.TBL_ID) THEN 'Y' ELSE 'N' END
+           AS has_partitions
+  FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID),
+locs AS (
+  SELECT DISTINCT s3_location, regexp_extract(s3_location, '^s3a?://([^/]*)', 1) AS bucket,
+         trim(regexp_extract(s3_location, '^s3a?://[^/]*(.*)$', 1), '/') AS prefix
+  FROM inv WHERE s3_location IS NOT NULL AND regexp_matches(s3_location, '^s3a?://')),
+objs AS (
+  SELECT l.s3_location, o.key, o.last_modified, substr(o.key, length(l.prefix) + 2) AS rel,
+         string_split(o.key, '/') AS segs
+  FROM locs l JOIN object_listing o ON o.bucket = l.bucket AND starts_with(o.key, l.prefix || '/')),
+parts AS (
+  SELECT s3_location, last_modified,
+         CASE WHEN len(list_filter(segs[1:len(segs) - 1], lambda x: starts_with(x, '.'))) > 0 THEN NULL
+              ELSE nullif(array_to_string(list_filter(string_split(rel, '/'), lambda x: contains(x, '=')), '/'), '')
+         END AS partition_name
+  FROM objs)
+"""
+
+EXTRACT_PARTITIONS_SQL = STORAGE_PARTITIONS_CTE + """
+SELECT DISTINCT s3_location, partition_name FROM parts WHERE partition_name IS NOT NULL
+"""
+
+STORAGE_BASELINE_SQL = STORAGE_PARTITIONS_CTE + """,
+stats AS (
+  SELECT s3_location, count(DISTINCT partition_name) AS n,
+         string_agg(DISTINCT partition_name, ',' ORDER BY partition_name) AS names,
+         CAST(floor(epoch(max(last_modified))) AS BIGINT) AS ts
+  FROM parts GROUP BY s3_location)
+SELECT i.fully_qualified_table_name, i.database_name, i.table_name, i.has_partitions, i.s3_location,
+       CAST(coalesce(st.n, 0) AS BIGINT) AS partition_count,
+       CASE WHEN coalesce(st.n, 0) > 0 THEN sha256(st.names) ELSE '' END AS fingerprint,
+       coalesce(st.ts, 0) AS timestamp
+FROM inv i LEFT JOIN stats st ON st.s3_location = i.s3_location
+WHERE i.s3_location IS NOT NULL
+"""

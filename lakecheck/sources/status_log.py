@@ -37,7 +37,8 @@ def read_status_log(spark: SparkSession, source) -> DataFrame:
     if isinstance(source, KafkaSource):
         return (_kafka_reader(spark.read, source).option("endingOffsets", "latest").load()
                 .select("topic", "partition", "offset", "timestamp", "key", "value"))
-    return spark.read.schema(STATUS_LOG_RECORD).parquet(source)
+    paths = [source] if isinstance(source, str) else list(source)
+    return spark.read.schema(STATUS_LOG_RECORD).parquet(*paths)
 
 
 def read_status_log_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None,
