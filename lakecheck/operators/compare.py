@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakecheck.functions import verdicts as V
 from lakecheck.operators.catalog import catalog_location_partitions, catalog_partitions_as_of
 from lakecheck.operators.storage import extract_partitions
+from lakecheck.session import materialize
 from lakecheck.sources.metastore import Metastore
 
 VERDICT_COLUMNS = ("fully_qualified_table_name", "s3_location", "expected", "actual", "status", "passed")
@@ -80,14 +81,21 @@ def storage_catalog_verdicts(ms: Metastore, baseline: DataFrame, listing: DataFr
                              use_baseline_timestamp: bool = False) -> DataFrame:
     """Two verdict rows per baseline table (``count`` and ``fingerprint``).
 
-    Failed fingerprint rows carry the one-sided partition names. The diff is
-    computed only for the locations that failed (digest first, detail later).
+    Both checks come from one join of the baseline with the catalog, written
+    once to the shared folder (one row per table). Failed fingerprint rows
+    carry the one-sided partition names; the diff is computed only for the
+    locations that failed (digest first, detail later).
     """
     cuts = baseline_cutoffs(baseline, use_baseline_timestamp)
     catalog = catalog_partitions_as_of(ms, cuts)
-    counts = compare_partition_counts(baseline, catalog).withColumn("check", F.lit("count"))
-    fps = compare_partition_fingerprints(baseline, catalog).withColumn("check", F.lit("fingerprint"))
-    failed_locs = fps.where(~F.col("passed")).select("s3_location").distinct()
+    counts = compare_partition_counts(baseline, catalog)
+    fps = compare_partition_fingerprints(baseline, catalog)
+    key = ["fully_qualified_table_name", "s3_location"]
+    both = materialize(
+        counts.select(*key, *[F.col(c).alias(f"c_{c}") for c in ("expected", "actual", "status", "passed")])
+        .join(fps.select(*key, *[F.col(c).alias(f"f_{c}") for c in ("expected", "actual", "status", "passed")]),
+              key, "full_outer"))
+    failed_locs = both.where(~F.col("f_passed")).select("s3_location").distinct()
     failed_cuts = cuts.join(failed_locs, "s3_location", "left_semi")
     diff = one_sided_partitions(extract_partitions(failed_locs, listing),
                                 catalog_location_partitions(ms, failed_cuts))
@@ -97,12 +105,12 @@ def storage_catalog_verdicts(ms: Metastore, baseline: DataFrame, listing: DataFr
         F.array_sort(F.collect_list(F.when(F.col("side") == "catalog_only", F.col("partition_name"))))
         .alias("only_in_catalog"))
     empty = F.array().cast("array<string>")
-    fps = (fps.join(sides, "s3_location", "left")
-           .withColumn("only_in_storage", F.when(~F.col("passed"), F.coalesce("only_in_storage", empty))
-                       .otherwise(empty))
-           .withColumn("only_in_catalog", F.when(~F.col("passed"), F.coalesce("only_in_catalog", empty))
-                       .otherwise(empty)))
-    counts = counts.withColumn("only_in_storage", empty).withColumn("only_in_catalog", empty)
-    cols = ["fully_qualified_table_name", "s3_location", "check", "expected", "actual", "status",
-            "passed", "only_in_storage", "only_in_catalog"]
-    return counts.select(*cols).unionByName(fps.select(*cols))
+    count_rows = both.select(*key, F.lit("count").alias("check"),
+                             *[F.col(f"c_{c}").alias(c) for c in ("expected", "actual", "status", "passed")],
+                             empty.alias("only_in_storage"), empty.alias("only_in_catalog"))
+    fp_rows = both.join(sides, "s3_location", "left").select(
+        *key, F.lit("fingerprint").alias("check"),
+        *[F.col(f"f_{c}").alias(c) for c in ("expected", "actual", "status", "passed")],
+        F.when(~F.col("f_passed"), F.coalesce("only_in_storage", empty)).otherwise(empty).alias("only_in_storage"),
+        F.when(~F.col("f_passed"), F.coalesce("only_in_catalog", empty)).otherwise(empty).alias("only_in_catalog"))
+    return count_rows.unionByName(fp_rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lakecheck.functions import verdicts as V
 from lakecheck.operators import batching, catalog, compare, inventory, metrics, repair, snapshot, storage
 from lakecheck.sources.artifacts import read_artifact, read_recovery_point_ms, write_artifact
+from lakecheck.session import materialize
 from lakecheck.sources.metastore import Metastore
 
 
@@ -118,8 +119,8 @@ def log_table_check(spark: SparkSession, ms: Metastore, raw_log: DataFrame, lake
         until_ms = read_recovery_point_ms(spark, recovery_path)
     if rejects_path is not None:
         metrics.status_log_rejects(raw_log).write.mode("errorifexists").parquet(rejects_path)
-    latest = latest_reported(raw_log, catalogs, schema, tables, until_ms,
-                             selected_manifest(manifest, batch, stage))
+    latest = materialize(latest_reported(raw_log, catalogs, schema, tables, until_ms,
+                                         selected_manifest(manifest, batch, stage)))
     rows = metrics.compare_row_counts(latest, metrics.row_counts_as_of(latest, lake_rows))
     parts = metrics.compare_partition_metrics(latest, catalog.catalog_partition_metrics(ms))
     return metrics.log_table_verdicts(rows, parts)
@@ -165,7 +166,7 @@ def reconciliation_summary(ms: Metastore, listing: DataFrame, raw_log: DataFrame
     inv = inventory.table_inventory(ms)
     if baseline is None:
         baseline = storage.storage_baseline(inv, listing)
-    verdicts = compare.storage_catalog_verdicts(ms, baseline, listing)
+    verdicts = materialize(compare.storage_catalog_verdicts(ms, baseline, listing))
     c = verdicts.where(F.col("check") == "count").select(
         "fully_qualified_table_name", F.col("status").alias("_cs"), F.col("passed").alias("_cp"))
     f = verdicts.where(F.col("check") == "fingerprint").select(
@@ -173,7 +174,7 @@ def reconciliation_summary(ms: Metastore, listing: DataFrame, raw_log: DataFrame
     st = c.join(f, "fully_qualified_table_name", "left").select(
         "fully_qualified_table_name",
         F.when(~F.col("_cp"), F.col("_cs")).otherwise(F.col("_fs")).alias("storage_status"))
-    latest = latest_reported(raw_log)
+    latest = materialize(latest_reported(raw_log))
     rows = metrics.compare_row_counts(latest, metrics.row_counts_as_of(latest, lake_rows))
     parts = metrics.compare_partition_metrics(latest, catalog.catalog_partition_metrics(ms))
     order = latest.select("fully_qualified_table_name", "event_time", "partition", "offset")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakecheck.operators import (batching, catalog, compare, inventory, latency, metrics, repair,
                                  snapshot, storage)
 from lakecheck.plans import jobs
-from lakecheck.session import new_work_path, shared_dir
+from lakecheck.session import materialize, new_work_path, shared_dir
 from lakecheck.sources.artifacts import read_artifact, write_artifact
 from lakecheck.sources.metastore import Metastore, read_column_catalog, read_export_table
 from lakecheck.sources.metastore import read_metastore as read_relation
@@ -330,7 +330,7 @@ def catalog_partition_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    latest = jobs.latest_reported(_log(spark, folder))
+    latest = materialize(jobs.latest_reported(_log(spark, folder)))
     return metrics.compare_row_counts(latest, metrics.row_counts_as_of(latest, _lake(spark, folder)))
 
 

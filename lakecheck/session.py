@@ -49,3 +49,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/lakecheck/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "intermediate"):
+    """Write a small, reused intermediate to the shared folder and read it back.
+
+    Used for per-table results that several branches of a plan read: they are
+    computed once (a single job), the lineage is cut, and the copy survives the
+    loss of an executor.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
