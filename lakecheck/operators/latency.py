@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecheck.operators.metrics import metric_records
+from lakecheck.operators.metrics import collapse_copies, metric_records
 
 # The three periods of the latency analysis (strict bounds, epoch ms):
 # before the engine upgrade, after it, and after further parallelisation.
@@ -129,16 +129,20 @@ def approx_latency_percentiles(samples: DataFrame, after_ms: int | None = None,
                     F.col("_q")[2].cast("long").alias("p99_ms")))
 
 
-def step_latency(raw: DataFrame, collapse_copies: bool = True) -> DataFrame:
+def step_latency(raw: DataFrame, collapse: bool = True) -> DataFrame:
     """Duration of each successful metric step, keyed schema.table (case kept)."""
-    rec = metric_records(raw, collapse_copies)
-    return rec.select("partition", "offset",
-                      F.concat(F.col("_m.schema"), F.lit("."), F.col("_m.table_name")).alias("table_key"),
-                      "start_ts", "end_ts", (F.col("end_ts") - F.col("start_ts")).alias("latency_ms"))
+    rec = metric_records(raw).select(
+        "topic", "partition", "offset",
+        F.concat(F.col("_m.schema"), F.lit("."), F.col("_m.table_name")).alias("table_key"),
+        "start_ts", "end_ts", (F.col("end_ts") - F.col("start_ts")).alias("latency_ms"))
+    return collapse_copies(rec) if collapse else rec.drop("topic")
 
 
 def last_latency_ranking(steps: DataFrame) -> DataFrame:
-    """The last consumed latency per table (highest partition, offset), in seconds, slowest first."""
+    """The last consumed latency per table (highest partition, offset), in seconds, slowest first.
+
+    Stored copies need not be collapsed first: they are identical rows.
+    """
     last = steps.groupBy("table_key").agg(
         F.max_by("latency_ms", F.struct("partition", "offset")).alias("_ms"))
     return (last.select("table_key", (F.col("_ms") / F.lit(1000.0)).alias("latency_sec"))
@@ -148,6 +152,7 @@ def last_latency_ranking(steps: DataFrame) -> DataFrame:
 def latency_samples_from_log(raw: DataFrame) -> DataFrame:
     """The latency export built from the log: table name, latency and end time as text."""
     rec = metric_records(raw).where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
-    return rec.select(F.col("_m.table_name").alias("table_name"),
+    rows = rec.select("topic", "partition", "offset", F.col("_m.table_name").alias("table_name"),
                       (F.col("end_ts") - F.col("start_ts")).cast("string").alias("latency"),
                       F.col("end_ts").cast("string").alias("timestamp"))
+    return collapse_copies(rows).select("table_name", "latency", "timestamp")

@@ -26,22 +26,28 @@ def _is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def decoded_records(raw: DataFrame, collapse_copies: bool = True) -> DataFrame:
-    """Each stored record once, with its text, a decodable flag and the envelope."""
-    once = raw.dropDuplicates(["topic", "partition", "offset"]) if collapse_copies else raw
+def decoded_records(raw: DataFrame) -> DataFrame:
+    """Every stored record with its text, a decodable flag and the envelope."""
     text = F.when(F.expr("is_valid_utf8(value)"), F.col("value").cast("string"))
-    return (once.select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value",
-                        text.alias("_text"))
+    return (raw.select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value",
+                       text.alias("_text"))
             .withColumn("_decodable", _is_json_object(F.col("_text")))
             .withColumn("_env", F.when(F.col("_decodable"), F.from_json(F.col("_text"), ENVELOPE))))
 
 
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """Each stored record once. Applied after filtering and projection, so the
+    shuffle carries result rows, not whole log values."""
+    return df.dropDuplicates(["topic", "partition", "offset"]).drop("topic")
+
+
 def decode_status_log(raw: DataFrame) -> DataFrame:
     """One row per decodable record: partition, offset, log time, run id and steps."""
     rec = decoded_records(raw).where(F.col("_decodable"))
     empty = F.create_map().cast(STEPS)
-    return rec.select("partition", "offset", "log_time", F.col("_env.run_id").alias("run_id"),
-                      F.coalesce(F.col("_env.steps"), empty).alias("steps"))
+    return collapse_copies(rec.select("topic", "partition", "offset", "log_time",
+                                      F.col("_env.run_id").alias("run_id"),
+                                      F.coalesce(F.col("_env.steps"), empty).alias("steps")))
 
 
 def _metric_step(rec: DataFrame) -> DataFrame:
@@ -49,8 +55,8 @@ def _metric_step(rec: DataFrame) -> DataFrame:
     return rec.withColumn("_step", F.when(F.col("_decodable"), step))
 
 
-def _rejects(raw: DataFrame, collapse_copies: bool) -> DataFrame:
-    rec = _metric_step(decoded_records(raw, collapse_copies))
+def _rejects(raw: DataFrame) -> DataFrame:
+    rec = _metric_step(decoded_records(raw))
     msg = F.col("_step.job_exit_message")
     bad_metric = (F.col("_decodable") & (F.col("_step.job_outcome") == "SUCCESS")
                   & ~_is_json_object(msg))
@@ -65,28 +71,21 @@ def status_log_rejects(raw: DataFrame) -> DataFrame:
     """Records that cannot be decoded, or whose successful metric message is not JSON.
 
     ``value_text`` is the value as UTF-8 with invalid bytes replaced by U+FFFD.
+    Works on a batch or a streaming log; on a stream the de-duplication state
+    holds reject keys only.
     """
-    return _rejects(raw, True).drop("topic")
-
-
-def status_log_rejects_stream(stream: DataFrame) -> DataFrame:
-    """Rejects of a streaming log. Stored copies collapse after the reject
-    filter, so the de-duplication state holds reject keys only."""
-    return _rejects(stream, False).dropDuplicates(["topic", "partition", "offset"]).drop("topic")
+    return collapse_copies(_rejects(raw))
 
 
-def metric_records(raw: DataFrame, collapse_copies: bool = True) -> DataFrame:
-    """Records whose metric step succeeded with a JSON-object message, with the
-    step's start/end and the parsed message.
-
-    Copies of one stored record are identical, so folds that pick one record
-    per key (``max_by``) may skip collapsing them.
-    """
-    rec = _metric_step(decoded_records(raw, collapse_copies))
+def metric_records(raw: DataFrame) -> DataFrame:
+    """Records whose metric step succeeded with a JSON-object message: topic,
+    partition, offset, the step's start and end, and the parsed message ``_m``.
+    Stored copies are not collapsed here."""
+    rec = _metric_step(decoded_records(raw))
     msg = F.col("_step.job_exit_message")
     ok = F.col("_decodable") & (F.col("_step.job_outcome") == "SUCCESS") & _is_json_object(msg)
     return (rec.where(F.coalesce(ok, F.lit(False)))
-            .select("partition", "offset", F.col("_step.start_ts").alias("start_ts"),
+            .select("topic", "partition", "offset", F.col("_step.start_ts").alias("start_ts"),
                     F.col("_step.end_ts").alias("end_ts"), F.from_json(msg, METRIC).alias("_m")))
 
 
@@ -104,9 +103,14 @@ def _metric_fields(m: str = "_m") -> list[Column]:
     ]
 
 
-def extract_metrics(raw: DataFrame, collapse_copies: bool = True) -> DataFrame:
-    """Typed metrics; missing fields and JSON nulls get 0 or ''."""
-    return metric_records(raw, collapse_copies).select("partition", "offset", *_metric_fields())
+def extract_metrics(raw: DataFrame, collapse: bool = True) -> DataFrame:
+    """Typed metrics; missing fields and JSON nulls get 0 or ''.
+
+    ``collapse=False`` keeps stored copies (identical rows), which folds that
+    pick one record per key do not need collapsed.
+    """
+    typed = metric_records(raw).select("topic", "partition", "offset", *_metric_fields())
+    return collapse_copies(typed) if collapse else typed.drop("topic")
 
 
 def now_ms() -> int:

@@ -43,7 +43,10 @@ def location_manifest_job(spark: SparkSession, ms: Metastore, out_path: str,
     write_artifact(manifest, out_path, "manifest")
     batching.stage_summary(read_artifact(spark, out_path, "manifest")).write.mode(
         "errorifexists").json(f"{out_path.rstrip('/')}_stages")
-    return read_artifact(spark, out_path, "manifest").orderBy("batch", "fully_qualified_table_name")
+    back = read_artifact(spark, out_path, "manifest")
+    return back.orderBy(F.asc_nulls_last("batch"),
+                        F.asc_nulls_last(F.substring_index(F.col("table_name"), "_", 1)),
+                        F.asc_nulls_last("fully_qualified_table_name"))
 
 
 def selected_manifest(manifest: DataFrame | None, batch: int | None, stage: int | None) -> DataFrame | None:
@@ -98,7 +101,8 @@ def snapshot_compare_job(spark: SparkSession, columns: DataFrame, original_path:
 
 def latest_reported(raw_log: DataFrame, catalogs=None, schema=None, tables=None,
                     until_ms: int | None = None, manifest: DataFrame | None = None) -> DataFrame:
-    m = metrics.filter_metrics(metrics.extract_metrics(raw_log), catalogs, schema, tables, until_ms)
+    m = metrics.filter_metrics(metrics.extract_metrics(raw_log, collapse=False), catalogs, schema, tables,
+                               until_ms)
     if manifest is not None:
         m = batching.scope_to_manifest(m, manifest)
     return metrics.latest_metrics(m)

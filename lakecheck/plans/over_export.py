@@ -340,7 +340,8 @@ def compare_partition_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tables_without_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.tables_without_metrics(_inventory(spark, folder), metrics.extract_metrics(_log(spark, folder)))
+    return metrics.tables_without_metrics(_inventory(spark, folder),
+                                          metrics.extract_metrics(_log(spark, folder), collapse=False))
 
 
 def log_table_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,7 +372,7 @@ def step_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_latency_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return latency.last_latency_ranking(latency.step_latency(_log(spark, folder)))
+    return latency.last_latency_ranking(latency.step_latency(_log(spark, folder), collapse=False))
 
 
 def last_latency_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ def latest_metrics_stream(spark: SparkSession, source, checkpoint_path: str, out
     """
     stream = read_status_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
                                     file_glob=file_glob)
-    m = metrics.extract_metrics(stream, collapse_copies=False)
+    m = metrics.extract_metrics(stream, collapse=False)
     m = metrics.filter_metrics(m, catalogs, schema, tables, until_ms if until_ms is not None else 2**62)
     if manifest is not None:
         m = batching.scope_to_manifest(m, manifest)
@@ -64,7 +64,7 @@ def latest_metrics_stream(spark: SparkSession, source, checkpoint_path: str, out
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     state_q = (folded.writeStream.outputMode("complete").foreachBatch(_state_writer(out_path))
                .option("checkpointLocation", f"{checkpoint_path}/state").trigger(**trigger).start())
-    rejects = metrics.status_log_rejects_stream(stream)
+    rejects = metrics.status_log_rejects(stream)
     rejects_q = (rejects.writeStream.outputMode("append").format("parquet")
                  .option("path", f"{out_path}/rejects")
                  .option("checkpointLocation", f"{checkpoint_path}/rejects").trigger(**trigger).start())
@@ -79,7 +79,7 @@ def last_latency_stream(spark: SparkSession, source, checkpoint_path: str, out_p
     """Maintain the last consumed metric-step latency per table as records arrive."""
     stream = read_status_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
                                     file_glob=file_glob)
-    steps = latency.step_latency(stream, collapse_copies=False)
+    steps = latency.step_latency(stream, collapse=False)
     last = steps.groupBy("table_key").agg(
         F.max_by("latency_ms", F.struct("partition", "offset")).alias("_ms"))
     folded = last.select("table_key", (F.col("_ms") / F.lit(1000.0)).alias("latency_sec"))

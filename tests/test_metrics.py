@@ -102,3 +102,15 @@ def test_partition_metrics_against_catalog(spark):
            for r in metrics.compare_partition_metrics(latest, cat).collect()}
     assert got == {"S.T": (2, "ab", "MATCH"), "s.u": (2, "x", "COUNT_MISMATCH"),
                    "s.v": (1, "q", "FINGERPRINT_MISMATCH"), "s.z": (-1, "", "MISSING_TABLE")}
+
+
+def test_folds_do_not_need_collapsed_copies(spark, data_dir):
+    import os
+    from lakecheck.sources.status_log import read_status_log
+    raw = read_status_log(spark, os.path.join(data_dir, "sf0.01", "status_log.parquet"))
+    cols = list(metrics.METRIC_COLUMNS)
+    fast = metrics.latest_metrics(metrics.extract_metrics(raw, collapse=False)).select(*cols).collect()
+    exact = metrics.latest_metrics(metrics.extract_metrics(raw)).select(*cols).collect()
+    assert sorted(map(tuple, fast)) == sorted(map(tuple, exact))
+    keys = metrics.extract_metrics(raw).select("partition", "offset")
+    assert keys.count() == keys.distinct().count()
