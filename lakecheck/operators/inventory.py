@@ -194,3 +194,50 @@ def inventory_drift(original: Metastore, restored: Metastore, backup_time_s: int
                      F.when(change == "changed", changed)
                      .otherwise(F.array().cast("array<string>")).alias("changed_fields"))
             .where(F.col("change").isNotNull()))
+
+
+def partition_location_outliers(ms: Metastore) -> DataFrame:
+    """Partitions whose own descriptor location is not under their table's location.
+
+    "Under" uses the same rule as object matching: same bucket, and the
+    partition prefix starts with the table prefix plus '/'. Such partitions are
+    invisible to a listing of the table location and to a repair from it.
+    """
+    from lakecheck.functions.paths import location_bucket, location_prefix
+
+    tables = (inventory_with_ids(ms).where(F.col("s3_location").isNotNull())
+              .select("TBL_ID", "fully_qualified_table_name", F.col("s3_location").alias("table_location")))
+    parts = (ms.partitions.select("PART_ID", "TBL_ID", "SD_ID", "PART_NAME")
+             .join(ms.sds.select("SD_ID", F.col("LOCATION").alias("partition_location")), "SD_ID")
+             .where(F.col("partition_location").isNotNull()))
+    j = parts.join(tables, "TBL_ID")
+    tb, tp = location_bucket(F.col("table_location")), location_prefix(F.col("table_location"))
+    pb, pp = location_bucket(F.col("partition_location")), location_prefix(F.col("partition_location"))
+    inside = (tb == pb) & pp.startswith(F.concat(tp, F.lit("/")))
+    return (j.where(~F.coalesce(inside, F.lit(False)))
+            .select("fully_qualified_table_name", F.col("PART_ID").alias("part_id"),
+                    F.col("PART_NAME").alias("partition_name"), "table_location", "partition_location"))
+
+
+def location_text_conflicts(ms: Metastore) -> DataFrame:
+    """Table locations that name the same place in different text.
+
+    Texts that differ only by scheme (``s3`` or ``s3a``) or by slashes at the
+    ends point at the same objects, but exact-text comparisons treat them as
+    different. One row per table whose normalised location is shared with a
+    different text.
+    """
+    from lakecheck.functions.paths import location_bucket, location_prefix
+
+    located = inventory_with_ids(ms).where(F.col("s3_location").isNotNull()).select(
+        "fully_qualified_table_name", "s3_location",
+        F.concat(F.lit("s3://"), location_bucket(F.col("s3_location")), F.lit("/"),
+                 location_prefix(F.col("s3_location"))).alias("normalized_location"))
+    located = located.where(F.col("normalized_location").isNotNull())
+    texts = (located.groupBy("normalized_location")
+             .agg(F.countDistinct("s3_location").alias("location_texts"),
+                  F.count(F.lit(1)).alias("table_count"))
+             .where(F.col("location_texts") > 1))
+    return located.join(texts, "normalized_location").select(
+        "normalized_location", "fully_qualified_table_name", "s3_location",
+        F.col("location_texts").cast("long"), F.col("table_count").cast("long"))

@@ -405,3 +405,13 @@ def latency_samples_from_log(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_path(spark, "latency-export")
     write_artifact(latency.latency_samples_from_log(_log(spark, folder)), path, "latency_samples")
     return read_artifact(spark, path, "latency_samples")
+
+
+# Further catalog health checks
+
+def partition_location_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.partition_location_outliers(_ms(spark, folder))
+
+
+def location_text_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.location_text_conflicts(_ms(spark, folder))

@@ -92,3 +92,17 @@ def test_census_and_orphans(spark):
                        ("TBLS", 3, "no_descriptor", 8)}
     inv = {r.fully_qualified_table_name for r in inventory.table_inventory(ms).collect()}
     assert inv == {"db.t"}
+
+
+def test_partition_location_outliers_and_location_text_conflicts(spark):
+    ms = metastore(spark, dbs=[(1, "db")],
+                   tbls=[(1, 1, 1, "t", "EXTERNAL_TABLE", 0), (2, 1, 2, "u", "EXTERNAL_TABLE", 0),
+                         (3, 1, 3, "w", "EXTERNAL_TABLE", 0)],
+                   sds=[(1, "s3a://b/db/t"), (2, "s3://b/db/t/"), (3, "s3a://b/db/w"),
+                        (11, "s3a://b/db/t/p=1"), (12, "s3a://other/db/t/p=2"), (13, "s3a://b/db/t10/p=3")],
+                   parts=[(1, 1, 11, "p=1", 0), (2, 1, 12, "p=2", 0), (3, 1, 13, "p=3", 0)])
+    out = {r.part_id for r in inventory.partition_location_outliers(ms).collect()}
+    assert out == {2, 3}
+    conflicts = {(r.fully_qualified_table_name, r.location_texts) for r in
+                 inventory.location_text_conflicts(ms).collect()}
+    assert conflicts == {("db.t", 2), ("db.u", 2)}
