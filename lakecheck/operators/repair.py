@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakecheck.operators.batching import scope_to_manifest
 from lakecheck.operators.inventory import parse_name_list
 from lakecheck.operators.storage import declared_layout_partitions
+from lakecheck.session import materialize
 from lakecheck.sources.metastore import Metastore
 
 MODES = ("add", "sync")
@@ -150,16 +151,16 @@ def repair_fixpoint(ms: Metastore, listing: DataFrame, candidates: DataFrame,
                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Apply full-sync repairs to a working copy of the catalog until no action remains.
 
-    Each round's working copy is checkpointed to the shared folder, so the
-    lineage stays one round long. One row per repair candidate.
+    Each round's working copy is written to the shared folder and read back,
+    so the lineage stays one round long. One row per repair candidate.
     """
-    storage = _storage_names(ms, listing, candidates).checkpoint()
-    working = _catalog_names(ms, candidates).checkpoint()
+    storage = materialize(_storage_names(ms, listing, candidates), "repair-storage")
+    working = materialize(_catalog_names(ms, candidates), "repair-working")
     key = ["fully_qualified_table_name", "partition_name"]
     touched = None
     rounds = 0
     while rounds < max_rounds:
-        actions = sync_actions(storage, working, "sync").checkpoint()
+        actions = materialize(sync_actions(storage, working, "sync"), "repair-actions")
         if actions.isEmpty():
             break
         rounds += 1
@@ -167,7 +168,8 @@ def repair_fixpoint(ms: Metastore, listing: DataFrame, candidates: DataFrame,
         touched = hit if touched is None else touched.unionByName(hit)
         drops = actions.where(F.col("action") == "DROP").select(*key)
         adds = actions.where(F.col("action") == "ADD").select(*key)
-        working = working.join(drops, key, "left_anti").unionByName(adds).distinct().checkpoint()
+        working = materialize(working.join(drops, key, "left_anti").unionByName(adds).distinct(),
+                              "repair-working")
     final_actions = sync_actions(storage, working, "sync").select("fully_qualified_table_name").distinct()
     cand = candidates.where(F.col("action") == "repair").select("fully_qualified_table_name").distinct()
     per_round = (touched.groupBy("fully_qualified_table_name").agg(F.count(F.lit(1)).alias("_rounds"))

@@ -150,7 +150,7 @@ def partition_repair_job(spark: SparkSession, ms: Metastore, listing: DataFrame,
         actions = repair.repair_add_partitions(ms, listing, cands)
     else:
         actions = repair.repair_sync_partitions(ms, listing, cands)
-    actions = actions.checkpoint()
+    actions = materialize(actions, "repair-actions")
     if not dry_run:
         if apply_to == "session":
             repair.apply_to_session_catalog(spark, actions, mode)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions.paths import location_bucket, location_prefix
+from lakecheck.session import materialize
 
 LISTED_SCHEMA = ("s3_location string, bucket string, key string, "
                  "last_modified timestamp, size long")
@@ -27,29 +28,37 @@ def s3_root(bucket: str) -> str:
     return f"s3://{bucket}"
 
 
-def _lister(root_for_bucket: Callable[[str], str]):
+_ENTRY_SCHEMA = pa.schema([("is_dir", pa.bool_()), ("s3_location", pa.string()), ("bucket", pa.string()),
+                           ("key", pa.string()), ("last_modified", pa.timestamp("us", tz="UTC")),
+                           ("size", pa.int64())])
+ENTRY_SCHEMA = "is_dir boolean, " + LISTED_SCHEMA
+
+
+def _lister(root_for_bucket: Callable[[str], str], recursive: bool):
+    """Lists ``(s3_location, bucket, prefix)`` rows into files and, when not
+    recursive, the sub-directories found (for a second, spread-out pass)."""
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         for batch in batches:
             cols = batch.to_pydict()
-            out = {"s3_location": [], "bucket": [], "key": [], "last_modified": [], "size": []}
+            out = {name: [] for name in _ENTRY_SCHEMA.names}
             for location, bucket, prefix in zip(cols["s3_location"], cols["bucket"], cols["prefix"]):
                 filesystem, root = pafs.FileSystem.from_uri(root_for_bucket(bucket))
                 root = root.rstrip("/")
                 base = f"{root}/{prefix}" if prefix else root
-                selector = pafs.FileSelector(base, recursive=True, allow_not_found=True)
+                selector = pafs.FileSelector(base, recursive=recursive, allow_not_found=True)
                 for info in filesystem.get_file_info(selector):
-                    if info.type != pafs.FileType.File:
+                    is_dir = info.type == pafs.FileType.Directory
+                    if info.type != pafs.FileType.File and not (is_dir and not recursive):
                         continue
+                    out["is_dir"].append(is_dir)
                     out["s3_location"].append(location)
                     out["bucket"].append(bucket)
                     out["key"].append(info.path[len(root) + 1:])
-                    out["last_modified"].append(info.mtime)
-                    out["size"].append(info.size)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("s3_location", pa.string()), ("bucket", pa.string()), ("key", pa.string()),
-                ("last_modified", pa.timestamp("us", tz="UTC")), ("size", pa.int64())]))
+                    out["last_modified"].append(None if is_dir else info.mtime)
+                    out["size"].append(None if is_dir else info.size)
+            yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_SCHEMA)
     return list_batches
 
 
@@ -57,7 +66,10 @@ def list_objects(locations: DataFrame, root_for_bucket: Callable[[str], str] = s
                  num_tasks: int | None = None) -> DataFrame:
     """List every object under each location, hidden ones included.
 
-    Each task lists its share of the distinct locations through ``pyarrow.fs``;
+    Listing runs in two passes so one large table does not fall to one task:
+    the first lists the top level of every location (files directly under it
+    and its sub-directories) and is written to the shared folder; the second
+    spreads the sub-directories over tasks and lists each recursively.
     ``root_for_bucket`` maps a bucket name to a filesystem URI (S3 by default).
     A location that cannot be read fails the job: it is never taken as empty.
     """
@@ -68,4 +80,10 @@ def list_objects(locations: DataFrame, root_for_bucket: Callable[[str], str] = s
             .where(F.col("bucket").isNotNull()))
     if num_tasks:
         todo = todo.repartition(num_tasks)
-    return todo.mapInArrow(_lister(root_for_bucket), LISTED_SCHEMA)
+    top = materialize(todo.mapInArrow(_lister(root_for_bucket, recursive=False), ENTRY_SCHEMA),
+                      "listing-top")
+    files = top.where(~F.col("is_dir")).drop("is_dir")
+    subdirs = top.where(F.col("is_dir")).select("s3_location", "bucket", F.col("key").alias("prefix"))
+    spread = subdirs.repartition(num_tasks) if num_tasks else subdirs.repartition("prefix")
+    deep = spread.mapInArrow(_lister(root_for_bucket, recursive=True), ENTRY_SCHEMA).drop("is_dir")
+    return files.unionByName(deep)
