@@ -33,6 +33,31 @@ def location_keys(locations: DataFrame, column: str = "s3_location") -> DataFram
             .withColumn("depth", prefix_depth(F.col("prefix"))))
 
 
+# Largest number of distinct locations joined by broadcast (about 200 bytes each).
+BROADCAST_MAX_LOCATIONS = 200_000
+
+
+class LocationIndex:
+    """Distinct locations with the depths they have and whether they are few
+    enough to broadcast; both come from one small aggregate over the locations."""
+
+    def __init__(self, locations: DataFrame, column: str = "s3_location",
+                 max_broadcast: int | None = None):
+        self.locs = location_keys(locations, column)
+        per_depth = self.locs.groupBy("depth").count().collect()
+        self.depths = sorted(r["depth"] for r in per_depth)
+        self.size = sum(r["count"] for r in per_depth)
+        limit = BROADCAST_MAX_LOCATIONS if max_broadcast is None else max_broadcast
+        self.broadcast = self.size <= limit
+
+    def side(self, *cols: str) -> DataFrame:
+        side = self.locs.select(*cols)
+        return F.broadcast(side) if self.broadcast else side
+
+    def cut(self, listing: DataFrame, outer: bool = False) -> DataFrame:
+        return cut_keys(listing, self.depths, outer)
+
+
 def location_depths(locs: DataFrame) -> list[int]:
     """The distinct depths of the locations: a few integers, bounded by key length."""
     return sorted(r[0] for r in locs.select("depth").distinct().collect())
@@ -55,24 +80,30 @@ def inventory_locations(inventory: DataFrame) -> DataFrame:
 
 def objects_by_location(locations: DataFrame, listing: DataFrame) -> DataFrame:
     """Every object paired with each location that contains it (copies once)."""
-    locs = location_keys(locations)
-    cut = cut_keys(listing, location_depths(locs))
-    return (cut.join(locs.select("bucket", "prefix", "s3_location"), ["bucket", "prefix"])
+    index = LocationIndex(locations)
+    return (index.cut(listing).join(index.side("bucket", "prefix", "s3_location"), ["bucket", "prefix"])
             .select("s3_location", "bucket", "key", "last_modified").distinct())
 
 
 def location_partitions(locations: DataFrame, listing: DataFrame) -> DataFrame:
     """Per location: each partition name (NULL for objects without one) and the
     latest modification time of its objects, hidden objects included."""
-    locs = location_keys(locations)
-    cut = cut_keys(listing, location_depths(locs))
-    named = cut.select(
+    index = LocationIndex(locations)
+    named = index.cut(listing).select(
         "bucket", "prefix", "last_modified",
         F.when(~is_hidden(F.col("_segs")),
                partition_name(segments_after(F.col("_segs"), F.col("depth")))).alias("partition_name"))
+    side = index.side("bucket", "prefix", "s3_location")
+    if index.broadcast:
+        # Few locations: the broadcast join filters cuts on the map side, then
+        # partitions are reduced per location before the shuffle.
+        return (named.join(side, ["bucket", "prefix"])
+                .groupBy("s3_location", "partition_name").agg(F.max("last_modified").alias("last_modified")))
+    # Many locations: reduce to distinct partitions per candidate prefix first,
+    # so the shuffle join sees partitions, not objects.
     reduced = named.groupBy("bucket", "prefix", "partition_name").agg(
         F.max("last_modified").alias("last_modified"))
-    return (reduced.join(locs.select("bucket", "prefix", "s3_location"), ["bucket", "prefix"])
+    return (reduced.join(side, ["bucket", "prefix"])
             .select("s3_location", "partition_name", "last_modified"))
 
 
@@ -117,13 +148,17 @@ def approx_storage_partition_counts(inventory: DataFrame, listing: DataFrame,
     needed; a location without partitions gives exactly 0.
     """
     located = inventory.where(F.col("s3_location").isNotNull())
-    locs = location_keys(located)
-    cut = cut_keys(listing, location_depths(locs))
-    named = cut.select("bucket", "prefix", F.when(~is_hidden(F.col("_segs")), partition_name(
+    index = LocationIndex(located)
+    named = index.cut(listing).select("bucket", "prefix", F.when(~is_hidden(F.col("_segs")), partition_name(
         segments_after(F.col("_segs"), F.col("depth")))).alias("partition_name"))
-    sketches = named.groupBy("bucket", "prefix").agg(
-        F.approx_count_distinct("partition_name", rsd).alias("_est"))
-    per_loc = sketches.join(locs, ["bucket", "prefix"]).select("s3_location", "_est")
+    side = index.side("bucket", "prefix", "s3_location")
+    if index.broadcast:
+        per_loc = (named.join(side, ["bucket", "prefix"]).groupBy("s3_location")
+                   .agg(F.approx_count_distinct("partition_name", rsd).alias("_est")))
+    else:
+        sketches = named.groupBy("bucket", "prefix").agg(
+            F.approx_count_distinct("partition_name", rsd).alias("_est"))
+        per_loc = sketches.join(side, ["bucket", "prefix"]).select("s3_location", "_est")
     return (located.select("fully_qualified_table_name", "s3_location")
             .join(per_loc, "s3_location", "left")
             .select("fully_qualified_table_name", "s3_location",
@@ -132,10 +167,10 @@ def approx_storage_partition_counts(inventory: DataFrame, listing: DataFrame,
 
 def orphan_objects(ms: Metastore, listing: DataFrame) -> DataFrame:
     """Objects no descriptor location covers (tables and partitions), per top two key levels."""
-    locs = location_keys(ms.sds, "LOCATION")
-    cut = cut_keys(listing, location_depths(locs), outer=True)
-    marks = locs.select("bucket", "prefix", F.lit(True).alias("_hit")).distinct()
-    flagged = cut.join(marks, ["bucket", "prefix"], "left")
+    index = LocationIndex(ms.sds, "LOCATION")
+    marks = index.locs.select("bucket", "prefix", F.lit(True).alias("_hit")).distinct()
+    flagged = index.cut(listing, outer=True).join(F.broadcast(marks) if index.broadcast else marks,
+                                                  ["bucket", "prefix"], "left")
     per_key = flagged.groupBy("bucket", "key").agg(
         F.max(F.coalesce(F.col("_hit"), F.lit(False))).alias("_covered"),
         F.max("size").alias("size"), F.max("last_modified").alias("last_modified"))
@@ -149,13 +184,12 @@ def orphan_objects(ms: Metastore, listing: DataFrame) -> DataFrame:
 def changes_since_backup(ms: Metastore, listing: DataFrame, cutoff_s: int = 1759276800) -> DataFrame:
     """Per table: partitions registered and objects written after the cutoff."""
     inv = inventory_with_ids(ms).where(F.col("s3_location").isNotNull())
-    locs = location_keys(inv)
+    index = LocationIndex(inv)
     cutoff_ts = F.timestamp_seconds(F.lit(int(cutoff_s)))
     recent = listing.where(F.col("last_modified") > cutoff_ts)
-    cut = cut_keys(recent, location_depths(locs))
-    per_prefix = cut.groupBy("bucket", "prefix").agg(
-        F.countDistinct("key").alias("new_objects"), F.max("last_modified").alias("_obj_time"))
-    obj = per_prefix.join(locs, ["bucket", "prefix"]).select("s3_location", "new_objects", "_obj_time")
+    obj = (index.cut(recent).join(index.side("bucket", "prefix", "s3_location"), ["bucket", "prefix"])
+           .groupBy("s3_location").agg(F.countDistinct("key").alias("new_objects"),
+                                       F.max("last_modified").alias("_obj_time")))
     parts = (ms.partitions.where(F.col("CREATE_TIME") > F.lit(int(cutoff_s)))
              .groupBy("TBL_ID").agg(F.count(F.lit(1)).alias("new_partitions"),
                                     F.max("CREATE_TIME").alias("_part_time")))
@@ -186,8 +220,8 @@ def declared_layout_partitions(ms: Metastore, listing: DataFrame,
     """
     tables = (inventory_with_ids(ms).where(F.col("s3_location").isNotNull())
               .join(_partition_keys_per_table(ms), "TBL_ID"))
-    locs = location_keys(tables)
-    cut = cut_keys(listing, location_depths(locs))
+    index = LocationIndex(tables)
+    cut = index.cut(listing)
     rel = segments_after(F.col("_segs"), F.col("depth"))
     last = F.element_at(rel, -1)
     dirs = (cut.select("bucket", "prefix",
@@ -195,7 +229,7 @@ def declared_layout_partitions(ms: Metastore, listing: DataFrame,
                        (last.startswith(".") | last.startswith("_")).alias("_last_bad"))
             .distinct())
     t = tables.select("TBL_ID", "fully_qualified_table_name", "s3_location", "_keys")
-    j = dirs.join(locs.select("bucket", "prefix", "s3_location"), ["bucket", "prefix"]).join(
+    j = dirs.join(index.side("bucket", "prefix", "s3_location"), ["bucket", "prefix"]).join(
         t, "s3_location")
     n = F.size("_keys")
     head = F.slice(F.col("_dirs"), 1, n)

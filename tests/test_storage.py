@@ -128,3 +128,16 @@ def test_partition_name_is_null_without_equals(spark):
     df = spark.createDataFrame([("a/b",)], "k string")
     from lakecheck.functions.paths import partition_name
     assert df.select(partition_name(F.split("k", "/"))).first()[0] is None
+
+
+def test_many_locations_take_the_shuffle_path_with_equal_results(spark, data_dir, monkeypatch):
+    import os
+    from lakecheck.plans import over_export as q
+
+    folder = os.path.join(data_dir, "sf0.01")
+    names = ["storage_baseline", "approx_storage_partition_counts", "orphan_objects", "changes_since_backup",
+             "declared_layout_partitions", "objects_by_location"]
+    broadcast = {n: sorted(map(tuple, getattr(q, n)(spark, folder).collect())) for n in names}
+    monkeypatch.setattr(storage, "BROADCAST_MAX_LOCATIONS", 0)
+    for n in names:
+        assert sorted(map(tuple, getattr(q, n)(spark, folder).collect())) == broadcast[n], n
