@@ -114,3 +114,51 @@ def storage_catalog_verdicts(ms: Metastore, baseline: DataFrame, listing: DataFr
         F.when(~F.col("f_passed"), F.coalesce("only_in_storage", empty)).otherwise(empty).alias("only_in_storage"),
         F.when(~F.col("f_passed"), F.coalesce("only_in_catalog", empty)).otherwise(empty).alias("only_in_catalog"))
     return count_rows.unionByName(fp_rows)
+
+
+# Reference SQL (DuckDB) over the exported relations, with no cutoff.
+_BASELINE_WITH_CATALOG_SQL = """
+WITH b AS ({baseline}),
+located AS (SELECT s.LOCATION AS s3_location, t.TBL_ID FROM hms_tbls t JOIN hms_sds s ON s.SD_ID = t.SD_ID),
+tc AS (SELECT s3_location, count(*) AS n FROM located GROUP BY s3_location),
+pc AS (SELECT located.s3_location, count(*) AS n, string_agg(p.PART_NAME, ',' ORDER BY p.PART_NAME) AS names
+       FROM located JOIN hms_partitions p ON p.TBL_ID = located.TBL_ID GROUP BY located.s3_location),
+j AS (SELECT b.*, coalesce(tc.n, 0) AS tables, coalesce(pc.n, 0) AS cat_n,
+             CASE WHEN coalesce(pc.n, 0) > 0 THEN sha256(pc.names) ELSE '' END AS cat_fp
+      FROM b LEFT JOIN tc ON tc.s3_location = b.s3_location LEFT JOIN pc ON pc.s3_location = b.s3_location)
+"""
+
+COMPARE_PARTITION_COUNTS_SQL = _BASELINE_WITH_CATALOG_SQL + """,
+v AS (SELECT fully_qualified_table_name, s3_location, CAST(partition_count AS VARCHAR) AS expected,
+             CASE WHEN tables > 0 THEN CAST(cat_n AS VARCHAR) END AS actual,
+             CASE WHEN tables >= 2 THEN 'AMBIGUOUS_LOCATION' WHEN tables = 0 THEN 'MISSING_TABLE'
+                  WHEN partition_count = cat_n THEN 'MATCH' ELSE 'COUNT_MISMATCH' END AS status
+      FROM j)
+SELECT *, status = 'MATCH' AS passed FROM v
+"""
+
+COMPARE_PARTITION_FINGERPRINTS_SQL = _BASELINE_WITH_CATALOG_SQL + """,
+v AS (SELECT fully_qualified_table_name, s3_location, fingerprint AS expected, cat_fp AS actual,
+             CASE WHEN tables >= 2 THEN 'AMBIGUOUS_LOCATION' WHEN tables = 0 THEN 'MISSING_TABLE'
+                  WHEN cat_n = 0 THEN 'SKIPPED' WHEN fingerprint = cat_fp THEN 'MATCH'
+                  ELSE 'FINGERPRINT_MISMATCH' END AS status
+      FROM j)
+SELECT *, status IN ('MATCH', 'SKIPPED') AS passed FROM v
+"""
+
+PARTITION_DIFF_SQL = """
+WITH sp AS ({extracted}),
+located AS (
+  SELECT DISTINCT l.s3_location, t.TBL_ID
+  FROM (SELECT DISTINCT s.LOCATION AS s3_location
+        FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID
+        WHERE s.LOCATION IS NOT NULL) l
+  JOIN hms_sds s ON s.LOCATION = l.s3_location JOIN hms_tbls t ON t.SD_ID = s.SD_ID),
+cp AS (SELECT DISTINCT located.s3_location, p.PART_NAME AS partition_name
+       FROM located JOIN hms_partitions p ON p.TBL_ID = located.TBL_ID)
+SELECT coalesce(sp.s3_location, cp.s3_location) AS s3_location,
+       coalesce(sp.partition_name, cp.partition_name) AS partition_name,
+       CASE WHEN cp.s3_location IS NULL THEN 'storage_only' ELSE 'catalog_only' END AS side
+FROM sp FULL OUTER JOIN cp ON sp.s3_location = cp.s3_location AND sp.partition_name = cp.partition_name
+WHERE sp.s3_location IS NULL OR cp.s3_location IS NULL
+"""

@@ -241,3 +241,28 @@ def location_text_conflicts(ms: Metastore) -> DataFrame:
     return located.join(texts, "normalized_location").select(
         "normalized_location", "fully_qualified_table_name", "s3_location",
         F.col("location_texts").cast("long"), F.col("table_count").cast("long"))
+
+
+INVENTORY_DRIFT_SQL = """
+WITH o AS (
+  SELECT t.TBL_ID, t.TBL_NAME, t.TBL_TYPE, t.DB_ID, t.SD_ID, s.LOCATION, d.NAME || '.' || t.TBL_NAME AS fqtn
+  FROM hms_tbls t LEFT JOIN hms_dbs d ON d.DB_ID = t.DB_ID LEFT JOIN hms_sds s ON s.SD_ID = t.SD_ID
+  WHERE t.CREATE_TIME <= 1759276800),
+r AS (
+  SELECT t.TBL_ID, t.TBL_NAME, t.TBL_TYPE, t.DB_ID, t.SD_ID, s.LOCATION, d.NAME || '.' || t.TBL_NAME AS fqtn
+  FROM restored_tbls t LEFT JOIN hms_dbs d ON d.DB_ID = t.DB_ID LEFT JOIN hms_sds s ON s.SD_ID = t.SD_ID),
+j AS (
+  SELECT coalesce(o.TBL_ID, r.TBL_ID) AS tbl_id, coalesce(o.fqtn, r.fqtn) AS fully_qualified_table_name,
+         o.TBL_ID IS NULL AS extra, r.TBL_ID IS NULL AS missing,
+         list_filter([CASE WHEN o.TBL_NAME IS DISTINCT FROM r.TBL_NAME THEN 'tbl_name' END,
+                      CASE WHEN o.TBL_TYPE IS DISTINCT FROM r.TBL_TYPE THEN 'tbl_type' END,
+                      CASE WHEN o.DB_ID IS DISTINCT FROM r.DB_ID THEN 'db_id' END,
+                      CASE WHEN o.SD_ID IS DISTINCT FROM r.SD_ID THEN 'sd_id' END,
+                      CASE WHEN o.LOCATION IS DISTINCT FROM r.LOCATION THEN 'location' END],
+                     lambda x: x IS NOT NULL) AS fields
+  FROM o FULL OUTER JOIN r ON o.TBL_ID = r.TBL_ID)
+SELECT tbl_id, fully_qualified_table_name,
+       CASE WHEN missing THEN 'missing_in_restored' WHEN extra THEN 'extra_in_restored' ELSE 'changed' END AS change,
+       CASE WHEN missing OR extra THEN []::VARCHAR[] ELSE fields END AS changed_fields
+FROM j WHERE missing OR extra OR len(fields) > 0
+"""

@@ -289,3 +289,48 @@ SELECT i.fully_qualified_table_name, i.database_name, i.table_name, i.has_partit
 FROM inv i LEFT JOIN stats st ON st.s3_location = i.s3_location
 WHERE i.s3_location IS NOT NULL
 """
+
+OBJECTS_BY_LOCATION_SQL = STORAGE_PARTITIONS_CTE + """
+SELECT DISTINCT l.s3_location, o.bucket, o.key, o.last_modified
+FROM locs l JOIN object_listing o ON o.bucket = l.bucket AND starts_with(o.key, l.prefix || '/')
+"""
+
+ORPHAN_OBJECTS_SQL = """
+WITH locs AS (
+  SELECT DISTINCT regexp_extract(LOCATION, '^s3a?://([^/]*)', 1) AS bucket,
+         trim(regexp_extract(LOCATION, '^s3a?://[^/]*(.*)$', 1), '/') AS prefix
+  FROM hms_sds WHERE LOCATION IS NOT NULL AND regexp_matches(LOCATION, '^s3a?://')),
+keys AS (
+  SELECT bucket, key, max(size) AS size, max(last_modified) AS last_modified
+  FROM object_listing GROUP BY bucket, key),
+orphans AS (
+  SELECT * FROM keys k
+  WHERE NOT EXISTS (SELECT 1 FROM locs l WHERE l.bucket = k.bucket AND starts_with(k.key, l.prefix || '/')))
+SELECT bucket,
+       CASE WHEN len(string_split(key, '/')) <= 2 THEN key
+            ELSE array_to_string(string_split(key, '/')[1:2], '/') END AS top_prefix,
+       count(*) AS object_count, CAST(sum(size) AS BIGINT) AS total_bytes, max(last_modified) AS last_modified
+FROM orphans GROUP BY 1, 2
+"""
+
+CHANGES_SINCE_BACKUP_SQL = """
+WITH inv AS (
+  SELECT t.TBL_ID, d.NAME || '.' || t.TBL_NAME AS fully_qualified_table_name, s.LOCATION AS s3_location
+  FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID
+  WHERE s.LOCATION IS NOT NULL),
+locs AS (
+  SELECT DISTINCT s3_location, regexp_extract(s3_location, '^s3a?://([^/]*)', 1) AS bucket,
+         trim(regexp_extract(s3_location, '^s3a?://[^/]*(.*)$', 1), '/') AS prefix
+  FROM inv WHERE regexp_matches(s3_location, '^s3a?://')),
+obj AS (
+  SELECT l.s3_location, count(DISTINCT o.key) AS n, max(o.last_modified) AS t
+  FROM locs l JOIN object_listing o ON o.bucket = l.bucket AND starts_with(o.key, l.prefix || '/')
+  WHERE o.last_modified > to_timestamp(1759276800) GROUP BY l.s3_location),
+parts AS (
+  SELECT TBL_ID, count(*) AS n, max(CREATE_TIME) AS t
+  FROM hms_partitions WHERE CREATE_TIME > 1759276800 GROUP BY TBL_ID)
+SELECT i.fully_qualified_table_name, CAST(coalesce(p.n, 0) AS BIGINT) AS new_partitions,
+       CAST(coalesce(o.n, 0) AS BIGINT) AS new_objects, greatest(to_timestamp(p.t), o.t) AS latest_change
+FROM inv i LEFT JOIN parts p ON p.TBL_ID = i.TBL_ID LEFT JOIN obj o ON o.s3_location = i.s3_location
+WHERE coalesce(p.n, 0) > 0 OR coalesce(o.n, 0) > 0
+"""

@@ -1,16 +1,17 @@
 """Spark queries against their reference SQL, run by DuckDB over the same tables."""
 
+import datetime
 import math
 import os
 
 import duckdb
 import pytest
 
-from lakecheck.operators import batching, catalog, inventory, latency, snapshot, storage
+from lakecheck.operators import batching, catalog, compare, inventory, latency, snapshot, storage
 from lakecheck.plans import over_export as q
 
 TABLES = ("hms_dbs", "hms_tbls", "hms_sds", "hms_partition_keys", "hms_partitions", "info_columns",
-          "object_listing", "latency_samples")
+          "object_listing", "latency_samples", "restored_tbls", "restored_partitions")
 SCALES = ("sf0.01", "odd")
 
 INVENTORY = inventory.TABLE_INVENTORY_SQL
@@ -31,12 +32,26 @@ CASES = {
     "batch_by_create_time": (q.batch_by_create_time, batching.BATCH_BY_CREATE_TIME_SQL.format(inventory=INVENTORY)),
     "extract_partitions": (q.extract_partitions, storage.EXTRACT_PARTITIONS_SQL),
     "storage_baseline": (q.storage_baseline, storage.STORAGE_BASELINE_SQL),
+    "objects_by_location": (q.objects_by_location, storage.OBJECTS_BY_LOCATION_SQL),
+    "orphan_objects": (q.orphan_objects, storage.ORPHAN_OBJECTS_SQL),
+    "changes_since_backup": (q.changes_since_backup, storage.CHANGES_SINCE_BACKUP_SQL),
+    "inventory_drift": (q.inventory_drift, inventory.INVENTORY_DRIFT_SQL),
+    "compare_partition_counts": (q.compare_partition_counts,
+                                 compare.COMPARE_PARTITION_COUNTS_SQL.format(baseline=storage.STORAGE_BASELINE_SQL)),
+    "compare_partition_fingerprints": (
+        q.compare_partition_fingerprints,
+        compare.COMPARE_PARTITION_FINGERPRINTS_SQL.format(baseline=storage.STORAGE_BASELINE_SQL)),
+    "partition_diff": (q.partition_diff, compare.PARTITION_DIFF_SQL.format(extracted=storage.EXTRACT_PARTITIONS_SQL)),
 }
 
 
 def _norm(value):
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 
