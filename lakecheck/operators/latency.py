@@ -156,3 +156,50 @@ def latency_samples_from_log(raw: DataFrame) -> DataFrame:
                       (F.col("end_ts") - F.col("start_ts")).cast("string").alias("latency"),
                       F.col("end_ts").cast("string").alias("timestamp"))
     return collapse_copies(rows).select("table_name", "latency", "timestamp")
+
+
+# Reference SQL (DuckDB) for the queries built on the status log's metric records.
+# ``steps`` is a query with partition, offset, table_key and latency_ms.
+LAST_LATENCY_RANKING_SQL = """
+SELECT table_key, latency_ms / 1000.0 AS latency_sec
+FROM (SELECT *, row_number() OVER (PARTITION BY table_key ORDER BY partition DESC, "offset" DESC) AS rn
+      FROM ({steps}) s)
+WHERE rn = 1
+"""
+
+# Follows the metric records of the log (``metrics.METRIC_RECORDS_CTE``).
+LATENCY_SAMPLES_FROM_LOG_SQL = """
+SELECT table_name, CAST(end_ts - start_ts AS VARCHAR) AS latency, CAST(end_ts AS VARCHAR) AS timestamp
+FROM (SELECT msg->>'table_name' AS table_name, start_ts, end_ts FROM m)
+WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
+"""
+
+SLOWEST_TABLES_SQL = """
+SELECT *, row_number() OVER (ORDER BY max_latency_ms DESC, table_name) AS rank
+FROM ({stats}) s
+ORDER BY rank LIMIT {k}
+"""
+
+LATENCY_REPORT_SQL = """
+WITH samples AS ({samples}),
+periods AS (
+  SELECT CASE WHEN timestamp_ms < 1758963600000 THEN 'A'
+              WHEN timestamp_ms > 1759136400000 AND timestamp_ms < 1759568437000 THEN 'B'
+              WHEN timestamp_ms > 1759568437000 THEN 'C' END AS period, *
+  FROM samples),
+stats AS (
+  SELECT period, table_name,
+         CAST(trunc(min(latency_ms) / 1000) AS BIGINT) AS min_latency_sec,
+         avg(latency_ms) / 1000.0 AS avg_latency_sec,
+         CAST(trunc(max(latency_ms) / 1000) AS BIGINT) AS max_latency_sec,
+         CAST(trunc(trunc(min(latency_ms) / 1000) / 60) AS BIGINT) AS min_latency_min,
+         avg(latency_ms) / 1000.0 / 60.0 AS avg_latency_min,
+         CAST(trunc(trunc(max(latency_ms) / 1000) / 60) AS BIGINT) AS max_latency_min,
+         max(latency_ms) AS max_latency_ms
+  FROM periods WHERE period IS NOT NULL GROUP BY period, table_name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY period ORDER BY max_latency_ms DESC, table_name) AS rank FROM stats)
+SELECT period, rank, table_name, min_latency_sec, avg_latency_sec, max_latency_sec, min_latency_min,
+       avg_latency_min, max_latency_min, max_latency_ms
+FROM ranked WHERE rank <= {k}
+"""

@@ -249,3 +249,113 @@ def log_table_verdicts(row_checks: DataFrame, partition_checks: DataFrame) -> Da
                                  F.col("actual_fingerprint").alias("actual"),
                                  fp_status.alias("status")).withColumn("passed", V.passed(F.col("status")))
     return rows.unionByName(pc).unionByName(pf)
+
+
+# Reference SQL (DuckDB): metric records of the status log, each stored record once.
+METRIC_RECORDS_CTE = """
+WITH rec AS (SELECT DISTINCT topic, partition, "offset", value FROM status_log),
+txt AS (SELECT partition, "offset", try(decode(value)) AS t FROM rec),
+env AS (SELECT partition, "offset", t FROM txt
+        WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'),
+step AS (SELECT partition, "offset", json_extract(t, '$.steps.post_create_table_metric') AS s FROM env),
+ok AS (SELECT partition, "offset", s->>'job_exit_message' AS msg,
+              TRY_CAST(json_extract(s, '$.start_ts') AS BIGINT) AS start_ts,
+              TRY_CAST(json_extract(s, '$.end_ts') AS BIGINT) AS end_ts
+       FROM step WHERE s->>'job_outcome' = 'SUCCESS'),
+m AS (SELECT partition, "offset", start_ts, end_ts, msg FROM ok
+      WHERE msg IS NOT NULL AND json_valid(msg) AND json_type(msg) = 'OBJECT'),
+metrics AS (
+  SELECT partition, "offset", msg->>'catalog' AS catalog, msg->>'schema' AS schema,
+         msg->>'table_name' AS table_name, (msg->>'schema') || '.' || (msg->>'table_name') AS fully_qualified_table_name,
+         coalesce(TRY_CAST(json_extract(msg, '$.event_time') AS BIGINT), 0) AS event_time,
+         msg->>'timestamp_column' AS timestamp_column,
+         coalesce(TRY_CAST(json_extract(msg, '$.row_count') AS BIGINT), 0) AS row_count,
+         coalesce(TRY_CAST(json_extract(msg, '$.partition_count') AS BIGINT), 0) AS partition_count,
+         coalesce(msg->>'partition_fingerprint', '') AS partition_fingerprint,
+         start_ts, end_ts
+  FROM m)
+"""
+
+EXTRACT_METRICS_SQL = METRIC_RECORDS_CTE + """
+SELECT partition, "offset", catalog, schema, table_name, fully_qualified_table_name, event_time,
+       timestamp_column, row_count, partition_count, partition_fingerprint
+FROM metrics
+"""
+
+LATEST_METRICS_SQL = METRIC_RECORDS_CTE + """
+SELECT partition, "offset", catalog, schema, table_name, fully_qualified_table_name, event_time,
+       timestamp_column, row_count, partition_count, partition_fingerprint
+FROM (SELECT *, row_number() OVER (PARTITION BY fully_qualified_table_name
+                                   ORDER BY event_time DESC, partition, "offset") AS rn
+      FROM metrics WHERE fully_qualified_table_name IS NOT NULL)
+WHERE rn = 1
+"""
+
+STEP_LATENCY_SQL = METRIC_RECORDS_CTE + """
+SELECT partition, "offset", (msg->>'schema') || '.' || (msg->>'table_name') AS table_key, start_ts, end_ts,
+       end_ts - start_ts AS latency_ms
+FROM m
+"""
+
+_LATEST_CTE = """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fully_qualified_table_name
+                                              ORDER BY event_time DESC, partition, "offset") AS rn
+                 FROM metrics WHERE fully_qualified_table_name IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+_ROW_COUNTS_CTE = _LATEST_CTE + """,
+cnt AS (
+  SELECT l.fully_qualified_table_name, count(*) AS n_all,
+         bool_or(r.dp_load_timestamp IS NOT NULL) AS has_dp, bool_or(r.event_ts IS NOT NULL) AS has_ev,
+         count(*) FILTER (WHERE r.dp_load_timestamp <= to_timestamp(floor(l.event_time / 1000) + 1)) AS n_dp,
+         count(*) FILTER (WHERE r.event_ts <= to_timestamp(floor(l.event_time / 1000) + 1)) AS n_ev
+  FROM latest l JOIN lake_rows r ON lower(r.table_name) = lower(l.fully_qualified_table_name)
+  GROUP BY l.fully_qualified_table_name),
+counts AS (
+  SELECT l.fully_qualified_table_name, l.event_time,
+         CASE WHEN coalesce(l.timestamp_column, '') <> '' THEN l.timestamp_column
+              WHEN c.has_dp THEN 'dp_load_timestamp' END AS time_column_used,
+         CAST(CASE WHEN c.fully_qualified_table_name IS NULL THEN NULL
+                   WHEN coalesce(l.timestamp_column, '') <> '' THEN
+                     CASE WHEN lower(l.timestamp_column) = 'dp_load_timestamp' AND c.has_dp THEN c.n_dp
+                          WHEN lower(l.timestamp_column) = 'event_ts' AND c.has_ev THEN c.n_ev END
+                   WHEN c.has_dp THEN c.n_dp ELSE c.n_all END AS BIGINT) AS actual_count
+  FROM latest l LEFT JOIN cnt c ON c.fully_qualified_table_name = l.fully_qualified_table_name)
+"""
+
+ROW_COUNTS_AS_OF_SQL = METRIC_RECORDS_CTE + _ROW_COUNTS_CTE + """
+SELECT * FROM counts
+"""
+
+COMPARE_ROW_COUNTS_SQL = METRIC_RECORDS_CTE + _ROW_COUNTS_CTE + """
+SELECT l.fully_qualified_table_name, l.row_count AS expected, c.actual_count AS actual,
+       CASE WHEN c.actual_count IS NULL THEN 'MISSING_TABLE' WHEN l.row_count = c.actual_count THEN 'MATCH'
+            ELSE 'COUNT_MISMATCH' END AS status,
+       coalesce(l.row_count = c.actual_count, false) AS passed
+FROM latest l LEFT JOIN counts c ON c.fully_qualified_table_name = l.fully_qualified_table_name
+"""
+
+COMPARE_PARTITION_METRICS_SQL = METRIC_RECORDS_CTE + _LATEST_CTE + """,
+cat AS ({catalog}),
+j AS (
+  SELECT l.fully_qualified_table_name, l.partition_count AS expected_count,
+         CAST(coalesce(c.partition_count, -1) AS BIGINT) AS actual_count,
+         l.partition_fingerprint AS expected_fingerprint, coalesce(c.fingerprint, '') AS actual_fingerprint,
+         c.table_name IS NOT NULL AS known
+  FROM latest l LEFT JOIN cat c ON c.database_name = lower(l.schema) AND c.table_name = lower(l.table_name))
+SELECT fully_qualified_table_name, expected_count, actual_count, expected_fingerprint, actual_fingerprint,
+       CASE WHEN NOT known THEN 'MISSING_TABLE' WHEN expected_count <> actual_count THEN 'COUNT_MISMATCH'
+            WHEN expected_fingerprint <> actual_fingerprint THEN 'FINGERPRINT_MISMATCH' ELSE 'MATCH' END AS status,
+       known AND expected_count = actual_count AND expected_fingerprint = actual_fingerprint AS passed
+FROM j
+"""
+
+TABLES_WITHOUT_METRICS_SQL = METRIC_RECORDS_CTE + """
+SELECT d.NAME || '.' || t.TBL_NAME AS fully_qualified_table_name, t.TBL_TYPE AS table_type
+FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID
+WHERE t.TBL_TYPE IS DISTINCT FROM 'VIRTUAL_VIEW'
+  AND NOT EXISTS (SELECT 1 FROM metrics m
+                  WHERE lower(m.schema) = lower(d.NAME) AND lower(m.table_name) = lower(t.TBL_NAME))
+"""

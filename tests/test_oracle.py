@@ -7,15 +7,18 @@ import os
 import duckdb
 import pytest
 
-from lakecheck.operators import batching, catalog, compare, inventory, latency, snapshot, storage
+from lakecheck.operators import batching, catalog, compare, inventory, latency, metrics, snapshot, storage
 from lakecheck.plans import over_export as q
 
 TABLES = ("hms_dbs", "hms_tbls", "hms_sds", "hms_partition_keys", "hms_partitions", "info_columns",
-          "object_listing", "latency_samples", "restored_tbls", "restored_partitions")
+          "object_listing", "latency_samples", "restored_tbls", "restored_partitions", "status_log",
+          "lake_rows")
 SCALES = ("sf0.01", "odd")
 
 INVENTORY = inventory.TABLE_INVENTORY_SQL
 SAMPLES = latency.READ_LATENCY_SAMPLES_SQL
+STEPS = ("SELECT partition, \"offset\", (msg->>'schema') || '.' || (msg->>'table_name') AS table_key, "
+         "end_ts - start_ts AS latency_ms FROM m")
 CASES = {
     "table_inventory": (q.table_inventory, inventory.TABLE_INVENTORY_SQL),
     "catalog_census": (q.catalog_census, inventory.CATALOG_CENSUS_SQL),
@@ -42,6 +45,21 @@ CASES = {
         q.compare_partition_fingerprints,
         compare.COMPARE_PARTITION_FINGERPRINTS_SQL.format(baseline=storage.STORAGE_BASELINE_SQL)),
     "partition_diff": (q.partition_diff, compare.PARTITION_DIFF_SQL.format(extracted=storage.EXTRACT_PARTITIONS_SQL)),
+    "extract_metrics": (q.extract_metrics, metrics.EXTRACT_METRICS_SQL),
+    "latest_metrics": (q.latest_metrics, metrics.LATEST_METRICS_SQL),
+    "step_latency": (q.step_latency, metrics.STEP_LATENCY_SQL),
+    "row_counts_as_of": (q.row_counts_as_of, metrics.ROW_COUNTS_AS_OF_SQL),
+    "compare_row_counts": (q.compare_row_counts, metrics.COMPARE_ROW_COUNTS_SQL),
+    "compare_partition_metrics": (q.compare_partition_metrics, metrics.COMPARE_PARTITION_METRICS_SQL.format(
+        catalog=catalog.CATALOG_PARTITION_METRICS_SQL)),
+    "tables_without_metrics": (q.tables_without_metrics, metrics.TABLES_WITHOUT_METRICS_SQL),
+    "last_latency_ranking": (q.last_latency_ranking,
+                             metrics.METRIC_RECORDS_CTE + latency.LAST_LATENCY_RANKING_SQL.format(steps=STEPS)),
+    "latency_samples_from_log": (q.latency_samples_from_log,
+                                 metrics.METRIC_RECORDS_CTE + latency.LATENCY_SAMPLES_FROM_LOG_SQL),
+    "slowest_tables": (q.slowest_tables, latency.SLOWEST_TABLES_SQL.format(
+        stats=latency.LATENCY_STATS_SQL.format(samples=SAMPLES), k=40)),
+    "latency_report": (q.latency_report, latency.LATENCY_REPORT_SQL.format(samples=SAMPLES, k=40)),
 }
 
 
