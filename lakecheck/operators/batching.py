@@ -109,3 +109,21 @@ SELECT fully_qualified_table_name, table_prefix, partition_count, last_create_ti
          AS batch
 FROM ({inventory}) inv
 """
+
+# Reference SQL (DuckDB) for staging the round-robin batches with B = 3, S = 1.
+ASSIGN_STAGES_SQL = """
+SELECT fully_qualified_table_name, table_prefix, batch, CAST((batch - 1) // (3 // 1) + 1 AS BIGINT) AS stage
+FROM ({batched}) b
+"""
+
+STAGE_SUMMARY_SQL = """
+SELECT stage, list(DISTINCT batch ORDER BY batch) AS batches, count(*) AS tables_count
+FROM ({staged}) s GROUP BY stage
+"""
+
+SELECT_BATCH_SQL = """
+SELECT fully_qualified_table_name, s3_location, batch, CAST((batch - 1) // (3 // 1) + 1 AS BIGINT) AS stage
+FROM (SELECT *, CAST(row_number() OVER (ORDER BY partition_count DESC, fully_qualified_table_name) % 3 + 1
+                     AS BIGINT) AS batch
+      FROM ({inventory}) i) b
+"""

@@ -185,3 +185,36 @@ def repair_fixpoint(ms: Metastore, listing: DataFrame, candidates: DataFrame,
                       F.coalesce(F.col("_rounds"), F.lit(0)).cast("long").alias("rounds_with_actions"),
                       F.coalesce(F.col("_final"), F.lit(0)).cast("long").alias("final_partition_count"),
                       F.col("_open").isNull().alias("converged"))
+
+
+# Reference SQL (DuckDB) with no database, table or manifest restriction.
+REPAIR_CANDIDATES_SQL = """
+SELECT d.NAME || '.' || t.TBL_NAME AS fully_qualified_table_name, t.TBL_TYPE AS table_type,
+       CASE WHEN EXISTS (SELECT 1 FROM hms_partition_keys k WHERE k.TBL_ID = t.TBL_ID) THEN 'repair'
+            ELSE 'skip_unpartitioned' END AS action
+FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID
+"""
+
+# Follows ``storage.DECLARED_LAYOUT_CTE``.
+_REPAIR_SIDES_CTE = """,
+cand AS (
+  SELECT DISTINCT d.NAME || '.' || t.TBL_NAME AS fqtn, t.TBL_ID
+  FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID
+  WHERE EXISTS (SELECT 1 FROM hms_partition_keys k WHERE k.TBL_ID = t.TBL_ID)),
+st AS (SELECT DISTINCT fqtn, partition_name FROM layout),
+ct AS (SELECT DISTINCT c.fqtn, p.PART_NAME AS partition_name
+       FROM cand c JOIN hms_partitions p ON p.TBL_ID = c.TBL_ID)
+"""
+
+_ADDS = """
+SELECT fqtn AS fully_qualified_table_name, partition_name, 'ADD' AS action FROM st
+WHERE NOT EXISTS (SELECT 1 FROM ct WHERE ct.fqtn = st.fqtn AND ct.partition_name = st.partition_name)
+"""
+
+REPAIR_ADD_PARTITIONS_SQL = _REPAIR_SIDES_CTE + _ADDS
+
+REPAIR_SYNC_PARTITIONS_SQL = _REPAIR_SIDES_CTE + _ADDS + """
+UNION ALL
+SELECT fqtn, partition_name, 'DROP' FROM ct
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.fqtn = ct.fqtn AND st.partition_name = ct.partition_name)
+"""

@@ -334,3 +334,32 @@ SELECT i.fully_qualified_table_name, CAST(coalesce(p.n, 0) AS BIGINT) AS new_par
 FROM inv i LEFT JOIN parts p ON p.TBL_ID = i.TBL_ID LEFT JOIN obj o ON o.s3_location = i.s3_location
 WHERE coalesce(p.n, 0) > 0 OR coalesce(o.n, 0) > 0
 """
+
+# Tables with declared keys and an s3 location, and the key-ordered layout
+# partitions under each (DuckDB reference SQL).
+DECLARED_LAYOUT_CTE = """
+WITH keyed AS (
+  SELECT t.TBL_ID, d.NAME || '.' || t.TBL_NAME AS fqtn,
+         regexp_extract(s.LOCATION, '^s3a?://([^/]*)', 1) AS bucket,
+         trim(regexp_extract(s.LOCATION, '^s3a?://[^/]*(.*)$', 1), '/') AS prefix,
+         k.ks
+  FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID
+  JOIN (SELECT TBL_ID, list(PKEY_NAME ORDER BY INTEGER_IDX) AS ks FROM hms_partition_keys GROUP BY TBL_ID) k
+    ON k.TBL_ID = t.TBL_ID
+  WHERE s.LOCATION IS NOT NULL AND regexp_matches(s.LOCATION, '^s3a?://')),
+rel AS (
+  SELECT k.TBL_ID, k.fqtn, k.ks, string_split(substr(o.key, length(k.prefix) + 2), '/') AS segs
+  FROM keyed k JOIN object_listing o ON o.bucket = k.bucket AND starts_with(o.key, k.prefix || '/')),
+layout AS (
+  SELECT DISTINCT TBL_ID, fqtn, array_to_string(segs[1:len(ks)], '/') AS partition_name
+  FROM rel
+  WHERE len(segs) >= len(ks) + 1
+    AND len(list_filter(segs[1:len(ks) + 1], lambda x: starts_with(x, '.') OR starts_with(x, '_'))) = 0
+    AND len(list_filter(generate_series(1, len(ks)),
+                        lambda i: NOT (starts_with(segs[i], ks[i] || '=')
+                                       AND length(segs[i]) > length(ks[i]) + 1))) = 0)
+"""
+
+DECLARED_LAYOUT_PARTITIONS_SQL = DECLARED_LAYOUT_CTE + """
+SELECT DISTINCT fqtn AS fully_qualified_table_name, partition_name FROM layout
+"""

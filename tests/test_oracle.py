@@ -7,7 +7,8 @@ import os
 import duckdb
 import pytest
 
-from lakecheck.operators import batching, catalog, compare, inventory, latency, metrics, snapshot, storage
+from lakecheck.operators import (batching, catalog, compare, inventory, latency, metrics, repair, snapshot,
+                                 storage)
 from lakecheck.plans import over_export as q
 
 TABLES = ("hms_dbs", "hms_tbls", "hms_sds", "hms_partition_keys", "hms_partitions", "info_columns",
@@ -17,6 +18,7 @@ SCALES = ("sf0.01", "odd")
 
 INVENTORY = inventory.TABLE_INVENTORY_SQL
 SAMPLES = latency.READ_LATENCY_SAMPLES_SQL
+STAGED = batching.ASSIGN_STAGES_SQL.format(batched=batching.BATCH_BY_PARTITION_COUNT_SQL.format(inventory=INVENTORY))
 STEPS = ("SELECT partition, \"offset\", (msg->>'schema') || '.' || (msg->>'table_name') AS table_key, "
          "end_ts - start_ts AS latency_ms FROM m")
 CASES = {
@@ -60,6 +62,15 @@ CASES = {
     "slowest_tables": (q.slowest_tables, latency.SLOWEST_TABLES_SQL.format(
         stats=latency.LATENCY_STATS_SQL.format(samples=SAMPLES), k=40)),
     "latency_report": (q.latency_report, latency.LATENCY_REPORT_SQL.format(samples=SAMPLES, k=40)),
+    "declared_layout_partitions": (q.declared_layout_partitions, storage.DECLARED_LAYOUT_PARTITIONS_SQL),
+    "repair_candidates": (q.repair_candidates, repair.REPAIR_CANDIDATES_SQL),
+    "repair_add_partitions": (q.repair_add_partitions,
+                              storage.DECLARED_LAYOUT_CTE + repair.REPAIR_ADD_PARTITIONS_SQL),
+    "repair_sync_partitions": (q.repair_sync_partitions,
+                               storage.DECLARED_LAYOUT_CTE + repair.REPAIR_SYNC_PARTITIONS_SQL),
+    "assign_stages": (q.assign_stages, STAGED),
+    "stage_summary": (q.stage_summary, batching.STAGE_SUMMARY_SQL.format(staged=STAGED)),
+    "select_batch": (q.select_batch, batching.SELECT_BATCH_SQL.format(inventory=INVENTORY)),
 }
 
 
