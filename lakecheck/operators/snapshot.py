@@ -47,7 +47,8 @@ WHERE table_schema = 'public' AND table_type = 'BASE TABLE'
 
 def fingerprint_columns(columns: DataFrame) -> DataFrame:
     """Per discovered relation: lower-cased non-binary columns in ordinal order."""
-    public = columns.where(F.col("table_schema") == "public")
+    public = columns.where(F.col("table_schema") == "public").dropDuplicates(
+        ["table_name", "column_name"])
     cols = (public.where(~F.lower(F.col("data_type")).isin(*BINARY_TYPES))
             .groupBy("table_name")
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("ordinal_position",
@@ -65,6 +66,7 @@ def relation_layouts(columns: DataFrame) -> dict[str, list[tuple[str, str]]]:
     the per-relation plans.
     """
     rows = (columns.where(F.col("table_schema") == "public")
+            .dropDuplicates(["table_name", "column_name"])
             .join(discover_relations(columns), "table_name", "left_semi")
             .select("table_name", "column_name", "data_type", "ordinal_position").collect())
     layouts: dict[str, list[tuple[int, str, str]]] = {}
@@ -186,3 +188,131 @@ def baseline_row_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     cols = ["table_name", "count", "fingerprint", "timestamp"]
     both = left.select(*cols).unionByName(right.select(*cols))
     return both.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1).select(*cols)
+
+
+# Reference SQL (DuckDB) over the exported relations.
+#
+# Columns of the metastore relations, in ordinal order, as the backing
+# database's column catalog lists them; relations the export holds no data
+# for (MV_BLOB, TABLE_PARAMS) are empty.
+REFERENCE_LAYOUTS = {
+    "DBS": ("DB_ID", "DESC", "DB_LOCATION_URI", "NAME", "OWNER_NAME", "OWNER_TYPE", "CTLG_NAME"),
+    "PARTITIONS": ("PART_ID", "CREATE_TIME", "LAST_ACCESS_TIME", "PART_NAME", "SD_ID", "TBL_ID"),
+    "PARTITION_KEYS": ("TBL_ID", "PKEY_COMMENT", "PKEY_NAME", "PKEY_TYPE", "INTEGER_IDX"),
+    "SDS": ("SD_ID", "CD_ID", "INPUT_FORMAT", "IS_COMPRESSED", "LOCATION", "NUM_BUCKETS", "SERDE_ID"),
+    "TBLS": ("TBL_ID", "CREATE_TIME", "DB_ID", "LAST_ACCESS_TIME", "OWNER", "RETENTION", "SD_ID", "TBL_NAME",
+             "TBL_TYPE", "VIEW_EXPANDED_TEXT", "IS_REWRITE_ENABLED"),
+}
+REFERENCE_EMPTY = ("MV_BLOB", "TABLE_PARAMS")
+# Export table of each relation per side, and the column that finds its parent.
+REFERENCE_SOURCES = {
+    "DBS": ({"original": "hms_dbs", "restored": "hms_dbs"}, None),
+    "PARTITIONS": ({"original": "hms_partitions", "restored": "restored_partitions"}, "PART_ID"),
+    "PARTITION_KEYS": ({"original": "hms_partition_keys", "restored": "hms_partition_keys"}, "TBL_ID"),
+    "SDS": ({"original": "hms_sds", "restored": "hms_sds"}, "SD_ID"),
+    "TBLS": ({"original": "hms_tbls", "restored": "restored_tbls"}, "TBL_ID"),
+}
+
+
+def _reference_rows(name: str, side: str, cutoff_s: int | None) -> str:
+    tables, rule = REFERENCE_SOURCES[name]
+    cols = ", ".join(f'r."{c}"' for c in REFERENCE_LAYOUTS[name])
+    parts = "hms_partitions" if side == "original" else "restored_partitions"
+    tbls = "hms_tbls" if side == "original" else "restored_tbls"
+    if rule is None:
+        sql = f"SELECT {cols}, CAST(NULL AS BIGINT) AS parent FROM {tables[side]} r"
+    elif rule == "PART_ID":
+        sql = f"SELECT {cols}, p.CREATE_TIME AS parent FROM {tables[side]} r JOIN {parts} p ON p.PART_ID = r.PART_ID"
+    elif rule == "TBL_ID":
+        sql = f"SELECT {cols}, p.CREATE_TIME AS parent FROM {tables[side]} r JOIN {tbls} p ON p.TBL_ID = r.TBL_ID"
+    else:
+        sql = f"SELECT {cols}, p.CREATE_TIME AS parent FROM {tables[side]} r JOIN {parts} p ON p.SD_ID = r.SD_ID"
+    if rule is not None and cutoff_s is not None:
+        sql += f" WHERE p.CREATE_TIME <= {int(cutoff_s)}"
+    return sql
+
+
+def _reference_hash(name: str, style: str) -> str:
+    cols = [f'"{c}"' for c in REFERENCE_LAYOUTS[name]]
+    if style == "plain":
+        return "upper(md5(concat_ws(',', " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in cols) + ")))"
+    quoted = []
+    for c in cols:
+        v = f"CAST({c} AS VARCHAR)"
+        quoted.append(f"""CASE WHEN {v} IS NULL THEN '' WHEN {v} = '' OR regexp_matches({v}, '[,()"\\\\\\s]')
+                 THEN '"' || replace(replace({v}, '\\', '\\\\'), '"', '""') || '"' ELSE {v} END""")
+    return "md5('(' || concat_ws(',', " + ", ".join(quoted) + ") || ')')"
+
+
+def reference_baseline_sql(side: str = "original", cutoff_s: int | None = 1759276800,
+                           style: str = "plain") -> str:
+    """DuckDB SQL for ``(table_name, count, fingerprint, timestamp)`` of every relation."""
+    selects = []
+    for name in sorted(REFERENCE_LAYOUTS):
+        order = ", ".join(f'"{c}" ASC NULLS LAST' for c in REFERENCE_LAYOUTS[name])
+        digest = f"md5(string_agg(h, '' ORDER BY {order}))"
+        if style == "plain":
+            digest = f"upper({digest})"
+        selects.append(
+            f"SELECT '{name}' AS table_name, count(*) AS count, "
+            f"CASE WHEN count(*) = 0 THEN '' ELSE {digest} END AS fingerprint, "
+            f"CAST(coalesce(max(parent), 0) AS BIGINT) AS timestamp "
+            f"FROM (SELECT *, {_reference_hash(name, style)} AS h FROM ({_reference_rows(name, side, cutoff_s)}) x) y")
+    for name in REFERENCE_EMPTY:
+        selects.append(f"SELECT '{name}', CAST(0 AS BIGINT), '', CAST(0 AS BIGINT)")
+    return "\nUNION ALL\n".join(selects)
+
+
+TABLE_FINGERPRINT_PLAIN_SQL = f"""
+SELECT table_name, count, fingerprint FROM ({reference_baseline_sql("original", None, "plain")}) b
+"""
+
+TABLE_FINGERPRINT_RECORD_SQL = f"""
+SELECT table_name, count, fingerprint FROM ({reference_baseline_sql("original", None, "record")}) b
+"""
+
+SNAPSHOT_BASELINE_SQL = reference_baseline_sql("original", 1759276800, "plain")
+
+_BOTH_BASELINES_CTE = f"""
+WITH rel AS ({DISCOVER_RELATIONS_SQL}),
+b AS ({reference_baseline_sql("original", 1759276800, "plain")}),
+r AS ({reference_baseline_sql("restored", 1759276800, "plain")})
+"""
+
+COMPARE_SNAPSHOT_COUNTS_SQL = _BOTH_BASELINES_CTE + """
+SELECT rel.table_name, CAST(coalesce(b.count, 0) AS VARCHAR) AS expected,
+       CAST(coalesce(r.count, 0) AS VARCHAR) AS actual,
+       CASE WHEN coalesce(b.count, 0) = coalesce(r.count, 0) THEN 'MATCH' ELSE 'COUNT_MISMATCH' END AS status,
+       coalesce(b.count, 0) = coalesce(r.count, 0) AS passed
+FROM rel LEFT JOIN b ON b.table_name = rel.table_name LEFT JOIN r ON r.table_name = rel.table_name
+"""
+
+COMPARE_SNAPSHOT_FINGERPRINTS_SQL = _BOTH_BASELINES_CTE + """,
+j AS (SELECT rel.table_name, coalesce(b.fingerprint, '') AS expected, coalesce(r.fingerprint, '') AS actual
+      FROM rel LEFT JOIN b ON b.table_name = rel.table_name LEFT JOIN r ON r.table_name = rel.table_name)
+SELECT table_name, expected, actual,
+       CASE WHEN expected = '' OR actual = '' THEN 'SKIPPED' WHEN expected = actual THEN 'MATCH'
+            ELSE 'FINGERPRINT_MISMATCH' END AS status,
+       expected = '' OR actual = '' OR expected = actual AS passed
+FROM j
+"""
+
+BASELINE_ROW_DIFF_SQL = _BOTH_BASELINES_CTE + """
+SELECT table_name, count, fingerprint, timestamp
+FROM (SELECT * FROM b UNION ALL SELECT * FROM r) u
+GROUP BY ALL HAVING count(*) = 1
+"""
+
+FINGERPRINT_COLUMNS_SQL = f"""
+SELECT rel.table_name, coalesce(c.cols, []::VARCHAR[]) AS columns
+FROM ({DISCOVER_RELATIONS_SQL}) rel
+LEFT JOIN (SELECT table_name, list(lower(column_name) ORDER BY ordinal_position) AS cols
+           FROM (SELECT DISTINCT table_name, column_name, data_type, ordinal_position FROM info_columns
+                 WHERE table_schema = 'public' AND lower(data_type) NOT IN ('bytea', 'varbinary')) ic
+           GROUP BY table_name) c ON c.table_name = rel.table_name
+"""
+
+ROWS_AS_OF_SQL = """
+SELECT s.*, CAST(p.CREATE_TIME AS BIGINT) AS parent_create_time
+FROM hms_sds s JOIN hms_partitions p ON p.SD_ID = s.SD_ID
+"""

@@ -97,3 +97,16 @@ def test_rows_as_of_parent_rules(spark):
     assert [(r.DB_ID, r.parent_create_time) for r in dbs] == [(1, None)]
     parts = {r.PART_ID for r in snapshot.rows_as_of(ms.partitions, ms).collect()}
     assert parts == {1, 2, 3}
+
+
+def test_copied_catalog_rows_list_a_column_once(spark):
+    cols = spark.createDataFrame(
+        [("public", "T", "BASE TABLE", "TBL_ID", "bigint", 1),
+         ("public", "T", "BASE TABLE", "TBL_ID", "bigint", 1),
+         ("public", "T", "BASE TABLE", "NAME", "text", 2),
+         ("public", "T", "BASE TABLE", "BLOB", "bytea", 3)],
+        "table_schema string, table_name string, table_type string, column_name string, "
+        "data_type string, ordinal_position int")
+    row = snapshot.fingerprint_columns(cols).first()
+    assert row["columns"] == ["tbl_id", "name"]
+    assert snapshot.relation_layouts(cols) == {"T": [("TBL_ID", "bigint"), ("NAME", "text"), ("BLOB", "bytea")]}

@@ -71,6 +71,14 @@ CASES = {
     "assign_stages": (q.assign_stages, STAGED),
     "stage_summary": (q.stage_summary, batching.STAGE_SUMMARY_SQL.format(staged=STAGED)),
     "select_batch": (q.select_batch, batching.SELECT_BATCH_SQL.format(inventory=INVENTORY)),
+    "table_fingerprint_plain": (q.table_fingerprint_plain, snapshot.TABLE_FINGERPRINT_PLAIN_SQL),
+    "table_fingerprint_record": (q.table_fingerprint_record, snapshot.TABLE_FINGERPRINT_RECORD_SQL),
+    "snapshot_baseline": (q.snapshot_baseline, snapshot.SNAPSHOT_BASELINE_SQL),
+    "compare_snapshot_counts": (q.compare_snapshot_counts, snapshot.COMPARE_SNAPSHOT_COUNTS_SQL),
+    "compare_snapshot_fingerprints": (q.compare_snapshot_fingerprints, snapshot.COMPARE_SNAPSHOT_FINGERPRINTS_SQL),
+    "baseline_row_diff": (q.baseline_row_diff, snapshot.BASELINE_ROW_DIFF_SQL),
+    "fingerprint_columns": (q.fingerprint_columns, snapshot.FINGERPRINT_COLUMNS_SQL),
+    "rows_as_of": (q.rows_as_of, snapshot.ROWS_AS_OF_SQL),
 }
 
 
