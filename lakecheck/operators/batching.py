@@ -127,3 +127,9 @@ FROM (SELECT *, CAST(row_number() OVER (ORDER BY partition_count DESC, fully_qua
                      AS BIGINT) AS batch
       FROM ({inventory}) i) b
 """
+
+# ``rows`` is any query with fully_qualified_table_name; ``manifest`` the manifest rows.
+SCOPE_TO_MANIFEST_SQL = """
+SELECT fully_qualified_table_name, s3_location, partition_count, fingerprint, timestamp FROM ({rows}) r
+WHERE fully_qualified_table_name IN (SELECT fully_qualified_table_name FROM ({manifest}) m)
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions import verdicts as V
@@ -29,33 +29,41 @@ def _joined(baseline: DataFrame, catalog: DataFrame) -> DataFrame:
     return baseline.join(cat, "s3_location", "left")
 
 
-def compare_partition_counts(baseline: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per baseline row: storage partition count against the catalog's."""
-    j = _joined(baseline, catalog)
+def _count_verdict(j: DataFrame) -> dict[str, Column]:
     tables = F.coalesce(F.col("_tables"), F.lit(0))
     status = (F.when(tables >= 2, F.lit(V.AMBIGUOUS_LOCATION))
               .when(tables == 0, F.lit(V.MISSING_TABLE))
               .when(F.col("partition_count") == F.col("_cat_count"), F.lit(V.MATCH))
               .otherwise(F.lit(V.COUNT_MISMATCH)))
-    return j.select("fully_qualified_table_name", "s3_location",
-                    F.col("partition_count").cast("string").alias("expected"),
-                    F.when(tables > 0, F.col("_cat_count").cast("string")).alias("actual"),
-                    status.alias("status")).withColumn("passed", V.passed(F.col("status")))
+    return {"expected": F.col("partition_count").cast("string"),
+            "actual": F.when(tables > 0, F.col("_cat_count").cast("string")),
+            "status": status, "passed": V.passed(status)}
 
 
-def compare_partition_fingerprints(baseline: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per baseline row: name-ordered fingerprints; an empty catalog is SKIPPED."""
-    j = _joined(baseline, catalog)
+def _fingerprint_verdict(j: DataFrame) -> dict[str, Column]:
     tables = F.coalesce(F.col("_tables"), F.lit(0))
     status = (F.when(tables >= 2, F.lit(V.AMBIGUOUS_LOCATION))
               .when(tables == 0, F.lit(V.MISSING_TABLE))
               .when(F.coalesce(F.col("_cat_count"), F.lit(0)) == 0, F.lit(V.SKIPPED))
               .when(F.col("fingerprint") == F.col("_cat_fp"), F.lit(V.MATCH))
               .otherwise(F.lit(V.FINGERPRINT_MISMATCH)))
-    return j.select("fully_qualified_table_name", "s3_location",
-                    F.coalesce(F.col("fingerprint"), F.lit("")).alias("expected"),
-                    F.coalesce(F.col("_cat_fp"), F.lit("")).alias("actual"),
-                    status.alias("status")).withColumn("passed", V.passed(F.col("status")))
+    return {"expected": F.coalesce(F.col("fingerprint"), F.lit("")),
+            "actual": F.coalesce(F.col("_cat_fp"), F.lit("")),
+            "status": status, "passed": V.passed(status)}
+
+
+def compare_partition_counts(baseline: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per baseline row: storage partition count against the catalog's."""
+    j = _joined(baseline, catalog)
+    v = _count_verdict(j)
+    return j.select("fully_qualified_table_name", "s3_location", *[c.alias(n) for n, c in v.items()])
+
+
+def compare_partition_fingerprints(baseline: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per baseline row: name-ordered fingerprints; an empty catalog is SKIPPED."""
+    j = _joined(baseline, catalog)
+    v = _fingerprint_verdict(j)
+    return j.select("fully_qualified_table_name", "s3_location", *[c.alias(n) for n, c in v.items()])
 
 
 def one_sided_partitions(storage_parts: DataFrame, catalog_parts: DataFrame) -> DataFrame:
@@ -87,23 +95,23 @@ def storage_catalog_verdicts(ms: Metastore, baseline: DataFrame, listing: DataFr
     locations that failed (digest first, detail later).
     """
     cuts = baseline_cutoffs(baseline, use_baseline_timestamp)
-    catalog = catalog_partitions_as_of(ms, cuts)
-    counts = compare_partition_counts(baseline, catalog)
-    fps = compare_partition_fingerprints(baseline, catalog)
+    j = _joined(baseline, catalog_partitions_as_of(ms, cuts))
     key = ["fully_qualified_table_name", "s3_location"]
-    both = materialize(
-        counts.select(*key, *[F.col(c).alias(f"c_{c}") for c in ("expected", "actual", "status", "passed")])
-        .join(fps.select(*key, *[F.col(c).alias(f"f_{c}") for c in ("expected", "actual", "status", "passed")]),
-              key, "full_outer"))
+    checks = {"c": _count_verdict(j), "f": _fingerprint_verdict(j)}
+    both = materialize(j.select(*key, *[c.alias(f"{tag}_{n}") for tag, v in checks.items()
+                                        for n, c in v.items()]))
     failed_locs = both.where(~F.col("f_passed")).select("s3_location").distinct()
     failed_cuts = cuts.join(failed_locs, "s3_location", "left_semi")
     diff = one_sided_partitions(extract_partitions(failed_locs, listing),
                                 catalog_location_partitions(ms, failed_cuts))
-    sides = diff.groupBy("s3_location").agg(
-        F.array_sort(F.collect_list(F.when(F.col("side") == "storage_only", F.col("partition_name"))))
-        .alias("only_in_storage"),
-        F.array_sort(F.collect_list(F.when(F.col("side") == "catalog_only", F.col("partition_name"))))
-        .alias("only_in_catalog"))
+    # Names in code-point order with a NULL name (a dirty catalog row) last.
+    entry = F.struct((F.col("side") == "storage_only").alias("s"),
+                     F.col("partition_name").isNull().alias("n"), F.col("partition_name").alias("p"))
+    listed = diff.groupBy("s3_location").agg(F.array_sort(F.collect_list(entry)).alias("_l"))
+    sides = listed.select(
+        "s3_location",
+        F.transform(F.filter("_l", lambda x: x["s"]), lambda x: x["p"]).alias("only_in_storage"),
+        F.transform(F.filter("_l", lambda x: ~x["s"]), lambda x: x["p"]).alias("only_in_catalog"))
     empty = F.array().cast("array<string>")
     count_rows = both.select(*key, F.lit("count").alias("check"),
                              *[F.col(f"c_{c}").alias(c) for c in ("expected", "actual", "status", "passed")],

@@ -211,3 +211,110 @@ def mismatch_summary_by_database(summary: DataFrame, inv: DataFrame) -> DataFram
         F.count_if(V.failed(F.col("storage_status"))).alias("storage_failed"),
         F.count_if(log_failed).alias("log_failed"),
         F.count_if(unchecked).alias("unchecked"))
+
+
+# Reference SQL (DuckDB) for the jobs with their default parameters, built from
+# the operators' reference SQL.
+def _reference_sql() -> dict[str, str]:
+    from lakecheck.operators.metrics import (COMPARE_PARTITION_METRICS_SQL, COMPARE_ROW_COUNTS_SQL,
+                                             LATEST_METRICS_SQL)
+    from lakecheck.operators.catalog import CATALOG_PARTITION_METRICS_SQL
+    from lakecheck.operators.compare import (COMPARE_PARTITION_COUNTS_SQL, COMPARE_PARTITION_FINGERPRINTS_SQL,
+                                             PARTITION_DIFF_SQL)
+    from lakecheck.operators.inventory import TABLE_INVENTORY_SQL
+    from lakecheck.operators.snapshot import COMPARE_SNAPSHOT_COUNTS_SQL, COMPARE_SNAPSHOT_FINGERPRINTS_SQL
+    from lakecheck.operators.storage import EXTRACT_PARTITIONS_SQL, STORAGE_BASELINE_SQL
+
+    manifest = f"""
+SELECT fully_qualified_table_name, database_name, table_name, table_type, s3_location, has_partitions,
+       partition_count, last_create_time, batch, CAST((batch - 1) // (3 // 1) + 1 AS BIGINT) AS stage
+FROM (SELECT *, CAST(row_number() OVER (ORDER BY partition_count DESC, fully_qualified_table_name) % 3 + 1
+                     AS BIGINT) AS batch
+      FROM ({TABLE_INVENTORY_SQL}) i) b
+"""
+    empty = "[]::VARCHAR[]"
+    storage_check = f"""
+WITH c AS ({COMPARE_PARTITION_COUNTS_SQL.format(baseline=STORAGE_BASELINE_SQL)}),
+f AS ({COMPARE_PARTITION_FINGERPRINTS_SQL.format(baseline=STORAGE_BASELINE_SQL)}),
+d AS ({PARTITION_DIFF_SQL.format(extracted=EXTRACT_PARTITIONS_SQL)}),
+sides AS (
+  SELECT s3_location,
+         list(partition_name ORDER BY partition_name) FILTER (WHERE side = 'storage_only') AS st,
+         list(partition_name ORDER BY partition_name) FILTER (WHERE side = 'catalog_only') AS ct
+  FROM d GROUP BY s3_location)
+SELECT fully_qualified_table_name, s3_location, 'count' AS "check", expected, actual, status, passed,
+       {empty} AS only_in_storage, {empty} AS only_in_catalog
+FROM c
+UNION ALL
+SELECT f.fully_qualified_table_name, f.s3_location, 'fingerprint', f.expected, f.actual, f.status, f.passed,
+       CASE WHEN NOT f.passed THEN coalesce(sides.st, {empty}) ELSE {empty} END,
+       CASE WHEN NOT f.passed THEN coalesce(sides.ct, {empty}) ELSE {empty} END
+FROM f LEFT JOIN sides ON sides.s3_location = f.s3_location
+"""
+    snapshot_compare = f"""
+SELECT table_name, 'count' AS "check", expected, actual, status, passed FROM ({COMPARE_SNAPSHOT_COUNTS_SQL}) c
+UNION ALL
+SELECT table_name, 'fingerprint', expected, actual, status, passed FROM ({COMPARE_SNAPSHOT_FINGERPRINTS_SQL}) f
+"""
+    partition_metrics = COMPARE_PARTITION_METRICS_SQL.format(catalog=CATALOG_PARTITION_METRICS_SQL)
+    log_check = f"""
+WITH rc AS ({COMPARE_ROW_COUNTS_SQL}),
+pm AS ({partition_metrics}),
+pc AS (SELECT *, CASE WHEN status = 'FINGERPRINT_MISMATCH' THEN 'MATCH' ELSE status END AS cs,
+                 CASE WHEN status = 'COUNT_MISMATCH' THEN 'MATCH' ELSE status END AS fs FROM pm)
+SELECT fully_qualified_table_name, 'row_count' AS "check", CAST(expected AS VARCHAR) AS expected,
+       CAST(actual AS VARCHAR) AS actual, status, passed FROM rc
+UNION ALL
+SELECT fully_qualified_table_name, 'partition_count', CAST(expected_count AS VARCHAR),
+       CAST(actual_count AS VARCHAR), cs, cs IN ('MATCH', 'SKIPPED') FROM pc
+UNION ALL
+SELECT fully_qualified_table_name, 'partition_fingerprint', expected_fingerprint, actual_fingerprint,
+       fs, fs IN ('MATCH', 'SKIPPED') FROM pc
+"""
+    summary = f"""
+WITH sc AS ({storage_check}),
+st AS (
+  SELECT c.fully_qualified_table_name, CASE WHEN NOT c.passed THEN c.status ELSE f.status END AS storage_status
+  FROM sc c LEFT JOIN sc f ON f.fully_qualified_table_name = c.fully_qualified_table_name AND f."check" = 'fingerprint'
+  WHERE c."check" = 'count'),
+lt AS ({LATEST_METRICS_SQL}),
+rc AS ({COMPARE_ROW_COUNTS_SQL}),
+pm AS ({partition_metrics}),
+lg AS (
+  SELECT * FROM (
+    SELECT lower(lt.fully_qualified_table_name) AS lk, rc.status AS rs, pm.status AS ps,
+           row_number() OVER (PARTITION BY lower(lt.fully_qualified_table_name)
+                              ORDER BY lt.event_time DESC, lt.partition, lt."offset") AS rn
+    FROM lt LEFT JOIN rc ON rc.fully_qualified_table_name = lt.fully_qualified_table_name
+            LEFT JOIN pm ON pm.fully_qualified_table_name = lt.fully_qualified_table_name)
+  WHERE rn = 1),
+inv AS ({TABLE_INVENTORY_SQL})
+SELECT inv.fully_qualified_table_name, st.storage_status, lg.rs AS row_count_status, lg.ps AS partition_status,
+       coalesce(st.storage_status, 'MATCH') IN ('MATCH', 'SKIPPED') AND coalesce(lg.rs, 'MATCH') IN ('MATCH', 'SKIPPED')
+         AND coalesce(lg.ps, 'MATCH') IN ('MATCH', 'SKIPPED') AS all_passed
+FROM inv LEFT JOIN st ON st.fully_qualified_table_name = inv.fully_qualified_table_name
+         LEFT JOIN lg ON lg.lk = lower(inv.fully_qualified_table_name)
+"""
+    failed = "({s} IS NOT NULL AND {s} NOT IN ('MATCH', 'SKIPPED'))"
+    by_database = f"""
+WITH s AS ({summary}), inv AS ({TABLE_INVENTORY_SQL})
+SELECT inv.database_name, count(*) AS tables,
+       count(*) FILTER (WHERE {failed.format(s='s.storage_status')}) AS storage_failed,
+       count(*) FILTER (WHERE {failed.format(s='s.row_count_status')} OR {failed.format(s='s.partition_status')})
+         AS log_failed,
+       count(*) FILTER (WHERE s.storage_status IS NULL AND s.row_count_status IS NULL
+                        AND s.partition_status IS NULL) AS unchecked
+FROM s JOIN inv ON inv.fully_qualified_table_name = s.fully_qualified_table_name
+GROUP BY inv.database_name
+"""
+    return {
+        "location_manifest_job": manifest,
+        "storage_catalog_check": storage_check,
+        "snapshot_compare_job": snapshot_compare,
+        "log_table_check": log_check,
+        "reconciliation_summary": summary,
+        "mismatch_summary_by_database": by_database,
+    }
+
+
+REFERENCE_SQL = _reference_sql()

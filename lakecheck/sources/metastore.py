@@ -114,3 +114,7 @@ def read_column_catalog(spark: SparkSession, source) -> DataFrame:
     return read_export_table(spark, source, "info_columns").select(
         "table_schema", "table_name", "table_type", "column_name", "data_type",
         F.col("ordinal_position").cast("int").alias("ordinal_position"))
+
+
+# Reference SQL (DuckDB): the PARTITIONS relation of an export, unchanged.
+READ_PARTITIONS_SQL = "SELECT * FROM hms_partitions"

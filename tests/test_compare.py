@@ -106,3 +106,15 @@ def test_partition_location_outliers_and_location_text_conflicts(spark):
     conflicts = {(r.fully_qualified_table_name, r.location_texts) for r in
                  inventory.location_text_conflicts(ms).collect()}
     assert conflicts == {("db.t", 2), ("db.u", 2)}
+
+
+def test_verdicts_keep_a_nameless_table_whole_and_list_nameless_partitions_last(spark):
+    ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, None, "EXTERNAL_TABLE", 0)],
+                   sds=[(1, "s3a://b/db/t")], parts=[(1, 1, 11, "p=9", 5), (2, 1, 12, None, 5)])
+    base = spark.createDataFrame([(None, "s3a://b/db/t", 1, "abc", 10)], BASE)
+    objs = listing(spark, [("b", "db/t/p=1/f", 10)])
+    rows = compare.storage_catalog_verdicts(ms, base, objs).collect()
+    assert sorted((r.check, r.status) for r in rows) == [("count", "COUNT_MISMATCH"),
+                                                        ("fingerprint", "FINGERPRINT_MISMATCH")]
+    fp = [r for r in rows if r.check == "fingerprint"][0]
+    assert (fp.only_in_storage, fp.only_in_catalog) == (["p=1"], ["p=9", None])

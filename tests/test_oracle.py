@@ -9,7 +9,9 @@ import pytest
 
 from lakecheck.operators import (batching, catalog, compare, inventory, latency, metrics, repair, snapshot,
                                  storage)
+from lakecheck.plans import jobs
 from lakecheck.plans import over_export as q
+from lakecheck.sources.metastore import READ_PARTITIONS_SQL
 
 TABLES = ("hms_dbs", "hms_tbls", "hms_sds", "hms_partition_keys", "hms_partitions", "info_columns",
           "object_listing", "latency_samples", "restored_tbls", "restored_partitions", "status_log",
@@ -79,6 +81,13 @@ CASES = {
     "baseline_row_diff": (q.baseline_row_diff, snapshot.BASELINE_ROW_DIFF_SQL),
     "fingerprint_columns": (q.fingerprint_columns, snapshot.FINGERPRINT_COLUMNS_SQL),
     "rows_as_of": (q.rows_as_of, snapshot.ROWS_AS_OF_SQL),
+    "read_metastore": (q.read_metastore, READ_PARTITIONS_SQL),
+    "artifact_round_trip": (q.artifact_round_trip, storage.STORAGE_BASELINE_SQL),
+    "storage_baseline_job": (q.storage_baseline_job, storage.STORAGE_BASELINE_SQL),
+    "snapshot_baseline_job": (q.snapshot_baseline_job, snapshot.SNAPSHOT_BASELINE_SQL),
+    "scope_to_manifest": (q.scope_to_manifest, batching.SCOPE_TO_MANIFEST_SQL.format(
+        rows=storage.STORAGE_BASELINE_SQL, manifest=INVENTORY)),
+    **{name: (getattr(q, name), sql) for name, sql in jobs.REFERENCE_SQL.items()},
 }
 
 
