@@ -83,6 +83,13 @@ def repair_sync_partitions(ms: Metastore, listing: DataFrame, candidates: DataFr
     return sync_actions(_storage_names(ms, listing, candidates), _catalog_names(ms, candidates), "sync")
 
 
+def without_keys(rows: DataFrame, removed: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key is not in ``removed``; a NULL key part matches NULL, so a
+    dropped partition without a name does leave."""
+    r = removed.select(*[F.col(k).alias(f"_x_{k}") for k in key])
+    return rows.join(r, [rows[k].eqNullSafe(r[f"_x_{k}"]) for k in key], "left_anti")
+
+
 def skipped_tables(candidates: DataFrame) -> DataFrame:
     return (candidates.where(F.col("action") == "skip_unpartitioned")
             .select("fully_qualified_table_name", F.lit(None).cast("string").alias("partition_name"),
@@ -102,7 +109,7 @@ def apply_to_export(ms: Metastore, actions: DataFrame, now_s: int) -> Metastore:
                  .alias("fully_qualified_table_name")))
     drops = (actions.where(F.col("action") == "DROP").join(t, "fully_qualified_table_name")
              .select("TBL_ID", F.col("partition_name").alias("PART_NAME")))
-    kept = ms.partitions.join(drops, ["TBL_ID", "PART_NAME"], "left_anti")
+    kept = without_keys(ms.partitions, drops, ["TBL_ID", "PART_NAME"])
     top = ms.partitions.agg(F.max("PART_ID")).first()[0] or 0
     adds = (actions.where(F.col("action") == "ADD").join(t, "fully_qualified_table_name")
             .select("TBL_ID", F.col("partition_name").alias("PART_NAME")))
@@ -168,7 +175,7 @@ def repair_fixpoint(ms: Metastore, listing: DataFrame, candidates: DataFrame,
         touched = hit if touched is None else touched.unionByName(hit)
         drops = actions.where(F.col("action") == "DROP").select(*key)
         adds = actions.where(F.col("action") == "ADD").select(*key)
-        working = materialize(working.join(drops, key, "left_anti").unionByName(adds).distinct(),
+        working = materialize(without_keys(working, drops, key).unionByName(adds).distinct(),
                               "repair-working")
     final_actions = sync_actions(storage, working, "sync").select("fully_qualified_table_name").distinct()
     cand = candidates.where(F.col("action") == "repair").select("fully_qualified_table_name").distinct()
@@ -218,3 +225,22 @@ UNION ALL
 SELECT fqtn, partition_name, 'DROP' FROM ct
 WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.fqtn = ct.fqtn AND st.partition_name = ct.partition_name)
 """
+
+# A dry run in add mode: the additions plus one SKIP row per unpartitioned table.
+PARTITION_REPAIR_JOB_SQL = REPAIR_ADD_PARTITIONS_SQL + """
+UNION ALL
+SELECT d.NAME || '.' || t.TBL_NAME, NULL, 'SKIP'
+FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID
+WHERE NOT EXISTS (SELECT 1 FROM hms_partition_keys k WHERE k.TBL_ID = t.TBL_ID)
+"""
+
+# One sync round makes catalog and storage agree, so a second finds nothing.
+REPAIR_FIXPOINT_SQL = _REPAIR_SIDES_CTE + """,
+acts AS (""" + REPAIR_SYNC_PARTITIONS_SQL.split(_REPAIR_SIDES_CTE, 1)[1] + """)
+SELECT c.fqtn AS fully_qualified_table_name,
+       CAST(CASE WHEN EXISTS (SELECT 1 FROM acts a WHERE a.fully_qualified_table_name = c.fqtn) THEN 1 ELSE 0 END
+            AS BIGINT) AS rounds_with_actions,
+       CAST((SELECT count(*) FROM st WHERE st.fqtn = c.fqtn) AS BIGINT) AS final_partition_count,
+       true AS converged
+FROM (SELECT DISTINCT fqtn FROM cand) c
+"""

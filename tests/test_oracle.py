@@ -87,6 +87,12 @@ CASES = {
     "snapshot_baseline_job": (q.snapshot_baseline_job, snapshot.SNAPSHOT_BASELINE_SQL),
     "scope_to_manifest": (q.scope_to_manifest, batching.SCOPE_TO_MANIFEST_SQL.format(
         rows=storage.STORAGE_BASELINE_SQL, manifest=INVENTORY)),
+    "partition_repair_job": (q.partition_repair_job, storage.DECLARED_LAYOUT_CTE + repair.PARTITION_REPAIR_JOB_SQL),
+    "repair_fixpoint": (q.repair_fixpoint, storage.DECLARED_LAYOUT_CTE + repair.REPAIR_FIXPOINT_SQL),
+    "filter_metrics": (q.filter_metrics, metrics.EXTRACT_METRICS_SQL),
+    "latest_metrics_stream": (q.latest_metrics_stream, metrics.LATEST_METRICS_SQL),
+    "last_latency_stream": (q.last_latency_stream,
+                            metrics.METRIC_RECORDS_CTE + latency.LAST_LATENCY_RANKING_SQL.format(steps=STEPS)),
     **{name: (getattr(q, name), sql) for name, sql in jobs.REFERENCE_SQL.items()},
 }
 

@@ -51,3 +51,16 @@ def test_an_empty_listing_is_refused(spark):
     _, objs = _lake(spark)
     with pytest.raises(repair.ListingUnavailable):
         repair.ensure_listing_readable(objs.limit(0))
+
+
+def test_fixpoint_drops_a_partition_without_a_name(spark):
+    ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, "t", "EXTERNAL_TABLE", 0)],
+                   sds=[(1, "s3a://b/db/t")], keys=[(1, "p", 0)],
+                   parts=[(1, 1, 11, "p=1", 5), (2, 1, 12, None, 5)])
+    objs = listing(spark, [("b", "db/t/p=1/f", 10), ("b", "db/t/p=2/f", 10)])
+    cands = repair.repair_candidates(ms)
+    row = repair.repair_fixpoint(ms, objs, cands).first()
+    assert (row.rounds_with_actions, row.final_partition_count, row.converged) == (1, 2, True)
+    actions = repair.repair_sync_partitions(ms, objs, cands)
+    repaired = repair.apply_to_export(ms, actions, 100)
+    assert sorted(r.PART_NAME for r in repaired.partitions.collect()) == ["p=1", "p=2"]
