@@ -266,3 +266,35 @@ SELECT tbl_id, fully_qualified_table_name,
        CASE WHEN missing OR extra THEN []::VARCHAR[] ELSE fields END AS changed_fields
 FROM j WHERE missing OR extra OR len(fields) > 0
 """
+
+_LOCATED_TABLES_SQL = """
+SELECT t.TBL_ID, d.NAME || '.' || t.TBL_NAME AS fully_qualified_table_name, s.LOCATION AS s3_location,
+       regexp_extract(s.LOCATION, '^s3a?://([^/]*)', 1) AS bucket,
+       trim(regexp_extract(s.LOCATION, '^s3a?://[^/]*(.*)$', 1), '/') AS prefix
+FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds s ON s.SD_ID = t.SD_ID
+WHERE s.LOCATION IS NOT NULL AND regexp_matches(s.LOCATION, '^s3a?://')
+"""
+
+LOCATION_TEXT_CONFLICTS_SQL = f"""
+WITH l AS (SELECT *, 's3://' || bucket || '/' || prefix AS normalized_location FROM ({_LOCATED_TABLES_SQL}) x),
+g AS (SELECT normalized_location, count(DISTINCT s3_location) AS location_texts, count(*) AS table_count
+      FROM l GROUP BY normalized_location HAVING count(DISTINCT s3_location) > 1)
+SELECT l.normalized_location, l.fully_qualified_table_name, l.s3_location, g.location_texts, g.table_count
+FROM l JOIN g ON g.normalized_location = l.normalized_location
+"""
+
+PARTITION_LOCATION_OUTLIERS_SQL = f"""
+SELECT t.fully_qualified_table_name, p.PART_ID AS part_id, p.PART_NAME AS partition_name,
+       t.s3_location AS table_location, s.LOCATION AS partition_location
+FROM hms_partitions p JOIN hms_sds s ON s.SD_ID = p.SD_ID
+JOIN (SELECT t.TBL_ID, d.NAME || '.' || t.TBL_NAME AS fully_qualified_table_name, ts.LOCATION AS s3_location
+      FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID JOIN hms_sds ts ON ts.SD_ID = t.SD_ID
+      WHERE ts.LOCATION IS NOT NULL) t ON t.TBL_ID = p.TBL_ID
+WHERE s.LOCATION IS NOT NULL
+  AND NOT coalesce(regexp_matches(t.s3_location, '^s3a?://') AND regexp_matches(s.LOCATION, '^s3a?://')
+                   AND regexp_extract(t.s3_location, '^s3a?://([^/]*)', 1)
+                       = regexp_extract(s.LOCATION, '^s3a?://([^/]*)', 1)
+                   AND starts_with(trim(regexp_extract(s.LOCATION, '^s3a?://[^/]*(.*)$', 1), '/'),
+                                   trim(regexp_extract(t.s3_location, '^s3a?://[^/]*(.*)$', 1), '/') || '/'),
+                   false)
+"""

@@ -93,6 +93,8 @@ CASES = {
     "latest_metrics_stream": (q.latest_metrics_stream, metrics.LATEST_METRICS_SQL),
     "last_latency_stream": (q.last_latency_stream,
                             metrics.METRIC_RECORDS_CTE + latency.LAST_LATENCY_RANKING_SQL.format(steps=STEPS)),
+    "location_text_conflicts": (q.location_text_conflicts, inventory.LOCATION_TEXT_CONFLICTS_SQL),
+    "partition_location_outliers": (q.partition_location_outliers, inventory.PARTITION_LOCATION_OUTLIERS_SQL),
     **{name: (getattr(q, name), sql) for name, sql in jobs.REFERENCE_SQL.items()},
 }
 
