@@ -153,15 +153,22 @@ def _second_after(event_time_ms: Column) -> Column:
     return F.timestamp_seconds(F.floor(event_time_ms / F.lit(1000)).cast("long") + 1)
 
 
+# Largest number of reported tables whose cutoffs are broadcast to the lake scan
+# (three short columns each, well under the broadcast limit).
+MAX_BROADCAST_TABLES = 1_000_000
+
+
 def row_counts_as_of(latest: DataFrame, lake_rows: DataFrame,
-                     time_columns: tuple[str, ...] = ("dp_load_timestamp", "event_ts")) -> DataFrame:
+                     time_columns: tuple[str, ...] = ("dp_load_timestamp", "event_ts"),
+                     max_broadcast_tables: int = MAX_BROADCAST_TABLES) -> DataFrame:
     """Actual rows of each reported table up to its metric's time.
 
     ``lake_rows`` is one long table of all lake tables (``table_name`` is
     schema.table). The column counted is the metric's ``timestamp_column``,
     else ``dp_load_timestamp`` when the table has it, else none (all rows). A
     table "has" a column when any of its rows has it non-NULL. Counting is one
-    scan with map-side partial counts per table.
+    scan with map-side partial counts per table. ``latest`` is read twice (its
+    size, then the plan), so pass it materialized.
     """
     m = latest.select("fully_qualified_table_name", "event_time", "timestamp_column",
                       F.lower("fully_qualified_table_name").alias("_lt"),
@@ -171,8 +178,13 @@ def row_counts_as_of(latest: DataFrame, lake_rows: DataFrame,
     for c in time_columns:
         aggs.append(F.max(F.col(c).isNotNull()).alias(f"_has_{c}"))
         aggs.append(F.count_if(F.col(c) <= F.col("_cut")).alias(f"_n_{c}"))
-    counted = lake.join(m.select("_lt", "fully_qualified_table_name", "_cut"), "_lt") \
-        .groupBy("fully_qualified_table_name").agg(*aggs)
+    side = m.select("_lt", "fully_qualified_table_name", "_cut")
+    if side.count() <= max_broadcast_tables:
+        # One row per reported table: broadcast, so the lake rows are counted
+        # where they are read and only per-task partial counts are shuffled.
+        side = F.broadcast(side)
+    # Beyond the bound a shuffle join; AQE splits a hot table's partitions.
+    counted = lake.join(side, "_lt").groupBy("fully_qualified_table_name").agg(*aggs)
     j = m.join(counted, "fully_qualified_table_name", "left")
     named = F.lower(F.col("timestamp_column"))
     use_named = F.col("timestamp_column").isNotNull() & (F.col("timestamp_column") != "")

@@ -322,7 +322,8 @@ def latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_counts_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.row_counts_as_of(jobs.latest_reported(_log(spark, folder)), _lake(spark, folder))
+    latest = materialize(jobs.latest_reported(_log(spark, folder)))
+    return metrics.row_counts_as_of(latest, _lake(spark, folder))
 
 
 def catalog_partition_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,9 @@ def test_row_counts_count_up_to_the_next_whole_second(spark):
     assert got == {"s.t": ("dp_load_timestamp", 1), "S.T": ("dp_load_timestamp", 1),
                    "s.u": ("event_ts", 1), "s.u2": (None, None), "s.v": ("dp_load_timestamp", None),
                    "s.w": (None, None)}
+    shuffled = {r.fully_qualified_table_name: (r.time_column_used, r.actual_count)
+                for r in metrics.row_counts_as_of(latest, lake, max_broadcast_tables=0).collect()}
+    assert shuffled == got
     verdicts = {r.fully_qualified_table_name: r.status
                 for r in metrics.compare_row_counts(latest, metrics.row_counts_as_of(latest, lake)).collect()}
     assert verdicts["s.t"] == "MATCH" and verdicts["s.w"] == "MISSING_TABLE"
