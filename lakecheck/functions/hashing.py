@@ -77,27 +77,47 @@ def row_hash(df: DataFrame, columns: list[str], style: str) -> Column:
     raise ValueError(f"unknown fingerprint style {style!r}; expected one of {STYLES}")
 
 
+def _md5_of_stream(batches):
+    """Feed the row hashes of one ordered partition into one MD5, batch by batch."""
+    import hashlib
+
+    import pandas as pd
+
+    digest = hashlib.md5()
+    count, latest = 0, None
+    for batch in batches:
+        digest.update("".join(batch["_h"]).encode("ascii"))
+        count += len(batch)
+        top = batch["_t"].max()
+        if pd.notna(top) and (latest is None or top > latest):
+            latest = int(top)
+    yield pd.DataFrame({"_n": [count], "_d": [digest.hexdigest()], "_t": [latest]})
+
+
 def ordered_digest(df: DataFrame, columns: list[str], style: str,
                    time_column: str | None = None) -> DataFrame:
     """One row ``(count, fingerprint, timestamp)`` for an exact style.
 
-    The rows are sorted on Spark by their typed values (NULLs last) with a
-    range-partitioned sort that can spill; only the 32-character row hashes and
-    a position reach the final aggregate, which concatenates them in order.
-    ``timestamp`` is the largest ``time_column`` value (0 when none).
+    The digest is MD5 over the row hashes in row order, which only one
+    sequential pass can compute. Spark sorts the rows by their typed values
+    (NULLs last) with a range-partitioned sort that can spill; the sorted
+    partitions are then read in order by one task that streams the
+    32-character hashes through a single MD5 in Arrow batches, so memory stays
+    constant however many rows the relation has (a list of all hashes would
+    pass Spark's array limit near 100 million rows). ``timestamp`` is the
+    largest ``time_column`` value (0 when none). For relations too large for
+    one pass, use the ``bucketed`` style.
     """
-    carry = [F.col(time_column).alias("_t")] if time_column else [F.lit(None).cast("long").alias("_t")]
+    carry = [F.col(time_column).cast("long").alias("_t")] if time_column else [F.lit(None).cast("long").alias("_t")]
     hashed = df.select(*[F.col(c) for c in columns], row_hash(df, columns, style).alias("_h"), *carry)
-    ordered = (hashed.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
-               .select(F.monotonically_increasing_id().alias("_pos"), "_h", "_t"))
-    joined = F.array_join(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_h"))), lambda x: x["_h"]), "")
-    digest = F.md5(joined)
-    if style == "plain":
-        digest = F.upper(digest)
-    return ordered.agg(F.count(F.lit(1)).alias("count"), digest.alias("_d"),
-                       F.max("_t").alias("_t")).select(
-        "count", F.when(F.col("count") > 0, F.col("_d")).otherwise(F.lit("")).alias("fingerprint"),
+    ordered = hashed.orderBy(*[F.col(c).asc_nulls_last() for c in columns]).select("_h", "_t")
+    streamed = ordered.coalesce(1).mapInPandas(_md5_of_stream, "_n long, _d string, _t long")
+    # An empty relation may have no partition to stream: the aggregate still gives one row.
+    total = streamed.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("count"),
+                         F.max("_d").alias("_d"), F.max("_t").alias("_t"))
+    digest = F.upper(F.col("_d")) if style == "plain" else F.col("_d")
+    return total.select(
+        "count", F.when(F.col("count") > 0, digest).otherwise(F.lit("")).alias("fingerprint"),
         F.coalesce(F.col("_t"), F.lit(0)).cast("long").alias("timestamp"))
 
 

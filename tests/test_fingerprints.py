@@ -110,3 +110,18 @@ def test_copied_catalog_rows_list_a_column_once(spark):
     row = snapshot.fingerprint_columns(cols).first()
     assert row["columns"] == ["tbl_id", "name"]
     assert snapshot.relation_layouts(cols) == {"T": [("TBL_ID", "bigint"), ("NAME", "text"), ("BLOB", "bytea")]}
+
+
+def test_digest_follows_row_order_across_many_partitions(spark):
+    rows = [(i % 97, f"v{i % 13}" if i % 11 else None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a long, b string").repartition(7)
+    ordered = sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or ""))
+    text = "".join(_md5(f"{a},{'null' if b is None else b}").upper() for a, b in ordered)
+    row = ordered_digest(df, ["a", "b"], "plain").first()
+    assert (row["count"], row["fingerprint"]) == (3000, _md5(text).upper())
+
+
+def test_digest_of_no_rows(spark):
+    df = spark.createDataFrame(ROWS, "a long, b string")
+    empty = ordered_digest(df.limit(0), ["a", "b"], "record").first()
+    assert (empty["count"], empty["fingerprint"], empty["timestamp"]) == (0, "", 0)
