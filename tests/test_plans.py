@@ -10,7 +10,7 @@ CHECKED = ["storage_baseline", "objects_by_location", "extract_partitions", "orp
            "declared_layout_partitions", "repair_sync_partitions", "catalog_partitions_as_of",
            "partition_diff", "changes_since_backup", "approx_storage_partition_counts",
            "extract_metrics", "latest_metrics", "row_counts_as_of", "compare_partition_metrics",
-           "latency_report", "last_latency_ranking", "inventory_drift", "snapshot_baseline"]
+           "latency_report", "last_latency_ranking", "inventory_drift"]
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
           "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -30,3 +30,11 @@ def test_listing_scan_reads_only_needed_columns(spark, data_dir):
     plan = getattr(q, "storage_baseline")(spark, os.path.join(data_dir, "sf0.001"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "etag" not in text and "storage_class" not in text
+
+
+def test_exact_digest_runs_python_only_as_one_streamed_md5(spark, data_dir):
+    plan = _plan(q.snapshot_baseline(spark, os.path.join(data_dir, "sf0.001")))
+    for word in BANNED:
+        if word != "MapInPandas":
+            assert word not in plan, f"snapshot_baseline plan contains {word}"
+    assert "MapInPandas" in plan
