@@ -77,23 +77,6 @@ def row_hash(df: DataFrame, columns: list[str], style: str) -> Column:
     raise ValueError(f"unknown fingerprint style {style!r}; expected one of {STYLES}")
 
 
-def _md5_of_stream(batches):
-    """Feed the row hashes of one ordered partition into one MD5, batch by batch."""
-    import hashlib
-
-    import pandas as pd
-
-    digest = hashlib.md5()
-    count, latest = 0, None
-    for batch in batches:
-        digest.update("".join(batch["_h"]).encode("ascii"))
-        count += len(batch)
-        top = batch["_t"].max()
-        if pd.notna(top) and (latest is None or top > latest):
-            latest = int(top)
-    yield pd.DataFrame({"_n": [count], "_d": [digest.hexdigest()], "_t": [latest]})
-
-
 def ordered_digest(df: DataFrame, columns: list[str], style: str,
                    time_column: str | None = None) -> DataFrame:
     """One row ``(count, fingerprint, timestamp)`` for an exact style.
@@ -111,7 +94,24 @@ def ordered_digest(df: DataFrame, columns: list[str], style: str,
     carry = [F.col(time_column).cast("long").alias("_t")] if time_column else [F.lit(None).cast("long").alias("_t")]
     hashed = df.select(*[F.col(c) for c in columns], row_hash(df, columns, style).alias("_h"), *carry)
     ordered = hashed.orderBy(*[F.col(c).asc_nulls_last() for c in columns]).select("_h", "_t")
-    streamed = ordered.coalesce(1).mapInPandas(_md5_of_stream, "_n long, _d string, _t long")
+
+    def md5_of_stream(batches):
+        # Defined here so that it is shipped by value: executors need no copy of this package.
+        import hashlib
+
+        import pandas as pd
+
+        digest = hashlib.md5()
+        count, latest = 0, None
+        for batch in batches:
+            digest.update("".join(batch["_h"]).encode("ascii"))
+            count += len(batch)
+            top = batch["_t"].max()
+            if pd.notna(top) and (latest is None or top > latest):
+                latest = int(top)
+        yield pd.DataFrame({"_n": [count], "_d": [digest.hexdigest()], "_t": [latest]})
+
+    streamed = ordered.coalesce(1).mapInPandas(md5_of_stream, "_n long, _d string, _t long")
     # An empty relation may have no partition to stream: the aggregate still gives one row.
     total = streamed.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("count"),
                          F.max("_d").alias("_d"), F.max("_t").alias("_t"))
