@@ -133,3 +133,33 @@ def test_query_matches_reference_sql(spark, duck, data_dir, scale, name):
     got = _rows(tuple(r) for r in fn(spark, os.path.join(data_dir, scale)).collect())
     want = _rows(duck[scale].execute(sql).fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approximate_partition_counts_are_close_to_exact(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    exact = {(r.fully_qualified_table_name, r.s3_location): r.partition_count
+             for r in q.storage_baseline(spark, folder).collect()}
+    approx = {(r.fully_qualified_table_name, r.s3_location): r.partition_count_estimate
+              for r in q.approx_storage_partition_counts(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= max(1, 0.05 * n), key
+        assert (approx[key] == 0) == (n == 0), key
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_approximate_percentiles_fall_at_their_ranks(spark, duck, data_dir, scale):
+    samples = duck[scale].execute(
+        f"SELECT table_name, list(latency_ms ORDER BY latency_ms) FROM ({SAMPLES}) s GROUP BY table_name").fetchall()
+    exact = dict(samples)
+    got = q.approx_latency_percentiles(spark, os.path.join(data_dir, scale)).collect()
+    assert {r.table_name for r in got} == set(exact)
+    for r in got:
+        values = exact[r.table_name]
+        assert r.samples == len(values)
+        for p, v in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            slack = max(1, len(values) // 10000 + 1)
+            lo = max(0, math.ceil(p * len(values)) - 1 - slack)
+            hi = min(len(values) - 1, math.ceil(p * len(values)) - 1 + slack)
+            assert values[lo] <= v <= values[hi], (r.table_name, p)
