@@ -371,3 +371,13 @@ WHERE t.TBL_TYPE IS DISTINCT FROM 'VIRTUAL_VIEW'
   AND NOT EXISTS (SELECT 1 FROM metrics m
                   WHERE lower(m.schema) = lower(d.NAME) AND lower(m.table_name) = lower(t.TBL_NAME))
 """
+
+DECODE_STATUS_LOG_SQL = """
+WITH rec AS (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM status_log),
+txt AS (SELECT partition, "offset", timestamp, try(decode(value)) AS t FROM rec),
+env AS (SELECT * FROM txt WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT')
+SELECT partition, "offset", timestamp AS log_time, t->>'run_id' AS run_id,
+       coalesce(TRY_CAST(json_extract(t, '$.steps') AS MAP(VARCHAR, STRUCT(job_outcome VARCHAR,
+                         job_exit_message VARCHAR, start_ts BIGINT, end_ts BIGINT))), MAP {}) AS steps
+FROM env
+"""

@@ -90,6 +90,7 @@ CASES = {
     "partition_repair_job": (q.partition_repair_job, storage.DECLARED_LAYOUT_CTE + repair.PARTITION_REPAIR_JOB_SQL),
     "repair_fixpoint": (q.repair_fixpoint, storage.DECLARED_LAYOUT_CTE + repair.REPAIR_FIXPOINT_SQL),
     "filter_metrics": (q.filter_metrics, metrics.EXTRACT_METRICS_SQL),
+    "decode_status_log": (q.decode_status_log, metrics.DECODE_STATUS_LOG_SQL),
     "latest_metrics_stream": (q.latest_metrics_stream, metrics.LATEST_METRICS_SQL),
     "last_latency_stream": (q.last_latency_stream,
                             metrics.METRIC_RECORDS_CTE + latency.LAST_LATENCY_RANKING_SQL.format(steps=STEPS)),
@@ -106,6 +107,8 @@ def _norm(value):
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, list):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(tuple(x.values()) if isinstance(x, dict) else x)) for k, x in value.items()))
     return value
 
 
