@@ -125,3 +125,20 @@ def test_digest_of_no_rows(spark):
     df = spark.createDataFrame(ROWS, "a long, b string")
     empty = ordered_digest(df.limit(0), ["a", "b"], "record").first()
     assert (empty["count"], empty["fingerprint"], empty["timestamp"]) == (0, "", 0)
+
+
+def test_bucketed_digest_matches_its_definition(spark):
+    rows = [(i % 41, None if i % 7 == 0 else f"n{i % 5};x") for i in range(500)] + [(None, "")]
+    df = spark.createDataFrame(rows, "a long, b string").repartition(5)
+
+    def framed(v):
+        return "N" if v is None else f"{len(str(v))}:{v}"
+
+    hashes = [_md5(";".join(framed(v) for v in r)) for r in rows]
+    buckets = {}
+    for h in hashes:
+        buckets.setdefault(h[:2], []).append(h)
+    lines = [f"{b}:{len(hs)}:{_md5(''.join(sorted(hs)))}" for b, hs in sorted(buckets.items())]
+    row = bucketed_digest(df, ["a", "b"], 2).first()
+    assert (row["count"], row["bucket_count"]) == (len(rows), len(buckets))
+    assert row["fingerprint"] == _md5("\n".join(lines))
