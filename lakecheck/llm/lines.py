@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lakecheck.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 #: Cells of the word-frequency table; a cell holds the joint count of the words that hash to it.
 CELLS = 1 << 16
 #: Tables of at most this many rows are broadcast; larger ones are joined by a shuffle.
@@ -22,7 +21,13 @@ def small_broadcast(df: DataFrame) -> DataFrame:
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    """Lower-case words between spaces, tabs and line ends; may hold empty ones.
+
+    Splitting at one fixed character takes a fraction of a pattern search's time.
+    """
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(F.lower(text), " ")
 
 
 def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
@@ -31,7 +36,7 @@ def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
     Counts cover all texts; the table has the same size for any number of words.
     """
     cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int")
-    counts = (documents.select(F.explode(words_of(F.col(text_column))).alias("word")).groupBy(cell.alias("cell"))
+    counts = (documents.select(F.explode(words_of(F.col(text_column))).alias("word")).where("word <> ''").groupBy(cell.alias("cell"))
               .agg(F.count(F.lit(1)).alias("n")).collect())
     classes = ["0"] * CELLS
     for row in counts:
@@ -41,7 +46,7 @@ def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
 
 def word_set(line: Column, classes: Column) -> Column:
     """The distinct words of a line as sorted 63-bit keys: rarity class first, then the word's hash."""
-    hashes = F.transform(words_of(line), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w))
     keys = F.transform(hashes, lambda h: F.shiftleft(F.get(classes, F.pmod(h, F.lit(CELLS)).cast("int"))
                                                      .cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8)))
     return F.sort_array(F.array_distinct(keys))
@@ -98,31 +103,38 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
                                      F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
-    sets = known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"),
-                                   F.first(F.struct("n", "bits", "prefix")).alias("set"))
-    sets = sets.select("id", "first", "times", "set.*")
-    pairs = materialize(similar_sets(sets.select("id", "n", "bits", "prefix"), percent), "line-pairs")
-
-    # Fetch the full word sets of the candidates alone and verify them.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    places = materialize(known.join(small_broadcast(materialize(met, "met")), "id", "left_semi").groupBy("id")
-                         .agg(F.min(place).alias("first")), "places")
-    wanted = small_broadcast(places.select("id", "first", F.col("first.row").alias("row"), F.col("first.line").alias("line")))
-    fetched = (documents.select(row, text_column).join(wanted, "row")
-               .select("id", "first", word_set(F.get(F.split(F.col(text_column), "\n"), F.col("line")), classes)
-                       .alias("words"))).dropDuplicates(["id"])
-    full = materialize(fetched, "word-sets")
-    common = F.size(F.array_intersect("a_words", "b_words"))
-    similar = (pairs.join(full.select(F.col("id").alias("a"), F.col("first").alias("a_first"), F.col("words").alias("a_words")), "a")
-               .join(full.select(F.col("id").alias("b"), F.col("first").alias("b_first"), F.col("words").alias("b_words")), "b")
-               .where(100 * common >= percent * (F.size("a_words") + F.size("b_words") - common)))
-    earliest = (similar.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b_first").alias("first")),
-                                                 F.struct(F.col("b").alias("id"), F.col("a_first").alias("first"))))
-                               .alias("x")).select("x.*")
-                .unionByName(known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"))
-                             .where("times > 1").select("id", "first"))
-                .groupBy("id").agg(F.min("first").alias("first")))
-    later = known.select("id", "doc_id", "row", "line").join(small_broadcast(materialize(earliest, "earliest")), "id").where(place > F.col("first"))
+    sets = known.groupBy("id").agg(F.first(F.struct("n", "bits", "prefix")).alias("set")).select("id", "set.*")
+    firsts = materialize(known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
+    side = lambda name: firsts.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
+    met = similar_sets(sets, percent).join(side("a"), "a").join(side("b"), "b")
+    swap = F.col("a_first") < F.col("b_first")
+    pairs = materialize(met.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("later"),
+                                   F.when(swap, F.col("a")).otherwise(F.col("b")).alias("earlier"),
+                                   F.least("a_first", "b_first").alias("first")), "line-pairs")
+
+    # Fetch the full word sets of the candidates alone.
+    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+    wanted = small_broadcast(materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
+    full = materialize(documents.select(row, text_column).join(wanted, "row")
+                       .select("id", word_set(F.get(F.split(F.col(text_column), "\n"), F.col("line")), classes).alias("words"))
+                       .dropDuplicates(["id"]), "word-sets")
+
+    def verified(some: DataFrame) -> DataFrame:
+        """The later sets of pairs that reach the threshold."""
+        common = F.size(F.array_intersect("x", "y"))
+        return (some.join(full.select(F.col("id").alias("later"), F.col("words").alias("x")), "later")
+                .join(full.select(F.col("id").alias("earlier"), F.col("words").alias("y")), "earlier")
+                .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("later").distinct())
+
+    # One earlier set is enough: most sets of a group are settled by the group's first.
+    tried = pairs.groupBy("later").agg(F.min(F.struct("first", "earlier"))["earlier"].alias("earlier"))
+    settled = materialize(verified(tried), "settled")
+    rest = materialize(verified(pairs.select("later", "earlier").join(settled, "later", "left_anti")), "settled")
+    gone = settled.unionByName(rest).select(F.col("later").alias("id"), F.lit(True).alias("all"))
+    repeated = (firsts.join(gone, "id", "left").where("all or times > 1")
+                .select("id", F.when(~F.coalesce("all", F.lit(False)), F.col("first")).alias("kept")))
+    later = (known.select("id", "doc_id", "row", "line").join(small_broadcast(materialize(repeated, "repeated")), "id")
+             .where(F.col("kept").isNull() | (place > F.col("kept"))))
     removed = materialize(later.groupBy("row").agg(F.collect_set("line").alias("removed")), "removed-lines")
     kept = F.filter(F.split(F.col(text_column), "\n"), lambda x, i: ~F.array_contains("removed", i))
     return (documents.withColumn("row key", row).join(small_broadcast(removed.withColumnRenamed("row", "row key")), "row key", "left")
