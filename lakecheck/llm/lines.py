@@ -31,27 +31,35 @@ def words_of(text: Column) -> Column:
 
 
 def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
-    """An array constant: for each cell of word hashes, the doubled binary logarithm of its words' count.
+    """An array constant: for each cell of word hashes, the doubled binary logarithm of its words' count,
+    moved to the top bits of a key.
 
     Counts cover all texts; the table has the same size for any number of words.
     """
-    cell = F.pmod(F.xxhash64("word"), F.lit(CELLS)).cast("int")
+    cell = F.xxhash64("word").bitwiseAND(CELLS - 1)
     counts = (documents.select(F.explode(words_of(F.col(text_column))).alias("word")).where("word <> ''").groupBy(cell.alias("cell"))
               .agg(F.count(F.lit(1)).alias("n")).collect())
     classes = ["0"] * CELLS
     for row in counts:
-        classes[row["cell"]] = str(int(2 * math.log2(row["n"] + 1)))
-    return F.split(F.lit(",".join(classes)), ",").cast("array<tinyint>")
+        classes[row["cell"]] = str(int(2 * math.log2(row["n"] + 1)) << 56)
+    return F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
 
 
 def word_set(line: Column, classes: Column) -> Column:
     """The distinct words of a line as sorted 63-bit keys: rarity class first, then the word's hash."""
     hashes = F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w))
-    keys = F.transform(hashes, lambda h: F.shiftleft(F.get(classes, F.pmod(h, F.lit(CELLS)).cast("int"))
-                                                     .cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8)))
+    keys = F.transform(hashes, lambda h: F.get(classes, h.bitwiseAND(CELLS - 1).cast("int"))
+                       .bitwiseOR(F.shiftrightunsigned(h, 8)))
     return F.sort_array(F.array_distinct(keys))
 
 
+def parity_bits(words: Column, half: int) -> Column:
+    """64 bits, each the parity of the number of words that hash to it; every word counts in one of two halves."""
+    own = F.filter(words, lambda w: w.bitwiseAND(64) == 64 * half)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda x, w: x.bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+
+
 def needed_overlap(total: Column, percent: int) -> Column:
     """Fewest common words with which two sets of ``total`` words together reach the Jaccard threshold."""
     return F.ceil(total * percent / F.lit(100 + percent)).cast("int")
@@ -60,20 +68,21 @@ def needed_overlap(total: Column, percent: int) -> Column:
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (``a``, ``b``) of sets that may reach the threshold.
 
-    ``sets`` has ``id``, ``n``, ``bits`` and ``prefix``: the rarest words, of
+    ``sets`` has ``id``, ``n``, ``bits``, ``more_bits`` and ``prefix``: the rarest words, of
     which two similar sets share at least one. A pair that meets at some word is
     dropped if the sizes are too far apart, if the words left after that place are
     too few, or if the parity bits differ in more places than the sets may.
     """
-    posted = sets.select("id", "n", "bits", F.posexplode("prefix").alias("place", "word"))
+    posted = sets.select("id", "n", "bits", "more_bits", F.posexplode("prefix").alias("place", "word"))
     a, b = posted.alias("a"), posted.alias("b")
     total = F.col("a.n") + F.col("b.n")
     need = needed_overlap(total, percent)
+    differ = lambda bits: F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
     after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     return a.join(b, (F.col("a.word") == F.col("b.word"))
                   & ((F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") > F.col("b.id"))))
                   & (100 * F.col("b.n") >= percent * F.col("a.n")) & (after >= need)
-                  & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= total - 2 * need)
+                  & (differ("bits") + differ("more_bits") <= total - 2 * need)
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -96,14 +105,12 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
     lines = documents.select("doc_id", row, F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "words"))
     words = lines.withColumn("words", word_set(F.col("words"), classes)).where(F.size("words") > 0)
     n = F.size("words")
-    bits = F.aggregate("words", F.lit(0).cast("long"),
-                       lambda x, w: x.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                                                        F.pmod(w, F.lit(64)).cast("int"))))
-    known = materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), bits.alias("bits"),
+    known = materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
+                                     parity_bits(F.col("words"), 1).alias("more_bits"),
                                      F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
-    sets = known.groupBy("id").agg(F.first(F.struct("n", "bits", "prefix")).alias("set")).select("id", "set.*")
+    sets = known.groupBy("id").agg(F.first(F.struct("n", "bits", "more_bits", "prefix")).alias("set")).select("id", "set.*")
     firsts = materialize(known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
     side = lambda name: firsts.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
     met = similar_sets(sets, percent).join(side("a"), "a").join(side("b"), "b")
