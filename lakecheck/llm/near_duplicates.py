@@ -15,13 +15,18 @@ from lakecheck.llm.texts import WordHasher, add_text_columns, as_bytes, mixed, s
 from lakecheck.session import materialize
 
 #: Cells of the shingle-frequency table, and bits of a document's signature.
-CELLS, BITS = 1 << 17, 1024
+CELLS, BITS = 1 << 17, 512
 #: Documents are only compared within bands of sizes that grow by this factor.
 BAND = math.sqrt(2)
 #: Tables of at most this many rows are broadcast; pairs of tree nodes looked at together.
 SMALL_ROWS, PAIRS_AT_ONCE = 2_000_000, 200_000
 
 
+def common_keys(n):
+    """How many posted shingles two sets of at least ``n`` must share: more for larger sets, which meet by chance."""
+    return F.floor(n / 100) + 1 if isinstance(n, Column) else n // 100 + 1
+
+
 def shingle_set(hasher: WordHasher, text: bytes, width: int) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles, A-Z as lower case; a shorter text is one shingle."""
     words = hasher(text.lower())
@@ -50,7 +55,7 @@ def sign(documents: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id``, set size ``n``, ``set_id``, ``bits`` (bitmap of the shingles) and ``keys`` of every document.
 
     ``keys`` stand for a set's rarest shingles in its size band: two sets that
-    reach the threshold share at least one.
+    reach the threshold share at least ``common_keys`` of the smaller size.
     """
     rarity = np.log2(shingle_frequencies(documents, width) + 1).astype(np.uint8)
 
@@ -64,7 +69,7 @@ def sign(documents: DataFrame, width: int, percent: int) -> DataFrame:
                 return 0, None, [], []
             bits = np.zeros(BITS, dtype=np.uint8)
             bits[(found >> np.uint64(20)) % np.uint64(BITS)] = 1
-            rare = np.argsort(rarity[found % np.uint64(CELLS)], kind="stable")[:n - -(-n * percent // 100) + 1]
+            rare = np.argsort(rarity[found % np.uint64(CELLS)], kind="stable")[:n - -(-n * percent // 100) + common_keys(n)]
             band = int(math.log(n, BAND) + 1e-9)
             bands = [band] + [band + 1] * (n * 100 >= percent * BAND ** (band + 1) - 1)
             keys = np.concatenate([mixed(found[rare] + np.uint64(b)) for b in bands])
@@ -128,7 +133,7 @@ def tree_pairs(key: np.ndarray, n: np.ndarray, label: np.ndarray, bits: np.ndarr
 
 
 def search_trees(postings: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` from the trees of all keys; ``postings`` has key, id, n, label and bits."""
+    """Pairs ``a``, ``b`` that meet in the trees of enough keys; ``postings`` has key, id, n, label and bits."""
 
     def run(batches):
         held = None
@@ -147,19 +152,21 @@ def search_trees(postings: DataFrame, percent: int) -> DataFrame:
         key, ids, n, label = (table.column(c).to_numpy() for c in ("key", "id", "n", "label"))
         bits = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(table), -1)
         a, b = tree_pairs(key, n, label, bits, percent)
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))],
-                                         names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b])),
+                                          pa.array(common_keys(np.minimum(n[a], n[b])))], names=["a", "b", "least"])
 
     return (postings.select("key", "id", "n", "label", "bits").repartition("key").sortWithinPartitions("key", "n", "id")
-            .mapInArrow(run, "a long, b long").distinct())
+            .mapInArrow(run, "a long, b long, least long").groupBy("a", "b", "least").count()
+            .where(F.col("count") >= F.col("least")).select("a", "b"))
 
 
 def may_reach(percent: int) -> Column:
-    """Whether the sizes and bitmaps of a pair (a_n, a_bits, b_n, b_bits) leave room for the threshold."""
+    """Whether the sizes, bitmaps and ``count`` of common keys of a pair leave room for the threshold."""
     ones = lambda bits: F.aggregate(bits, F.lit(0), lambda s, x: s + F.bit_count(x))
     common = ones(F.zip_with("a_bits", "b_bits", lambda x, y: x.bitwiseAND(y)))
     spare = F.least(F.col("a_n") - ones(F.col("a_bits")), F.col("b_n") - ones(F.col("b_bits")))
-    return ((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    return ((F.col("count") >= common_keys(F.least("a_n", "b_n")).cast("long"))
+            & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
             & ((common + spare) * (100 + percent) >= percent * (F.col("a_n") + F.col("b_n"))))
 
 
@@ -206,8 +213,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                          .withColumn("after", F.lead("id").over(by_key)).where("before is not null or after is not null")
                          .select("key", "id", "before"), "postings")
     shared = posted.where("before is not null and before <> id").groupBy("id", "before").count()
-    nearest = (shared.groupBy("id").agg(F.max(F.struct("count", "before"))["before"].alias("b"))
-               .select(F.col("id").alias("a"), "b"))
+    nearest = (shared.groupBy("id").agg(F.max(F.struct("count", "before")).alias("best"))
+               .select(F.col("id").alias("a"), F.col("best.before").alias("b"), "best.count"))
     side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
     tried = materialize(nearest.join(side("a"), "a").join(side("b"), "b").where(may_reach(percent)).select("a", "b"), "tried")
     links = materialize(similar_pairs(tried, documents, width, percent), "similar")
