@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 #: Bytes that separate words: space and tab to carriage return.
@@ -30,6 +31,7 @@ def add_text_columns(df: DataFrame, text_column: str, fields: str,
     new = {f.name.lower() for f in added.fields}
     kept = [c for c in df.columns if c.lower() not in new]
     source = "text to read"
+    kinds = [to_arrow_type(f.dataType) for f in added.fields]
     schema = StructType([*df.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, *added.fields])
 
     def run(batches):
@@ -38,8 +40,8 @@ def add_text_columns(df: DataFrame, text_column: str, fields: str,
             table = pa.Table.from_batches([batch])
             texts = as_bytes(table.column(source))
             table = table.drop_columns([source])
-            for field, values in zip(added.fields, work(texts)):
-                table = table.append_column(field.name, pa.chunked_array([pa.array(values)]))
+            for field, kind, values in zip(added.fields, kinds, work(texts)):
+                table = table.append_column(field.name, pa.chunked_array([pa.array(values, kind)]))
             yield from table.to_batches()
 
     rows = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_column}`").cast("string").alias(source))
