@@ -83,9 +83,9 @@ def ordered_digest(df: DataFrame, columns: list[str], style: str,
 
     The digest is MD5 over the row hashes in row order, which only one
     sequential pass can compute. Spark sorts the rows by their typed values
-    (NULLs last) with a range-partitioned sort that can spill; the sorted
-    partitions are then read in order by one task that streams the
-    32-character hashes through a single MD5 in Arrow batches, so memory stays
+    (NULLs last) with a range-partitioned sort over many tasks and numbers
+    them in that order. One task then puts the numbered 32-character hashes in
+    order and streams them through a single MD5 in Arrow batches, so memory stays
     constant however many rows the relation has (a list of all hashes would
     pass Spark's array limit near 100 million rows). ``timestamp`` is the
     largest ``time_column`` value (0 when none). For relations too large for
@@ -111,7 +111,8 @@ def ordered_digest(df: DataFrame, columns: list[str], style: str,
                 latest = int(top)
         yield pd.DataFrame({"_n": [count], "_d": [digest.hexdigest()], "_t": [latest]})
 
-    streamed = ordered.coalesce(1).mapInPandas(md5_of_stream, "_n long, _d string, _t long")
+    numbered = ordered.withColumn("_i", F.monotonically_increasing_id())
+    streamed = numbered.repartition(1).sortWithinPartitions("_i").select("_h", "_t").mapInPandas(md5_of_stream, "_n long, _d string, _t long")
     # An empty relation may have no partition to stream: the aggregate still gives one row.
     total = streamed.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("count"),
                          F.max("_d").alias("_d"), F.max("_t").alias("_t"))
@@ -125,16 +126,31 @@ def bucketed_digest(df: DataFrame, columns: list[str], width: int = 2,
                     time_column: str | None = None) -> DataFrame:
     """One row ``(count, fingerprint, bucket_count, timestamp)``; depends only on the row multiset.
 
-    Rows go to ``16**width`` buckets by the first hex digits of their hash, each
-    bucket is digested on its own task, and the bucket digests are digested in
-    bucket order. Both sides of a comparison must use the same width.
+    It digests the sums of ``bucket_sums`` in bucket order. Both sides of a
+    comparison must use the same width.
+    """
+    return digest_of_sums(bucket_sums(df, columns, width, time_column))
+
+
+def bucket_sums(df: DataFrame, columns: list[str], width: int = 2, time_column: str | None = None) -> DataFrame:
+    """Per bucket of rows: their number ``_n`` and the sums ``_high`` and ``_low`` of both halves of their hashes.
+
+    Rows go to ``16**width`` buckets by the first hex digits of their hash. Sums of
+    parts of a relation can be added up to those of the whole.
     """
     carry = F.col(time_column) if time_column else F.lit(None).cast("long")
     hashed = df.select(row_hash(df, columns, "bucketed").alias("_h"), carry.alias("_t"))
+    half = lambda start: F.conv(F.substring("_h", start, 16), 16, 10).cast("decimal(20,0)")
     per_bucket = (hashed.groupBy(F.substring("_h", 1, width).alias("_b"))
                   .agg(F.count(F.lit(1)).alias("_n"), F.max("_t").alias("_t"),
-                       F.md5(F.array_join(F.array_sort(F.collect_list("_h")), "")).alias("_d")))
-    line = F.concat_ws(":", F.col("_b"), F.col("_n").cast("string"), F.col("_d"))
+                       F.sum(half(1)).alias("_high"), F.sum(half(17)).alias("_low")))
+    return per_bucket
+
+
+def digest_of_sums(sums: DataFrame) -> DataFrame:
+    """One row ``(count, fingerprint, bucket_count, timestamp)`` from bucket sums, whole or in parts."""
+    per_bucket = sums.groupBy("_b").agg(*[F.sum(c).alias(c) for c in ("_n", "_high", "_low")], F.max("_t").alias("_t"))
+    line = F.concat_ws(":", "_b", *[F.col(c).cast("string") for c in ("_n", "_high", "_low")])
     total = per_bucket.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("count"),
         F.count(F.lit(1)).alias("bucket_count"), F.max("_t").alias("_t"),

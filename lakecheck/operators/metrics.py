@@ -23,7 +23,15 @@ METRIC_COLUMNS = ("partition", "offset", "catalog", "schema", "table_name", "ful
 
 
 def _is_json_object(text: Column) -> Column:
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """Whether the whole text is one JSON object.
+
+    ``json_object_keys`` stops at the object's end; so the text must also parse as
+    one value of an enclosing object, with nothing left over.
+    """
+    around = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end_of_record":0}')), "map<string,string>",
+                         {"allowSingleQuotes": "false"})
+    alone = F.array_sort(F.map_keys(around)) == F.array(F.lit("end_of_record"), F.lit("v"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def decoded_records(raw: DataFrame) -> DataFrame:
@@ -117,9 +125,9 @@ def now_ms() -> int:
     return int(time.time() * 1000)
 
 
-def filter_metrics(metrics: DataFrame, catalogs: str | list[str] | None = None, schema: str | None = None,
-                   tables: str | list[str] | None = None, until_ms: int | None = None) -> DataFrame:
-    """Exact, case-sensitive name filters and ``event_time <= until_ms`` (default: now)."""
+def filter_metric_names(metrics: DataFrame, catalogs: str | list[str] | None = None, schema: str | None = None,
+                        tables: str | list[str] | None = None) -> DataFrame:
+    """Exact, case-sensitive filters on the names that a metric reports."""
     out = metrics
     cats = parse_name_list(catalogs)
     if cats:
@@ -129,6 +137,13 @@ def filter_metrics(metrics: DataFrame, catalogs: str | list[str] | None = None,
     names = parse_name_list(tables)
     if names:
         out = out.where(F.col("table_name").isin(names))
+    return out
+
+
+def filter_metrics(metrics: DataFrame, catalogs: str | list[str] | None = None, schema: str | None = None,
+                   tables: str | list[str] | None = None, until_ms: int | None = None) -> DataFrame:
+    """Exact, case-sensitive name filters and ``event_time <= until_ms`` (default: now)."""
+    out = filter_metric_names(metrics, catalogs, schema, tables)
     cutoff = now_ms() if until_ms is None else int(until_ms)
     return out.where(F.col("event_time") <= F.lit(cutoff))
 

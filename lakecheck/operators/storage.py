@@ -141,7 +141,7 @@ def storage_baseline(inventory: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def approx_storage_partition_counts(inventory: DataFrame, listing: DataFrame,
-                                    rsd: float = 0.01) -> DataFrame:
+                                    precision: int = 14) -> DataFrame:
     """HyperLogLog estimate of each location's distinct storage partitions.
 
     Sketches merge map-side per candidate prefix, so no distinct shuffle is
@@ -154,10 +154,10 @@ def approx_storage_partition_counts(inventory: DataFrame, listing: DataFrame,
     side = index.side("bucket", "prefix", "s3_location")
     if index.broadcast:
         per_loc = (named.join(side, ["bucket", "prefix"]).groupBy("s3_location")
-                   .agg(F.approx_count_distinct("partition_name", rsd).alias("_est")))
+                   .agg(F.hll_sketch_estimate(F.hll_sketch_agg("partition_name", precision)).alias("_est")))
     else:
         sketches = named.groupBy("bucket", "prefix").agg(
-            F.approx_count_distinct("partition_name", rsd).alias("_est"))
+            F.hll_sketch_estimate(F.hll_sketch_agg("partition_name", precision)).alias("_est"))
         per_loc = sketches.join(side, ["bucket", "prefix"]).select("s3_location", "_est")
     return (located.select("fully_qualified_table_name", "s3_location")
             .join(per_loc, "s3_location", "left")

@@ -164,20 +164,22 @@ def partition_repair_job(spark: SparkSession, ms: Metastore, listing: DataFrame,
     return actions.unionByName(repair.skipped_tables(cands))
 
 
-def reconciliation_summary(ms: Metastore, listing: DataFrame, raw_log: DataFrame,
-                           lake_rows: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
-    """One row per inventory table: storage, row count and partition statuses."""
+def table_statuses(ms: Metastore, listing: DataFrame, raw_log: DataFrame, lake_rows: DataFrame,
+                   baseline: DataFrame | None = None) -> DataFrame:
+    """One row per inventory table, also a nameless one, with its database and the outcome of every check.
+
+    Storage outcomes belong to a name and location, so tables without a name keep theirs.
+    """
     inv = inventory.table_inventory(ms)
-    if baseline is None:
-        baseline = storage.storage_baseline(inv, listing)
-    verdicts = materialize(compare.storage_catalog_verdicts(ms, baseline, listing))
-    c = verdicts.where(F.col("check") == "count").select(
-        "fully_qualified_table_name", F.col("status").alias("_cs"), F.col("passed").alias("_cp"))
-    f = verdicts.where(F.col("check") == "fingerprint").select(
-        "fully_qualified_table_name", F.col("status").alias("_fs"))
-    st = c.join(f, "fully_qualified_table_name", "left").select(
-        "fully_qualified_table_name",
-        F.when(~F.col("_cp"), F.col("_cs")).otherwise(F.col("_fs")).alias("storage_status"))
+    baseline = materialize(storage.storage_baseline(inv, listing) if baseline is None else baseline)
+    key = ["fully_qualified_table_name", "s3_location"]
+    known = materialize(catalog.catalog_partitions_as_of(ms, compare.baseline_cutoffs(baseline, False)))
+    c = compare.compare_partition_counts(baseline, known).select(*key, F.struct("passed", "status").alias("_s"))
+    f = compare.compare_partition_fingerprints(baseline, known).select(*key, F.struct("passed", "status").alias("_s"))
+    # A failed count tells more than the fingerprint that fails with it.
+    st = (c.withColumn("_order", F.when(F.col("_s.passed"), 2).otherwise(0)).unionByName(f.withColumn("_order", F.lit(1)))
+          .groupBy(*key).agg(F.min_by("_s.status", "_order").alias("storage_status"))
+          .select(F.col(key[0]).alias("_name"), F.col(key[1]).alias("_location"), "storage_status"))
     latest = materialize(latest_reported(raw_log))
     rows = metrics.compare_row_counts(latest, metrics.row_counts_as_of(latest, lake_rows))
     parts = metrics.compare_partition_metrics(latest, catalog.catalog_partition_metrics(ms))
@@ -189,24 +191,30 @@ def reconciliation_summary(ms: Metastore, listing: DataFrame, raw_log: DataFrame
     pick = F.struct(F.col("event_time"), (-F.col("partition")).alias("p"), (-F.col("offset")).alias("o"))
     log = per.groupBy(F.lower("fully_qualified_table_name").alias("_lk")).agg(
         F.max_by(F.struct("_rs", "_ps"), pick).alias("_s"))
-    out = (inv.select("fully_qualified_table_name").join(st, "fully_qualified_table_name", "left")
+    out = (inv.select("database_name", *key)
+           .join(st, F.col(key[0]).eqNullSafe(F.col("_name")) & F.col(key[1]).eqNullSafe(F.col("_location")), "left")
            .withColumn("_lk", F.lower("fully_qualified_table_name")).join(log, "_lk", "left"))
     statuses = [F.col("storage_status"), F.col("_s._rs"), F.col("_s._ps")]
     ok = F.lit(True)
     for s_col in statuses:
         ok = ok & (s_col.isNull() | V.passed(s_col))
-    return out.select("fully_qualified_table_name", "storage_status",
+    return out.select("database_name", "fully_qualified_table_name", "storage_status",
                       F.col("_s._rs").alias("row_count_status"), F.col("_s._ps").alias("partition_status"),
                       ok.alias("all_passed"))
 
 
-def mismatch_summary_by_database(summary: DataFrame, inv: DataFrame) -> DataFrame:
-    """Per database: tables, storage failures, log failures and unchecked tables."""
-    j = summary.join(inv.select("fully_qualified_table_name", "database_name"), "fully_qualified_table_name")
+def reconciliation_summary(ms: Metastore, listing: DataFrame, raw_log: DataFrame,
+                           lake_rows: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+    """One row per inventory table: storage, row count and partition statuses."""
+    return table_statuses(ms, listing, raw_log, lake_rows, baseline).drop("database_name")
+
+
+def mismatch_summary_by_database(statuses: DataFrame) -> DataFrame:
+    """Per database: tables, storage failures, log failures and unchecked tables, from ``table_statuses``."""
     log_failed = V.failed(F.col("row_count_status")) | V.failed(F.col("partition_status"))
     unchecked = (F.col("storage_status").isNull() & F.col("row_count_status").isNull()
                  & F.col("partition_status").isNull())
-    return j.groupBy("database_name").agg(
+    return statuses.groupBy("database_name").agg(
         F.count(F.lit(1)).alias("tables"),
         F.count_if(V.failed(F.col("storage_status"))).alias("storage_failed"),
         F.count_if(log_failed).alias("log_failed"),
@@ -274,8 +282,10 @@ SELECT fully_qualified_table_name, 'partition_fingerprint', expected_fingerprint
     summary = f"""
 WITH sc AS ({storage_check}),
 st AS (
-  SELECT c.fully_qualified_table_name, CASE WHEN NOT c.passed THEN c.status ELSE f.status END AS storage_status
-  FROM sc c LEFT JOIN sc f ON f.fully_qualified_table_name = c.fully_qualified_table_name AND f."check" = 'fingerprint'
+  SELECT DISTINCT c.fully_qualified_table_name, c.s3_location,
+         CASE WHEN NOT c.passed THEN c.status ELSE f.status END AS storage_status
+  FROM sc c LEFT JOIN sc f ON f.fully_qualified_table_name IS NOT DISTINCT FROM c.fully_qualified_table_name
+                          AND f.s3_location IS NOT DISTINCT FROM c.s3_location AND f."check" = 'fingerprint'
   WHERE c."check" = 'count'),
 lt AS ({LATEST_METRICS_SQL}),
 rc AS ({COMPARE_ROW_COUNTS_SQL}),
@@ -289,30 +299,30 @@ lg AS (
             LEFT JOIN pm ON pm.fully_qualified_table_name = lt.fully_qualified_table_name)
   WHERE rn = 1),
 inv AS ({TABLE_INVENTORY_SQL})
-SELECT inv.fully_qualified_table_name, st.storage_status, lg.rs AS row_count_status, lg.ps AS partition_status,
+SELECT {{database}}inv.fully_qualified_table_name, st.storage_status, lg.rs AS row_count_status, lg.ps AS partition_status,
        coalesce(st.storage_status, 'MATCH') IN ('MATCH', 'SKIPPED') AND coalesce(lg.rs, 'MATCH') IN ('MATCH', 'SKIPPED')
          AND coalesce(lg.ps, 'MATCH') IN ('MATCH', 'SKIPPED') AS all_passed
-FROM inv LEFT JOIN st ON st.fully_qualified_table_name = inv.fully_qualified_table_name
+FROM inv LEFT JOIN st ON st.fully_qualified_table_name IS NOT DISTINCT FROM inv.fully_qualified_table_name
+                     AND st.s3_location IS NOT DISTINCT FROM inv.s3_location
          LEFT JOIN lg ON lg.lk = lower(inv.fully_qualified_table_name)
 """
     failed = "({s} IS NOT NULL AND {s} NOT IN ('MATCH', 'SKIPPED'))"
     by_database = f"""
-WITH s AS ({summary}), inv AS ({TABLE_INVENTORY_SQL})
-SELECT inv.database_name, count(*) AS tables,
+WITH s AS ({summary.format(database='inv.database_name, ')})
+SELECT database_name, count(*) AS tables,
        count(*) FILTER (WHERE {failed.format(s='s.storage_status')}) AS storage_failed,
        count(*) FILTER (WHERE {failed.format(s='s.row_count_status')} OR {failed.format(s='s.partition_status')})
          AS log_failed,
        count(*) FILTER (WHERE s.storage_status IS NULL AND s.row_count_status IS NULL
                         AND s.partition_status IS NULL) AS unchecked
-FROM s JOIN inv ON inv.fully_qualified_table_name = s.fully_qualified_table_name
-GROUP BY inv.database_name
+FROM s GROUP BY database_name
 """
     return {
         "location_manifest_job": manifest,
         "storage_catalog_check": storage_check,
         "snapshot_compare_job": snapshot_compare,
         "log_table_check": log_check,
-        "reconciliation_summary": summary,
+        "reconciliation_summary": summary.format(database=""),
         "mismatch_summary_by_database": by_database,
     }
 

@@ -356,8 +356,8 @@ def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mismatch_summary_by_database(spark: SparkSession, folder: str) -> DataFrame:
-    summary = reconciliation_summary(spark, folder)
-    return jobs.mismatch_summary_by_database(summary, _inventory(spark, folder))
+    return jobs.mismatch_summary_by_database(jobs.table_statuses(
+        _ms(spark, folder), _listing(spark, folder), _log(spark, folder), _lake(spark, folder)))
 
 
 def latest_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:

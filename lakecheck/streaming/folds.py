@@ -20,19 +20,18 @@ from lakecheck.sources.status_log import read_status_log_stream
 
 def _state_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("errorifexists")
-         .parquet(f"{out_path}/state/batch_id={batch_id}/attempt={uuid.uuid4().hex}"))
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{out_path}/state/batch_id={batch_id}/attempt={attempt}")
+        # Only a state that was written as a whole is listed, and only listed ones are read.
+        (batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").coalesce(1)
+         .write.mode("append").parquet(f"{out_path}/commits"))
     return write
 
 
 def read_latest_state(spark: SparkSession, out_path: str) -> DataFrame:
     """The complete state written by the newest committed micro-batch."""
-    snaps = spark.read.parquet(f"{out_path}/state")
-    last = snaps.agg(F.max(F.struct("batch_id", "attempt")).alias("_k")).first()["_k"]
-    if last is None:
-        return snaps.drop("batch_id", "attempt").limit(0)
-    return (snaps.where((F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"]))
-            .drop("batch_id", "attempt"))
+    last = spark.read.parquet(f"{out_path}/commits").agg(F.max(F.struct("batch_id", "attempt")).alias("_k")).first()["_k"]
+    return spark.read.parquet(f"{out_path}/state/batch_id={last['batch_id']}/attempt={last['attempt']}")
 
 
 def _run(query, wait: bool):
@@ -57,7 +56,9 @@ def latest_metrics_stream(spark: SparkSession, source, checkpoint_path: str, out
     stream = read_status_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
                                     file_glob=file_glob)
     m = metrics.extract_metrics(stream, collapse=False)
-    m = metrics.filter_metrics(m, catalogs, schema, tables, until_ms if until_ms is not None else 2**62)
+    m = metrics.filter_metric_names(m, catalogs, schema, tables)
+    if until_ms is not None:
+        m = m.where(F.col("event_time") <= F.lit(until_ms))
     if manifest is not None:
         m = batching.scope_to_manifest(m, manifest)
     folded = metrics.latest_metrics(m)

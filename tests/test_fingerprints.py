@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from lakecheck.functions.hashing import bucketed_digest, ordered_digest
+from lakecheck.functions.hashing import bucket_sums, bucketed_digest, digest_of_sums, ordered_digest
 from lakecheck.operators import catalog, snapshot
 from lake import metastore
 
@@ -138,7 +138,22 @@ def test_bucketed_digest_matches_its_definition(spark):
     buckets = {}
     for h in hashes:
         buckets.setdefault(h[:2], []).append(h)
-    lines = [f"{b}:{len(hs)}:{_md5(''.join(sorted(hs)))}" for b, hs in sorted(buckets.items())]
+    lines = [f"{b}:{len(hs)}:{sum(int(h[:16], 16) for h in hs)}:{sum(int(h[16:], 16) for h in hs)}"
+             for b, hs in sorted(buckets.items())]
     row = bucketed_digest(df, ["a", "b"], 2).first()
     assert (row["count"], row["bucket_count"]) == (len(rows), len(buckets))
     assert row["fingerprint"] == _md5("\n".join(lines))
+
+
+def test_bucket_sums_of_two_halves_give_the_digest_of_the_whole(spark):
+    whole = spark.range(200).selectExpr("id AS a", "concat('n', id % 7) AS b")
+    halves = [bucket_sums(whole.where(f"a % 2 = {i}"), ["a", "b"]) for i in (0, 1)]
+    assert digest_of_sums(halves[0].unionByName(halves[1])).first() == bucketed_digest(whole, ["a", "b"]).first()
+
+
+def test_wide_rows_are_not_sorted_in_the_task_that_hashes_them(spark):
+    df = spark.range(1000).selectExpr("id AS a", "repeat('x', 50) AS b").repartition(4)
+    plan = ordered_digest(df, ["a", "b"], "plain")._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("MapInPandas"):]
+    assert "SinglePartition" in below or "RoundRobinPartitioning(1)" in below
+    assert below.index("_i") < below.index("rangepartitioning")

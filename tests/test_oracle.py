@@ -138,7 +138,7 @@ def test_query_matches_reference_sql(spark, duck, data_dir, scale, name):
     assert got == want
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", [*SCALES, "sf0.1"])
 def test_approximate_partition_counts_are_close_to_exact(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     exact = {(r.fully_qualified_table_name, r.s3_location): r.partition_count
@@ -147,7 +147,7 @@ def test_approximate_partition_counts_are_close_to_exact(spark, data_dir, scale)
               for r in q.approx_storage_partition_counts(spark, folder).collect()}
     assert approx.keys() == exact.keys()
     for key, n in exact.items():
-        assert abs(approx[key] - n) <= max(1, 0.05 * n), key
+        assert abs(approx[key] - n) <= 0.05 * n, key
         assert (approx[key] == 0) == (n == 0), key
 
 
