@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakecheck.session import materialize
 
 #: Cells of the word-frequency table; a cell holds the joint count of the words that hash to it.
-CELLS = 1 << 16
+CELLS = 1 << 18
 #: Tables of at most this many rows are broadcast; larger ones are joined by a shuffle.
 SMALL_ROWS = 2_000_000
 
@@ -31,24 +31,24 @@ def words_of(text: Column) -> Column:
 
 
 def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
-    """An array constant: for each cell of word hashes, the doubled binary logarithm of its words' count,
-    moved to the top bits of a key.
+    """An array constant: for each cell of word hashes, the doubled binary logarithm of its words' count.
 
     Counts cover all texts; the table has the same size for any number of words.
     """
     cell = F.xxhash64("word").bitwiseAND(CELLS - 1)
-    counts = (documents.select(F.explode(words_of(F.col(text_column))).alias("word")).where("word <> ''").groupBy(cell.alias("cell"))
-              .agg(F.count(F.lit(1)).alias("n")).collect())
+    # Spark adds a filter on the size of what explode() reads, which would split each text twice; not so here.
+    counts = (documents.select(F.explode_outer(words_of(F.col(text_column))).alias("word")).where("word <> ''")
+              .groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect())
     classes = ["0"] * CELLS
     for row in counts:
-        classes[row["cell"]] = str(int(2 * math.log2(row["n"] + 1)) << 56)
+        classes[row["cell"]] = str(int(2 * math.log2(row["n"] + 1)))
     return F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
 
 
 def word_set(line: Column, classes: Column) -> Column:
     """The distinct words of a line as sorted 63-bit keys: rarity class first, then the word's hash."""
     hashes = F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w))
-    keys = F.transform(hashes, lambda h: F.get(classes, h.bitwiseAND(CELLS - 1).cast("int"))
+    keys = F.transform(hashes, lambda h: F.shiftleft(F.get(classes, h.bitwiseAND(CELLS - 1).cast("int")), 56)
                        .bitwiseOR(F.shiftrightunsigned(h, 8)))
     return F.sort_array(F.array_distinct(keys))
 
@@ -60,9 +60,9 @@ def parity_bits(words: Column, half: int) -> Column:
         "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
-def needed_overlap(total: Column, percent: int) -> Column:
-    """Fewest common words with which two sets of ``total`` words together reach the Jaccard threshold."""
-    return F.ceil(total * percent / F.lit(100 + percent)).cast("int")
+def reaches(common: Column, total: Column, percent: int) -> Column:
+    """Whether two sets of ``total`` words together reach the Jaccard threshold with ``common`` shared ones."""
+    return common * (100 + percent) >= total * percent
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -76,13 +76,12 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     posted = sets.select("id", "n", "bits", "more_bits", F.posexplode("prefix").alias("place", "word"))
     a, b = posted.alias("a"), posted.alias("b")
     total = F.col("a.n") + F.col("b.n")
-    need = needed_overlap(total, percent)
     differ = lambda bits: F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
     after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     return a.join(b, (F.col("a.word") == F.col("b.word"))
                   & ((F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") > F.col("b.id"))))
-                  & (100 * F.col("b.n") >= percent * F.col("a.n")) & (after >= need)
-                  & (differ("bits") + differ("more_bits") <= total - 2 * need)
+                  & (100 * F.col("b.n") >= percent * F.col("a.n")) & reaches(after, total, percent)
+                  & reaches(total - differ("bits") - differ("more_bits"), 2 * total, percent)
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -103,11 +102,12 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
     classes = rarity_classes(documents, text_column)
     row = F.xxhash64("doc_id", text_column).alias("row")
     lines = documents.select("doc_id", row, F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "words"))
-    words = lines.withColumn("words", word_set(F.col("words"), classes)).where(F.size("words") > 0)
-    n = F.size("words")
+    # A test of the line itself: one of its word set would build that set twice.
+    words = lines.where(F.btrim("words", F.lit(" \t\x0b\x0c\r")) != "").withColumn("words", word_set(F.col("words"), classes))
+    n = F.size("words").cast("long")
     known = materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
                                      parity_bits(F.col("words"), 1).alias("more_bits"),
-                                     F.slice("words", 1, n - F.ceil(n * percent / 100).cast("int") + 1)
+                                     F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
     sets = known.groupBy("id").agg(F.first(F.struct("n", "bits", "more_bits", "prefix")).alias("set")).select("id", "set.*")
