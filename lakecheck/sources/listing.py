@@ -7,6 +7,7 @@ A listing is one row per object: ``bucket, key, last_modified, size`` (plus
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,33 +33,50 @@ _ENTRY_SCHEMA = pa.schema([("is_dir", pa.bool_()), ("s3_location", pa.string()),
                            ("key", pa.string()), ("last_modified", pa.timestamp("us", tz="UTC")),
                            ("size", pa.int64())])
 ENTRY_SCHEMA = "is_dir boolean, " + LISTED_SCHEMA
+#: Listed objects that a task hands on together.
+ROWS_AT_ONCE = 10_000
 
 
 def _lister(root_for_bucket: Callable[[str], str], recursive: bool):
-    """Lists ``(s3_location, bucket, prefix)`` rows into files and, when not
-    recursive, the sub-directories found (for a second, spread-out pass)."""
-    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists ``(s3_location, bucket, prefix)`` rows into objects and, when not
+    recursive, the sub-directories found (for a second, spread-out pass).
+
+    Holds one directory at a time. One without entries exists only by its marker
+    object, which stores report as a directory; it is listed as that object.
+    """
+    def entries(filesystem, root: str, base: str) -> Iterator[tuple]:
+        from pyarrow import fs as pafs
+
+        waiting = [base]
+        while waiting:
+            folder = waiting.pop()
+            found = filesystem.get_file_info(pafs.FileSelector(folder))
+            if recursive and not found:
+                yield False, folder[len(root) + 1:] + "/", None, 0
+            for info in found:
+                if info.type == pafs.FileType.File:
+                    yield False, info.path[len(root) + 1:], info.mtime, info.size
+                elif info.type == pafs.FileType.Directory and recursive:
+                    waiting.append(info.path)
+                elif info.type == pafs.FileType.Directory:
+                    yield True, info.path[len(root) + 1:], None, None
+
+    def list_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         from pyarrow import fs as pafs
 
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {name: [] for name in _ENTRY_SCHEMA.names}
-            for location, bucket, prefix in zip(cols["s3_location"], cols["bucket"], cols["prefix"]):
-                filesystem, root = pafs.FileSystem.from_uri(root_for_bucket(bucket))
+            for row in batch.to_pylist():
+                filesystem, root = pafs.FileSystem.from_uri(root_for_bucket(row["bucket"]))
                 root = root.rstrip("/")
-                base = f"{root}/{prefix}" if prefix else root
-                selector = pafs.FileSelector(base, recursive=recursive, allow_not_found=True)
-                for info in filesystem.get_file_info(selector):
-                    is_dir = info.type == pafs.FileType.Directory
-                    if info.type != pafs.FileType.File and not (is_dir and not recursive):
-                        continue
-                    out["is_dir"].append(is_dir)
-                    out["s3_location"].append(location)
-                    out["bucket"].append(bucket)
-                    out["key"].append(info.path[len(root) + 1:])
-                    out["last_modified"].append(None if is_dir else info.mtime)
-                    out["size"].append(None if is_dir else info.size)
-            yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_SCHEMA)
+                base = f"{root}/{row['prefix']}" if row["prefix"] else root
+                for is_dir, key, last_modified, size in entries(filesystem, root, base):
+                    yield {"is_dir": is_dir, "s3_location": row["s3_location"], "bucket": row["bucket"], "key": key,
+                           "last_modified": last_modified, "size": size}
+
+    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list_rows(batches)
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, schema=_ENTRY_SCHEMA)
     return list_batches
 
 
@@ -71,7 +89,8 @@ def list_objects(locations: DataFrame, root_for_bucket: Callable[[str], str] = s
     and its sub-directories) and is written to the shared folder; the second
     spreads the sub-directories over tasks and lists each recursively.
     ``root_for_bucket`` maps a bucket name to a filesystem URI (S3 by default).
-    A location that cannot be read fails the job: it is never taken as empty.
+    A location that is missing or cannot be read fails the job: it is never taken
+    as empty, so a repair can't drop the partitions of a mistyped bucket.
     """
     todo = (locations.where(F.col("s3_location").isNotNull())
             .select("s3_location").distinct()

@@ -40,6 +40,21 @@ def test_listing_walks_every_object_including_hidden_ones(spark, scratch):
     assert (base.partition_count, base.timestamp > 0) == (1, True)
 
 
+def test_listing_keeps_partitions_that_are_only_a_directory_marker(spark, scratch):
+    os.makedirs(os.path.join(scratch, "marked", "db/t/y=4/m=1"))
+    locations = spark.createDataFrame([("s3a://marked/db/t",)], "s3_location string")
+    listed = list_objects(locations, lambda bucket: f"file://{scratch}/{bucket}")
+    assert [(r.key, r.size) for r in listed.collect()] == [("db/t/y=4/m=1/", 0)]
+
+
+def test_listing_fails_on_a_missing_location(spark, scratch):
+    os.makedirs(os.path.join(scratch, "present", "db"))
+    for location in ["s3a://absent/db", "s3a://present/db/t"]:
+        locations = spark.createDataFrame([(location,)], "s3_location string")
+        with pytest.raises(Exception, match="(?i)no such file|not found|does not exist"):
+            list_objects(locations, lambda bucket: f"file://{scratch}/{bucket}").collect()
+
+
 def test_metastore_export_round_trip(spark, scratch):
     ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, "t", "EXTERNAL_TABLE", 0)], sds=[(1, "s3a://b/t")])
     for name, df in [("hms_dbs", ms.dbs), ("hms_tbls", ms.tbls), ("hms_sds", ms.sds),
