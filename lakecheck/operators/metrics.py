@@ -260,13 +260,16 @@ def tables_without_metrics(inventory: DataFrame, metrics: DataFrame) -> DataFram
 
 
 def log_table_verdicts(row_checks: DataFrame, partition_checks: DataFrame) -> DataFrame:
-    """Three rows per table: row_count, partition_count and partition_fingerprint."""
+    """Three rows per table: row_count, partition_count and partition_fingerprint.
+
+    Fingerprints are only compared where the partition counts agree.
+    """
     rows = row_checks.select("fully_qualified_table_name", F.lit("row_count").alias("check"),
                              F.col("expected").cast("string").alias("expected"),
                              F.col("actual").cast("string").alias("actual"), "status", "passed")
     st = F.col("status")
     count_status = F.when(st == V.FINGERPRINT_MISMATCH, F.lit(V.MATCH)).otherwise(st)
-    fp_status = F.when(st == V.COUNT_MISMATCH, F.lit(V.MATCH)).otherwise(st)
+    fp_status = F.when(st == V.COUNT_MISMATCH, F.lit(V.SKIPPED)).otherwise(st)
     pc = partition_checks.select("fully_qualified_table_name", F.lit("partition_count").alias("check"),
                                  F.col("expected_count").cast("string").alias("expected"),
                                  F.col("actual_count").cast("string").alias("actual"),

@@ -66,11 +66,12 @@ def sync_actions(storage: DataFrame, catalog: DataFrame, mode: str = "sync") ->
     if mode not in MODES:
         raise ValueError(f"unknown repair mode {mode!r}; expected one of {MODES}")
     key = ["fully_qualified_table_name", "partition_name"]
-    adds = storage.join(catalog, key, "left_anti").select(*key, F.lit("ADD").alias("action"))
     if mode == "add":
-        return adds
-    drops = catalog.join(storage, key, "left_anti").select(*key, F.lit("DROP").alias("action"))
-    return adds.unionByName(drops)
+        return storage.join(catalog, key, "left_anti").select(*key, F.lit("ADD").alias("action"))
+    # One join finds both sides, so the listing is read once.
+    both = storage.withColumn("_stored", F.lit(True)).join(catalog.withColumn("_known", F.lit(True)), key, "full_outer")
+    return (both.where("_stored is null or _known is null")
+            .select(*key, F.when(F.col("_known").isNull(), F.lit("ADD")).otherwise(F.lit("DROP")).alias("action")))
 
 
 def repair_add_partitions(ms: Metastore, listing: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -107,12 +108,15 @@ def apply_to_export(ms: Metastore, actions: DataFrame, now_s: int) -> Metastore:
          .join(ms.dbs.select("DB_ID", "NAME"), "DB_ID")
          .select("TBL_ID", F.concat(F.col("NAME"), F.lit("."), F.col("TBL_NAME"))
                  .alias("fully_qualified_table_name")))
-    drops = (actions.where(F.col("action") == "DROP").join(t, "fully_qualified_table_name")
-             .select("TBL_ID", F.col("partition_name").alias("PART_NAME")))
+    return ms.with_partitions(changed_partitions(ms, actions.join(t, "fully_qualified_table_name"), now_s))
+
+
+def changed_partitions(ms: Metastore, actions: DataFrame, now_s: int) -> DataFrame:
+    """The partitions relation after ADD and DROP actions that name their table by ``TBL_ID``."""
+    drops = actions.where(F.col("action") == "DROP").select("TBL_ID", F.col("partition_name").alias("PART_NAME"))
     kept = without_keys(ms.partitions, drops, ["TBL_ID", "PART_NAME"])
     top = ms.partitions.agg(F.max("PART_ID")).first()[0] or 0
-    adds = (actions.where(F.col("action") == "ADD").join(t, "fully_qualified_table_name")
-            .select("TBL_ID", F.col("partition_name").alias("PART_NAME")))
+    adds = actions.where(F.col("action") == "ADD").select("TBL_ID", F.col("partition_name").alias("PART_NAME"))
     cols = {f.name: f.dataType for f in ms.partitions.schema.fields}
     new_rows = adds.select(
         *[(F.lit(int(top) + 1) + F.monotonically_increasing_id()).cast(cols["PART_ID"]).alias(c)
@@ -122,7 +126,7 @@ def apply_to_export(ms: Metastore, actions: DataFrame, now_s: int) -> Metastore:
           F.lit(0).cast(cols[c]).alias(c) if c == "LAST_ACCESS_TIME" else
           F.lit(None).cast(cols[c]).alias(c)
           for c in ms.partitions.columns])
-    return ms.with_partitions(kept.unionByName(new_rows))
+    return kept.unionByName(new_rows)
 
 
 def apply_to_session_catalog(spark: SparkSession, actions: DataFrame, mode: str = "add") -> list[str]:

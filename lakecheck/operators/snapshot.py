@@ -150,6 +150,34 @@ def snapshot_baseline(spark: SparkSession, ms: Metastore, columns: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
+def live_snapshot(relations: dict[str, DataFrame], cutoff_s: int, partitions: str = "hms_partitions",
+                  tables: str = "hms_tbls") -> DataFrame:
+    """Count and content fingerprint of every relation that has an id column, as of a cutoff.
+
+    A relation's first column of PART_ID, TBL_ID and SD_ID finds its parents, in the
+    relations named ``partitions`` and ``tables``. A row stays once per parent that
+    was created by the cutoff; without such a column all rows stay. The relations are
+    those of one live database, so nothing stands for one that cannot be read.
+    """
+    parts = []
+    for name, rows in sorted(relations.items()):
+        if not set(ID_COLUMNS) & set(rows.columns):
+            continue
+        columns = [f.name for f in rows.schema.fields if not isinstance(f.dataType, T.BinaryType)]
+        parents = {"PART_ID": partitions, "TBL_ID": tables, "SD_ID": partitions}
+        rule = next((c for c in parents if c in rows.columns), None)
+        time = F.lit(None).cast("long")
+        if rule is not None:
+            owners = relations[parents[rule]].where(F.col("CREATE_TIME") <= cutoff_s)
+            rows = rows.join(owners.select(rule, F.col("CREATE_TIME").alias("parent created")), rule)
+            time = F.col("parent created")
+        found = table_fingerprint(rows.withColumn("parent created", time), columns, time_column="parent created")
+        parts.append(found.select(F.lit(name).alias("table_name"), "count", "fingerprint", "timestamp"))
+    if not parts:
+        raise ValueError("the database has no relation with an id column")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def compare_snapshot_counts(relations: DataFrame, baseline: DataFrame, recovered: DataFrame) -> DataFrame:
     """Per relation: row counts of the two snapshots; a missing entry counts as 0."""
     b = baseline.select("table_name", F.col("count").alias("_b"))

@@ -58,9 +58,16 @@ class LocationIndex:
         return cut_keys(listing, self.depths, outer)
 
 
-def location_depths(locs: DataFrame) -> list[int]:
-    """The distinct depths of the locations: a few integers, bounded by key length."""
-    return sorted(r[0] for r in locs.select("depth").distinct().collect())
+def with_place(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``bucket``, ``prefix`` and ``depth`` of a location column; rows without a readable location go."""
+    return (df.withColumn("bucket", location_bucket(F.col(column))).where("bucket is not null")
+            .withColumn("prefix", location_prefix(F.col(column))).withColumn("depth", prefix_depth(F.col("prefix"))))
+
+
+def place_depths(places: DataFrame) -> tuple[list[int], bool]:
+    """The distinct depths of the rows' locations, and whether the rows are few enough to broadcast."""
+    counts = places.groupBy("depth").count().collect()
+    return sorted(r["depth"] for r in counts), sum(r["count"] for r in counts) <= BROADCAST_MAX_LOCATIONS
 
 
 def cut_keys(listing: DataFrame, depths: list[int], outer: bool = False) -> DataFrame:
@@ -74,10 +81,6 @@ def cut_keys(listing: DataFrame, depths: list[int], outer: bool = False) -> Data
                     F.col("_c.depth").alias("depth"), F.col("_c.prefix").alias("prefix")))
 
 
-def inventory_locations(inventory: DataFrame) -> DataFrame:
-    return location_keys(inventory)
-
-
 def objects_by_location(locations: DataFrame, listing: DataFrame) -> DataFrame:
     """Every object paired with each location that contains it (copies once)."""
     index = LocationIndex(locations)
@@ -209,28 +212,25 @@ def _partition_keys_per_table(ms: Metastore) -> DataFrame:
                     lambda x: x["PKEY_NAME"]).alias("_keys"))
 
 
-def declared_layout_partitions(ms: Metastore, listing: DataFrame,
-                               with_ids: bool = False) -> DataFrame:
-    """Storage partitions that follow each table's declared keys, in order,
-    directly under its location (the layout a metastore repair would register).
+def layout_partitions(tables: DataFrame, ms: Metastore, listing: DataFrame) -> DataFrame:
+    """Each table's storage partitions that follow its declared keys, in order, directly under its location.
 
-    The first n segments after the location must be ``k1=v1/.../kn=vn`` with
-    non-empty values and at least one segment must follow; none of the first
-    n + 1 segments may start with '.' or '_'.
+    ``tables`` has ``TBL_ID`` and ``s3_location``; its other columns pass through,
+    with ``partition_name`` added. The first n segments after the location must be
+    ``k1=v1/.../kn=vn`` with non-empty values and at least one segment must follow;
+    none of the first n + 1 segments may start with '.' or '_'.
     """
-    tables = (inventory_with_ids(ms).where(F.col("s3_location").isNotNull())
-              .join(_partition_keys_per_table(ms), "TBL_ID"))
-    index = LocationIndex(tables)
-    cut = index.cut(listing)
+    keyed = with_place(tables.join(_partition_keys_per_table(ms), "TBL_ID"), "s3_location")
+    carried = [c for c in tables.columns if c != "s3_location"]
+    depths, few = place_depths(keyed)
+    cut = cut_keys(listing, depths)
     rel = segments_after(F.col("_segs"), F.col("depth"))
     last = F.element_at(rel, -1)
-    dirs = (cut.select("bucket", "prefix",
-                       F.slice(rel, 1, F.size(rel) - 1).alias("_dirs"),
-                       (last.startswith(".") | last.startswith("_")).alias("_last_bad"))
-            .distinct())
-    t = tables.select("TBL_ID", "fully_qualified_table_name", "s3_location", "_keys")
-    j = dirs.join(index.side("bucket", "prefix", "s3_location"), ["bucket", "prefix"]).join(
-        t, "s3_location")
+    dirs = cut.select("bucket", "prefix", F.slice(rel, 1, F.size(rel) - 1).alias("_dirs"),
+                      (last.startswith(".") | last.startswith("_")).alias("_last_bad"))
+    side = keyed.select(*carried, "bucket", "prefix", "_keys")
+    # Few tables: objects become partitions where they are read. Many: each directory is shuffled once.
+    j = dirs.join(F.broadcast(side), ["bucket", "prefix"]) if few else dirs.distinct().join(side, ["bucket", "prefix"])
     n = F.size("_keys")
     head = F.slice(F.col("_dirs"), 1, n)
     key_ok = F.forall(
@@ -243,11 +243,75 @@ def declared_layout_partitions(ms: Metastore, listing: DataFrame,
     next_ok = F.when(nxt.isNull(), ~F.col("_last_bad")).otherwise(
         ~nxt.startswith(".") & ~nxt.startswith("_"))
     keep = (F.size("_dirs") >= n) & key_ok & next_ok
-    cols = ["fully_qualified_table_name", F.array_join(head, "/").alias("partition_name")]
-    if with_ids:
-        cols = ["TBL_ID"] + cols
-    return j.where(keep).select(*cols).distinct()
+    return j.where(keep).select(*carried, F.array_join(head, "/").alias("partition_name")).distinct()
+
 
+def declared_layout_partitions(ms: Metastore, listing: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Storage partitions of all inventory tables, in the layout that a metastore repair registers."""
+    tables = (inventory_with_ids(ms).where(F.col("s3_location").isNotNull())
+              .select("TBL_ID", "fully_qualified_table_name", "s3_location"))
+    found = layout_partitions(tables, ms, listing)
+    return found if with_ids else found.drop("TBL_ID").distinct()
+
+
+def unseen_data(ms: Metastore, listing: DataFrame) -> DataFrame:
+    """Per partitioned table: stored data that no registered partition's location covers.
+
+    Queries read only registered partitions, so this data is paid for and never
+    seen. Directory markers and anything below a name that starts with '.' or '_'
+    are no data. Objects are added up per folder first, since a location covers all
+    objects of a folder or none.
+    """
+    name = F.concat("NAME", F.lit("."), "TBL_NAME").alias("fully_qualified_table_name")
+    tables = with_place(ms.tbls.join(ms.partition_keys.select("TBL_ID"), "TBL_ID", "left_semi")
+                        .join(ms.sds.select("SD_ID", "LOCATION"), "SD_ID").join(ms.dbs.select("DB_ID", "NAME"), "DB_ID", "left")
+                        .select("TBL_ID", name, "LOCATION"), "LOCATION")
+    registered = with_place(ms.partitions.select("TBL_ID", "SD_ID").join(ms.sds.select("SD_ID", "LOCATION"), "SD_ID"), "LOCATION")
+    registered = registered.select("TBL_ID", "bucket", "prefix", "depth").distinct()
+    file = F.substring_index("key", "/", -1)
+    folder = F.expr("left(key, length(key) - length(substring_index(key, '/', -1)))")
+    folders = (listing.where((file != "") & ~file.startswith(".") & ~file.startswith("_"))
+               .groupBy("bucket", "key").agg(F.max("size").alias("size"))
+               .groupBy("bucket", folder.alias("folder")).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")))
+    segments = key_segments(F.col("folder"))
+    depths, few = place_depths(tables)
+    side = tables.drop("LOCATION", "depth")
+    own = (folders.withColumn("_c", F.explode(candidate_prefixes(segments, depths)))
+           .select("bucket", "folder", "n", "bytes", "_c.*").join(F.broadcast(side) if few else side, ["bucket", "prefix"])
+           .where(~F.exists(segments_after(segments, F.col("depth")), lambda s: s.startswith(".") | s.startswith("_")))
+           .drop("prefix", "depth"))
+    covers = registered.select("TBL_ID", "bucket", "prefix", F.lit(True).alias("seen"))
+    marked = (own.withColumn("prefix", F.explode_outer(candidate_prefixes(segments, place_depths(registered)[0])["prefix"]))
+              .join(covers, ["TBL_ID", "bucket", "prefix"], "left")
+              .groupBy("TBL_ID", "fully_qualified_table_name", "bucket", "folder", "n", "bytes").agg(F.max("seen").alias("seen")))
+    return (marked.groupBy("TBL_ID", "fully_qualified_table_name")
+            .agg(F.sum(F.when(F.col("seen").isNull(), F.col("n"))).alias("unseen_objects"),
+                 F.sum(F.when(F.col("seen").isNull(), F.col("bytes"))).alias("unseen_bytes"), F.sum("bytes").alias("total_bytes"))
+            .where("unseen_objects > 0").withColumnRenamed("TBL_ID", "tbl_id"))
+
+
+UNSEEN_DATA_SQL = """
+WITH place AS (
+  SELECT SD_ID, regexp_extract(LOCATION, '^s3a?://([^/]*)', 1) AS bucket,
+         trim(regexp_extract(LOCATION, '^s3a?://[^/]*(.*)$', 1), '/') || '/' AS prefix
+  FROM hms_sds WHERE regexp_matches(LOCATION, '^s3a?://')),
+own AS (
+  SELECT DISTINCT t.TBL_ID, d.NAME || '.' || t.TBL_NAME AS name, o.bucket, o.key, o.size, s.prefix
+  FROM hms_tbls t JOIN place s ON s.SD_ID = t.SD_ID LEFT JOIN hms_dbs d ON d.DB_ID = t.DB_ID
+  JOIN object_listing o ON o.bucket = s.bucket AND starts_with(o.key, s.prefix)
+  WHERE t.TBL_ID IN (SELECT TBL_ID FROM hms_partition_keys) AND NOT ends_with(o.key, '/')
+    AND NOT regexp_matches('/' || substr(o.key, length(s.prefix) + 1), '/[._]')),
+dirs AS (SELECT DISTINCT TBL_ID, bucket, regexp_replace(key, '[^/]*$', '') AS dir FROM own),
+seen AS (
+  SELECT DISTINCT d.TBL_ID, d.bucket, d.dir
+  FROM dirs d JOIN hms_partitions p ON p.TBL_ID = d.TBL_ID JOIN place s ON s.SD_ID = p.SD_ID
+  WHERE s.bucket = d.bucket AND starts_with(d.dir, s.prefix))
+SELECT own.TBL_ID AS tbl_id, own.name AS fully_qualified_table_name, count(*) FILTER (WHERE seen.dir IS NULL) AS unseen_objects,
+       CAST(sum(size) FILTER (WHERE seen.dir IS NULL) AS BIGINT) AS unseen_bytes, CAST(sum(size) AS BIGINT) AS total_bytes
+FROM own LEFT JOIN seen ON seen.TBL_ID = own.TBL_ID AND seen.bucket = own.bucket
+                       AND seen.dir = regexp_replace(own.key, '[^/]*$', '')
+GROUP BY ALL HAVING count(*) FILTER (WHERE seen.dir IS NULL) > 0
+"""
 
 STORAGE_PARTITIONS_CTE = """
 WITH inv AS (

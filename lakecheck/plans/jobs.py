@@ -8,12 +8,14 @@ exactly what the next run will read.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions import verdicts as V
-from lakecheck.operators import batching, catalog, compare, inventory, metrics, repair, snapshot, storage
+from lakecheck.operators import batching, catalog, compare, inventory, metrics, recovery, repair, snapshot, storage
 from lakecheck.sources.artifacts import read_artifact, read_recovery_point_ms, write_artifact
 from lakecheck.session import materialize
 from lakecheck.sources.metastore import Metastore
@@ -221,6 +223,62 @@ def mismatch_summary_by_database(statuses: DataFrame) -> DataFrame:
         F.count_if(unchecked).alias("unchecked"))
 
 
+def live_snapshot_job(spark: SparkSession, relations: dict[str, DataFrame], out_path: str,
+                      cutoff_s: int = 1759276800) -> DataFrame:
+    """Fingerprint every relation of a live metastore database and write the snapshot baseline."""
+    write_artifact(snapshot.live_snapshot(relations, cutoff_s), out_path, "snapshot_baseline")
+    return read_artifact(spark, out_path, "snapshot_baseline")
+
+
+def restore_catch_up_job(spark: SparkSession, original: Metastore, restored: Metastore, listing: DataFrame,
+                         cutoff_s: int = 1759276800, dry_run: bool = True, out_path: str | None = None) -> DataFrame:
+    """Plan what a restored metastore needs to match storage; unless ``dry_run``, write its relations after the plan.
+
+    The new ``tbls`` and ``partitions`` relations go to folders of these names under
+    ``out_path``. A listing that cannot be read fails the job: nothing is dropped for it.
+    """
+    repair.ensure_listing_readable(listing)
+    plan = materialize(recovery.restore_catch_up(original, restored, listing, cutoff_s), "catch-up")
+    if not dry_run:
+        if out_path is None:
+            raise ValueError("out_path is required to write the caught-up relations")
+        tbls, partitions = recovery.caught_up(original, restored, plan, int(time.time()))
+        tbls.write.mode("errorifexists").parquet(f"{out_path}/tbls")
+        partitions.write.mode("errorifexists").parquet(f"{out_path}/partitions")
+    return plan
+
+
+#: Every check that decides about a restore, by suite.
+ACCEPTANCE_CHECKS = [("storage", "count"), ("storage", "fingerprint"), ("snapshot", "count"), ("snapshot", "fingerprint"),
+                     ("log", "row_count"), ("log", "partition_count"), ("log", "partition_fingerprint")]
+
+
+def recovery_acceptance_job(spark: SparkSession, suites: dict[str, Callable[[], DataFrame]], out_path: str) -> DataFrame:
+    """Run all suites of checks and report per check how many subjects match, are skipped or fail.
+
+    ``suites`` maps a suite's name to the function that returns its verdicts. Failed
+    verdicts go to ``out_path``/failed and the report to ``out_path``/report. A suite
+    that cannot run does not keep the others from running; their failed verdicts are
+    written before the errors are raised.
+    """
+    verdicts, errors = [], []
+    for suite, run in suites.items():
+        try:
+            found = run()
+            subject = F.col(found.columns[0]).alias("subject")
+            verdicts.append(materialize(found.select(F.lit(suite).alias("suite"), "check", subject, "expected", "actual", "status"),
+                                        f"verdicts-{suite}"))
+        except Exception as error:
+            errors.append(error)
+    if verdicts:
+        known = reduce(DataFrame.unionByName, verdicts)
+        known.where(~F.coalesce(V.passed(F.col("status")), F.lit(False))).write.mode("errorifexists").parquet(f"{out_path}/failed")
+    if errors:
+        raise ExceptionGroup("recovery checks that could not run", errors)
+    recovery.acceptance_report(known, ACCEPTANCE_CHECKS).write.mode("errorifexists").parquet(f"{out_path}/report")
+    return spark.read.parquet(f"{out_path}/report")
+
+
 # Reference SQL (DuckDB) for the jobs with their default parameters, built from
 # the operators' reference SQL.
 def _reference_sql() -> dict[str, str]:
@@ -269,7 +327,7 @@ SELECT table_name, 'fingerprint', expected, actual, status, passed FROM ({COMPAR
 WITH rc AS ({COMPARE_ROW_COUNTS_SQL}),
 pm AS ({partition_metrics}),
 pc AS (SELECT *, CASE WHEN status = 'FINGERPRINT_MISMATCH' THEN 'MATCH' ELSE status END AS cs,
-                 CASE WHEN status = 'COUNT_MISMATCH' THEN 'MATCH' ELSE status END AS fs FROM pm)
+                 CASE WHEN status = 'COUNT_MISMATCH' THEN 'SKIPPED' ELSE status END AS fs FROM pm)
 SELECT fully_qualified_table_name, 'row_count' AS "check", CAST(expected AS VARCHAR) AS expected,
        CAST(actual AS VARCHAR) AS actual, status, passed FROM rc
 UNION ALL

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators import (batching, catalog, compare, inventory, latency, metrics, repair,
+from lakecheck.operators import (batching, catalog, compare, inventory, latency, loads, metrics, recovery, repair,
                                  snapshot, storage)
 from lakecheck.plans import jobs
 from lakecheck.session import materialize, new_work_path, shared_dir
 from lakecheck.sources.artifacts import read_artifact, write_artifact
-from lakecheck.sources.metastore import Metastore, read_column_catalog, read_export_table
+from lakecheck.sources.metastore import Metastore, live_relations, read_column_catalog, read_export_table
 from lakecheck.sources.metastore import read_metastore as read_relation
 from lakecheck.sources.status_log import read_status_log
 from lakecheck.streaming import folds
@@ -416,3 +416,37 @@ def partition_location_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_text_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.location_text_conflicts(_ms(spark, folder))
+
+
+def unseen_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    return storage.unseen_data(_ms(spark, folder), _listing(spark, folder))
+
+
+# Loads
+
+def load_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_health(_log(spark, folder))
+
+
+def last_consistent_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.last_consistent_loads(metrics.extract_metrics(_log(spark, folder), collapse=False), _lake(spark, folder))
+
+
+# After a restore
+
+def live_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.live_snapshot_job(spark, live_relations(spark, folder), new_work_path(spark, "live-snapshot"), BACKUP_TIME_S)
+
+
+def restore_difference_job(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.restore_differences(_ms(spark, folder), _ms(spark, folder, "restored"), BACKUP_TIME_S)
+
+
+def restore_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.restore_catch_up_job(spark, _ms(spark, folder), _ms(spark, folder, "restored"), _listing(spark, folder))
+
+
+def recovery_acceptance_job(spark: SparkSession, folder: str) -> DataFrame:
+    suites = {"storage": storage_catalog_check, "snapshot": snapshot_compare_job, "log": log_table_check}
+    return jobs.recovery_acceptance_job(spark, {name: lambda run=run: run(spark, folder) for name, run in suites.items()},
+                                        new_work_path(spark, "acceptance"))

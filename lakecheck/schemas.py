@@ -83,14 +83,3 @@ STATUS_LOG_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
 ])
-
-OBJECT_LISTING = T.StructType([
-    T.StructField("bucket", T.StringType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("last_modified", T.TimestampType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("etag", T.StringType()),
-    T.StructField("storage_class", T.StringType()),
-])
-
-VERDICT_PASSING = ("MATCH", "SKIPPED")

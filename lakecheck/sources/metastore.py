@@ -78,6 +78,18 @@ def read_metastore(spark: SparkSession, source, relation: str, side: str = "orig
     return read_export_table(spark, source, EXPORT_TABLES[side][name])
 
 
+def live_relations(spark: SparkSession, source) -> dict[str, DataFrame]:
+    """Every relation that a database holds now, by name; ``source`` as in :func:`read_metastore`."""
+    if isinstance(source, JdbcSource):
+        catalog = read_column_catalog(spark, source).where(
+            (F.col("table_schema") == (source.schema or "public")) & (F.col("table_type") == "BASE TABLE"))
+        names = [r[0] for r in catalog.select("table_name").distinct().collect()]
+        return {n: spark.read.jdbc(source.url, f'{source.schema or "public"}."{n}"', properties=source.properties) for n in names}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{source.rstrip('/')}/*.parquet")
+    names = files.select(F.regexp_extract("path", r"/([^/]+)\.parquet(/|$)", 1)).distinct().collect()
+    return {r[0]: read_export_table(spark, source, r[0]) for r in names}
+
+
 @dataclass(frozen=True)
 class Metastore:
     """The five metastore relations of one snapshot."""

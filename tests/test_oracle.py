@@ -7,98 +7,15 @@ import os
 import duckdb
 import pytest
 
-from lakecheck.operators import (batching, catalog, compare, inventory, latency, metrics, repair, snapshot,
-                                 storage)
-from lakecheck.plans import jobs
+from lakecheck.operators.latency import READ_LATENCY_SAMPLES_SQL
 from lakecheck.plans import over_export as q
-from lakecheck.sources.metastore import READ_PARTITIONS_SQL
+from lakecheck.plans.reference_sql import BY_QUERY
 
 TABLES = ("hms_dbs", "hms_tbls", "hms_sds", "hms_partition_keys", "hms_partitions", "info_columns",
           "object_listing", "latency_samples", "restored_tbls", "restored_partitions", "status_log",
           "lake_rows")
 SCALES = ("sf0.01", "odd")
 
-INVENTORY = inventory.TABLE_INVENTORY_SQL
-SAMPLES = latency.READ_LATENCY_SAMPLES_SQL
-STAGED = batching.ASSIGN_STAGES_SQL.format(batched=batching.BATCH_BY_PARTITION_COUNT_SQL.format(inventory=INVENTORY))
-STEPS = ("SELECT partition, \"offset\", (msg->>'schema') || '.' || (msg->>'table_name') AS table_key, "
-         "end_ts - start_ts AS latency_ms FROM m")
-CASES = {
-    "table_inventory": (q.table_inventory, inventory.TABLE_INVENTORY_SQL),
-    "catalog_census": (q.catalog_census, inventory.CATALOG_CENSUS_SQL),
-    "shared_locations": (q.shared_locations, inventory.SHARED_LOCATIONS_SQL),
-    "orphan_catalog_rows": (q.orphan_catalog_rows, inventory.ORPHAN_CATALOG_ROWS_SQL),
-    "catalog_partitions_as_of": (q.catalog_partitions_as_of, catalog.CATALOG_PARTITIONS_AS_OF_SQL),
-    "catalog_partition_metrics": (q.catalog_partition_metrics, catalog.CATALOG_PARTITION_METRICS_SQL),
-    "discover_relations": (q.discover_relations, snapshot.DISCOVER_RELATIONS_SQL),
-    "read_latency_samples": (q.read_latency_samples, SAMPLES),
-    "latency_stats": (q.latency_stats, latency.LATENCY_STATS_SQL.format(samples=SAMPLES)),
-    "batch_by_partition_count": (q.batch_by_partition_count,
-                                 batching.BATCH_BY_PARTITION_COUNT_SQL.format(inventory=INVENTORY)),
-    "batch_by_prefix": (q.batch_by_prefix, batching.BATCH_BY_PREFIX_SQL.format(inventory=INVENTORY)),
-    "batch_by_create_time": (q.batch_by_create_time, batching.BATCH_BY_CREATE_TIME_SQL.format(inventory=INVENTORY)),
-    "extract_partitions": (q.extract_partitions, storage.EXTRACT_PARTITIONS_SQL),
-    "storage_baseline": (q.storage_baseline, storage.STORAGE_BASELINE_SQL),
-    "objects_by_location": (q.objects_by_location, storage.OBJECTS_BY_LOCATION_SQL),
-    "orphan_objects": (q.orphan_objects, storage.ORPHAN_OBJECTS_SQL),
-    "changes_since_backup": (q.changes_since_backup, storage.CHANGES_SINCE_BACKUP_SQL),
-    "inventory_drift": (q.inventory_drift, inventory.INVENTORY_DRIFT_SQL),
-    "compare_partition_counts": (q.compare_partition_counts,
-                                 compare.COMPARE_PARTITION_COUNTS_SQL.format(baseline=storage.STORAGE_BASELINE_SQL)),
-    "compare_partition_fingerprints": (
-        q.compare_partition_fingerprints,
-        compare.COMPARE_PARTITION_FINGERPRINTS_SQL.format(baseline=storage.STORAGE_BASELINE_SQL)),
-    "partition_diff": (q.partition_diff, compare.PARTITION_DIFF_SQL.format(extracted=storage.EXTRACT_PARTITIONS_SQL)),
-    "extract_metrics": (q.extract_metrics, metrics.EXTRACT_METRICS_SQL),
-    "latest_metrics": (q.latest_metrics, metrics.LATEST_METRICS_SQL),
-    "step_latency": (q.step_latency, metrics.STEP_LATENCY_SQL),
-    "row_counts_as_of": (q.row_counts_as_of, metrics.ROW_COUNTS_AS_OF_SQL),
-    "compare_row_counts": (q.compare_row_counts, metrics.COMPARE_ROW_COUNTS_SQL),
-    "compare_partition_metrics": (q.compare_partition_metrics, metrics.COMPARE_PARTITION_METRICS_SQL.format(
-        catalog=catalog.CATALOG_PARTITION_METRICS_SQL)),
-    "tables_without_metrics": (q.tables_without_metrics, metrics.TABLES_WITHOUT_METRICS_SQL),
-    "last_latency_ranking": (q.last_latency_ranking,
-                             metrics.METRIC_RECORDS_CTE + latency.LAST_LATENCY_RANKING_SQL.format(steps=STEPS)),
-    "latency_samples_from_log": (q.latency_samples_from_log,
-                                 metrics.METRIC_RECORDS_CTE + latency.LATENCY_SAMPLES_FROM_LOG_SQL),
-    "slowest_tables": (q.slowest_tables, latency.SLOWEST_TABLES_SQL.format(
-        stats=latency.LATENCY_STATS_SQL.format(samples=SAMPLES), k=40)),
-    "latency_report": (q.latency_report, latency.LATENCY_REPORT_SQL.format(samples=SAMPLES, k=40)),
-    "declared_layout_partitions": (q.declared_layout_partitions, storage.DECLARED_LAYOUT_PARTITIONS_SQL),
-    "repair_candidates": (q.repair_candidates, repair.REPAIR_CANDIDATES_SQL),
-    "repair_add_partitions": (q.repair_add_partitions,
-                              storage.DECLARED_LAYOUT_CTE + repair.REPAIR_ADD_PARTITIONS_SQL),
-    "repair_sync_partitions": (q.repair_sync_partitions,
-                               storage.DECLARED_LAYOUT_CTE + repair.REPAIR_SYNC_PARTITIONS_SQL),
-    "assign_stages": (q.assign_stages, STAGED),
-    "stage_summary": (q.stage_summary, batching.STAGE_SUMMARY_SQL.format(staged=STAGED)),
-    "select_batch": (q.select_batch, batching.SELECT_BATCH_SQL.format(inventory=INVENTORY)),
-    "table_fingerprint_plain": (q.table_fingerprint_plain, snapshot.TABLE_FINGERPRINT_PLAIN_SQL),
-    "table_fingerprint_record": (q.table_fingerprint_record, snapshot.TABLE_FINGERPRINT_RECORD_SQL),
-    "snapshot_baseline": (q.snapshot_baseline, snapshot.SNAPSHOT_BASELINE_SQL),
-    "compare_snapshot_counts": (q.compare_snapshot_counts, snapshot.COMPARE_SNAPSHOT_COUNTS_SQL),
-    "compare_snapshot_fingerprints": (q.compare_snapshot_fingerprints, snapshot.COMPARE_SNAPSHOT_FINGERPRINTS_SQL),
-    "baseline_row_diff": (q.baseline_row_diff, snapshot.BASELINE_ROW_DIFF_SQL),
-    "fingerprint_columns": (q.fingerprint_columns, snapshot.FINGERPRINT_COLUMNS_SQL),
-    "rows_as_of": (q.rows_as_of, snapshot.ROWS_AS_OF_SQL),
-    "read_metastore": (q.read_metastore, READ_PARTITIONS_SQL),
-    "artifact_round_trip": (q.artifact_round_trip, storage.STORAGE_BASELINE_SQL),
-    "storage_baseline_job": (q.storage_baseline_job, storage.STORAGE_BASELINE_SQL),
-    "snapshot_baseline_job": (q.snapshot_baseline_job, snapshot.SNAPSHOT_BASELINE_SQL),
-    "scope_to_manifest": (q.scope_to_manifest, batching.SCOPE_TO_MANIFEST_SQL.format(
-        rows=storage.STORAGE_BASELINE_SQL, manifest=INVENTORY)),
-    "partition_repair_job": (q.partition_repair_job, storage.DECLARED_LAYOUT_CTE + repair.PARTITION_REPAIR_JOB_SQL),
-    "repair_fixpoint": (q.repair_fixpoint, storage.DECLARED_LAYOUT_CTE + repair.REPAIR_FIXPOINT_SQL),
-    "filter_metrics": (q.filter_metrics, metrics.EXTRACT_METRICS_SQL),
-    "decode_status_log": (q.decode_status_log, metrics.DECODE_STATUS_LOG_SQL),
-    "latest_metrics_stream": (q.latest_metrics_stream, metrics.LATEST_METRICS_SQL),
-    "last_latency_stream": (q.last_latency_stream,
-                            metrics.METRIC_RECORDS_CTE + latency.LAST_LATENCY_RANKING_SQL.format(steps=STEPS)),
-    "location_text_conflicts": (q.location_text_conflicts, inventory.LOCATION_TEXT_CONFLICTS_SQL),
-    "partition_location_outliers": (q.partition_location_outliers, inventory.PARTITION_LOCATION_OUTLIERS_SQL),
-    **{name: (getattr(q, name), sql) for name, sql in jobs.REFERENCE_SQL.items()},
-}
-
 
 def _norm(value):
     if isinstance(value, float):
@@ -130,10 +47,10 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_query_matches_reference_sql(spark, duck, data_dir, scale, name):
-    fn, sql = CASES[name]
-    got = _rows(tuple(r) for r in fn(spark, os.path.join(data_dir, scale)).collect())
+    sql = BY_QUERY[name]
+    got = _rows(tuple(r) for r in getattr(q, name)(spark, os.path.join(data_dir, scale)).collect())
     want = _rows(duck[scale].execute(sql).fetchall())
     assert got == want
 
@@ -154,7 +71,7 @@ def test_approximate_partition_counts_are_close_to_exact(spark, data_dir, scale)
 @pytest.mark.parametrize("scale", SCALES)
 def test_approximate_percentiles_fall_at_their_ranks(spark, duck, data_dir, scale):
     samples = duck[scale].execute(
-        f"SELECT table_name, list(latency_ms ORDER BY latency_ms) FROM ({SAMPLES}) s GROUP BY table_name").fetchall()
+        f"SELECT table_name, list(latency_ms ORDER BY latency_ms) FROM ({READ_LATENCY_SAMPLES_SQL}) s GROUP BY table_name").fetchall()
     exact = dict(samples)
     got = q.approx_latency_percentiles(spark, os.path.join(data_dir, scale)).collect()
     assert {r.table_name for r in got} == set(exact)
