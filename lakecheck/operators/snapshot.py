@@ -150,6 +150,13 @@ def snapshot_baseline(spark: SparkSession, ms: Metastore, columns: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
+def snapshot_counts(spark: SparkSession, ms: Metastore, columns: DataFrame, cutoff_s: int | None) -> DataFrame:
+    """``(table_name, count)`` of every discovered relation, without reading its contents for a digest."""
+    counts = [rows_as_of(relation_data(spark, ms, name, layout), ms, cutoff_s).agg(F.count(F.lit(1)).alias("count"))
+              .select(F.lit(name).alias("table_name"), "count") for name, layout in sorted(relation_layouts(columns).items())]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def live_snapshot(relations: dict[str, DataFrame], cutoff_s: int, partitions: str = "hms_partitions",
                   tables: str = "hms_tbls") -> DataFrame:
     """Count and content fingerprint of every relation that has an id column, as of a cutoff.

@@ -273,7 +273,9 @@ def _both_baselines(spark: SparkSession, folder: str):
 
 
 def compare_snapshot_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot.compare_snapshot_counts(*_both_baselines(spark, folder))
+    cols = _columns(spark, folder)
+    sides = [snapshot.snapshot_counts(spark, _ms(spark, folder, side), cols, BACKUP_TIME_S) for side in ("original", "restored")]
+    return snapshot.compare_snapshot_counts(snapshot.discover_relations(cols), *sides)
 
 
 def compare_snapshot_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
