@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.texts import WordHasher, as_bytes, crc_remainder
+from lakecheck.llm.texts import WordHasher, as_bytes, crc_remainder, mixed
 from lakecheck.session import materialize
 
 #: Longest n-gram, in bytes of a word; the space before a word is part of its context.
 ORDER = 5
-#: n-grams and words below this share of all are not sent to every task, so those lists have a fixed bound.
-NGRAM_SHARE, WORD_SHARE = 1 / 500_000, 1 / 2_000_000
 #: Context-frequency buckets per context length, in powers of two.
 BUCKETS = 24
 TEXT_AT_ONCE = 8 << 20
-#: Kinds of counts.
-WORDS, NGRAMS, APART = range(3)
+#: What is known of all word counts: how many, their sum, how many are 1; and the number of bytes.
+FACTS = ("kinds", "total", "once", "letters")
+#: Counts are added up by slices of their keys.
+SLICES = 1024
+#: Marks of keys: hashed words, and n-grams that are counted apart; plain n-grams have none.
+WORD, APART = np.uint64(1 << 62), np.uint64(1 << 60)
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,35 +56,20 @@ def tails(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def count_corpus(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Counts over the rows with ``learn``: of words (by hash), of n-grams, and of those kept apart.
+def gather(documents: DataFrame) -> DataFrame:
+    """The documents in chunks of some megabytes, one row each, with their lower-cased texts compressed."""
 
-    n-grams of all sizes are counted in the rows without ``apart``, only the
-    longest at each place in the others. Each task adds up a few megabytes of text
-    before it sends anything.
-    """
+    def work(batches):
+        task = TaskContext.get().partitionId() << 32
+        for i, (texts, *columns) in enumerate(_groups(batches, "doc_id", "learn", "apart")):
+            sizes = [len(t) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([task + i]), *(pa.array([c], pa.list_(kind)) for c, kind in zip(columns, (pa.int64(), pa.bool_(), pa.bool_()))),
+                 pa.array([sizes], pa.list_(pa.int64())), pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)])],
+                names=["chunk", "doc_id", "learn", "apart", "sizes", "text"])
 
-    def count(batches):
-        hasher = WordHasher()
-        for texts, apart in _groups(batches, "apart"):
-            for held, counts in ((h, Counter(w for t, a in zip(texts, apart) if a == h for w in t.split())) for h in (False, True)):
-                if not counts:
-                    continue
-                words, times = list(counts), np.fromiter(counts.values(), np.int64, len(counts))
-                grams, starts = spelled(words)
-                gram, which = np.unique(grams, return_inverse=True)
-                total = np.bincount(which, np.repeat(times, np.diff(np.append(starts, len(grams))))).astype(np.int64)
-                yield _batch(WORDS, hasher(b" ".join(words)).view(np.int64), times)
-                yield _batch(APART, gram, total) if held else _batch(NGRAMS, *tails(gram, total))
-
-    def _batch(kind, key, n):
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int32)), pa.array(key), pa.array(n)],
-                                          names=["kind", "key", "n"])
-
-    counts = materialize(documents.where("learn").select("text", "apart").mapInArrow(count, "kind int, key long, n long")
-                         .groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    return tuple(counts.where(F.col("kind") == kind).select(F.col("key").alias(name), "n")
-                 for kind, name in ((WORDS, "word"), (NGRAMS, "gram"), (APART, "gram")))
+    return materialize(documents.select("doc_id", "text", "learn", "apart").mapInArrow(
+        work, "chunk long, doc_id array<long>, learn array<boolean>, apart array<boolean>, sizes array<long>, text binary"), "texts")
 
 
 def _groups(batches, *columns):
@@ -98,29 +85,134 @@ def _groups(batches, *columns):
                 first, size = i + 1, 0
 
 
+def _pack(n: np.ndarray) -> bytes:
+    """Integers with their first bytes together, then their second ones: mostly zeros, which compress well."""
+    return np.ascontiguousarray(n.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+class Chunk:
+    """The words of a row of ``gather``, and the keys of all counts that its texts add to or need."""
+
+    def __init__(self, hasher: WordHasher, row: dict) -> None:
+        ends = np.cumsum(row["sizes"])
+        text = pa.decompress(row["text"], int(ends[-1]), "zstd", asbytes=True) if ends[-1] else b""
+        found = [hasher.spans(text[end - size:end]) for end, size in zip(ends, row["sizes"])]
+        self.lengths = np.array([len(x[0]) for x in found])
+        shift = np.repeat(ends - row["sizes"], self.lengths)
+        hashes, starts, stops = (np.concatenate(x) for x in zip(*found))
+        distinct, first, self.token = np.unique(hashes, return_index=True, return_inverse=True)
+        self.words = [text[a:b] for a, b in zip((starts + shift)[first].tolist(), (stops + shift)[first].tolist())]
+        learn, apart = np.array(row["learn"], bool), np.array(row["apart"], bool)
+        times = lambda rows: np.bincount(self.token, np.repeat(rows, self.lengths), len(distinct)).astype(np.int64)
+        self.parts = [(distinct >> np.uint64(2) | WORD, times(learn))]
+        if self.words:
+            grams, starts = spelled(self.words)
+            gram, which = np.unique(grams, return_inverse=True)
+            spread = lambda n: np.bincount(which, np.repeat(n, np.diff(np.append(starts, len(grams))))).astype(np.int64)
+            held = spread(times(learn & apart))
+            self.parts += [tails(gram, spread(times(learn & ~apart))), (gram[held > 0].astype(np.uint64) | APART, held[held > 0])]
+        keys = np.concatenate([k.astype(np.uint64) for k, _ in self.parts])
+        slices = (mixed(keys) >> np.uint64(54)).astype(np.uint16)
+        self.order = np.argsort(slices, kind="stable")
+        self.keys, self.slices = keys[self.order], slices[self.order]
+
+    def asked(self):
+        """Slice, keys and the chunk's own counts, for each slice that it has keys in."""
+        n = np.concatenate([n for _, n in self.parts])[self.order]
+        some, first = np.unique(self.slices, return_index=True)
+        for slice_, a, b in zip(some.tolist(), first, [*first[1:], len(n)]):
+            yield slice_, self.keys[a:b].tobytes(), _pack(n[a:b])
+
+    def answered(self, answers: list[bytes]) -> list[np.ndarray]:
+        """The counts of the whole corpus for each of ``parts``, from those of the slices in order."""
+        n = np.zeros(len(self.order), dtype=np.int64)
+        if answers:
+            n[self.order] = np.concatenate(list(map(_unpack, answers)))
+        return np.split(n, np.cumsum([len(k) for k, _ in self.parts])[:-1])
+
+
+def count_corpus(chunks: DataFrame) -> DataFrame:
+    """Counts over the rows with ``learn``: of words, of n-grams, and of those kept apart.
+
+    n-grams of all sizes are counted in the rows without ``apart``, only the
+    longest at each place in the others. Every chunk sends its distinct keys with
+    its own counts, slice by slice, and gets back the sums over all chunks (``n``).
+    A row without ``chunk`` has the slice's n-grams (``keys``, ``n``), and the number,
+    sum and number of ones of its word counts, and the sum of its single bytes.
+    """
+
+    def ask(batches):
+        hasher = WordHasher()
+        for row in (row for batch in batches for one in range(len(batch)) for row in batch.slice(one, 1).to_pylist()):
+            asked = list(Chunk(hasher, row).asked())
+            slices, keys, n = zip(*asked) if asked else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["chunk"]] * len(slices), pa.int64()), pa.array(slices, pa.int32()), pa.array(keys, pa.binary()),
+                 pa.array(n, pa.binary())], names=["chunk", "slice", "keys", "n"])
+
+    def add_up(table):
+        keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
+        own = np.concatenate([_unpack(x) for x in table.column("n").to_pylist()])
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(which, own).astype(np.int64)
+        answers = list(map(_pack, np.split(total[which], np.cumsum(list(map(len, keys)))[:-1])))
+        words, grams = total[(distinct >= WORD) & (total > 0)], (distinct < WORD) & (total > 0)
+        facts = [len(words), int(words.sum()), int((words == 1).sum()), int(total[distinct < 512].sum())]
+        slice_ = table.column("slice")[0].as_py()
+        return pa.table({"chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
+                         "slice": pa.array([slice_] * (len(keys) + 1), pa.int32()),
+                         "keys": pa.array([None] * len(keys) + [distinct[grams].tobytes()], pa.binary()),
+                         "n": pa.array([*answers, _pack(total[grams])], pa.binary()),
+                         **{name: pa.array([0] * len(keys) + [x], pa.int64()) for name, x in zip(FACTS, facts)}})
+
+    return materialize(chunks.mapInArrow(ask, "chunk long, slice int, keys binary, n binary").groupBy("slice").applyInArrow(
+        add_up, "chunk long, slice int, keys binary, n binary, " + ", ".join(f"{x} long" for x in FACTS)), "counts")
+
+
+def counted_ngrams(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``gram`` and ``n`` of all n-grams in ``counts``, and of those kept apart."""
+
+    def unpack(batches):
+        for batch in batches:
+            for keys, n in zip(batch.column("keys").to_pylist(), batch.column("n").to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(_unpack(n))], names=["gram", "n"])
+
+    grams = materialize(counts.where("chunk is null").select("keys", "n").mapInArrow(unpack, "gram long, n long"), "n-grams")
+    return grams.where(F.col("gram") < int(APART)), grams.where(F.col("gram") >= int(APART)).withColumn("gram", F.col("gram") - int(APART))
+
+
 @dataclass
 class SpellingModel:
-    """Frequent n-grams with their counts, and mixture weights per context bucket."""
+    """Sorted n-grams with their counts, the number of all bytes, and mixture weights per context bucket.
+
+    It needs only those n-grams that end or precede what it is asked for.
+    """
 
     grams: np.ndarray
     counts: np.ndarray
-    weights: np.ndarray
+    total: int
+    weights: np.ndarray | None = None
 
     def _count(self, gram: np.ndarray) -> np.ndarray:
+        if not len(self.grams):
+            return np.zeros(len(gram), dtype=np.int64)
         at = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
         return np.where(self.grams[at] == gram, self.counts[at], 0)
 
     def estimates(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Maximum-likelihood estimates of orders 0 to ``ORDER``, and the bucket of the longest known context."""
         found, bucket = [np.full(len(gram), 1 / 256)], np.zeros(len(gram), dtype=np.int64)
-        total = self.counts[self.grams < 1 << 9].sum()
         for size in range(1, ORDER + 1):
             top = np.int64(1) << (8 * size)
             there = gram >= top
             tail = gram % top + top
             context = tail >> 8
             # The space before a word is its first context: as frequent as the one after it.
-            seen = self._count(context) if size > 1 else np.full(len(gram), total)
+            seen = self._count(context) if size > 1 else np.full(len(gram), self.total)
             seen = np.where(there, seen, 0)
             found.append(np.where(seen > 0, self._count(tail) / np.maximum(seen, 1), 0.0))
             level = np.minimum(np.log2(np.maximum(seen, 1)).astype(np.int64), BUCKETS - 1)
@@ -135,26 +227,38 @@ class SpellingModel:
         return np.add.reduceat(np.log10((estimates * self.weights[bucket]).sum(1))[which], starts)
 
 
-def learn_weights(model: SpellingModel, held: DataFrame, rounds: int = 8) -> np.ndarray:
-    """Mixture weights by expectation-maximisation on counts (``gram``, ``n``) that the estimates don't include."""
+def learn_weights(grams: DataFrame, total: int, held: DataFrame, rounds: int = 8) -> np.ndarray:
+    """Mixture weights by expectation-maximisation on counts (``gram``, ``n``) that the estimates don't include.
+
+    The counts of the n-grams that end or precede one in ``held`` are joined to it.
+    """
+    sizes = [1 << 8 * size for size in range(1, ORDER + 1)]
+    ends = [F.when(F.col("gram") >= top, F.col("gram") % top + top) for top in sizes]
+    parts = F.array_distinct(F.array_compact(F.array(*ends, *[F.shiftright(x, 8) for x in ends[1:]])))
+    known = (held.select("gram", "n", F.explode(parts).alias("part"))
+             .join(grams.select(F.col("gram").alias("part"), F.col("n").alias("times")), "part", "left")
+             .groupBy("gram", "n").agg(F.collect_list(F.struct("part", F.coalesce("times", F.lit(0)).alias("times"))).alias("parts")))
 
     def estimate(batches):
         for batch in batches:
+            there = batch.column("parts").flatten()
+            part, first = np.unique(there.field("part").to_numpy(), return_index=True)
+            model = SpellingModel(part, there.field("times").to_numpy()[first], total)
             found, bucket = model.estimates(batch.column("gram").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column("n"), *map(pa.array, found.T)],
                                              names=["bucket", "n", *names])
 
     names = [f"p{i}" for i in range(ORDER + 1)]
-    events = materialize(held.select("gram", "n").mapInArrow(
+    events = materialize(known.mapInArrow(
         estimate, "bucket long, n long, " + ", ".join(f"{x} double" for x in names)), "held-out")
     weights = np.full((ORDER * BUCKETS, ORDER + 1), 1 / (ORDER + 1))
     shares = [f"w{i}" for i in range(ORDER + 1)]
-    parts = [F.col(x) * F.col(w) for x, w in zip(names, shares)]
+    mixed_parts = [F.col(x) * F.col(w) for x, w in zip(names, shares)]
     for _ in range(rounds):
         table = pd.DataFrame(weights, columns=shares).reset_index(names="bucket")
         sums = (events.join(F.broadcast(events.sparkSession.createDataFrame(table)), "bucket")
-                .withColumn("all", sum(parts[1:], parts[0])).groupBy("bucket")
-                .agg(*[F.sum(F.col("n") * p / F.col("all")).alias(x) for x, p in zip(names, parts)])).collect()
+                .withColumn("all", sum(mixed_parts[1:], mixed_parts[0])).groupBy("bucket")
+                .agg(*[F.sum(F.col("n") * p / F.col("all")).alias(x) for x, p in zip(names, mixed_parts)])).collect()
         # A little of every order stays, so that no text has probability 0.
         prior = np.full_like(weights, 1e-3)
         for row in sums:
@@ -163,17 +267,6 @@ def learn_weights(model: SpellingModel, held: DataFrame, rounds: int = 8) -> np.
     return weights
 
 
-def train_spelling(grams: DataFrame, apart: DataFrame) -> SpellingModel:
-    """The model of counted n-grams; those counted apart only set the mixture weights."""
-    total = grams.where("gram < 512").agg(F.sum("n")).first()[0] or 0
-    frequent = grams.where(F.col("n") >= total * NGRAM_SHARE).orderBy("gram").toPandas()
-    if not len(frequent):
-        frequent.loc[0] = [(1 << 8) + 32, 1]
-    model = SpellingModel(frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), np.zeros(0))
-    model.weights = learn_weights(model, apart)
-    return model
-
-
 def score_texts(documents: DataFrame) -> DataFrame:
     """Log10 probabilities of the whole text of every document, one row per ``doc_id``.
 
@@ -186,66 +279,41 @@ def score_texts(documents: DataFrame) -> DataFrame:
     tokens. NULL texts are empty: one end token.
     Repeated rows of a ``doc_id`` give one row.
 
-    Every task gets the frequent words and n-grams; the counts of rarer words are
-    joined to the documents that use them.
+    Texts are scored in chunks; each gets the counts of just the words and n-grams
+    that it holds, however rare, so no task needs a list that grows with the corpus.
     """
-    words, grams, apart = count_corpus(documents)
-    facts = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    whole_share = 1 - (facts[2] + 1) / (facts[1] + 2)
+    chunks = gather(documents)
+    counts = count_corpus(chunks)
+    kinds, total, once, letters = (x or 0 for x in counts.agg(*[F.sum(x) for x in FACTS]).first())
+    whole_share = 1 - (once + 1) / (total + 2)
     ends = documents.where("learn").count()
-    n, v = facts[1] + ends, facts[0] + (ends > 0)
-    spelling = train_spelling(grams, apart)
-    common = words.where(F.col("n") >= n * WORD_SHARE).orderBy("word").toPandas()
-    common_words, common_counts = common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64)
+    n, v = total + ends, kinds + (ends > 0)
+    grams, apart = counted_ngrams(counts)
+    weights = learn_weights(grams, letters, apart)
     stop = (ends + 0.5) / (n + 1.0)
     base = lambda count: np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
 
     def score(batches):
         hasher = WordHasher()
-        for texts, ids in _groups(batches, "doc_id"):
-            split = [t.split() for t in texts]
-            met = list(set().union(*split))
-            index = dict(zip(met, range(len(met))))
-            hashes = hasher(b" ".join(met)).view(np.int64)
-            at = np.minimum(np.searchsorted(common_words, hashes), max(0, len(common_words) - 1))
-            known = common_words[at] == hashes if len(common_words) else np.zeros(len(met), bool)
-            count = np.where(known, common_counts[at], 0) if len(common_words) else np.zeros(len(met))
-            value = np.where(known, base(count), 0.0)
-            spelt = spelling.log10(met) if met else np.zeros(0)
-            logs = np.where(known, np.log10(whole_share * count / max(1, facts[1]) + (1 - whole_share) * 10 ** spelt)
-                            + np.log10(1 - stop), 0.0)
-            sums, rare_ids, rare = [], [], []
-            for doc_id, own in zip(ids, split):
-                own = np.fromiter(map(index.__getitem__, own), np.int64, len(own))
-                some = own[~known[own]]
-                rare_ids += [doc_id] * len(some)
-                rare.append(some)
-                sums.append((len(own) + 1, len(own) - len(some) + (ends > 0), value[own].sum() + base(ends),
-                             logs[own].sum() + np.log10(stop)))
-            yield rows(ids, np.random.default_rng(0).integers(1 << 62, size=len(ids)), 1, *map(np.array, zip(*sums)))
-            rare = np.concatenate(rare)
-            yield rows(rare_ids, hashes[rare], 0, *[np.zeros(len(rare))] * 3, spelt[rare])
-
-    def rows(ids, word, whole, n_tokens, n_known, base_score, score):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(word), pa.array(np.full(len(ids), whole, np.int64)),
-             pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base_score), pa.array(score)],
-            names=["doc_id", "word", "whole", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, word long, whole long, n_tokens long, n_known long, base_score double, score double")
-    rare = F.when(F.col("whole") == 0, F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(n + 0.5 * (v + 1)))).otherwise(F.lit(0.0))
-    mixed = F.when(F.col("whole") == 0, F.log10(F.coalesce("n", F.lit(0)) * (whole_share / max(1, facts[1]))
-                                                + (1 - whole_share) * F.pow(F.lit(10.0), "score"))
-                   + float(np.log10(1 - stop))).otherwise(F.col("score"))
-    seen = F.when((F.col("whole") == 0) & F.col("n").isNotNull(), 1).otherwise(0)
-    copies = F.sum("whole")
-    return (scored.join(words, "word", "left").groupBy("doc_id")
-            .agg((F.sum("n_tokens") / copies).cast("long").alias("n_tokens"),
-                 (F.sum(F.col("n_known") + seen) / copies).cast("long").alias("n_known"),
-                 F.lit(n).cast("long").alias("train_tokens"),
-                 (F.sum(F.col("base_score") + rare) / copies).alias("base_score"),
-                 (F.sum(mixed) / copies).alias("score")))
+        for row in (row for batch in batches for one in range(len(batch)) for row in batch.slice(one, 1).to_pylist()):
+            chunk = Chunk(hasher, row)
+            count, *times = chunk.answered([x["n"] for x in row["answers"] or []])
+            spelt = SpellingModel(chunk.parts[1][0], times[0], letters, weights).log10(chunk.words) if chunk.words else np.zeros(0)
+            logs = np.log10(whole_share * count / max(1, total) + (1 - whole_share) * 10 ** spelt) + np.log10(1 - stop)
+            doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
+            sums = lambda x: np.bincount(doc, x[chunk.token], len(chunk.lengths))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_id"], pa.int64()), pa.array(chunk.lengths + 1), pa.array(sums(count > 0).astype(np.int64) + (ends > 0)),
+                 pa.array(sums(base(count)) + base(ends)), pa.array(sums(logs) + np.log10(stop))],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    answers = (counts.where("chunk is not null").groupBy("chunk")
+               .agg(F.sort_array(F.collect_list(F.struct("slice", "n"))).alias("answers")))
+    scored = chunks.join(answers, "chunk", "left").mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return (scored.groupBy("doc_id")
+            .agg(F.avg("n_tokens").cast("long").alias("n_tokens"), F.avg("n_known").cast("long").alias("n_known"),
+                 F.lit(n).cast("long").alias("train_tokens"), F.avg("base_score").alias("base_score"), F.avg("score").alias("score")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,15 @@ def test_base_scores_match_a_plain_count(spark, documents, rows):
         assert r.base_score == pytest.approx(base) and -1e9 < r.score < 0
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark):
+    # Made-up words: the first held-out one begins like a word seen once, the second has the same letters.
+    texts = ["the old house by the river " * 4000] * 20 + ["zqxwv", "zqxwa", "xzwqa"]
+    table = spark.createDataFrame([(i, x, i < 21, i == 0) for i, x in enumerate(texts)],
+                                  "doc_id long, text string, learn boolean, apart boolean")
+    found = {r.doc_id: r.score for r in language_model.score_texts(table).where("doc_id > 20").collect()}
+    assert found[21] > found[22] + 1
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://x/a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\nv%0D", None), (4, "u", ""), (5, "w", "x" * 100_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
