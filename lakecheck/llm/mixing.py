@@ -55,34 +55,39 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
                 most_copies: float = 2.0, seed: int = 17) -> DataFrame:
     """How many ``copies`` of each document the mix takes so that each source meets its target.
 
-    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    and ``copies``. A document expects target / source_size copies: the whole part
+    Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``,
+    ``copies`` and ``document`` (all columns) for every row. A document expects target / source_size copies: the whole part
     is certain; for the rest, its source's documents are ranked by the odds of a
     random number over the odds of inclusion, and taken in that order until their
     words make up what is missing (the last one only if that comes nearer).
 
     The place of the cut is found from sums per slice of the ranking, then per
     slice of the one slice that holds it, so no source is ever sorted as a whole.
-    The random number hashes ``doc_id`` and ``seed``: reruns agree. Ties (repeated
+    The random number hashes ``doc_id`` (the text where that is NULL) and ``seed``: reruns agree. Ties (repeated
     rows) go by ``doc_id``. NULL texts have size 0, a NULL source is a source of
     its own, and an empty table gives no rows.
     """
-    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    whole = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"),
+                             F.struct("*").alias("document"))
+    sized = materialize(whole.drop("document"), "sizes")
     targets = materialize(source_targets(sized, weights, share, most_copies), "targets")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    chance = (F.shiftrightunsigned("key", 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     odds = (F.col("u") / (1 - F.col("u"))) / (F.col("part") / (1 - F.col("part")))
     # odds / (1 + odds) keeps the order and lies in [0, 1).
     placed = F.when(F.col("part") > 0, odds / (1 + odds)).otherwise(F.lit(0.0)) * SLICES
-    ranked = (sized.join(F.broadcast(targets) if targets.count() <= 100_000 else targets,
-                         sized["source"].eqNullSafe(targets["source"]))
-              .drop(targets["source"])
-              .withColumn("sure", F.floor(expected + F.lit(1e-12)).cast("long"))
-              .withColumn("part", F.greatest(expected - F.col("sure"), F.lit(0.0)))
-              .withColumn("u", chance).withColumn("place", placed)
-              .withColumn("slice", F.floor("place"))
-              .withColumn("slice2", F.floor((F.col("place") - F.col("slice")) * SLICES))
-              .withColumn("missing", F.col("target") - F.col("sure") * F.col("source_size")))
+    few = F.broadcast(targets) if targets.count() <= 100_000 else targets
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        return (rows.join(few, rows["source"].eqNullSafe(targets["source"]))
+                .drop(targets["source"])
+                .withColumn("sure", F.floor(expected + F.lit(1e-12)).cast("long"))
+                .withColumn("part", F.greatest(expected - F.col("sure"), F.lit(0.0)))
+                .withColumn("u", chance).withColumn("place", placed)
+                .withColumn("slice", F.floor("place"))
+                .withColumn("slice2", F.floor((F.col("place") - F.col("slice")) * SLICES))
+                .withColumn("missing", F.col("target") - F.col("sure") * F.col("source_size")))
 
     def cut(rows: DataFrame, slice_: str, missing: str) -> DataFrame:
         """Per source, the slice in which the running sum of words reaches ``missing``, and the sum before it."""
@@ -98,10 +103,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
         return rows.join(cuts, rows["source"].eqNullSafe(cuts["cut_source"]), "left").drop("cut_source")
 
     sampled = F.col("part") > 0
-    coarse = with_cut(ranked, materialize(cut(ranked.where(sampled), "slice", "missing"), "cuts"))
     inside = sampled & (F.col("slice") == F.col("cut_slice"))
-    coarse = coarse.withColumn("missing2", F.col("missing") - F.col("before_slice"))
-    fine = with_cut(coarse, materialize(cut(coarse.where(inside), "slice2", "missing2"), "cuts"))
+    cuts = materialize(cut(ranked(sized).where(sampled), "slice", "missing"), "cuts")
+    coarse = lambda rows: with_cut(ranked(rows), cuts).withColumn("missing2", F.col("missing") - F.col("before_slice"))
+    # The cuts come from sizes alone; only the last pass carries whole documents.
+    fine = with_cut(coarse(whole), materialize(cut(coarse(sized).where(inside), "slice2", "missing2"), "cuts"))
     edge = inside & (F.col("slice2") == F.col("cut_slice2"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id")
                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -111,7 +117,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
                         | (inside & (F.col("cut_slice2").isNull() | (F.col("slice2") < F.col("cut_slice2")))))
     rest = fine.where(~F.coalesce(edge, F.lit(False))).withColumn("extra", F.coalesce(before, F.lit(False)))
     out = ["doc_id", "source", "size", "source_size", "target",
-           (F.col("sure") + F.col("extra").cast("long")).alias("copies")]
+           (F.col("sure") + F.col("extra").cast("long")).alias("copies"), "document"]
     return rest.select(*out).unionByName(last.select(*out))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from lakecheck.llm import (archives, language_model, languages, lines, mixing, near_duplicates, nearest, pieces,
                            private_data, quality_rules)
 
@@ -135,6 +136,19 @@ def test_sources_meet_their_targets(documents, empty):
     assert mixing.mix_sources(empty).isEmpty()
 
 
+def test_repeated_and_missing_ids_are_mixed_once(spark, documents):
+    some = documents.where("doc_id < 30")
+    table = some.unionByName(some).unionByName(some.selectExpr("null as doc_id", "concat(text, ' ', reverse(text)) as text", *some.columns[2:]))
+    table = table.unionByName(spark.createDataFrame([(500, "", "en", "a", 0, "", "")] * 3, some.schema))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    want = {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, some, "").collect()} | {500}
+    ids = [r.doc_id for r in kept if r.doc_id is not None]
+    assert sorted(ids) == sorted(want) and len({r.text for r in kept if r.doc_id is None}) == len(kept) - len(ids) > 0
+    mixed = corpus_pipeline.mix_to_weights(spark, table, "").collect()
+    copies = mixing.mix_sources(table).agg({"copies": "sum"}).first()[0]
+    assert len(mixed) == copies and any(r.doc_id is None for r in mixed)
+
+
 def test_pieces_equal_the_library(documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
