@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakecheck.llm import (archives, language_model, languages, lines, mixing, near_duplicates, nearest, pieces,
@@ -58,6 +59,17 @@ def test_languages_are_told_apart(documents, empty, rows):
     assert languages.identify_languages(documents, nothing).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_documents_stay_where_no_language_is_known(spark, documents, rows):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
+    assert {r.doc_id for r in kept} == {r[0] for r in rows if any(map(str.isalpha, r[1] or ""))}
+    assert {r.lang for r in kept} == {None}
+    held_out = documents.where((languages.crc_remainder("doc_id", 5) == 0) & (F.col("doc_id") < 90))
+    without_id = held_out.withColumn("doc_id", F.lit(None).cast("long"))
+    for table in (held_out, without_id):
+        assert {r.lang for r in corpus_pipeline.identify_language(spark, table, "").collect()} == {"en", "de", "fr"}
+
+
 def test_top_k_breaks_ties_by_id(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in draw.integers(-3, 4, 4) / 4]) for i in range(400)]
