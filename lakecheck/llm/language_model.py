@@ -1,4 +1,4 @@
-"""Text probabilities from a character n-gram model with deleted interpolation."""
+"""Text probabilities from word pairs over a character n-gram model with deleted interpolation."""
 
 from __future__ import annotations
 
@@ -11,20 +11,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.texts import WordHasher, as_bytes, crc_remainder, mixed
+from lakecheck.llm.texts import WordHasher, as_bytes, crc_remainder, mixed, shingles
 from lakecheck.session import materialize
 
 #: Longest n-gram, in bytes of a word; the space before a word is part of its context.
 ORDER = 5
 #: Context-frequency buckets per context length, in powers of two.
 BUCKETS = 24
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 4 << 20
 #: What is known of all word counts: how many, their sum, how many are 1; and the number of bytes.
 FACTS = ("kinds", "total", "once", "letters")
 #: Counts are added up by slices of their keys.
 SLICES = 1024
-#: Marks of keys: hashed words, and n-grams that are counted apart; plain n-grams have none.
-WORD, APART = np.uint64(1 << 62), np.uint64(1 << 60)
+#: Marks of keys: hashed word pairs, hashed words, and n-grams that are counted apart; plain n-grams have none.
+PAIR, WORD, APART = np.uint64(1 << 63), np.uint64(1 << 62), np.uint64(1 << 60)
+#: How many occurrences of a word the chances without context weigh against what was seen to follow it.
+PRIOR = 100.0
 
 
 def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,10 +110,13 @@ class Chunk:
         self.words = [text[a:b] for a, b in zip((starts + shift)[first].tolist(), (stops + shift)[first].tolist())]
         learn, apart = np.array(row["learn"], bool), np.array(row["apart"], bool)
         times = lambda rows: np.bincount(self.token, np.repeat(rows, self.lengths), len(distinct)).astype(np.int64)
-        self.parts = [(distinct >> np.uint64(2) | WORD, times(learn))]
+        pairs, self.pair = np.unique(shingles(self.with_ends(hashes, 0), 2) >> np.uint64(1) | PAIR, return_inverse=True)
+        self.parts = [(distinct >> np.uint64(2) | WORD, times(learn)),
+                      (pairs, np.bincount(self.pair, np.repeat(learn, self.lengths + 1), len(pairs)).astype(np.int64))]
         if self.words:
             grams, starts = spelled(self.words)
             gram, which = np.unique(grams, return_inverse=True)
+            self.spelling = gram, which, starts
             spread = lambda n: np.bincount(which, np.repeat(n, np.diff(np.append(starts, len(grams))))).astype(np.int64)
             held = spread(times(learn & apart))
             self.parts += [tails(gram, spread(times(learn & ~apart))), (gram[held > 0].astype(np.uint64) | APART, held[held > 0])]
@@ -120,6 +125,14 @@ class Chunk:
         self.order = np.argsort(slices, kind="stable")
         self.keys, self.slices = keys[self.order], slices[self.order]
 
+    def with_ends(self, words: np.ndarray, end: int) -> np.ndarray:
+        """One value for each word of the texts in order, with ``end`` before, between and after the texts."""
+        out = np.full(len(words) + len(self.lengths) + 1, end, dtype=words.dtype)
+        inside = np.ones(len(out), dtype=bool)
+        inside[np.append(0, np.cumsum(self.lengths + 1))] = False
+        out[inside] = words
+        return out
+
     def asked(self):
         """Slice, keys and the chunk's own counts, for each slice that it has keys in."""
         n = np.concatenate([n for _, n in self.parts])[self.order]
@@ -130,13 +143,12 @@ class Chunk:
     def answered(self, answers: list[bytes]) -> list[np.ndarray]:
         """The counts of the whole corpus for each of ``parts``, from those of the slices in order."""
         n = np.zeros(len(self.order), dtype=np.int64)
-        if answers:
-            n[self.order] = np.concatenate(list(map(_unpack, answers)))
+        n[self.order] = np.concatenate(list(map(_unpack, answers)))
         return np.split(n, np.cumsum([len(k) for k, _ in self.parts])[:-1])
 
 
 def count_corpus(chunks: DataFrame) -> DataFrame:
-    """Counts over the rows with ``learn``: of words, of n-grams, and of those kept apart.
+    """Counts over the rows with ``learn``: of words, of word pairs, of n-grams, and of those kept apart.
 
     n-grams of all sizes are counted in the rows without ``apart``, only the
     longest at each place in the others. Every chunk sends its distinct keys with
@@ -148,8 +160,7 @@ def count_corpus(chunks: DataFrame) -> DataFrame:
     def ask(batches):
         hasher = WordHasher()
         for row in (row for batch in batches for one in range(len(batch)) for row in batch.slice(one, 1).to_pylist()):
-            asked = list(Chunk(hasher, row).asked())
-            slices, keys, n = zip(*asked) if asked else ((), (), ())
+            slices, keys, n = zip(*Chunk(hasher, row).asked())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["chunk"]] * len(slices), pa.int64()), pa.array(slices, pa.int32()), pa.array(keys, pa.binary()),
                  pa.array(n, pa.binary())], names=["chunk", "slice", "keys", "n"])
@@ -160,7 +171,7 @@ def count_corpus(chunks: DataFrame) -> DataFrame:
         distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, own).astype(np.int64)
         answers = list(map(_pack, np.split(total[which], np.cumsum(list(map(len, keys)))[:-1])))
-        words, grams = total[(distinct >= WORD) & (total > 0)], (distinct < WORD) & (total > 0)
+        words, grams = total[(distinct >= WORD) & (distinct < PAIR) & (total > 0)], (distinct < WORD) & (total > 0)
         facts = [len(words), int(words.sum()), int((words == 1).sum()), int(total[distinct < 512].sum())]
         slice_ = table.column("slice")[0].as_py()
         return pa.table({"chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
@@ -219,10 +230,8 @@ class SpellingModel:
             bucket = np.where(seen > 0, (size - 1) * BUCKETS + level, bucket)
         return np.stack(found, axis=1), bucket
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word, spelled from its first byte to the space after it."""
-        grams, starts = spelled(words)
-        gram, which = np.unique(grams, return_inverse=True)
+    def log10(self, gram: np.ndarray, which: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each word, from its first byte to the space after it, as ``gram[which]`` spells them."""
         estimates, bucket = self.estimates(gram)
         return np.add.reduceat(np.log10((estimates * self.weights[bucket]).sum(1))[which], starts)
 
@@ -272,15 +281,16 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text``, ``learn`` (whether to learn from the
     row) and ``apart`` (whether its counts are kept for the mixture weights).
-    ``base_score`` smooths word frequencies by adding 0.5. ``score`` mixes each word's
-    relative frequency with the chance of spelling it by interpolated n-grams of up
-    to ``ORDER`` bytes, weighted by how often a token's word occurs elsewhere (all
-    but the share of words seen once); a text ends with the share of ends among all
-    tokens. NULL texts are empty: one end token.
+    ``base_score`` smooths word frequencies by adding 0.5. ``score`` goes by how often
+    each word, or the end, followed the one before it, smoothed by ``PRIOR`` times its
+    chance without context. That mixes a word's relative frequency with the chance of
+    spelling it by interpolated n-grams of up to ``ORDER`` bytes, weighted by how often a
+    token's word occurs elsewhere (all but the share of words seen once); a text ends
+    with the share of ends among all tokens. NULL texts are empty: one end token.
     Repeated rows of a ``doc_id`` give one row.
 
-    Texts are scored in chunks; each gets the counts of just the words and n-grams
-    that it holds, however rare, so no task needs a list that grows with the corpus.
+    Texts are scored in chunks; each gets the counts of just the words, pairs and
+    n-grams that it holds, however rare, so no task needs a list that grows with the corpus.
     """
     chunks = gather(documents)
     counts = count_corpus(chunks)
@@ -297,19 +307,23 @@ def score_texts(documents: DataFrame) -> DataFrame:
         hasher = WordHasher()
         for row in (row for batch in batches for one in range(len(batch)) for row in batch.slice(one, 1).to_pylist()):
             chunk = Chunk(hasher, row)
-            count, *times = chunk.answered([x["n"] for x in row["answers"] or []])
-            spelt = SpellingModel(chunk.parts[1][0], times[0], letters, weights).log10(chunk.words) if chunk.words else np.zeros(0)
-            logs = np.log10(whole_share * count / max(1, total) + (1 - whole_share) * 10 ** spelt) + np.log10(1 - stop)
-            doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)
-            sums = lambda x: np.bincount(doc, x[chunk.token], len(chunk.lengths))
+            count, pairs, *times = chunk.answered([x["n"] for x in row["answers"]])
+            spelt = SpellingModel(chunk.parts[2][0], times[0], letters, weights).log10(*chunk.spelling) if chunk.words else np.zeros(0)
+            alone = (whole_share * count / max(1, total) + (1 - whole_share) * 10 ** spelt) * (1 - stop)
+            word = chunk.with_ends(chunk.token, len(count))
+            logs = np.log10((pairs[chunk.pair] + PRIOR * np.append(alone, stop)[word[1:]])
+                            / (np.append(count, ends)[word[:-1]] + PRIOR))
+            doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths + 1)
+            sums = lambda x: np.bincount(doc, x, len(chunk.lengths))
+            facts = [np.append(x, end)[word[1:]] for x, end in ((count > 0, ends > 0), (base(count), base(ends)))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_id"], pa.int64()), pa.array(chunk.lengths + 1), pa.array(sums(count > 0).astype(np.int64) + (ends > 0)),
-                 pa.array(sums(base(count)) + base(ends)), pa.array(sums(logs) + np.log10(stop))],
+                [pa.array(row["doc_id"], pa.int64()), pa.array(chunk.lengths + 1), pa.array(sums(facts[0]).astype(np.int64)),
+                 pa.array(sums(facts[1])), pa.array(sums(logs))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     answers = (counts.where("chunk is not null").groupBy("chunk")
                .agg(F.sort_array(F.collect_list(F.struct("slice", "n"))).alias("answers")))
-    scored = chunks.join(answers, "chunk", "left").mapInArrow(
+    scored = chunks.join(answers, "chunk").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return (scored.groupBy("doc_id")
             .agg(F.avg("n_tokens").cast("long").alias("n_tokens"), F.avg("n_known").cast("long").alias("n_known"),

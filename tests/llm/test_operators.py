@@ -126,6 +126,16 @@ def test_rare_ngrams_count_in_a_large_corpus(spark):
     assert found[21] > found[22] + 1
 
 
+def test_word_order_counts(spark):
+    # Made-up text and the same words in another order.
+    texts = ["the old house stands by the green river and the road goes on"] * 20
+    texts += ["the green river and the old house", "house green the and old the river"]
+    table = spark.createDataFrame([(i, x, i < 20, i % 5 == 0) for i, x in enumerate(texts)],
+                                  "doc_id long, text string, learn boolean, apart boolean")
+    found = {r.doc_id: r for r in language_model.score_texts(table).where("doc_id >= 20").collect()}
+    assert found[20].base_score == pytest.approx(found[21].base_score) and found[20].score > found[21].score + 0.5
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://x/a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\nv%0D", None), (4, "u", ""), (5, "w", "x" * 100_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
