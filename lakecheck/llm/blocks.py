@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 from lakecheck.llm.texts import WordHasher, as_bytes, parse_fields
 
 #: Bytes of text in a block; a longer text has a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Bytes that are hashed together.
 HASHED_AT_ONCE = 1 << 16
 
