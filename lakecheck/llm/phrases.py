@@ -19,7 +19,7 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 #: Most words of a phrase; parts of the parse overlap by one word less.
 LONGEST = 4
 #: One of so many windows of ``LONGEST`` - 1 words begins a new part.
-TRIGGER = 16
+TRIGGER = 32
 #: Bytes of text that are parsed together.
 PARSED_AT_ONCE = 4 << 20
 
@@ -118,8 +118,10 @@ def count_phrases(documents: DataFrame, least: int) -> DataFrame:
     learns which are frequent in all. 2. Only longer phrases of frequent pairs can be
     frequent; those are counted by their text.
     """
-    parts = parse_texts(documents).select("lang", "times", F.col("part").cast("string").alias("part"))
-    blocks = gather_texts(parts, ["lang", "times"], "part").where("block is not null").repartition("block")
+    # In order, parts of a block have more in common: they compress better and name fewer pairs.
+    parts = (parse_texts(documents).select("lang", "times", F.col("part").cast("string").alias("part"))
+             .sortWithinPartitions("lang", "part"))
+    blocks = gather_texts(parts, ["lang", "times"], "part", 6 << 20).where("block is not null").repartition("block")
 
     def pairs(batches):
         hasher = WordHasher()
