@@ -49,39 +49,49 @@ def repair_candidates(ms: Metastore, database: str | None = None, tables: str |
     return out
 
 
+#: What tells partitions apart. Names of tables don't: they may be missing or shared.
+PARTITION = ["TBL_ID", "partition_name"]
+
+
+def _to_repair(candidates: DataFrame) -> DataFrame:
+    return candidates.where(F.col("action") == "repair").select("TBL_ID", "fully_qualified_table_name").distinct()
+
+
 def _catalog_names(ms: Metastore, candidates: DataFrame) -> DataFrame:
-    cand = candidates.where(F.col("action") == "repair").select("TBL_ID", "fully_qualified_table_name")
     return (ms.partitions.select("TBL_ID", F.col("PART_NAME").alias("partition_name"))
-            .join(cand, "TBL_ID").select("fully_qualified_table_name", "partition_name").distinct())
+            .join(_to_repair(candidates), "TBL_ID", "left_semi").distinct())
 
 
 def _storage_names(ms: Metastore, listing: DataFrame, candidates: DataFrame) -> DataFrame:
-    cand = candidates.where(F.col("action") == "repair").select("TBL_ID")
-    return (declared_layout_partitions(ms, listing, with_ids=True).join(cand, "TBL_ID", "left_semi")
-            .select("fully_qualified_table_name", "partition_name"))
+    return (declared_layout_partitions(ms, listing, with_ids=True).join(_to_repair(candidates), "TBL_ID", "left_semi")
+            .select(*PARTITION).distinct())
 
 
 def sync_actions(storage: DataFrame, catalog: DataFrame, mode: str = "sync") -> DataFrame:
     """ADD for storage-only names; in sync mode also DROP for catalog-only names."""
     if mode not in MODES:
         raise ValueError(f"unknown repair mode {mode!r}; expected one of {MODES}")
-    key = ["fully_qualified_table_name", "partition_name"]
     if mode == "add":
-        return storage.join(catalog, key, "left_anti").select(*key, F.lit("ADD").alias("action"))
+        return storage.join(catalog, PARTITION, "left_anti").select(*PARTITION, F.lit("ADD").alias("action"))
     # One join finds both sides, so the listing is read once.
-    both = storage.withColumn("_stored", F.lit(True)).join(catalog.withColumn("_known", F.lit(True)), key, "full_outer")
+    both = storage.withColumn("_stored", F.lit(True)).join(catalog.withColumn("_known", F.lit(True)), PARTITION, "full_outer")
     return (both.where("_stored is null or _known is null")
-            .select(*key, F.when(F.col("_known").isNull(), F.lit("ADD")).otherwise(F.lit("DROP")).alias("action")))
+            .select(*PARTITION, F.when(F.col("_known").isNull(), F.lit("ADD")).otherwise(F.lit("DROP")).alias("action")))
+
+
+def _named_actions(ms: Metastore, listing: DataFrame, candidates: DataFrame, mode: str) -> DataFrame:
+    actions = sync_actions(_storage_names(ms, listing, candidates), _catalog_names(ms, candidates), mode)
+    return actions.join(_to_repair(candidates), "TBL_ID").select("TBL_ID", "fully_qualified_table_name", "partition_name", "action")
 
 
 def repair_add_partitions(ms: Metastore, listing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Storage partitions of the candidates missing from the catalog (action ADD)."""
-    return sync_actions(_storage_names(ms, listing, candidates), _catalog_names(ms, candidates), "add")
+    """Storage partitions of the candidates missing from the catalog (action ADD), by ``TBL_ID``."""
+    return _named_actions(ms, listing, candidates, "add")
 
 
 def repair_sync_partitions(ms: Metastore, listing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """ADD storage-only partitions and DROP catalog-only ones."""
-    return sync_actions(_storage_names(ms, listing, candidates), _catalog_names(ms, candidates), "sync")
+    """ADD storage-only partitions and DROP catalog-only ones, by ``TBL_ID``."""
+    return _named_actions(ms, listing, candidates, "sync")
 
 
 def without_keys(rows: DataFrame, removed: DataFrame, key: list[str]) -> DataFrame:
@@ -93,7 +103,7 @@ def without_keys(rows: DataFrame, removed: DataFrame, key: list[str]) -> DataFra
 
 def skipped_tables(candidates: DataFrame) -> DataFrame:
     return (candidates.where(F.col("action") == "skip_unpartitioned")
-            .select("fully_qualified_table_name", F.lit(None).cast("string").alias("partition_name"),
+            .select("TBL_ID", "fully_qualified_table_name", F.lit(None).cast("string").alias("partition_name"),
                     F.lit("SKIP").alias("action")))
 
 
@@ -104,11 +114,7 @@ def apply_to_export(ms: Metastore, actions: DataFrame, now_s: int) -> Metastore:
     above the current maximum (unique, assigned per task without a global
     window) and ``CREATE_TIME = now_s``. The input metastore is left as it is.
     """
-    t = (ms.tbls.select("TBL_ID", "DB_ID", "TBL_NAME")
-         .join(ms.dbs.select("DB_ID", "NAME"), "DB_ID")
-         .select("TBL_ID", F.concat(F.col("NAME"), F.lit("."), F.col("TBL_NAME"))
-                 .alias("fully_qualified_table_name")))
-    return ms.with_partitions(changed_partitions(ms, actions.join(t, "fully_qualified_table_name"), now_s))
+    return ms.with_partitions(changed_partitions(ms, actions, now_s))
 
 
 def changed_partitions(ms: Metastore, actions: DataFrame, now_s: int) -> DataFrame:
@@ -167,7 +173,6 @@ def repair_fixpoint(ms: Metastore, listing: DataFrame, candidates: DataFrame,
     """
     storage = materialize(_storage_names(ms, listing, candidates), "repair-storage")
     working = materialize(_catalog_names(ms, candidates), "repair-working")
-    key = ["fully_qualified_table_name", "partition_name"]
     touched = None
     rounds = 0
     while rounds < max_rounds:
@@ -175,23 +180,19 @@ def repair_fixpoint(ms: Metastore, listing: DataFrame, candidates: DataFrame,
         if actions.isEmpty():
             break
         rounds += 1
-        hit = actions.select("fully_qualified_table_name").distinct().withColumn("_r", F.lit(rounds))
+        hit = actions.select("TBL_ID").distinct()
         touched = hit if touched is None else touched.unionByName(hit)
-        drops = actions.where(F.col("action") == "DROP").select(*key)
-        adds = actions.where(F.col("action") == "ADD").select(*key)
-        working = materialize(without_keys(working, drops, key).unionByName(adds).distinct(),
+        drops = actions.where(F.col("action") == "DROP").select(*PARTITION)
+        adds = actions.where(F.col("action") == "ADD").select(*PARTITION)
+        working = materialize(without_keys(working, drops, PARTITION).unionByName(adds).distinct(),
                               "repair-working")
-    final_actions = sync_actions(storage, working, "sync").select("fully_qualified_table_name").distinct()
-    cand = candidates.where(F.col("action") == "repair").select("fully_qualified_table_name").distinct()
-    per_round = (touched.groupBy("fully_qualified_table_name").agg(F.count(F.lit(1)).alias("_rounds"))
-                 if touched is not None else None)
-    finals = working.groupBy("fully_qualified_table_name").agg(F.count(F.lit(1)).alias("_final"))
-    out = cand.join(finals, "fully_qualified_table_name", "left")
-    if per_round is not None:
-        out = out.join(per_round, "fully_qualified_table_name", "left")
+    still_open = sync_actions(storage, working, "sync").select("TBL_ID").distinct().withColumn("_open", F.lit(True))
+    finals = working.groupBy("TBL_ID").agg(F.count(F.lit(1)).alias("_final"))
+    out = _to_repair(candidates).join(finals, "TBL_ID", "left").join(still_open, "TBL_ID", "left")
+    if touched is None:
+        out = out.withColumn("_rounds", F.lit(0))
     else:
-        out = out.withColumn("_rounds", F.lit(None).cast("long"))
-    out = out.join(final_actions.withColumn("_open", F.lit(True)), "fully_qualified_table_name", "left")
+        out = out.join(touched.groupBy("TBL_ID").agg(F.count(F.lit(1)).alias("_rounds")), "TBL_ID", "left")
     return out.select("fully_qualified_table_name",
                       F.coalesce(F.col("_rounds"), F.lit(0)).cast("long").alias("rounds_with_actions"),
                       F.coalesce(F.col("_final"), F.lit(0)).cast("long").alias("final_partition_count"),
@@ -212,14 +213,14 @@ cand AS (
   SELECT DISTINCT d.NAME || '.' || t.TBL_NAME AS fqtn, t.TBL_ID
   FROM hms_tbls t JOIN hms_dbs d ON d.DB_ID = t.DB_ID
   WHERE EXISTS (SELECT 1 FROM hms_partition_keys k WHERE k.TBL_ID = t.TBL_ID)),
-st AS (SELECT DISTINCT fqtn, partition_name FROM layout),
-ct AS (SELECT DISTINCT c.fqtn, p.PART_NAME AS partition_name
+st AS (SELECT DISTINCT TBL_ID, fqtn, partition_name FROM layout),
+ct AS (SELECT DISTINCT c.TBL_ID, c.fqtn, p.PART_NAME AS partition_name
        FROM cand c JOIN hms_partitions p ON p.TBL_ID = c.TBL_ID)
 """
 
 _ADDS = """
 SELECT fqtn AS fully_qualified_table_name, partition_name, 'ADD' AS action FROM st
-WHERE NOT EXISTS (SELECT 1 FROM ct WHERE ct.fqtn = st.fqtn AND ct.partition_name = st.partition_name)
+WHERE NOT EXISTS (SELECT 1 FROM ct WHERE ct.TBL_ID = st.TBL_ID AND ct.partition_name = st.partition_name)
 """
 
 REPAIR_ADD_PARTITIONS_SQL = _REPAIR_SIDES_CTE + _ADDS
@@ -227,7 +228,7 @@ REPAIR_ADD_PARTITIONS_SQL = _REPAIR_SIDES_CTE + _ADDS
 REPAIR_SYNC_PARTITIONS_SQL = _REPAIR_SIDES_CTE + _ADDS + """
 UNION ALL
 SELECT fqtn, partition_name, 'DROP' FROM ct
-WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.fqtn = ct.fqtn AND st.partition_name = ct.partition_name)
+WHERE NOT EXISTS (SELECT 1 FROM st WHERE st.TBL_ID = ct.TBL_ID AND st.partition_name = ct.partition_name)
 """
 
 # A dry run in add mode: the additions plus one SKIP row per unpartitioned table.
@@ -240,11 +241,15 @@ WHERE NOT EXISTS (SELECT 1 FROM hms_partition_keys k WHERE k.TBL_ID = t.TBL_ID)
 
 # One sync round makes catalog and storage agree, so a second finds nothing.
 REPAIR_FIXPOINT_SQL = _REPAIR_SIDES_CTE + """,
-acts AS (""" + REPAIR_SYNC_PARTITIONS_SQL.split(_REPAIR_SIDES_CTE, 1)[1] + """)
+acts AS (
+  SELECT TBL_ID FROM st WHERE NOT EXISTS (
+    SELECT 1 FROM ct WHERE ct.TBL_ID = st.TBL_ID AND ct.partition_name = st.partition_name)
+  UNION ALL
+  SELECT TBL_ID FROM ct WHERE NOT EXISTS (
+    SELECT 1 FROM st WHERE st.TBL_ID = ct.TBL_ID AND st.partition_name = ct.partition_name))
 SELECT c.fqtn AS fully_qualified_table_name,
-       CAST(CASE WHEN EXISTS (SELECT 1 FROM acts a WHERE a.fully_qualified_table_name = c.fqtn) THEN 1 ELSE 0 END
-            AS BIGINT) AS rounds_with_actions,
-       CAST((SELECT count(*) FROM st WHERE st.fqtn = c.fqtn) AS BIGINT) AS final_partition_count,
+       CAST(CASE WHEN EXISTS (SELECT 1 FROM acts a WHERE a.TBL_ID = c.TBL_ID) THEN 1 ELSE 0 END AS BIGINT) AS rounds_with_actions,
+       CAST((SELECT count(*) FROM st WHERE st.TBL_ID = c.TBL_ID) AS BIGINT) AS final_partition_count,
        true AS converged
-FROM (SELECT DISTINCT fqtn FROM cand) c
+FROM cand c
 """

@@ -163,7 +163,7 @@ def partition_repair_job(spark: SparkSession, ms: Metastore, listing: DataFrame,
             repaired.partitions.write.mode("errorifexists").parquet(out_path)
         else:
             raise ValueError(f"unknown repair target {apply_to!r}")
-    return actions.unionByName(repair.skipped_tables(cands))
+    return actions.unionByName(repair.skipped_tables(cands)).drop("TBL_ID")
 
 
 def table_statuses(ms: Metastore, listing: DataFrame, raw_log: DataFrame, lake_rows: DataFrame,

@@ -205,12 +205,12 @@ def repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def repair_add_partitions(spark: SparkSession, folder: str) -> DataFrame:
     ms = _ms(spark, folder)
-    return repair.repair_add_partitions(ms, _listing(spark, folder), repair.repair_candidates(ms))
+    return repair.repair_add_partitions(ms, _listing(spark, folder), repair.repair_candidates(ms)).drop("TBL_ID")
 
 
 def repair_sync_partitions(spark: SparkSession, folder: str) -> DataFrame:
     ms = _ms(spark, folder)
-    return repair.repair_sync_partitions(ms, _listing(spark, folder), repair.repair_candidates(ms))
+    return repair.repair_sync_partitions(ms, _listing(spark, folder), repair.repair_candidates(ms)).drop("TBL_ID")
 
 
 def partition_repair_job(spark: SparkSession, folder: str) -> DataFrame:

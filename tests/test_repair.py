@@ -1,6 +1,7 @@
 import pytest
 
 from lakecheck.operators import repair
+from lakecheck.plans import jobs
 from lake import listing, metastore
 
 
@@ -64,3 +65,16 @@ def test_fixpoint_drops_a_partition_without_a_name(spark):
     actions = repair.repair_sync_partitions(ms, objs, cands)
     repaired = repair.apply_to_export(ms, actions, 100)
     assert sorted(r.PART_NAME for r in repaired.partitions.collect()) == ["p=1", "p=2"]
+
+
+def test_tables_without_a_name_keep_their_partitions(spark):
+    ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, None, "EXTERNAL_TABLE", 0), (2, 1, 2, None, "EXTERNAL_TABLE", 0)],
+                   sds=[(1, "s3a://b/db/lost"), (2, "s3a://b/db/also")], keys=[(1, "p", 0), (2, "p", 0)],
+                   parts=[(1, 1, 11, "p=1", 5), (2, 1, 12, "p=2", 5), (3, 2, 13, "p=1", 5)])
+    objs = listing(spark, [("b", "db/lost/p=1/f", 10), ("b", "db/lost/p=2/f", 10), ("b", "db/also/p=1/f", 10), ("b", "db/also/p=3/f", 10)])
+    cands = repair.repair_candidates(ms)
+    for plan in (repair.repair_add_partitions, repair.repair_sync_partitions):
+        assert [(r.TBL_ID, r.partition_name, r.action) for r in plan(ms, objs, cands).collect()] == [(2, "p=3", "ADD")]
+    fixed = repair.repair_fixpoint(ms, objs, cands).collect()
+    assert sorted((r.rounds_with_actions, r.final_partition_count, r.converged) for r in fixed) == [(0, 2, True), (1, 2, True)]
+    assert jobs.partition_repair_job(spark, ms, objs, "sync").count() == 1
