@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +11,7 @@ from pyspark.sql import types as T
 
 from lakecheck.functions.hashing import names_fingerprint
 from lakecheck.functions.paths import key_segments, partition_name
+from lakecheck.sources.listing import list_folders
 
 
 @dataclass(frozen=True)
@@ -39,16 +39,14 @@ def row_count(spark: SparkSession, table: LakeTable, until_ms: int) -> DataFrame
     return rows.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(table.name))
 
 
-def stored_partitions(spark: SparkSession, table: LakeTable) -> DataFrame:
-    """Distinct ``k=v/...`` folders with files below a table's folder, as the store lists them.
+def stored_partitions(spark: SparkSession, tables: list[LakeTable]) -> DataFrame:
+    """``table_name`` and ``name`` of the distinct ``k=v/...`` folders in the tables' folders, as the store lists them.
 
-    Spark lists the files without opening them; a missing folder is an error.
+    Executors share the listing; no file is opened. A missing folder is an error.
     """
-    place = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", table.folder).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table.folder)
-    below = F.substring(F.col("path"), F.instr("path", place) + len(place), F.length("path"))
-    folders = F.slice(key_segments(below), 1, F.size(key_segments(below)) - 1)
-    return files.select(F.lit(table.name).alias("table_name"), partition_name(folders).alias("name")).where("name is not null").distinct()
+    files = list_folders(spark, {t.name: t.folder for t in tables})
+    folders = F.slice(key_segments(F.col("key")), 1, F.size(key_segments(F.col("key"))) - 1)
+    return files.select(F.col("bucket").alias("table_name"), partition_name(folders).alias("name")).where("name is not null").distinct()
 
 
 def lake_baseline(spark: SparkSession, tables: list[LakeTable], until_ms: int) -> DataFrame:
@@ -60,7 +58,7 @@ def lake_baseline(spark: SparkSession, tables: list[LakeTable], until_ms: int) -
     union = lambda frames: reduce(DataFrame.unionByName, frames)
     counts = union([row_count(spark, t, until_ms) for t in tables])
     names = F.array_sort(F.collect_list("name"))
-    found = union([stored_partitions(spark, t) for t in tables]).groupBy("table_name").agg(
+    found = stored_partitions(spark, tables).groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n"), F.array_join(names, ",").alias("names"))
     columns = spark.createDataFrame([(t.name, t.time_column) for t in tables], "table_name string, time_column string")
     n = F.coalesce("n", F.lit(0)).cast("long")

@@ -18,6 +18,7 @@ from lakecheck.functions import verdicts as V
 from lakecheck.operators import batching, catalog, compare, inventory, metrics, recovery, repair, snapshot, storage
 from lakecheck.sources.artifacts import read_artifact, read_recovery_point_ms, write_artifact
 from lakecheck.session import materialize
+from lakecheck.sources.listing import list_objects, s3_root
 from lakecheck.sources.metastore import Metastore
 
 
@@ -57,19 +58,24 @@ def selected_manifest(manifest: DataFrame | None, batch: int | None, stage: int
     return batching.select_batch(manifest, batch, stage)
 
 
-def storage_baseline_job(spark: SparkSession, ms: Metastore, listing: DataFrame, out_path: str,
+def storage_baseline_job(spark: SparkSession, ms: Metastore, listing: DataFrame | None, out_path: str,
                          database: str | None = None, tables: str | list[str] | None = None,
                          manifest: DataFrame | None = None, batch: int | None = None,
-                         stage: int | None = None) -> DataFrame:
+                         stage: int | None = None, root_for_bucket: Callable[[str], str] = s3_root) -> DataFrame:
     """List storage under every selected table location and write the baseline.
 
-    A listing that cannot be read fails the job; it is never taken as empty.
+    Without a ready ``listing`` (such as a store's own inventory) the job lists the
+    locations itself; ``root_for_bucket`` says where buckets are. A location or
+    listing that cannot be read fails the job; it is never taken as empty.
     """
-    repair.ensure_listing_readable(listing)
     inv = inventory.filter_tables(inventory.table_inventory(ms), database, tables)
     chosen = selected_manifest(manifest, batch, stage)
     if chosen is not None:
         inv = batching.scope_to_manifest(inv, chosen)
+    if listing is None:
+        listing = list_objects(inv, root_for_bucket).drop("s3_location")
+    else:
+        repair.ensure_listing_readable(listing)
     write_artifact(storage.storage_baseline(inv, listing), out_path, "storage_baseline")
     return read_artifact(spark, out_path, "storage_baseline")
 

@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from pyspark import TaskContext
+
 from lakecheck.operators import inventory, storage
+from lakecheck.plans import jobs
 from lakecheck.sources.listing import list_objects
 from lakecheck.sources.metastore import JdbcSource, Metastore, read_metastore
 from lake import metastore
@@ -55,6 +58,44 @@ def test_listing_fails_on_a_missing_location(spark, scratch):
             list_objects(locations, lambda bucket: f"file://{scratch}/{bucket}").collect()
 
 
+def test_a_deep_branch_is_listed_by_many_tasks(spark, scratch):
+    branch = os.path.join(scratch, "deep", "t")
+    want = set()
+    for depth in range(12):
+        branch = os.path.join(branch, f"d={depth}")
+        os.makedirs(branch)
+        for i in range(5):
+            want.add(os.path.relpath(os.path.join(branch, f"f{i}"), os.path.join(scratch, "deep")))
+            open(os.path.join(branch, f"f{i}"), "w").close()
+    tasks = os.path.join(scratch, "tasks")
+    os.makedirs(tasks)
+
+    def root(bucket):
+        open(os.path.join(tasks, str(TaskContext.get().taskAttemptId())), "w").close()
+        return f"file://{scratch}/{bucket}"
+
+    locations = spark.createDataFrame([("s3a://deep/t",)], "s3_location string")
+    listed = [r.key for r in list_objects(locations, root, split_after=10).collect()]
+    assert set(listed) == want and len(listed) == len(want)
+    assert len(os.listdir(tasks)) >= 6
+
+
+def test_baseline_job_lists_storage_by_itself(spark, scratch):
+    for rel in ["db/t/y=1/f", "db/t/y=2/f", "db/flat/f"]:
+        path = os.path.join(scratch, "own", rel)
+        os.makedirs(os.path.dirname(path))
+        open(path, "w").close()
+    tables = [(1, 1, 1, "t", "EXTERNAL_TABLE", 0), (2, 1, 2, "flat", "EXTERNAL_TABLE", 0)]
+    places = [(1, "s3a://own/db/t"), (2, "s3a://own/db/flat/")]
+    ms = metastore(spark, dbs=[(1, "db")], tbls=tables, sds=places)
+    root = lambda bucket: f"file://{scratch}/{bucket}"
+    found = jobs.storage_baseline_job(spark, ms, None, os.path.join(scratch, "baseline"), root_for_bucket=root).collect()
+    assert {r.table_name: r.partition_count for r in found} == {"t": 2, "flat": 0}
+    gone = metastore(spark, dbs=[(1, "db")], tbls=tables, sds=[places[0], (2, "s3a://own/db/gone")])
+    with pytest.raises(Exception, match="(?i)no such file|not found|does not exist"):
+        jobs.storage_baseline_job(spark, gone, None, os.path.join(scratch, "broken"), root_for_bucket=root)
+
+
 def test_metastore_export_round_trip(spark, scratch):
     ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, "t", "EXTERNAL_TABLE", 0)], sds=[(1, "s3a://b/t")])
     for name, df in [("hms_dbs", ms.dbs), ("hms_tbls", ms.tbls), ("hms_sds", ms.sds),
