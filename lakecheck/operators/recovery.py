@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions.hashing import value_text
+from lakecheck.operators.hash_tree import LEAF_BITS, differing_leaves, grow_tree, leaf_of
 from lakecheck.operators.repair import changed_partitions
 from lakecheck.operators.snapshot import rows_as_of
 from lakecheck.operators.storage import layout_partitions, with_place
+from lakecheck.session import materialize
 from lakecheck.sources.metastore import Metastore
 
 #: Columns that tell the rows of each relation apart.
@@ -18,21 +20,62 @@ ROW_KEYS = {"DBS": ["DB_ID"], "TBLS": ["TBL_ID"], "SDS": ["SD_ID"], "PARTITION_K
             "PARTITIONS": ["PART_ID"]}
 
 
-def _row_values(ms: Metastore, name: str, cutoff_s: int, side: str) -> DataFrame:
-    rows = rows_as_of(ms.relation(name), ms, cutoff_s).drop("parent_create_time")
+def _rows(ms: Metastore, name: str, cutoff_s: int) -> DataFrame:
+    return rows_as_of(ms.relation(name), ms, cutoff_s).drop("parent_create_time")
+
+
+def snapshot_tree(ms: Metastore, cutoff_s: int) -> DataFrame:
+    """The digest trees of all relations as of the cutoff, by ``relation``: small enough to keep beside a backup."""
+    trees = []
+    for name, keys in ROW_KEYS.items():
+        rows = _rows(ms, name, cutoff_s)
+        trees.append(grow_tree(rows, keys[0], sorted(rows.columns)).select(F.lit(name).alias("relation"), "*"))
+    return materialize(reduce(DataFrame.unionByName, trees), "snapshot-tree")
+
+
+def difference_ranges(original: DataFrame, restored: DataFrame) -> DataFrame:
+    """The ranges of ids (``first_id`` to ``last_id``) in which two snapshots differ, by ``relation``, from their trees.
+
+    Rows without an id count as id -1. For a partition key the id is that of its table.
+    """
+    first = F.shiftleft("node", LEAF_BITS)
+    return differing_leaves(original, restored, ["relation"]).select(
+        "relation", first.alias("first_id"), (first + (1 << LEAF_BITS) - 1).alias("last_id"))
+
+
+def _row_values(rows: DataFrame, name: str, ranges: DataFrame, bounds: dict[str, tuple[int, int]], side: str) -> DataFrame:
+    """The rows in the given ranges, with all values as text; the outer ``bounds`` let a scan skip the rest of a file."""
+    key = F.col(ROW_KEYS[name][0])
+    if name not in bounds:
+        rows = rows.limit(0)
+    else:
+        low, high = bounds[name]
+        near = key.between(low, high)
+        rows = rows.where(near | key.isNull() if low < 0 else near)
+    rows = rows.withColumn("_first", F.shiftleft(leaf_of(key), LEAF_BITS)).join(
+        ranges.where(F.col("relation") == name).select(F.col("first_id").alias("_first")), "_first", "left_semi").drop("_first")
     values = [F.struct(F.lit(f.name).alias("name"), value_text(F.col(f.name), f.dataType).alias("value")) for f in rows.schema.fields]
     return rows.select(F.concat_ws("/", *ROW_KEYS[name]).alias("row_id"), F.array(*values).alias(side))
 
 
-def restore_differences(original: Metastore, restored: Metastore, cutoff_s: int) -> DataFrame:
+def restore_differences(original: Metastore, restored: Metastore, cutoff_s: int, original_tree: DataFrame | None = None) -> DataFrame:
     """Every row and value that differs between the original at the cutoff and the restored copy.
 
     A row of one side only is ``missing`` or ``extra``; a row of both gives one
     ``changed`` row per column whose values differ, where NULL equals only NULL.
+
+    Digest trees show which ranges of ids differ; only rows in those are joined. With
+    the ``original_tree`` kept from the time of the backup, the rest of the original
+    is not read at all.
     """
+    trees = original_tree or snapshot_tree(original, cutoff_s), snapshot_tree(restored, cutoff_s)
+    ranges = materialize(difference_ranges(*trees), "difference-ranges")
+    bounds = {r["relation"]: (r["low"], r["high"]) for r in  # a row per relation
+              ranges.groupBy("relation").agg(F.min("first_id").alias("low"), F.max("last_id").alias("high")).collect()}
     parts = []
     for name in ROW_KEYS:
-        both = _row_values(original, name, cutoff_s, "o").join(_row_values(restored, name, cutoff_s, "r"), "row_id", "full_outer")
+        o, r = (_row_values(_rows(ms, name, cutoff_s), name, ranges, bounds, side) for ms, side in ((original, "o"), (restored, "r")))
+        both = o.join(r, "row_id", "full_outer")
         pairs = F.zip_with("o", "r", lambda o, r: F.struct(
             F.lit("changed").alias("change"), o["name"].alias("column_name"), o["value"].alias("original_value"), r["value"].alias("restored_value")))
         text = F.lit(None).cast("string")

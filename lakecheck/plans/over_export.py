@@ -444,6 +444,11 @@ def restore_difference_job(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.restore_differences(_ms(spark, folder), _ms(spark, folder, "restored"), BACKUP_TIME_S)
 
 
+def snapshot_difference_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    trees = [recovery.snapshot_tree(_ms(spark, folder, *side), BACKUP_TIME_S) for side in ([], ["restored"])]
+    return recovery.difference_ranges(*trees)
+
+
 def restore_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.restore_catch_up_job(spark, _ms(spark, folder), _ms(spark, folder, "restored"), _listing(spark, folder))
 
