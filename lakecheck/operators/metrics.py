@@ -12,6 +12,7 @@ import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecheck.functions import verdicts as V
 from lakecheck.operators.inventory import parse_name_list
@@ -22,25 +23,23 @@ METRIC_COLUMNS = ("partition", "offset", "catalog", "schema", "table_name", "ful
                   "event_time", "timestamp_column", "row_count", "partition_count", "partition_fingerprint")
 
 
-def _is_json_object(text: Column) -> Column:
-    """Whether the whole text is one JSON object.
+def _with_object(df: DataFrame, text: Column, fields: T.StructType, name: str) -> DataFrame:
+    """``df`` with the text parsed as one JSON object with the given fields; NULL if it is anything else.
 
-    ``json_object_keys`` stops at the object's end; so the text must also parse as
-    one value of an enclosing object, with nothing left over.
+    The text is parsed as a value of an enclosing object, which must hold just that
+    value and a mark after it: so nothing is left over behind the object. ``explode``
+    keeps Spark from parsing again for each later use of the column.
     """
-    around = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end_of_record":0}')), "map<string,string>",
-                         {"allowSingleQuotes": "false"})
-    alone = F.array_sort(F.map_keys(around)) == F.array(F.lit("end_of_record"), F.lit("v"))
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+    around = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":{}}')), T.MapType(T.StringType(), fields), {"allowSingleQuotes": "false"})
+    alone = F.transform(F.array(around), lambda m: F.when(F.array_sort(F.map_keys(m)) == F.array(F.lit("end"), F.lit("v")), m["v"]))
+    return df.select("*", F.explode_outer(alone).alias(name))
 
 
 def decoded_records(raw: DataFrame) -> DataFrame:
     """Every stored record with its text, a decodable flag and the envelope."""
     text = F.when(F.expr("is_valid_utf8(value)"), F.col("value").cast("string"))
-    return (raw.select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value",
-                       text.alias("_text"))
-            .withColumn("_decodable", _is_json_object(F.col("_text")))
-            .withColumn("_env", F.when(F.col("_decodable"), F.from_json(F.col("_text"), ENVELOPE))))
+    rec = raw.select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value")
+    return _with_object(rec, text, ENVELOPE, "_env").withColumn("_decodable", F.col("_env").isNotNull())
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
@@ -58,18 +57,16 @@ def decode_status_log(raw: DataFrame) -> DataFrame:
                                       F.coalesce(F.col("_env.steps"), empty).alias("steps")))
 
 
-def _metric_step(rec: DataFrame) -> DataFrame:
-    step = F.col("_env.steps")[METRIC_STEP]
-    return rec.withColumn("_step", F.when(F.col("_decodable"), step))
+def _with_metric(rec: DataFrame) -> DataFrame:
+    """``rec`` with the metric step ``_step`` and, where it succeeded, its parsed message ``_m``."""
+    step = rec.withColumn("_step", F.col("_env.steps")[METRIC_STEP])
+    return _with_object(step, F.when(F.col("_step.job_outcome") == "SUCCESS", F.col("_step.job_exit_message")), METRIC, "_m")
 
 
 def _rejects(raw: DataFrame) -> DataFrame:
-    rec = _metric_step(decoded_records(raw))
-    msg = F.col("_step.job_exit_message")
-    bad_metric = (F.col("_decodable") & (F.col("_step.job_outcome") == "SUCCESS")
-                  & ~_is_json_object(msg))
+    rec = _with_metric(decoded_records(raw))
     reason = (F.when(~F.col("_decodable"), F.lit("undecodable_value"))
-              .when(F.coalesce(bad_metric, F.lit(False)), F.lit("bad_metric")))
+              .when((F.col("_step.job_outcome") == "SUCCESS") & F.col("_m").isNull(), F.lit("bad_metric")))
     return (rec.select("topic", "partition", "offset", reason.alias("reason"),
                        F.expr("make_valid_utf8(value)").alias("value_text"))
             .where(F.col("reason").isNotNull()))
@@ -89,12 +86,9 @@ def metric_records(raw: DataFrame) -> DataFrame:
     """Records whose metric step succeeded with a JSON-object message: topic,
     partition, offset, the step's start and end, and the parsed message ``_m``.
     Stored copies are not collapsed here."""
-    rec = _metric_step(decoded_records(raw))
-    msg = F.col("_step.job_exit_message")
-    ok = F.col("_decodable") & (F.col("_step.job_outcome") == "SUCCESS") & _is_json_object(msg)
-    return (rec.where(F.coalesce(ok, F.lit(False)))
+    return (_with_metric(decoded_records(raw)).where(F.col("_m").isNotNull())
             .select("topic", "partition", "offset", F.col("_step.start_ts").alias("start_ts"),
-                    F.col("_step.end_ts").alias("end_ts"), F.from_json(msg, METRIC).alias("_m")))
+                    F.col("_step.end_ts").alias("end_ts"), "_m"))
 
 
 def _metric_fields(m: str = "_m") -> list[Column]:
