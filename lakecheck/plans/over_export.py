@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.operators import (batching, catalog, compare, inventory, latency, loads, metrics, recovery, repair,
-                                 snapshot, storage)
+from lakecheck.operators import (batching, catalog, compare, inventory, latency, latency_shifts, loads, log_loss, metrics,
+                                 recovery, repair, snapshot, storage)
 from lakecheck.plans import jobs
 from lakecheck.session import materialize, new_work_path, shared_dir
 from lakecheck.sources.artifacts import read_artifact, write_artifact
@@ -311,6 +311,10 @@ def status_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.status_log_rejects(_log(spark, folder))
 
 
+def log_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    return log_loss.log_losses(_log(spark, folder))
+
+
 def extract_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.extract_metrics(_log(spark, folder))
 
@@ -400,6 +404,10 @@ def latency_report(spark: SparkSession, folder: str) -> DataFrame:
     return latency.latency_report(_samples(spark, folder), 40)
 
 
+def latency_shift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return latency_shifts.latency_shifts(_samples(spark, folder))
+
+
 def approx_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return latency.approx_latency_percentiles(_samples(spark, folder))
 
