@@ -277,7 +277,7 @@ def learn_weights(grams: DataFrame, total: int, held: DataFrame, rounds: int = 8
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
-    """Log10 probabilities of the whole text of every document, one row per ``doc_id``.
+    """Log10 probabilities of the whole text of every document.
 
     ``documents`` has ``doc_id``, ``text``, ``learn`` (whether to learn from the
     row) and ``apart`` (whether its counts are kept for the mixture weights).
@@ -287,7 +287,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     spelling it by interpolated n-grams of up to ``ORDER`` bytes, weighted by how often a
     token's word occurs elsewhere (all but the share of words seen once); a text ends
     with the share of ends among all tokens. NULL texts are empty: one end token.
-    Repeated rows of a ``doc_id`` give one row.
+    Every row gives one row, also where ids are NULL or repeated.
 
     Texts are scored in chunks; each gets the counts of just the words, pairs and
     n-grams that it holds, however rare, so no task needs a list that grows with the corpus.
@@ -323,11 +323,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     answers = (counts.where("chunk is not null").groupBy("chunk")
                .agg(F.sort_array(F.collect_list(F.struct("slice", "n"))).alias("answers")))
-    scored = chunks.join(answers, "chunk").mapInArrow(
+    scored = chunks.join(answers, "chunk", "left").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return (scored.groupBy("doc_id")
-            .agg(F.avg("n_tokens").cast("long").alias("n_tokens"), F.avg("n_known").cast("long").alias("n_known"),
-                 F.lit(n).cast("long").alias("train_tokens"), F.avg("base_score").alias("base_score"), F.avg("score").alias("score")))
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,7 +108,7 @@ def train_languages(documents: DataFrame, rows_per_language: int = 400) -> Langu
     """Learn from at most ``rows_per_language`` labelled documents of each language, chosen by hash.
 
     Uses columns ``doc_id``, ``text`` and ``lang``; rows without a language or a
-    letter teach nothing. Families are told apart by naive Bayes over n-gram
+    letter teach nothing. Of rows that share an id, one teaches. Families are told apart by naive Bayes over n-gram
     buckets, languages of one family by one-versus-one linear SVMs.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -122,8 +122,10 @@ def train_languages(documents: DataFrame, rows_per_language: int = 400) -> Langu
             rows = [frequencies(x).tobytes() for x in as_bytes(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], names=["lang", "x"])
 
+    # One row for each chosen id, however often the table repeats it.
     rows = (documents.where("lang is not null").join(F.broadcast(ids), "doc_id", "left_semi")
-            .select("lang", "text").mapInArrow(vectors, "lang string, x binary").toPandas())
+            .groupBy("doc_id").agg(F.min(F.struct("lang", "text")).alias("row"))
+            .select("row.lang", "row.text").mapInArrow(vectors, "lang string, x binary").toPandas())
     if rows.empty:
         return LanguageModel([], np.zeros((0, DIMENSIONS)), {})
     x = np.stack([np.frombuffer(v, np.float32) for v in rows["x"]])

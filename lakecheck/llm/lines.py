@@ -142,12 +142,13 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
                 .select("id", F.when(~F.coalesce("all", F.lit(False)), F.col("first")).alias("kept")))
     later = (known.select("id", "doc_id", "row", "line").join(small_broadcast(materialize(repeated, "repeated")), "id")
              .where(F.col("kept").isNull() | (place > F.col("kept"))))
-    removed = materialize(later.groupBy("row").agg(F.collect_set("line").alias("removed")), "removed-lines")
-    kept = F.filter(F.split(F.col(text_column), "\n"), lambda x, i: ~F.array_contains("removed", i))
-    return (documents.withColumn("row key", row).join(small_broadcast(removed.withColumnRenamed("row", "row key")), "row key", "left")
-            .select(*[F.when(F.col("removed").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c)
-                      if c == text_column else F.col(f"`{c}`") for c in documents.columns],
-                    F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed")))
+    removed = materialize(later.groupBy("row").agg(F.collect_set("line").alias("lines")), "removed-lines")
+    # Packed, so that no column can clash with those of the join.
+    packed = documents.select(row, F.struct("*").alias("document")).join(small_broadcast(removed), "row", "left")
+    text = F.col(f"document.`{text_column}`")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("lines", i)), "\n")
+    return packed.select(*[F.when(F.col("lines").isNull(), text).otherwise(kept).alias(c) if c == text_column else F.col(f"document.`{c}`")
+                           for c in documents.columns], F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,8 +57,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
     spark = vectors.sparkSession
     norm = F.aggregate("vector", F.lit(0.0), lambda a, x: a + F.floor(x * scale).cast("double") ** 2)
     facts = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("norm")).first()
+    asked_norm = queries.agg(F.max(norm)).first()[0]
     empty = spark.createDataFrame([], "query_id long, rank int, id long, score long")
-    if not facts["n"]:
+    if not facts["n"] or asked_norm is None:
         return empty
     chunks = math.ceil(facts["n"] / chunk_rows)
     packed = materialize(
@@ -67,7 +68,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
         .groupBy("width", "chunk").agg(F.collect_list("row").alias("candidates")), "candidates")
     asked = materialize(queries.groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     blocks = max(1, math.ceil(asked.count() / block_rows))
-    reach = min(int(facts["norm"]) + 1, (1 << 62) - 1)
+    reach = min(int(math.sqrt(facts["norm"] * asked_norm) * (1 + 1e-9)) + 1, (1 << 62) - 1)  # no product is larger
     state = asked.select("id", F.lit(-reach).cast("long").alias("low"))
     width = max(1, math.ceil((2 * reach + 1) / BINS))
 

@@ -15,7 +15,7 @@ from lakecheck.llm.texts import add_text_columns
 SPACE = "▁"
 NEVER = np.int32(2 ** 31 - 1)
 #: Bytes of text and distinct words encoded at once, and words remembered by a task.
-TEXT_AT_ONCE, WORDS_AT_ONCE, WORDS_KEPT = 4 << 20, 100_000, 400_000
+TEXT_AT_ONCE, WORDS_AT_ONCE, WORDS_KEPT = 2 << 20, 50_000, 150_000
 
 
 class Vocabulary:

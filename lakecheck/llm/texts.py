@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 #: Bytes that separate words: space and tab to carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
+#: Bytes of text that a task works on together.
+BYTES_AT_ONCE = 2 << 20
 
 
 def parse_fields(fields: str) -> StructType:
@@ -36,7 +39,7 @@ def add_text_columns(df: DataFrame, text_column: str, fields: str,
 
     def run(batches):
         work = start()
-        for batch in batches:
+        for batch in (part for batch in batches for part in small_parts(batch, source)):
             table = pa.Table.from_batches([batch])
             texts = as_bytes(table.column(source))
             table = table.drop_columns([source])
@@ -48,6 +51,15 @@ def add_text_columns(df: DataFrame, text_column: str, fields: str,
     return rows.mapInArrow(run, schema)
 
 
+def small_parts(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about ``BYTES_AT_ONCE`` of text, or of one longer text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for first, end in zip(cuts, cuts[1:]):
+        yield batch.slice(first, end - first)
+
+
 def as_bytes(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """The texts of an Arrow column as UTF-8; NULL reads as empty."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()

@@ -222,3 +222,38 @@ def test_private_data_is_found_and_clean_text_left_alone(spark):
                      2: [("9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "key")], 3: [], 4: [], 5: []}
     digest = private_data.summarise_private_data(table).where("doc_id = 4").first()
     assert digest.base_sha256 == hashlib.sha256(b"").hexdigest() and digest.spans == ""
+
+
+def test_inclusion_follows_the_size_of_documents(spark):
+    draw = random.Random(9)
+    table = spark.createDataFrame([(i, "w " * draw.choice([10, 40, 160, 640]), f"s{i % 3}") for i in range(6000)], "doc_id long, text string, source string")
+    found = mixing.mix_sources(table).collect()
+    assert {(r.doc_id, r.copies) for r in found} == {(r.doc_id, r.copies) for r in mixing.mix_sources(table.repartition(5)).collect()}
+    for source in ("s0", "s1", "s2"):
+        rows = [r for r in found if r.source == source]
+        assert abs(sum(r.size * r.copies for r in rows) - rows[0].target) <= 640
+        by_size = {n: [r.copies for r in rows if r.size == n] for n in (10, 40, 160, 640)}
+        rates = [sum(x) / len(x) for x in by_size.values()]
+        if rows[0].target < 1.9 * rows[0].source_size:
+            # Two more bits of size make 2 ** 0.5 times the copies, until the limit of 2 is near.
+            assert all(1.25 < b / a < 1.6 for a, b in zip(rates, rates[1:]) if b < 1.9)
+        assert all(0 <= c <= 2 for x in by_size.values() for c in x)
+
+
+def test_columns_with_internal_names_pass_through(spark):
+    texts = ["a b c d e f g h\na b c d e f g h", "x y z"]
+    table = spark.createDataFrame([(i, t, "r", "k", "l") for i, t in enumerate(texts)], "doc_id long, text string, removed string, `row key` string, lines string")
+    found = lines.remove_similar_lines(table).orderBy("doc_id").collect()
+    assert [(r.text, r.removed, r["row key"], r.lines, r.n_removed) for r in found] == [("a b c d e f g h", "r", "k", "l", 1), ("x y z", "r", "k", "l", 0)]
+
+
+def test_every_row_is_scored(spark):
+    table = spark.createDataFrame([(None, "a b"), (None, "a b c d"), (1, "a"), (1, "b b b"), (2, None), (3, "a b")], "doc_id long, text string")
+    found = language_model.score_texts(table.selectExpr("*", "true as learn", "coalesce(doc_id = 3, false) as apart")).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 3), (0, 5), (1, 2), (1, 4), (2, 1), (3, 3)]
+
+
+def test_queries_from_outside_the_table_are_answered(spark):
+    near = spark.createDataFrame([(i, [0.01 * i, 0.0]) for i in range(5)], "id long, vector array<double>")
+    far = spark.createDataFrame([(99, [500.0, 1.0])], near.schema)
+    assert [r.id for r in nearest.top_k(near, far, k=3).orderBy("rank").collect()] == [4, 3, 2]
