@@ -91,32 +91,34 @@ def measure(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, trusted_rows: int = 20_000,
-                  tolerance: float = 0.002) -> DataFrame:
+                  fence: float = 3.0) -> DataFrame:
     """Measure every document and keep those that read like trusted text.
 
-    Trusted are at most ``trusted_rows`` documents labelled ``quality`` 1 and not
-    toxic, chosen by hash. A document's score is the mean, over its words and word
-    pairs, of log(P_trusted / P_corpus). It is kept unless a base rule fails
-    (fewer than 50 words, or over half of them in repeated 3-word windows) or its
-    score is below the lowest ``tolerance`` share of the trusted documents' own.
-    Every fifth trusted document sets that limit and takes no part in the counts.
+    Trusted are documents labelled ``quality`` 1 and not toxic. At most
+    ``trusted_rows`` of them, chosen by hash, teach the target's n-gram counts. A
+    document's score is the mean, over its words and word pairs, of
+    log(P_trusted / P_corpus). It is kept unless a base rule fails (fewer than 50
+    words, or over half of them in repeated 3-word windows) or its score lies more than
+    ``fence`` times the distance between the quartiles below the lower quartile of trusted
+    scores. Every fifth trusted document takes no part in the counts; the quartiles
+    come from all of these, so a few wrong labels don't move the limit, however
+    many or few documents there are.
 
     NULL and empty texts have no words and fail the base rule. Repeated rows are
     judged alike. With no trusted document all scores are 0 and only the base
     rules decide. Other columns of ``documents`` pass through.
     """
     order = F.xxhash64("doc_id")
-    trusted = (labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-               .select("doc_id").distinct().orderBy(order, "doc_id").limit(trusted_rows))
-    ids = documents.sparkSession.createDataFrame(trusted.toPandas(), "doc_id long")
+    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     apart = crc_remainder("doc_id", 5) == 0
-    ratios = log_ratios(count_features(documents, ids.where(~apart)))
+    taught = trusted.where(~apart).orderBy(order, "doc_id").limit(trusted_rows)
+    ids = documents.sparkSession.createDataFrame(taught.toPandas(), "doc_id long")
+    ratios = log_ratios(count_features(documents, ids))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    known = measure(documents.select("doc_id", "text").join(F.broadcast(ids.where(apart)), "doc_id", "left_semi"),
-                    ratios)
-    scores = np.sort(known.where(~failed).select("ratio").toPandas()["ratio"].to_numpy(np.float64))
-    least = float(scores[int(tolerance * len(scores))]) if len(scores) else float("-inf")
+    known = measure(documents.select("doc_id", "text").join(trusted.where(apart), "doc_id", "left_semi"), ratios)
+    lower, upper = known.where(~failed).agg(F.percentile_approx("ratio", [0.25, 0.75], 10_000)).first()[0] or (float("-inf"), 0.0)
+    least = lower - fence * (upper - lower) if upper > lower else float("-inf")  # a single score shows no spread
     return (measure(documents, ratios).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= F.lit(least))))
 
