@@ -68,9 +68,11 @@ def rows_of(batches) -> Iterator[dict]:
 class Block:
     """The words of a block in the order of its texts: hashes, first and end bytes, and the place in their text."""
 
-    def __init__(self, hasher: WordHasher, row: dict) -> None:
+    def __init__(self, hasher: WordHasher, row: dict, alike: bytes | None = None) -> None:
+        """``alike`` maps bytes to those that count as equal to them."""
         sizes = row["sizes"].values.to_numpy()
         self.text = pa.decompress(row["text"].as_buffer(), int(sizes.sum()), "zstd", asbytes=True)
+        self.text = self.text.translate(alike) if alike else self.text
         self.hashes, self.starts, self.stops = hash_words(hasher, self.text)
         ends = np.cumsum(sizes)
         self.text_ends = ends

@@ -1,90 +1,74 @@
-"""Text probabilities from word pairs over a character n-gram model with deleted interpolation."""
+"""Text probabilities by deleted interpolation of word n-grams."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.llm.texts import WordHasher, as_bytes, crc_remainder, mixed, shingles
+from lakecheck.llm.blocks import BLOCK_BYTES, Block, gather_texts, rows_of
+from lakecheck.llm.texts import SPACES, WordHasher, as_bytes, crc_remainder, mixed, small_parts
 from lakecheck.session import materialize
 
-#: Longest n-gram, in bytes of a word; the space before a word is part of its context.
-ORDER = 5
-#: Context-frequency buckets per context length, in powers of two.
-BUCKETS = 24
-TEXT_AT_ONCE = 4 << 20
-#: What is known of all word counts: how many, their sum, how many are 1; and the number of bytes.
-FACTS = ("kinds", "total", "once", "letters")
-#: Counts are added up by slices of their keys.
-SLICES = 1024
-#: Marks of keys: hashed word pairs, hashed words, and n-grams that are counted apart; plain n-grams have none.
-PAIR, WORD, APART = np.uint64(1 << 63), np.uint64(1 << 62), np.uint64(1 << 60)
-#: How many occurrences of a word the chances without context weigh against what was seen to follow it.
-PRIOR = 100.0
-
-
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of each word and at the space after it, and where words begin.
-
-    An n-gram is up to ``ORDER`` bytes from the space before the word on, packed
-    into an integer below a leading 1; so cutting its first byte is a remainder.
-    """
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", dtype=np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(lengths) - lengths
-    place = np.arange(1, len(data)) - np.repeat(starts, lengths)
-    grams = np.ones(len(data) - 1, dtype=np.int64)
-    for back in range(ORDER - 1, -1, -1):
-        inside = place >= back
-        at = np.flatnonzero(inside) + 1
-        grams[at - 1] = grams[at - 1] << 8 | data[at - back]
-    return grams, starts
-
-
-def tails(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams and all shorter ones that end them, with their summed counts."""
-    found = []
-    for size in range(1, ORDER + 1):
-        top = np.int64(1) << (8 * size)
-        there = gram >= top
-        tail, which = np.unique(gram[there] % top + top, return_inverse=True)
-        found.append((tail, np.bincount(which, n[there], minlength=len(tail)).astype(np.int64)))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def gather(documents: DataFrame) -> DataFrame:
-    """The documents in chunks of some megabytes, one row each, with their lower-cased texts compressed."""
-
-    def work(batches):
-        task = TaskContext.get().partitionId() << 32
-        for i, (texts, *columns) in enumerate(_groups(batches, "doc_id", "learn", "apart")):
-            sizes = [len(t) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([task + i]), *(pa.array([c], pa.list_(kind)) for c, kind in zip(columns, (pa.int64(), pa.bool_(), pa.bool_()))),
-                 pa.array([sizes], pa.list_(pa.int64())), pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)])],
-                names=["chunk", "doc_id", "learn", "apart", "sizes", "text"])
+#: Mixture weights differ by how often a context was seen, in powers of two; 0 is never.
+BUCKETS = 48
+#: Stands for the end of a text, which is also what comes before its first word.
+END = np.uint64(0x5851F42D4C957F2D)
+#: Lower case for A-Z, and one kind of space.
+PLAIN = bytes(32 if i in SPACES else i + 32 if 65 <= i <= 90 else i for i in range(256))
+#: Bytes of a pair's hash that are sent: in a slice of a million pairs, about one is taken for another.
+PAIR_BYTES = 5
+ROUNDS = 60
+
+
+def letter_logs(documents: DataFrame, prior: float = 0.1) -> np.ndarray:
+    """log10 chance of each byte after each other one: at most 65,536 counts, whatever the corpus."""
+
+    def count(batches):
+        total = np.zeros(1 << 16, dtype=np.int64)
+        for batch in (part for batch in batches for part in small_parts(batch, "text")):
+            data = np.frombuffer(b" ".join([b"", *(t.translate(PLAIN) for t in as_bytes(batch.column("text"))), b""]), np.uint8).astype(np.int64)
+            total += np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["pair", "n"])
+
+    table = documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.full(1 << 16, prior)
+    counts[table["pair"].to_numpy(np.int64)] += table["n"].to_numpy(np.float64)
+    counts = counts.reshape(256, 256)
+    return np.log10(counts / counts.sum(1, keepdims=True)).ravel()
 
-    return materialize(documents.select("doc_id", "text", "learn", "apart").mapInArrow(
-        work, "chunk long, doc_id array<long>, learn array<boolean>, apart array<boolean>, sizes array<long>, text binary"), "texts")
 
+class Chunk(Block):
+    """The tokens of a block of texts, each text closed by an end: distinct words and word pairs, and where they stand."""
 
-def _groups(batches, *columns):
-    """Lower-cased texts and the given columns, some megabytes at a time."""
-    for batch in batches:
-        texts = [t.lower() for t in as_bytes(batch.column("text"))]
-        others = [batch.column(c).to_pylist() for c in columns]
-        first, size = 0, 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= TEXT_AT_ONCE or i == len(texts) - 1:
-                yield (texts[first:i + 1], *(x[first:i + 1] for x in others))
-                first, size = i + 1, 0
+    def __init__(self, hasher: WordHasher, row: dict) -> None:
+        super().__init__(hasher, row, PLAIN)
+        self.words, self.seen_at, token = np.unique(self.hashes, return_index=True, return_inverse=True)
+        self.lengths = self.n_words + 1
+        self.text_of = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        self.token = np.full(len(self.text_of), len(self.words))
+        inside = np.ones(len(self.token), dtype=bool)
+        inside[np.cumsum(self.lengths) - 1] = False
+        self.token[inside] = token
+        self.before = np.append(len(self.words), self.token[:-1])
+        hashes = np.append(self.words, END)
+        keys = mixed(mixed(hashes[self.before] + END) + hashes[self.token])
+        self.pairs, self.pair = np.unique(keys, return_inverse=True)
+        self.learn = row["learn"].values.to_numpy(zero_copy_only=False).astype(bool)
+
+    def slices(self, count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For words and for pairs: their order by slice, and where each slice begins in it."""
+        found = []
+        for keys in (self.words, self.pairs):
+            slice_ = ((keys >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(slice_, kind="stable")
+            found.append((order, np.searchsorted(slice_[order], np.arange(count + 1))))
+        return found
 
 
 def _pack(n: np.ndarray) -> bytes:
@@ -96,242 +80,191 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
-class Chunk:
-    """The words of a row of ``gather``, and the keys of all counts that its texts add to or need."""
+def _shorten(keys: np.ndarray) -> bytes:
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES]).tobytes()
 
-    def __init__(self, hasher: WordHasher, row: dict) -> None:
-        ends = np.cumsum(row["sizes"])
-        text = pa.decompress(row["text"], int(ends[-1]), "zstd", asbytes=True) if ends[-1] else b""
-        found = [hasher.spans(text[end - size:end]) for end, size in zip(ends, row["sizes"])]
-        self.lengths = np.array([len(x[0]) for x in found])
-        shift = np.repeat(ends - row["sizes"], self.lengths)
-        hashes, starts, stops = (np.concatenate(x) for x in zip(*found))
-        distinct, first, self.token = np.unique(hashes, return_index=True, return_inverse=True)
-        self.words = [text[a:b] for a, b in zip((starts + shift)[first].tolist(), (stops + shift)[first].tolist())]
-        learn, apart = np.array(row["learn"], bool), np.array(row["apart"], bool)
-        times = lambda rows: np.bincount(self.token, np.repeat(rows, self.lengths), len(distinct)).astype(np.int64)
-        pairs, self.pair = np.unique(shingles(self.with_ends(hashes, 0), 2) >> np.uint64(1) | PAIR, return_inverse=True)
-        self.parts = [(distinct >> np.uint64(2) | WORD, times(learn)),
-                      (pairs, np.bincount(self.pair, np.repeat(learn, self.lengths + 1), len(pairs)).astype(np.int64))]
-        if self.words:
-            grams, starts = spelled(self.words)
-            gram, which = np.unique(grams, return_inverse=True)
-            self.spelling = gram, which, starts
-            spread = lambda n: np.bincount(which, np.repeat(n, np.diff(np.append(starts, len(grams))))).astype(np.int64)
-            held = spread(times(learn & apart))
-            self.parts += [tails(gram, spread(times(learn & ~apart))), (gram[held > 0].astype(np.uint64) | APART, held[held > 0])]
-        keys = np.concatenate([k.astype(np.uint64) for k, _ in self.parts])
-        slices = (mixed(keys) >> np.uint64(54)).astype(np.uint16)
-        self.order = np.argsort(slices, kind="stable")
-        self.keys, self.slices = keys[self.order], slices[self.order]
-
-    def with_ends(self, words: np.ndarray, end: int) -> np.ndarray:
-        """One value for each word of the texts in order, with ``end`` before, between and after the texts."""
-        out = np.full(len(words) + len(self.lengths) + 1, end, dtype=words.dtype)
-        inside = np.ones(len(out), dtype=bool)
-        inside[np.append(0, np.cumsum(self.lengths + 1))] = False
-        out[inside] = words
-        return out
-
-    def asked(self):
-        """Slice, keys and the chunk's own counts, for each slice that it has keys in."""
-        n = np.concatenate([n for _, n in self.parts])[self.order]
-        some, first = np.unique(self.slices, return_index=True)
-        for slice_, a, b in zip(some.tolist(), first, [*first[1:], len(n)]):
-            yield slice_, self.keys[a:b].tobytes(), _pack(n[a:b])
-
-    def answered(self, answers: list[bytes]) -> list[np.ndarray]:
-        """The counts of the whole corpus for each of ``parts``, from those of the slices in order."""
-        n = np.zeros(len(self.order), dtype=np.int64)
-        n[self.order] = np.concatenate(list(map(_unpack, answers)))
-        return np.split(n, np.cumsum([len(k) for k, _ in self.parts])[:-1])
-
-
-def count_corpus(chunks: DataFrame) -> DataFrame:
-    """Counts over the rows with ``learn``: of words, of word pairs, of n-grams, and of those kept apart.
-
-    n-grams of all sizes are counted in the rows without ``apart``, only the
-    longest at each place in the others. Every chunk sends its distinct keys with
-    its own counts, slice by slice, and gets back the sums over all chunks (``n``).
-    A row without ``chunk`` has the slice's n-grams (``keys``, ``n``), and the number,
-    sum and number of ones of its word counts, and the sum of its single bytes.
-    """
 
-    def ask(batches):
-        hasher = WordHasher()
-        for row in (row for batch in batches for one in range(len(batch)) for row in batch.slice(one, 1).to_pylist()):
-            slices, keys, n = zip(*Chunk(hasher, row).asked())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row["chunk"]] * len(slices), pa.int64()), pa.array(slices, pa.int32()), pa.array(keys, pa.binary()),
-                 pa.array(n, pa.binary())], names=["chunk", "slice", "keys", "n"])
+def _lengthen(data: bytes) -> np.ndarray:
+    keys = np.zeros((len(data) // PAIR_BYTES, 8), dtype=np.uint8)
+    keys[:, :PAIR_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, PAIR_BYTES)
+    return keys.view(np.uint64).ravel()
 
-    def add_up(table):
-        keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        own = np.concatenate([_unpack(x) for x in table.column("n").to_pylist()])
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(which, own).astype(np.int64)
-        answers = list(map(_pack, np.split(total[which], np.cumsum(list(map(len, keys)))[:-1])))
-        words, grams = total[(distinct >= WORD) & (distinct < PAIR) & (total > 0)], (distinct < WORD) & (total > 0)
-        facts = [len(words), int(words.sum()), int((words == 1).sum()), int(total[distinct < 512].sum())]
-        slice_ = table.column("slice")[0].as_py()
-        return pa.table({"chunk": pa.array([*table.column("chunk").to_pylist(), None], pa.int64()),
-                         "slice": pa.array([slice_] * (len(keys) + 1), pa.int32()),
-                         "keys": pa.array([None] * len(keys) + [distinct[grams].tobytes()], pa.binary()),
-                         "n": pa.array([*answers, _pack(total[grams])], pa.binary()),
-                         **{name: pa.array([0] * len(keys) + [x], pa.int64()) for name, x in zip(FACTS, facts)}})
 
-    return materialize(chunks.mapInArrow(ask, "chunk long, slice int, keys binary, n binary").groupBy("slice").applyInArrow(
-        add_up, "chunk long, slice int, keys binary, n binary, " + ", ".join(f"{x} long" for x in FACTS)), "counts")
+def count_blocks(documents: DataFrame, slices: int) -> DataFrame:
+    """Blocks of texts with the counts, over all rows with ``learn``, of the words and word pairs that they hold.
 
+    Every block sends its distinct keys with its own counts, slice by slice, and gets
+    back the sums over all blocks. The number of slices grows with the corpus, so
+    no task holds more than some megabytes of keys; no count is dropped.
+    """
+    blocks = gather_texts(documents, ["doc_id", "learn"]).where("block is not null").repartition("block")
 
-def counted_ngrams(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``gram`` and ``n`` of all n-grams in ``counts``, and of those kept apart."""
-
-    def unpack(batches):
-        for batch in batches:
-            for keys, n in zip(batch.column("keys").to_pylist(), batch.column("n").to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys, np.int64)), pa.array(_unpack(n))], names=["gram", "n"])
-
-    grams = materialize(counts.where("chunk is null").select("keys", "n").mapInArrow(unpack, "gram long, n long"), "n-grams")
-    return grams.where(F.col("gram") < int(APART)), grams.where(F.col("gram") >= int(APART)).withColumn("gram", F.col("gram") - int(APART))
+    def ask(batches):
+        hasher = WordHasher()
+        for row in rows_of(batches):
+            chunk = Chunk(hasher, row)
+            taught = chunk.learn[chunk.text_of]
+            n_words = np.bincount(chunk.token[taught], minlength=len(chunk.words) + 1)
+            n_pairs = np.bincount(chunk.pair[taught], minlength=len(chunk.pairs))
+            (words, w), (pairs, p) = chunk.slices(slices)
+            some = np.flatnonzero((np.diff(w) > 0) | (np.diff(p) > 0)).tolist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["block"].as_py()] * len(some), pa.int64()), pa.array(some, pa.int32()),
+                 pa.array([chunk.words[words[w[i]:w[i + 1]]].tobytes() for i in some], pa.binary()),
+                 pa.array([_shorten(chunk.pairs[pairs[p[i]:p[i + 1]]]) for i in some], pa.binary()),
+                 pa.array([_pack(np.append(n_words[words[w[i]:w[i + 1]]], n_pairs[pairs[p[i]:p[i + 1]]])) for i in some], pa.binary())],
+                names=["block", "slice", "words", "pairs", "n"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        own = list(map(_unpack, table.column("n").to_pylist()))
+        words = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
+        pairs = list(map(_lengthen, table.column("pairs").to_pylist()))
+        cut = [len(x) for x in words]
+        totals = []
+        for keys, n in ((words, [x[:i] for x, i in zip(own, cut)]), (pairs, [x[i:] for x, i in zip(own, cut)])):
+            _, which = np.unique(np.concatenate(keys), return_inverse=True)
+            total = np.bincount(which, np.concatenate(n)).astype(np.int64)
+            totals.append((total, np.split(total[which], np.cumsum(list(map(len, keys)))[:-1])))
+        kinds, uses = int((totals[0][0] > 0).sum()), int(totals[0][0].sum())
+        return pa.table({"block": table.column("block"), "slice": table.column("slice"),
+                         "n": pa.array([_pack(np.append(a, b)) for a, b in zip(totals[0][1], totals[1][1])], pa.binary()),
+                         "kinds": pa.array([kinds] * len(own), pa.int64()), "uses": pa.array([uses] * len(own), pa.int64())})
+
+    answers = (blocks.mapInArrow(ask, "block long, slice int, words binary, pairs binary, n binary").groupBy("slice")
+               .applyInArrow(add_up, "block long, slice int, n binary, kinds long, uses long")
+               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("slice", "n", "kinds", "uses"))).alias("answers")))
+    return materialize(blocks.join(answers, "block", "left"), "counted-blocks")
 
 
 @dataclass
-class SpellingModel:
-    """Sorted n-grams with their counts, the number of all bytes, and mixture weights per context bucket.
-
-    It needs only those n-grams that end or precede what it is asked for.
+class Corpus:
+    """What holds for the whole corpus: number of texts learnt from, distinct words and all their uses, and letters."""
+
+    texts: int
+    kinds: int
+    uses: int
+    letters: np.ndarray
+    slices: int
+
+    def counted(self, chunk: Chunk, row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """Corpus counts of the chunk's words, with that of the end behind them, and of its pairs."""
+        (words, w), (pairs, p) = chunk.slices(self.slices)
+        n_words, n_pairs = np.zeros(len(chunk.words) + 1, np.int64), np.zeros(len(chunk.pairs), np.int64)
+        for answer in row["answers"].values or []:
+            i, n = answer["slice"].as_py(), _unpack(answer["n"].as_buffer())
+            cut = w[i + 1] - w[i]
+            n_words[words[w[i]:w[i + 1]]], n_pairs[pairs[p[i]:p[i + 1]]] = n[:cut], n[cut:]
+        n_words[-1] = self.texts
+        return n_words, n_pairs
+
+    def spelled(self, chunk: Chunk) -> np.ndarray:
+        """log10 chance of each distinct word by its letters, up to the space behind it; the end is a word without letters."""
+        data = np.frombuffer(chunk.text, np.uint8).astype(np.int64)
+        sums = np.append(0.0, np.cumsum(self.letters[np.append(32, data[:-1]) << 8 | data]))
+        return np.append(sums[chunk.stops[chunk.seen_at] + 1] - sums[chunk.starts[chunk.seen_at]], self.letters[32 << 8 | 32])
+
+
+def context_bucket(n: np.ndarray) -> np.ndarray:
+    return np.where(n > 0, np.minimum(np.log2(np.maximum(n, 1)).astype(np.int64) + 1, BUCKETS - 1), 0)
+
+
+def learn_weights(blocks: DataFrame, corpus: Corpus) -> np.ndarray:
+    """Weights of the pair, word and letter estimates for each bucket of context frequency.
+
+    Expectation-maximisation on held-out counts: each text is held out in turn, by
+    taking its own words and pairs out of the counts that estimate it. Tokens with
+    about the same estimates, to a factor of two, are added up first; so the
+    table that is iterated on has a bounded size.
     """
 
-    grams: np.ndarray
-    counts: np.ndarray
-    total: int
-    weights: np.ndarray | None = None
-
-    def _count(self, gram: np.ndarray) -> np.ndarray:
-        if not len(self.grams):
-            return np.zeros(len(gram), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
-        return np.where(self.grams[at] == gram, self.counts[at], 0)
-
-    def estimates(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Maximum-likelihood estimates of orders 0 to ``ORDER``, and the bucket of the longest known context."""
-        found, bucket = [np.full(len(gram), 1 / 256)], np.zeros(len(gram), dtype=np.int64)
-        for size in range(1, ORDER + 1):
-            top = np.int64(1) << (8 * size)
-            there = gram >= top
-            tail = gram % top + top
-            context = tail >> 8
-            # The space before a word is its first context: as frequent as the one after it.
-            seen = self._count(context) if size > 1 else np.full(len(gram), self.total)
-            seen = np.where(there, seen, 0)
-            found.append(np.where(seen > 0, self._count(tail) / np.maximum(seen, 1), 0.0))
-            level = np.minimum(np.log2(np.maximum(seen, 1)).astype(np.int64), BUCKETS - 1)
-            bucket = np.where(seen > 0, (size - 1) * BUCKETS + level, bucket)
-        return np.stack(found, axis=1), bucket
-
-    def log10(self, gram: np.ndarray, which: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each word, from its first byte to the space after it, as ``gram[which]`` spells them."""
-        estimates, bucket = self.estimates(gram)
-        return np.add.reduceat(np.log10((estimates * self.weights[bucket]).sum(1))[which], starts)
-
-
-def learn_weights(grams: DataFrame, total: int, held: DataFrame, rounds: int = 8) -> np.ndarray:
-    """Mixture weights by expectation-maximisation on counts (``gram``, ``n``) that the estimates don't include.
-
-    The counts of the n-grams that end or precede one in ``held`` are joined to it.
-    """
-    sizes = [1 << 8 * size for size in range(1, ORDER + 1)]
-    ends = [F.when(F.col("gram") >= top, F.col("gram") % top + top) for top in sizes]
-    parts = F.array_distinct(F.array_compact(F.array(*ends, *[F.shiftright(x, 8) for x in ends[1:]])))
-    known = (held.select("gram", "n", F.explode(parts).alias("part"))
-             .join(grams.select(F.col("gram").alias("part"), F.col("n").alias("times")), "part", "left")
-             .groupBy("gram", "n").agg(F.collect_list(F.struct("part", F.coalesce("times", F.lit(0)).alias("times"))).alias("parts")))
+    def own_counts(text: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """How often each token's id occurs in its own text."""
+        _, which, n = np.unique(text * (int(ids.max(initial=0)) + 1) + ids, return_inverse=True, return_counts=True)
+        return n[which]
 
     def estimate(batches):
-        for batch in batches:
-            there = batch.column("parts").flatten()
-            part, first = np.unique(there.field("part").to_numpy(), return_index=True)
-            model = SpellingModel(part, there.field("times").to_numpy()[first], total)
-            found, bucket = model.estimates(batch.column("gram").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(bucket), batch.column("n"), *map(pa.array, found.T)],
-                                             names=["bucket", "n", *names])
-
-    names = [f"p{i}" for i in range(ORDER + 1)]
-    events = materialize(known.mapInArrow(
-        estimate, "bucket long, n long, " + ", ".join(f"{x} double" for x in names)), "held-out")
-    weights = np.full((ORDER * BUCKETS, ORDER + 1), 1 / (ORDER + 1))
-    shares = [f"w{i}" for i in range(ORDER + 1)]
-    mixed_parts = [F.col(x) * F.col(w) for x, w in zip(names, shares)]
-    for _ in range(rounds):
-        table = pd.DataFrame(weights, columns=shares).reset_index(names="bucket")
-        sums = (events.join(F.broadcast(events.sparkSession.createDataFrame(table)), "bucket")
-                .withColumn("all", sum(mixed_parts[1:], mixed_parts[0])).groupBy("bucket")
-                .agg(*[F.sum(F.col("n") * p / F.col("all")).alias(x) for x, p in zip(names, mixed_parts)])).collect()
-        # A little of every order stays, so that no text has probability 0.
-        prior = np.full_like(weights, 1e-3)
-        for row in sums:
-            prior[row["bucket"]] += [row[x] for x in names]
-        weights = prior / prior.sum(1, keepdims=True)
+        hasher = WordHasher()
+        for row in rows_of(batches):
+            chunk = Chunk(hasher, row)
+            n_words, n_pairs = corpus.counted(chunk, row)
+            taught = chunk.learn[chunk.text_of]
+            text, token, before, pair = (x[taught] for x in (chunk.text_of, chunk.token, chunk.before, chunk.pair))
+            context = n_words[before] - own_counts(text, before)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                spelled = corpus.spelled(chunk)[token] * math.log2(10)
+                by_pair = np.log2((n_pairs[pair] - own_counts(text, pair)) / context) - spelled
+                by_word = np.log2((n_words[token] - own_counts(text, token)) / (corpus.uses + corpus.texts - chunk.lengths[text])) - spelled
+            level = lambda x: np.where(np.isfinite(x), np.clip(np.nan_to_num(np.round(x), posinf=0, neginf=0), -30, 220), -31).astype(np.int64) + 31
+            cell, n = np.unique((context_bucket(context) << 8 | level(by_pair)) << 8 | level(by_word), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
+
+    table = blocks.mapInArrow(estimate, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
+    cell, n = table["cell"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
+    ratio = lambda level: np.where(level > 0, np.exp2(level - 31.0), 0.0)
+    chances = np.stack([ratio(cell >> 8 & 255), ratio(cell & 255), np.ones(len(cell))], axis=1)
+    bucket = cell >> 16
+    weights = np.full((BUCKETS, 3), 1 / 3)
+    for _ in range(ROUNDS):
+        parts = chances * weights[bucket]
+        parts *= (n / parts.sum(1))[:, None]
+        # A little of everything stays, so that no text has probability 0.
+        sums = np.stack([np.bincount(bucket, x, BUCKETS) for x in parts.T], axis=1) + 0.01
+        weights = sums / sums.sum(1, keepdims=True)
     return weights
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
-    """Log10 probabilities of the whole text of every document.
-
-    ``documents`` has ``doc_id``, ``text``, ``learn`` (whether to learn from the
-    row) and ``apart`` (whether its counts are kept for the mixture weights).
-    ``base_score`` smooths word frequencies by adding 0.5. ``score`` goes by how often
-    each word, or the end, followed the one before it, smoothed by ``PRIOR`` times its
-    chance without context. That mixes a word's relative frequency with the chance of
-    spelling it by interpolated n-grams of up to ``ORDER`` bytes, weighted by how often a
-    token's word occurs elsewhere (all but the share of words seen once); a text ends
-    with the share of ends among all tokens. NULL texts are empty: one end token.
-    Every row gives one row, also where ids are NULL or repeated.
-
-    Texts are scored in chunks; each gets the counts of just the words, pairs and
-    n-grams that it holds, however rare, so no task needs a list that grows with the corpus.
+    """Log10 probabilities of the whole text of every row: ``doc_id``, token counts, ``base_score`` and ``score``.
+
+    ``documents`` has ``doc_id``, ``text`` and ``learn`` (whether to learn from the row).
+    Texts are lower-cased (A-Z) and end with a token of their own; NULL is empty.
+    ``base_score`` smooths word frequencies by adding 0.5. ``score`` mixes, for each
+    token, how often it followed the one before it, how often it occurs at all, and the
+    chance of its letters. The weights of the three depend on how often the token before
+    was seen; see ``learn_weights``. Where nothing can be learnt, letters alone count.
+    Every row gives one row, also where ids are NULL or repeated; repeated rows count
+    each time. Other columns are ignored.
+
+    Texts are scored in blocks; each gets the counts of just the words and pairs that it
+    holds, however rare, so no task needs a list that grows with the corpus.
     """
-    chunks = gather(documents)
-    counts = count_corpus(chunks)
-    kinds, total, once, letters = (x or 0 for x in counts.agg(*[F.sum(x) for x in FACTS]).first())
-    whole_share = 1 - (once + 1) / (total + 2)
-    ends = documents.where("learn").count()
-    n, v = total + ends, kinds + (ends > 0)
-    grams, apart = counted_ngrams(counts)
-    weights = learn_weights(grams, letters, apart)
-    stop = (ends + 0.5) / (n + 1.0)
-    base = lambda count: np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
+    rows = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    facts = rows.agg(F.count_if("learn").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    slices = max(16, -(-(facts["bytes"] or 0) // BLOCK_BYTES))
+    letters = letter_logs(rows.where("learn"))
+    blocks = count_blocks(rows, slices)
+    words = (blocks.select(F.explode("answers").alias("a")).select("a.slice", "a.kinds", "a.uses").distinct()
+             .agg(F.sum("kinds").alias("kinds"), F.sum("uses").alias("uses")).first())
+    corpus = Corpus(facts["texts"], words["kinds"] or 0, words["uses"] or 0, letters, slices)
+    weights = learn_weights(blocks, corpus)
+    total = corpus.uses + corpus.texts
+    kinds = corpus.kinds + (corpus.texts > 0)
 
     def score(batches):
         hasher = WordHasher()
-        for row in (row for batch in batches for one in range(len(batch)) for row in batch.slice(one, 1).to_pylist()):
+        for row in rows_of(batches):
             chunk = Chunk(hasher, row)
-            count, pairs, *times = chunk.answered([x["n"] for x in row["answers"]])
-            spelt = SpellingModel(chunk.parts[2][0], times[0], letters, weights).log10(*chunk.spelling) if chunk.words else np.zeros(0)
-            alone = (whole_share * count / max(1, total) + (1 - whole_share) * 10 ** spelt) * (1 - stop)
-            word = chunk.with_ends(chunk.token, len(count))
-            logs = np.log10((pairs[chunk.pair] + PRIOR * np.append(alone, stop)[word[1:]])
-                            / (np.append(count, ends)[word[:-1]] + PRIOR))
-            doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths + 1)
-            sums = lambda x: np.bincount(doc, x, len(chunk.lengths))
-            facts = [np.append(x, end)[word[1:]] for x, end in ((count > 0, ends > 0), (base(count), base(ends)))]
+            n_words, n_pairs = corpus.counted(chunk, row)
+            context = n_words[chunk.before]
+            weight = weights[context_bucket(context)]
+            chance = (weight[:, 0] * n_pairs[chunk.pair] / np.maximum(context, 1) + weight[:, 1] * (n_words / max(1, total))[chunk.token]
+                      + weight[:, 2] * (10 ** corpus.spelled(chunk))[chunk.token])
+            # Letters of a very long word may have no chance that a number can hold.
+            logs = np.where(chance > 1e-290, np.log10(np.maximum(chance, 1e-290)), np.log10(weight[:, 2]) + corpus.spelled(chunk)[chunk.token])
+            base = np.log10((n_words + 0.5) / (total + 0.5 * (kinds + 1)))
+            sums = lambda x: np.bincount(chunk.text_of, x, len(chunk.lengths))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_id"], pa.int64()), pa.array(chunk.lengths + 1), pa.array(sums(facts[0]).astype(np.int64)),
-                 pa.array(sums(facts[1])), pa.array(sums(logs))],
+                [row["doc_id"].values, pa.array(chunk.lengths), pa.array(sums((n_words > 0)[chunk.token]).astype(np.int64)),
+                 pa.array(sums(base[chunk.token])), pa.array(sums(logs))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    answers = (counts.where("chunk is not null").groupBy("chunk")
-               .agg(F.sort_array(F.collect_list(F.struct("slice", "n"))).alias("answers")))
-    scored = chunks.join(answers, "chunk", "left").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
+    fields = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double"
+    return (blocks.select("block", "doc_id", "learn", "sizes", "text", "answers").mapInArrow(score, fields)
+            .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, learnt from those that are not held out."""
     held_out = crc_remainder("doc_id", 5) == 1
-    documents = (spark.read.parquet(f"{folder}/documents.parquet")
-                 .select("doc_id", "text", (~held_out).alias("learn"), (crc_remainder("doc_id", 50) >= 45).alias("apart")))
-    return score_texts(documents).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
-                                         "base_score", "score")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", (~held_out).alias("learn"))
+    return score_texts(documents).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
