@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def rows_of(batches) -> Iterator[dict]:
 
 
 class Block:
-    """The words of a block in the order of its texts: hashes, first and end bytes, and the place in their text."""
+    """The words of a block in the order of its texts: hashes, first and end bytes."""
 
     def __init__(self, hasher: WordHasher, row: dict, alike: bytes | None = None) -> None:
         """``alike`` maps bytes to those that count as equal to them."""
@@ -78,8 +79,15 @@ class Block:
         self.text_ends = ends
         self.first = np.searchsorted(self.starts, ends - sizes)
         self.n_words = np.diff(np.append(self.first, len(self.hashes)))
-        self.place = np.arange(len(self.hashes)) - np.repeat(self.first, self.n_words)
-        self.left = np.repeat(self.n_words, self.n_words) - self.place
+
+    @cached_property
+    def place(self) -> np.ndarray:
+        return np.arange(len(self.hashes)) - np.repeat(self.first, self.n_words)
+
+    @cached_property
+    def left(self) -> np.ndarray:
+        """Words from each one to the end of its text, itself included."""
+        return np.repeat(self.n_words, self.n_words) - self.place
 
 
 def hash_words(hasher: WordHasher, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -23,6 +23,8 @@ PLAIN = bytes(32 if i in SPACES else i + 32 if 65 <= i <= 90 else i for i in ran
 #: Bytes of a pair's hash that are sent: in a slice of a million pairs, about one is taken for another.
 PAIR_BYTES = 5
 ROUNDS = 60
+#: Bytes of text in a block: a task holds some twenty numbers for each of its words.
+TEXT_AT_ONCE = 2 << 20
 
 
 def letter_logs(documents: DataFrame, prior: float = 0.1) -> np.ndarray:
@@ -72,12 +74,15 @@ class Chunk(Block):
 
 
 def _pack(n: np.ndarray) -> bytes:
-    """Integers with their first bytes together, then their second ones: mostly zeros, which compress well."""
-    return np.ascontiguousarray(n.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Compressed integers, with their first bytes together, then their second ones, which are mostly zeros."""
+    data = np.ascontiguousarray(n.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(n).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+    size = int.from_bytes(data[:8], "little")
+    found = pa.decompress(data[8:], 8 * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(found, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
 def _shorten(keys: np.ndarray) -> bytes:
@@ -97,7 +102,7 @@ def count_blocks(documents: DataFrame, slices: int) -> DataFrame:
     back the sums over all blocks. The number of slices grows with the corpus, so
     no task holds more than some megabytes of keys; no count is dropped.
     """
-    blocks = gather_texts(documents, ["doc_id", "learn"]).where("block is not null").repartition("block")
+    blocks = gather_texts(documents, ["doc_id", "learn"], block_bytes=TEXT_AT_ONCE).where("block is not null").repartition("block")
 
     def ask(batches):
         hasher = WordHasher()
@@ -151,7 +156,7 @@ class Corpus:
         (words, w), (pairs, p) = chunk.slices(self.slices)
         n_words, n_pairs = np.zeros(len(chunk.words) + 1, np.int64), np.zeros(len(chunk.pairs), np.int64)
         for answer in row["answers"].values or []:
-            i, n = answer["slice"].as_py(), _unpack(answer["n"].as_buffer())
+            i, n = answer["slice"].as_py(), _unpack(answer["n"].as_py())
             cut = w[i + 1] - w[i]
             n_words[words[w[i]:w[i + 1]]], n_pairs[pairs[p[i]:p[i + 1]]] = n[:cut], n[cut:]
         n_words[-1] = self.texts
