@@ -62,3 +62,26 @@ def materialize(df, name: str = "intermediate"):
     path = new_work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+class WorkTables:
+    """Intermediate tables of one call, which it can remove once their last reader is done.
+
+    Only tables written through this object are removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialize(self, df, name: str):
+        """Write an intermediate to the shared folder and read it back."""
+        self.paths.append(new_work_path(self.spark, name))
+        df.write.mode("errorifexists").parquet(self.paths[-1])
+        return self.spark.read.parquet(self.paths[-1])
+
+    def remove(self) -> None:
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self.paths:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(conf).delete(path, True)
