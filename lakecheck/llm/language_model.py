@@ -38,9 +38,9 @@ def letter_logs(documents: DataFrame, prior: float = 0.1) -> np.ndarray:
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["pair", "n"])
 
-    table = documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full(1 << 16, prior)
-    counts[table["pair"].to_numpy(np.int64)] += table["n"].to_numpy(np.float64)
+    counts[table["pair"].to_numpy()] += table["n"].to_numpy()
     counts = counts.reshape(256, 256)
     return np.log10(counts / counts.sum(1, keepdims=True)).ravel()
 
@@ -203,8 +203,8 @@ def learn_weights(blocks: DataFrame, corpus: Corpus) -> np.ndarray:
             cell, n = np.unique((context_bucket(context) << 8 | level(by_pair)) << 8 | level(by_word), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
-    table = blocks.mapInArrow(estimate, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
-    cell, n = table["cell"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
+    table = blocks.mapInArrow(estimate, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow()
+    cell, n = table["cell"].to_numpy(), table["n"].to_numpy().astype(np.float64)
     ratio = lambda level: np.where(level > 0, np.exp2(level - 31.0), 0.0)
     chances = np.stack([ratio(cell >> 8 & 255), ratio(cell & 255), np.ones(len(cell))], axis=1)
     bucket = cell >> 16

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecheck.session import materialize
+from lakecheck.session import WorkTables, materialize
 
 #: Cells of the word-frequency table; a cell holds the joint count of the words that hash to it.
 CELLS = 1 << 18
@@ -38,11 +36,11 @@ def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
     cell = F.xxhash64("word").bitwiseAND(CELLS - 1)
     # Spark adds a filter on the size of what explode() reads, which would split each text twice; not so here.
     counts = (documents.select(F.explode_outer(words_of(F.col(text_column))).alias("word")).where("word <> ''")
-              .groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect())
-    classes = ["0"] * CELLS
-    for row in counts:
-        classes[row["cell"]] = str(int(2 * math.log2(row["n"] + 1)))
-    return F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
+              .groupBy(cell.alias("id")).agg(F.count(F.lit(1)).alias("n")))
+    level = F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1))
+    levels = documents.sparkSession.range(CELLS).join(counts, "id", "left").select(F.struct("id", level.cast("string").alias("level")).alias("x"))
+    text = levels.agg(F.array_join(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["level"]), ",")).first()[0]
+    return F.split(F.lit(text), ",").cast("array<bigint>")
 
 
 def word_set(line: Column, classes: Column) -> Column:
@@ -98,31 +96,31 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
     Equal sets are joined into one before the search, so a line that a third of
     all documents hold costs one set. Words are told apart by 56-bit hashes.
     """
-    documents = documents.drop("n_removed")
+    documents, work = documents.drop("n_removed"), WorkTables(documents.sparkSession)
     classes = rarity_classes(documents, text_column)
     row = F.xxhash64("doc_id", text_column).alias("row")
     lines = documents.select("doc_id", row, F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "words"))
     # A test of the line itself: one of its word set would build that set twice.
     words = lines.where(F.btrim("words", F.lit(" \t\x0b\x0c\r")) != "").withColumn("words", word_set(F.col("words"), classes))
     n = F.size("words").cast("long")
-    known = materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
+    known = work.materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
                                      parity_bits(F.col("words"), 1).alias("more_bits"),
                                      F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
     sets = known.groupBy("id").agg(F.first(F.struct("n", "bits", "more_bits", "prefix")).alias("set")).select("id", "set.*")
-    firsts = materialize(known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
+    firsts = work.materialize(known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
     side = lambda name: firsts.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
     met = similar_sets(sets, percent).join(side("a"), "a").join(side("b"), "b")
     swap = F.col("a_first") < F.col("b_first")
-    pairs = materialize(met.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("later"),
+    pairs = work.materialize(met.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("later"),
                                    F.when(swap, F.col("a")).otherwise(F.col("b")).alias("earlier"),
                                    F.least("a_first", "b_first").alias("first")), "line-pairs")
 
     # Fetch the full word sets of the candidates alone.
     asked = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-    wanted = small_broadcast(materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
-    full = materialize(documents.select(row, text_column).join(wanted, "row")
+    wanted = small_broadcast(work.materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
+    full = work.materialize(documents.select(row, text_column).join(wanted, "row")
                        .select("id", word_set(F.get(F.split(F.col(text_column), "\n"), F.col("line")), classes).alias("words"))
                        .dropDuplicates(["id"]), "word-sets")
 
@@ -135,14 +133,15 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
 
     # One earlier set is enough: most sets of a group are settled by the group's first.
     tried = pairs.groupBy("later").agg(F.min(F.struct("first", "earlier"))["earlier"].alias("earlier"))
-    settled = materialize(verified(tried), "settled")
-    rest = materialize(verified(pairs.select("later", "earlier").join(settled, "later", "left_anti")), "settled")
+    settled = work.materialize(verified(tried), "settled")
+    rest = work.materialize(verified(pairs.select("later", "earlier").join(settled, "later", "left_anti")), "settled")
     gone = settled.unionByName(rest).select(F.col("later").alias("id"), F.lit(True).alias("all"))
     repeated = (firsts.join(gone, "id", "left").where("all or times > 1")
                 .select("id", F.when(~F.coalesce("all", F.lit(False)), F.col("first")).alias("kept")))
-    later = (known.select("id", "doc_id", "row", "line").join(small_broadcast(materialize(repeated, "repeated")), "id")
+    later = (known.select("id", "doc_id", "row", "line").join(small_broadcast(work.materialize(repeated, "repeated")), "id")
              .where(F.col("kept").isNull() | (place > F.col("kept"))))
     removed = materialize(later.groupBy("row").agg(F.collect_set("line").alias("lines")), "removed-lines")
+    work.remove()
     # Packed, so that no column can clash with those of the join.
     packed = documents.select(row, F.struct("*").alias("document")).join(small_broadcast(removed), "row", "left")
     text = F.col(f"document.`{text_column}`")

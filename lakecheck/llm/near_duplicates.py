@@ -45,9 +45,9 @@ def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["cell", "n"])
 
     sums = (documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell")
-            .agg(F.sum("n").alias("n")).toPandas())
+            .agg(F.sum("n").alias("n")).toArrow())
     total = np.zeros(CELLS, dtype=np.int64)
-    total[sums["cell"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+    total[sums["cell"].to_numpy()] = sums["n"].to_numpy()
     return total
 
 
