@@ -63,26 +63,41 @@ def reaches(common: Column, total: Column, percent: int) -> Column:
     return common * (100 + percent) >= total * percent
 
 
+def may_match(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sizes and parity bits leave room for the threshold: bits differ in no more places than the sets."""
+    total = F.col(f"{a}.n") + F.col(f"{b}.n")
+    differ = sum(F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in ("bits", "more_bits"))
+    return (100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")) & reaches(total - differ, 2 * total, percent)
+
+
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (``a``, ``b``) of sets that may reach the threshold.
+    """Candidate pairs (``a``, ``b``) of sets that may reach the threshold, at least one of them ``open``.
 
-    ``sets`` has ``id``, ``n``, ``bits``, ``more_bits`` and ``prefix``: the rarest words, of
-    which two similar sets share at least one. A pair that meets at some word is
-    dropped if the sizes are too far apart, if the words left after that place are
-    too few, or if the parity bits differ in more places than the sets may.
+    ``sets`` has ``id``, ``n``, ``bits``, ``more_bits``, ``open`` (1 or 0) and ``prefix``: the rarest
+    words, of which two similar sets share at least one. A pair that meets at some word
+    is dropped if ``may_match`` says so, or if the words left after that place are too few.
     """
-    posted = sets.select("id", "n", "bits", "more_bits", F.posexplode("prefix").alias("place", "word"))
+    posted = sets.select("id", "n", "bits", "more_bits", "open", F.posexplode("prefix").alias("place", "word"))
     a, b = posted.alias("a"), posted.alias("b")
-    total = F.col("a.n") + F.col("b.n")
-    differ = lambda bits: F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
     after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    return a.join(b, (F.col("a.word") == F.col("b.word"))
+    # Both sides read one shuffle, as no condition is about one side alone.
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.open") + F.col("b.open") > 0)
                   & ((F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.id") > F.col("b.id"))))
-                  & (100 * F.col("b.n") >= percent * F.col("a.n")) & reaches(after, total, percent)
-                  & reaches(total - differ("bits") - differ("more_bits"), 2 * total, percent)
+                  & reaches(after, F.col("a.n") + F.col("b.n"), percent) & may_match("a", "b", percent)
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
+def settling_pairs(firsts: DataFrame, percent: int) -> DataFrame:
+    """Each set (``later``) with the ``earlier`` ones that are the first to have one of its two rarest words.
+
+    In a group of near copies that settles nearly all, with two pairs a set at most.
+    """
+    rare = firsts.select(F.struct("first", "id", "n", "bits", "more_bits").alias("own"), F.explode("rare").alias("word"))
+    heads = rare.groupBy("word").agg(F.min("own").alias("head"))
+    return (rare.join(heads, "word").where((F.col("head.first") < F.col("own.first")) & may_match("own", "head", percent))
+            .select(F.col("own.id").alias("later"), F.col("head.id").alias("earlier")).distinct())
+
+
 def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: str = "text") -> DataFrame:
     """``documents`` without lines that are similar to an earlier line, and ``n_removed`` per document.
 
@@ -108,33 +123,31 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
                                      F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
-    sets = known.groupBy("id").agg(F.first(F.struct("n", "bits", "more_bits", "prefix")).alias("set")).select("id", "set.*")
-    firsts = work.materialize(known.groupBy("id").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")), "firsts")
+    firsts = work.materialize(known.select("id", place.alias("first"), F.struct("n", "bits", "more_bits", F.slice("prefix", 1, 2).alias("rare")).alias("set"))
+                              .groupBy("id").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("times"), F.first("set").alias("set"))
+                              .select("id", "first", "times", "set.*"), "firsts")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The later sets of pairs whose full word sets, fetched from the texts, reach the threshold."""
+        asked = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+        wanted = small_broadcast(work.materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
+        full = work.materialize(documents.select(row, text_column).join(wanted, "row")
+                                .select("id", word_set(F.get(F.split(F.col(text_column), "\n"), F.col("line")), classes).alias("words"))
+                                .dropDuplicates(["id"]), "word-sets")
+        common = F.size(F.array_intersect("x", "y"))
+        return work.materialize(pairs.join(full.select(F.col("id").alias("later"), F.col("words").alias("x")), "later")
+                                .join(full.select(F.col("id").alias("earlier"), F.col("words").alias("y")), "earlier")
+                                .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("later").distinct(), "similar")
+
+    settled = verified(work.materialize(settling_pairs(firsts, percent), "line-pairs"))
+    # Sets that are settled only meet those that are not, which may still need an earlier one.
+    sets = (known.groupBy("id").agg(F.first(F.struct("n", "bits", "more_bits", "prefix")).alias("set")).select("id", "set.*")
+            .join(settled.select(F.col("later").alias("id"), F.lit(0).alias("open")), "id", "left").withColumn("open", F.coalesce("open", F.lit(1))))
     side = lambda name: firsts.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
     met = similar_sets(sets, percent).join(side("a"), "a").join(side("b"), "b")
     swap = F.col("a_first") < F.col("b_first")
-    pairs = work.materialize(met.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("later"),
-                                   F.when(swap, F.col("a")).otherwise(F.col("b")).alias("earlier"),
-                                   F.least("a_first", "b_first").alias("first")), "line-pairs")
-
-    # Fetch the full word sets of the candidates alone.
-    asked = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-    wanted = small_broadcast(work.materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
-    full = work.materialize(documents.select(row, text_column).join(wanted, "row")
-                       .select("id", word_set(F.get(F.split(F.col(text_column), "\n"), F.col("line")), classes).alias("words"))
-                       .dropDuplicates(["id"]), "word-sets")
-
-    def verified(some: DataFrame) -> DataFrame:
-        """The later sets of pairs that reach the threshold."""
-        common = F.size(F.array_intersect("x", "y"))
-        return (some.join(full.select(F.col("id").alias("later"), F.col("words").alias("x")), "later")
-                .join(full.select(F.col("id").alias("earlier"), F.col("words").alias("y")), "earlier")
-                .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("later").distinct())
-
-    # One earlier set is enough: most sets of a group are settled by the group's first.
-    tried = pairs.groupBy("later").agg(F.min(F.struct("first", "earlier"))["earlier"].alias("earlier"))
-    settled = work.materialize(verified(tried), "settled")
-    rest = work.materialize(verified(pairs.select("later", "earlier").join(settled, "later", "left_anti")), "settled")
+    pairs = met.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("later"), F.when(swap, F.col("a")).otherwise(F.col("b")).alias("earlier"))
+    rest = verified(work.materialize(pairs.join(settled, "later", "left_anti"), "line-pairs"))
     gone = settled.unionByName(rest).select(F.col("later").alias("id"), F.lit(True).alias("all"))
     repeated = (firsts.join(gone, "id", "left").where("all or times > 1")
                 .select("id", F.when(~F.coalesce("all", F.lit(False)), F.col("first")).alias("kept")))

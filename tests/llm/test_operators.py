@@ -257,3 +257,22 @@ def test_queries_from_outside_the_table_are_answered(spark):
     near = spark.createDataFrame([(i, [0.01 * i, 0.0]) for i in range(5)], "id long, vector array<double>")
     far = spark.createDataFrame([(99, [500.0, 1.0])], near.schema)
     assert [r.id for r in nearest.top_k(near, far, k=3).orderBy("rank").collect()] == [4, 3, 2]
+
+
+def test_removed_lines_match_all_pairs(spark):
+    draw = random.Random(12)
+    line = lambda: " ".join(f"w{int(draw.paretovariate(0.6)) % 80}" for _ in range(draw.randrange(1, 14)))
+    pool = [line() for _ in range(60)]
+    near = lambda x: " ".join(w if draw.random() < 0.93 else f"v{draw.randrange(9)}" for w in x.split())
+    texts = ["\n".join(near(draw.choice(pool[:5] if i % 3 else pool)) for _ in range(draw.randrange(1, 9))) for i in range(150)]
+    seen, want = [], []
+    for text in texts:
+        kept = []
+        for x in text.split("\n"):
+            words = set(x.split())
+            if not any(100 * len(words & y) >= 80 * len(words | y) for y in seen):
+                kept.append(x)
+            seen.append(words)
+        want.append("\n".join(kept))
+    found = lines.remove_similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == want
