@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,20 +39,35 @@ def add_text_columns(df: DataFrame, text_column: str, fields: str,
     kinds = [to_arrow_type(f.dataType) for f in added.fields]
     schema = StructType([*df.select(*[F.col(f"`{c}`") for c in kept]).schema.fields, *added.fields])
 
+    def add(batch, work):
+        table = pa.Table.from_batches([batch])
+        texts = as_bytes(table.column(source))
+        table = table.drop_columns([source])
+        for field, kind, values in zip(added.fields, kinds, work(texts)):
+            table = table.append_column(field.name, pa.chunked_array([pa.array(values, kind)]))
+        return table.to_batches()
+
     def run(batches):
         work = start()
-        for batch in (part for batch in batches for part in small_parts(batch, source)):
-            table = pa.Table.from_batches([batch])
-            texts = as_bytes(table.column(source))
-            table = table.drop_columns([source])
-            for field, kind, values in zip(added.fields, kinds, work(texts)):
-                table = table.append_column(field.name, pa.chunked_array([pa.array(values, kind)]))
-            yield from table.to_batches()
+        for batch in batches:
+            for part in small_parts(batch, source):
+                yield from add(part, work)
+        del work
+        release_memory()
 
     rows = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_column}`").cast("string").alias(source))
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after a task, beside the executor's next ones."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim is not None:
+        trim(0)
+
+
 def small_parts(batch: pa.RecordBatch, text_column: str) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in parts of about ``BYTES_AT_ONCE`` of text, or of one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
