@@ -29,7 +29,7 @@ def words_of(text: Column) -> Column:
 
 
 def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
-    """An array constant: for each cell of word hashes, the doubled binary logarithm of its words' count.
+    """A constant with a byte for each cell of word hashes: the doubled binary logarithm of its words' count.
 
     Counts cover all texts; the table has the same size for any number of words.
     """
@@ -40,13 +40,14 @@ def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
     level = F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1))
     levels = documents.sparkSession.range(CELLS).join(counts, "id", "left").select(F.struct("id", level.cast("string").alias("level")).alias("x"))
     text = levels.agg(F.array_join(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["level"]), ",")).first()[0]
-    return F.split(F.lit(text), ",").cast("array<bigint>")
+    return F.lit(bytes(map(int, text.split(","))))
 
 
 def word_set(line: Column, classes: Column) -> Column:
     """The distinct words of a line as sorted 63-bit keys: rarity class first, then the word's hash."""
+    rarity = lambda h: F.ascii(F.substring(classes, h.bitwiseAND(CELLS - 1).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
     hashes = F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w))
-    keys = F.transform(hashes, lambda h: F.shiftleft(F.get(classes, h.bitwiseAND(CELLS - 1).cast("int")), 56)
+    keys = F.transform(hashes, lambda h: F.shiftleft(rarity(h), 56)
                        .bitwiseOR(F.shiftrightunsigned(h, 8)))
     return F.sort_array(F.array_distinct(keys))
 
