@@ -89,9 +89,9 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def settling_pairs(firsts: DataFrame, percent: int) -> DataFrame:
-    """Each set (``later``) with the ``earlier`` ones that are the first to have one of its two rarest words.
+    """Each set (``later``) with the ``earlier`` ones that are the first to have one of its ``rare`` words, eight at most.
 
-    In a group of near copies that settles nearly all, with two pairs a set at most.
+    In a group of near copies that settles nearly all, with a few pairs a set.
     """
     rare = firsts.select(F.struct("first", "id", "n", "bits", "more_bits").alias("own"), F.explode("rare").alias("word"))
     heads = rare.groupBy("word").agg(F.min("own").alias("head"))
@@ -124,7 +124,9 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
                                      F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
-    firsts = work.materialize(known.select("id", place.alias("first"), F.struct("n", "bits", "more_bits", F.slice("prefix", 1, 2).alias("rare")).alias("set"))
+    # The count behind the rarity class is over 2, so other lines may have the word.
+    met = F.slice(F.filter("prefix", lambda w: F.shiftright(w, 56) > 3), 1, 8)
+    firsts = work.materialize(known.select("id", place.alias("first"), F.struct("n", "bits", "more_bits", met.alias("rare")).alias("set"))
                               .groupBy("id").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("times"), F.first("set").alias("set"))
                               .select("id", "first", "times", "set.*"), "firsts")
 
