@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecheck.llm.components import components
-from lakecheck.llm.texts import WordHasher, add_text_columns, as_bytes, mixed, shingles
+from lakecheck.llm.texts import WordHasher, add_text_columns, as_bytes, mixed, release_memory, shingles, small_parts
 from lakecheck.session import materialize
 
 #: Cells of the shingle-frequency table, and bits of a document's signature.
@@ -39,10 +39,12 @@ def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
     def count(batches):
         hasher, total = WordHasher(), np.zeros(CELLS, dtype=np.int64)
         for batch in batches:
-            for text in as_bytes(batch.column("text")):
-                np.add.at(total, (shingle_set(hasher, text, width) % np.uint64(CELLS)).astype(np.int64), 1)
+            for part in small_parts(batch, "text"):
+                for text in as_bytes(part.column("text")):
+                    np.add.at(total, (shingle_set(hasher, text, width) % np.uint64(CELLS)).astype(np.int64), 1)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["cell", "n"])
+        release_memory()
 
     sums = (documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell")
             .agg(F.sum("n").alias("n")).toArrow())
@@ -185,6 +187,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, width: int, percent: i
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(common > 0 and 100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        release_memory()
 
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
