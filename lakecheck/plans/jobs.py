@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecheck.functions import verdicts as V
-from lakecheck.operators import batching, catalog, compare, inventory, metrics, recovery, repair, snapshot, storage
+from lakecheck.operators import (batching, catalog, compare, inventory, log_differences, metrics, rebuild, recovery, repair,
+                                 snapshot, storage)
 from lakecheck.sources.artifacts import read_artifact, read_recovery_point_ms, write_artifact
 from lakecheck.session import materialize
 from lakecheck.sources.listing import list_objects, s3_root
@@ -138,6 +139,32 @@ def log_table_check(spark: SparkSession, ms: Metastore, raw_log: DataFrame, lake
     return metrics.log_table_verdicts(rows, parts)
 
 
+def log_difference_job(ms: Metastore, raw_log: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    """Why tables fail the check against the status log, one row per such table.
+
+    Tells a table that has only grown since its last report from one whose data was
+    lost, repeated or changed. A cause is NULL where that side of the check passed.
+    """
+    latest = materialize(latest_reported(raw_log))
+    counts = materialize(metrics.row_counts_as_of(latest, lake_rows))
+    checks = metrics.compare_partition_metrics(latest, catalog.catalog_partition_metrics(ms))
+    return log_differences.row_causes(latest, counts, lake_rows).join(
+        log_differences.partition_causes(latest, materialize(checks), ms), "fully_qualified_table_name", "full_outer")
+
+
+def catalog_rebuild_job(spark: SparkSession, listing: DataFrame, out_path: str) -> DataFrame:
+    """Definitions of all tables and partitions that the stored objects imply.
+
+    They are written under ``out_path`` (``tables``, ``partitions``);
+    ``rebuild.rebuilt_metastore`` reads them as metastore relations. A listing that
+    cannot be read, or is empty, stops the job.
+    """
+    repair.ensure_listing_readable(listing)
+    partitions = materialize(rebuild.stored_partitions(listing), "stored-partitions")
+    rebuild.number_definitions(rebuild.rebuilt_tables(partitions), partitions, f"{out_path}/tables", f"{out_path}/partitions")
+    return spark.read.parquet(f"{out_path}/tables").drop("table_id", "database_name", "table_name")
+
+
 def partition_repair_job(spark: SparkSession, ms: Metastore, listing: DataFrame, mode: str = "add",
                          dry_run: bool = True, database: str | None = None,
                          tables: str | list[str] | None = None, manifest: DataFrame | None = None,

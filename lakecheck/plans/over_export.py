@@ -356,6 +356,10 @@ def log_table_check(spark: SparkSession, folder: str) -> DataFrame:
                                 rejects_path=new_work_path(spark, "status-log-rejects"))
 
 
+def log_difference_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.log_difference_job(_ms(spark, folder), _log(spark, folder), _lake(spark, folder))
+
+
 def reconciliation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.reconciliation_summary(_ms(spark, folder), _listing(spark, folder), _log(spark, folder),
                                        _lake(spark, folder))
@@ -461,6 +465,10 @@ def restore_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.restore_catch_up_job(spark, _ms(spark, folder), _ms(spark, folder, "restored"), _listing(spark, folder))
 
 
+def catalog_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.catalog_rebuild_job(spark, _listing(spark, folder), new_work_path(spark, "rebuilt-catalog"))
+
+
 def recovery_acceptance_job(spark: SparkSession, folder: str) -> DataFrame:
     suites = {"storage": storage_catalog_check, "snapshot": snapshot_compare_job, "log": log_table_check}
     return jobs.recovery_acceptance_job(spark, {name: lambda run=run: run(spark, folder) for name, run in suites.items()},

@@ -1,7 +1,7 @@
 """DuckDB SQL that states what queries over an export return, by the query's name in ``over_export``."""
 
-from lakecheck.operators import (batching, catalog, compare, inventory, latency, loads, metrics, recovery, repair,
-                                 snapshot, storage)
+from lakecheck.operators import (batching, catalog, compare, inventory, latency, loads, log_differences, metrics, rebuild,
+                                 recovery, repair, snapshot, storage)
 from lakecheck.plans import jobs
 from lakecheck.sources.metastore import READ_PARTITIONS_SQL
 
@@ -82,5 +82,7 @@ BY_QUERY = {
     "load_health_report": loads.LOAD_HEALTH_SQL,
     "last_consistent_load_job": loads.LAST_CONSISTENT_LOADS_SQL,
     "restore_difference_job": recovery.RESTORE_DIFFERENCES_SQL,
+    "log_difference_job": log_differences.LOG_DIFFERENCES_SQL,
+    "catalog_rebuild_job": rebuild.REBUILT_TABLES_SQL,
     "restore_catch_up_job": recovery.RESTORE_CATCH_UP_SQL,
 }
