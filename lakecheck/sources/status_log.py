@@ -46,8 +46,8 @@ def read_status_log_stream(spark: SparkSession, source, max_files_per_trigger: i
                            file_glob: str | None = None) -> DataFrame:
     """The status log as a stream, starting from the earliest record.
 
-    A file source watches a folder; ``file_glob`` keeps only matching files
-    (for a log exported as one file beside other tables).
+    A file source watches a folder; ``file_glob`` keeps only matching files and
+    folders of files (for a log exported beside other tables).
     """
     if isinstance(source, KafkaSource):
         reader = _kafka_reader(spark.readStream, source)
@@ -56,7 +56,8 @@ def read_status_log_stream(spark: SparkSession, source, max_files_per_trigger: i
         return reader.load().select("topic", "partition", "offset", "timestamp", "key", "value")
     reader = spark.readStream.schema(STATUS_LOG_RECORD)
     if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+        # The empty choice makes any name a pattern; Spark refuses to stream from the plain path of one file.
+        source = f"{source.rstrip('/')}/{file_glob}{{}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

@@ -1,8 +1,10 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from lakecheck.operators import latency, metrics
+from lakecheck.plans import over_export
 from lakecheck.sources.status_log import read_status_log
 from lakecheck.streaming import folds
 
@@ -50,3 +52,19 @@ def test_last_latency_stream_equals_batch(spark, data_dir, scratch):
     streamed = folds.read_latest_state(spark, out)
     batch = latency.last_latency_ranking(latency.step_latency(read_status_log(spark, files)))
     assert _rows(streamed, ["table_key", "latency_sec"]) == _rows(batch, ["table_key", "latency_sec"])
+
+
+def _export_log(data_dir, scratch, parts):
+    """A folder with a status log in one file, or in a folder of several."""
+    files = _split_log(data_dir, scratch, parts)
+    log = os.path.join(scratch, "export", "status_log.parquet")
+    os.makedirs(os.path.dirname(log) if parts == 1 else log)
+    for f in files:
+        os.rename(f, log if parts == 1 else os.path.join(log, os.path.basename(f)))
+    return os.path.dirname(log)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_last_latency_stream_reads_one_or_many_files(spark, data_dir, scratch, parts):
+    folder, cols = _export_log(data_dir, scratch, parts), ["table_key", "latency_sec"]
+    assert _rows(over_export.last_latency_stream(spark, folder), cols) == _rows(over_export.last_latency_ranking(spark, folder), cols)
