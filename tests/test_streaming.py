@@ -68,3 +68,9 @@ def _export_log(data_dir, scratch, parts):
 def test_last_latency_stream_reads_one_or_many_files(spark, data_dir, scratch, parts):
     folder, cols = _export_log(data_dir, scratch, parts), ["table_key", "latency_sec"]
     assert _rows(over_export.last_latency_stream(spark, folder), cols) == _rows(over_export.last_latency_ranking(spark, folder), cols)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_latest_metrics_stream_reads_one_or_many_files(spark, data_dir, scratch, parts):
+    folder, cols = _export_log(data_dir, scratch, parts), list(metrics.METRIC_COLUMNS)
+    assert _rows(over_export.latest_metrics_stream(spark, folder), cols) == _rows(over_export.latest_metrics(spark, folder), cols)
