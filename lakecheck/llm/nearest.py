@@ -14,6 +14,8 @@ from lakecheck.session import materialize
 #: Histogram cells per refinement.
 BINS = 2048
 TILE = 64
+#: Queries are sent whole to every task up to this many bytes of vectors; more are shuffled to the candidates.
+SENT_BYTES = 32 << 20
 
 
 def usable_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -40,7 +42,7 @@ def _scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 1024.0,
-          chunk_rows: int = 8192, block_rows: int = 2048) -> DataFrame:
+          chunk_rows: int = 8192, block_rows: int = 2048, sent_bytes: int = SENT_BYTES) -> DataFrame:
     """The ``k`` best-scoring vectors of each query: ``query_id``, ``rank``, ``id``, ``score``.
 
     Both inputs have ``id`` and ``vector`` (see ``usable_vectors``). A score is the
@@ -67,7 +69,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
                        .alias("chunk"), F.struct("id", "vector").alias("row"))
         .groupBy("width", "chunk").agg(F.collect_list("row").alias("candidates")), "candidates")
     asked = materialize(queries.groupBy("id").agg(F.min("vector").alias("vector")), "queries")
-    blocks = max(1, math.ceil(asked.count() / block_rows))
+    size = asked.agg(F.count(F.lit(1)).alias("n"), (8 * F.sum(F.size("vector"))).alias("bytes")).first()
+    blocks = max(1, math.ceil(size["n"] / block_rows))
     reach = min(int(math.sqrt(facts["norm"] * asked_norm) * (1 + 1e-9)) + 1, (1 << 62) - 1)  # no product is larger
     state = asked.select("id", F.lit(-reach).cast("long").alias("low"))
     width = max(1, math.ceil((2 * reach + 1) / BINS))
@@ -78,7 +81,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
                    .select(F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
                            F.struct("id", "vector", "low").alias("row"))
                    .groupBy("width", "block").agg(F.collect_list("row").alias("asked")))
-        spread = grouped.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+        if size["bytes"] <= sent_bytes:
+            pairs = packed.join(F.broadcast(grouped), "width")
+        else:
+            # A copy of the queries for each chunk: Spark takes it for as small as one and would broadcast it.
+            spread = grouped.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+            pairs = spread.hint("merge").join(packed, ["width", "chunk"])
 
         def run(batches):
             for batch in batches:
@@ -92,7 +100,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float = 10
                         open_ = (score >= low[part, None]) & (ids[None, :] != own[part, None])
                         yield from work(own[part], ids, score, open_, low[part])
 
-        return spread.join(packed, ["width", "chunk"]).select("asked", "candidates").mapInArrow(run, fields)
+        return pairs.select("asked", "candidates").mapInArrow(run, fields)
 
     while True:
         cell_width = width

@@ -89,6 +89,20 @@ def test_top_k_breaks_ties_by_id(spark):
     assert nearest.top_k(table.where("id < 0"), table).isEmpty()
 
 
+def test_copies_of_the_queries_are_never_broadcast(spark, capsys):
+    draw = np.random.default_rng(2)
+    table = spark.createDataFrame([(i, draw.random(4).tolist()) for i in range(300)], "id long, vector array<double>")
+    answers = []
+    for options in ({}, {"sent_bytes": 0}):
+        found = nearest.top_k(table, table.where("id % 10 = 0"), k=3, chunk_rows=40, block_rows=7, **options)
+        answers.append(sorted(map(tuple, found.collect())))
+        capsys.readouterr()
+        found.explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "chunk" in line]
+        assert not any("Broadcast" in line for line in joins)
+    assert len(answers[0]) == 90 and answers[0] == answers[1]
+
+
 def test_similar_lines_go_and_the_first_stays(spark, empty):
     texts = ["a b c d e f g h i j\nOnly here", "A B C D E F G H I K\n\nonly  HERE now", "a b c d e f g h i j x", None, ""]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0])], "doc_id long, text string")
