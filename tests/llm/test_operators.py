@@ -225,6 +225,31 @@ def test_components_match_all_pairs(documents, empty, rows, width, percent):
     assert near_duplicates.near_duplicates(empty).isEmpty()
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_sets_that_reach_the_threshold_share_a_key(percent):
+    draw = np.random.default_rng(percent)
+    for n in [*range(2, 60), *range(60, 900, 7)]:
+        pool = np.unique(draw.integers(0, 1 << 63, 3 * n, dtype=np.uint64))
+        draw.shuffle(pool)
+        common = int(draw.integers(-(-n * percent // 100), n + 1))
+        own = int(draw.integers(0, n - common + 1))
+        # As different as the threshold allows: ``own`` shingles on one side, the rest on the other.
+        other = common * 100 // percent - common - own
+        if other < 0 or own + other == 0:
+            continue
+        a, b = np.sort(pool[:common + own]), np.sort(np.concatenate([pool[:common], pool[common + own:common + own + other]]))
+        assert len(np.intersect1d(near_duplicates.part_keys(a, percent), near_duplicates.part_keys(b, percent)))
+
+
+def test_a_group_of_near_copies_is_joined_by_few_pairs(spark):
+    draw = np.random.default_rng(3)
+    rows = [(7, i, 200, i, [int(draw.integers(0, 4))] + [5] * 7) for i in range(400)]
+    table = spark.createDataFrame(rows, "key long, id long, n long, label long, bits array<long>")
+    found = near_duplicates.search_trees(table, 90, True)
+    assert found.count() == 399 and near_duplicates.components(found).where("component = 0").count() == 399
+    assert near_duplicates.search_trees(table, 90, False).count() == 400 * 399 // 2
+
+
 def test_private_data_is_found_and_clean_text_left_alone(spark):
     texts = ["é write a.b@c.org or 10.0.0.255, not 10.0.0.256", "pay 4111 1111 1111 1111 now, +1 (017) 555-7713",
              'token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" ok', "version 2.0 of 1999 costs 3,000", None, "a@b"]
