@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -24,6 +24,16 @@ def parse_fields(fields: str) -> StructType:
     return _parse_datatype_string(fields)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark send rows to Python a few MB at a time, unless the session has a size of its own.
+
+    Each task holds its batch outside the heap, several times over; by default one may have 64 MB.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, str(2 * BYTES_AT_ONCE))
+
+
 def add_text_columns(df: DataFrame, text_column: str, fields: str,
                      start: Callable[[], Callable[[list[bytes]], list]]) -> DataFrame:
     """``df`` with the columns ``fields`` computed from the whole text of each row.
@@ -32,6 +42,7 @@ def add_text_columns(df: DataFrame, text_column: str, fields: str,
     UTF-8 texts (empty for NULL) into one list or array per new column. A column
     of ``df`` that has the name of a new one is replaced; all others pass through.
     """
+    limit_batches(df.sparkSession)
     added = parse_fields(fields)
     new = {f.name.lower() for f in added.fields}
     kept = [c for c in df.columns if c.lower() not in new]

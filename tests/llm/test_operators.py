@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def test_languages_are_told_apart(documents, empty, rows):
     assert languages.identify_languages(documents, nothing).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    long = spark.range(0, 400, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 10_000).alias("text"))
+    languages.identify_languages(long, languages.LanguageModel([], np.zeros((0, languages.DIMENSIONS)), {}))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    assert long.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 8 << 20
+
+
 def test_documents_stay_where_no_language_is_known(spark, documents, rows):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, unlabelled, "").collect()
