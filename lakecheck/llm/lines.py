@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecheck.session import WorkTables, materialize
@@ -89,13 +89,16 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def settling_pairs(firsts: DataFrame, percent: int) -> DataFrame:
-    """Each set (``later``) with the ``earlier`` ones that are the first to have one of its ``rare`` words, eight at most.
+    """Each set (``later``) with the ``earlier`` ones that are the first to have one of its rare words, eight at most.
 
     In a group of near copies that settles nearly all, with a few pairs a set.
     """
-    rare = firsts.select(F.struct("first", "id", "n", "bits", "more_bits").alias("own"), F.explode("rare").alias("word"))
-    heads = rare.groupBy("word").agg(F.min("own").alias("head"))
-    return (rare.join(heads, "word").where((F.col("head.first") < F.col("own.first")) & may_match("own", "head", percent))
+    # The count behind the rarity class is over 2, so other lines may have the word.
+    met = F.slice(F.filter("prefix", lambda w: F.shiftright(w, 56) > 3), 1, 8)
+    rare = firsts.select(F.struct("first", "id", "n", "bits", "more_bits").alias("own"), F.explode(met).alias("word"))
+    # A window deals the words once; a join with the first of each would do so twice.
+    return (rare.withColumn("head", F.min("own").over(Window.partitionBy("word")))
+            .where((F.col("head.first") < F.col("own.first")) & may_match("own", "head", percent))
             .select(F.col("own.id").alias("later"), F.col("head.id").alias("earlier")).distinct())
 
 
@@ -119,16 +122,18 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
     # A test of the line itself: one of its word set would build that set twice.
     words = lines.where(F.btrim("words", F.lit(" \t\x0b\x0c\r")) != "").withColumn("words", word_set(F.col("words"), classes))
     n = F.size("words").cast("long")
-    known = work.materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
+    full_lines = WorkTables(documents.sparkSession)
+    known = full_lines.materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
                                      parity_bits(F.col("words"), 1).alias("more_bits"),
                                      F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
-    # The count behind the rarity class is over 2, so other lines may have the word.
-    met = F.slice(F.filter("prefix", lambda w: F.shiftright(w, 56) > 3), 1, 8)
-    firsts = work.materialize(known.select("id", place.alias("first"), F.struct("n", "bits", "more_bits", met.alias("rare")).alias("set"))
+    firsts = work.materialize(known.select("id", place.alias("first"), F.struct("n", "bits", "more_bits", "prefix").alias("set"))
                               .groupBy("id").agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("times"), F.first("set").alias("set"))
                               .select("id", "first", "times", "set.*"), "firsts")
+    # From here on, the sets are read from their first lines alone.
+    known = work.materialize(known.select("id", "doc_id", "row", "line"), "places")
+    full_lines.remove()
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The later sets of pairs whose full word sets, fetched from the texts, reach the threshold."""
@@ -144,8 +149,8 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
 
     settled = verified(work.materialize(settling_pairs(firsts, percent), "line-pairs"))
     # Sets that are settled only meet those that are not, which may still need an earlier one.
-    sets = (known.groupBy("id").agg(F.first(F.struct("n", "bits", "more_bits", "prefix")).alias("set")).select("id", "set.*")
-            .join(settled.select(F.col("later").alias("id"), F.lit(0).alias("open")), "id", "left").withColumn("open", F.coalesce("open", F.lit(1))))
+    sets = (firsts.select("id", "n", "bits", "more_bits", "prefix")
+            .join(small_broadcast(settled).select(F.col("later").alias("id"), F.lit(0).alias("open")), "id", "left").withColumn("open", F.coalesce("open", F.lit(1))))
     side = lambda name: firsts.select(F.col("id").alias(name), F.col("first").alias(f"{name}_first"))
     met = similar_sets(sets, percent).join(side("a"), "a").join(side("b"), "b")
     swap = F.col("a_first") < F.col("b_first")
