@@ -28,27 +28,24 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), " ")
 
 
-def rarity_classes(documents: DataFrame, text_column: str = "text") -> Column:
-    """A constant with a byte for each cell of word hashes: the doubled binary logarithm of its words' count.
+def rarity_classes(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """One row with ``classes``: for each cell of word hashes the doubled binary logarithm of its words' count, in the top byte.
 
-    Counts cover all texts; the table has the same size for any number of words.
+    Counts cover all texts; the array has the same size for any number of words.
     """
     cell = F.xxhash64("word").bitwiseAND(CELLS - 1)
     # Spark adds a filter on the size of what explode() reads, which would split each text twice; not so here.
     counts = (documents.select(F.explode_outer(words_of(F.col(text_column))).alias("word")).where("word <> ''")
               .groupBy(cell.alias("id")).agg(F.count(F.lit(1)).alias("n")))
-    level = F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1))
-    levels = documents.sparkSession.range(CELLS).join(counts, "id", "left").select(F.struct("id", level.cast("string").alias("level")).alias("x"))
-    text = levels.agg(F.array_join(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["level"]), ",")).first()[0]
-    return F.lit(bytes(map(int, text.split(","))))
+    level = F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)).cast("long")
+    levels = documents.sparkSession.range(CELLS).join(counts, "id", "left").select(F.struct("id", F.shiftleft(level, 56).alias("level")).alias("x"))
+    return levels.agg(F.sort_array(F.collect_list("x"))["level"].alias("classes"))
 
 
 def word_set(line: Column, classes: Column) -> Column:
     """The distinct words of a line as sorted 63-bit keys: rarity class first, then the word's hash."""
-    rarity = lambda h: F.ascii(F.substring(classes, h.bitwiseAND(CELLS - 1).cast("int") + 1, F.lit(1)).cast("string")).cast("long")
     hashes = F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w))
-    keys = F.transform(hashes, lambda h: F.shiftleft(rarity(h), 56)
-                       .bitwiseOR(F.shiftrightunsigned(h, 8)))
+    keys = F.transform(hashes, lambda h: F.get(classes, h.bitwiseAND(CELLS - 1)).bitwiseOR(F.shiftrightunsigned(h, 8)))
     return F.sort_array(F.array_distinct(keys))
 
 
@@ -116,11 +113,14 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
     all documents hold costs one set. Words are told apart by 56-bit hashes.
     """
     documents, work = documents.drop("n_removed"), WorkTables(documents.sparkSession)
-    classes = rarity_classes(documents, text_column)
+    # Tasks get the array as the result of a subquery; as a constant, it would be spelled out in every plan the driver keeps.
+    rarity = work.materialize(rarity_classes(documents, text_column), "rarity")
+    classes = F.col("classes")
     row = F.xxhash64("doc_id", text_column).alias("row")
     lines = documents.select("doc_id", row, F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "words"))
     # A test of the line itself: one of its word set would build that set twice.
-    words = lines.where(F.btrim("words", F.lit(" \t\x0b\x0c\r")) != "").withColumn("words", word_set(F.col("words"), classes))
+    words = (lines.where(F.btrim("words", F.lit(" \t\x0b\x0c\r")) != "").select("*", rarity.scalar().alias("classes"))
+             .select("doc_id", "row", "line", word_set(F.col("words"), classes).alias("words")))
     n = F.size("words").cast("long")
     full_lines = WorkTables(documents.sparkSession)
     known = full_lines.materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
@@ -140,7 +140,8 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
         asked = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
         wanted = small_broadcast(work.materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
         full = work.materialize(documents.select(row, text_column).join(wanted, "row")
-                                .select("id", word_set(F.get(F.split(F.col(text_column), "\n"), F.col("line")), classes).alias("words"))
+                                .select("id", F.get(F.split(F.col(text_column), "\n"), F.col("line")).alias("words"), rarity.scalar().alias("classes"))
+                                .select("id", word_set(F.col("words"), classes).alias("words"))
                                 .dropDuplicates(["id"]), "word-sets")
         common = F.size(F.array_intersect("x", "y"))
         return work.materialize(pairs.join(full.select(F.col("id").alias("later"), F.col("words").alias("x")), "later")

@@ -124,6 +124,36 @@ def test_similar_lines_go_and_the_first_stays(spark, empty):
     assert lines.remove_similar_lines(empty).isEmpty()
 
 
+def test_plans_of_the_line_search_stay_short(spark):
+    """The driver keeps the text of each plan, so a table of word frequencies must not be spelled out there."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest():
+        found = store.executionsList(max(0, store.executionsCount() - 50), 50)
+        return [found.apply(i) for i in range(found.size())]
+
+    before = max((x.executionId() for x in latest()), default=-1)
+    lines.remove_similar_lines(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f\ng h")], "doc_id long, text string")).collect()
+    sizes = [len(x.physicalPlanDescription()) for x in latest() if x.executionId() > before]
+    assert sizes and max(sizes) < 100_000
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_parity_bits_never_part_similar_lines(spark, percent):
+    draw = random.Random(percent)
+    words = [f"w{i}" for i in range(400)]
+    texts = []
+    for n in (5, 20, 45, 62, 64, 66, 150):
+        first = draw.sample(words, n)
+        texts += [" ".join(first), *(" ".join(first[k:] + draw.sample(words, k)) for k in (1, n // 12, n // 9, n // 7, n // 4))]
+    kept, sets = [], [set(t.split()) for t in texts]
+    for i, x in enumerate(sets):
+        if not any(100 * len(x & y) >= percent * len(x | y) for y in sets[:i]):
+            kept.append(i)
+    found = lines.remove_similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), percent)
+    assert sorted(r.doc_id for r in found.where("n_removed = 0").collect()) == kept
+
+
 def test_base_scores_match_a_plain_count(spark, documents, rows):
     from pyspark.sql import functions as F
 
