@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
+from itertools import groupby
 
 import numpy as np
 import sentencepiece
@@ -188,11 +190,19 @@ def decode_ids(vocabulary: Vocabulary, ids: bytes) -> bytes:
     return text[1:] if text[:1] == b" " else text
 
 
+def once_per_run(work: Callable[[list[bytes]], list], texts: list[bytes]) -> list:
+    """The columns that ``work`` returns for ``texts``, computed once for equal texts that follow each other."""
+    runs = [(text, len(list(same))) for text, same in groupby(texts)]
+    columns = work([text for text, _ in runs])
+    return [[x for x, (_, times) in zip(column, runs) for _ in range(times)] for column in columns]
+
+
 def encode_texts(documents: DataFrame, model_file: str, text_column: str = "text") -> DataFrame:
     """``documents`` with ``ids`` (binary: little-endian unsigned 32-bit, begin and end included) and ``decoded``.
 
     Whole texts are encoded; NULL and empty ones have only the begin and end ids
     and decode to an empty text. Existing columns of these names are replaced.
+    Rows with equal texts that follow each other, as copies in a mix do, are encoded once.
     """
     vocabulary = Vocabulary(model_file)
 
@@ -203,7 +213,7 @@ def encode_texts(documents: DataFrame, model_file: str, text_column: str = "text
             ids = encoder(texts)
             return [ids, [decode_ids(vocabulary, x).decode("utf-8", "replace") for x in ids]]
 
-        return work
+        return lambda texts: once_per_run(work, texts)
 
     return add_text_columns(documents, text_column, "ids binary, decoded string", start)
 

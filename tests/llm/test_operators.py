@@ -238,6 +238,15 @@ def test_pieces_equal_the_library(documents, rows):
         assert np.frombuffer(encoder([text.encode()])[0], "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
 
 
+def test_copies_in_a_row_are_encoded_once():
+    asked = []
+    work = lambda texts: [asked.extend(texts) or [t.upper() for t in texts], [len(t) for t in texts]]
+    assert pieces.once_per_run(work, [b"a", b"a", b"", b"bc", b"bc", b"bc", b"a"]) == [
+        [b"A", b"A", b"", b"BC", b"BC", b"BC", b"A"], [1, 1, 0, 2, 2, 2, 1]]
+    assert asked == [b"a", b"", b"bc", b"a"]
+    assert pieces.once_per_run(work, []) == [[], []]
+
+
 def test_quality_keeps_clean_texts(spark, documents):
     noise = spark.createDataFrame([(500 + i, " ".join(f"q{i * j % 97}%%% z{j}###" for j in range(80))) for i in range(9)],
                                   "doc_id long, text string")
