@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,21 @@ def small_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
+def with_plain_spaces(text: Column) -> Column:
+    """A text with tabs and the like turned into spaces; line feeds stay.
+
+    Most texts have none, and looking for them takes a fraction of a replacement's time.
+    """
+    others = "\t\x0b\x0c\r"
+    replaced = reduce(lambda x, space: F.replace(x, F.lit(space), F.lit(" ")), others, text)
+    return F.when(reduce(Column.__or__, [F.contains(text, F.lit(space)) for space in others]), replaced).otherwise(text)
+
+
 def words_of(text: Column) -> Column:
-    """Lower-case words between spaces, tabs and line ends; may hold empty ones.
+    """Lower-case words between plain spaces; may hold empty ones.
 
     Splitting at one fixed character takes a fraction of a pattern search's time.
     """
-    for space in "\t\n\x0b\x0c\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
     return F.split(F.lower(text), " ")
 
 
@@ -32,27 +42,39 @@ def rarity_classes(documents: DataFrame, text_column: str = "text") -> DataFrame
     """One row with ``classes``: for each cell of word hashes the doubled binary logarithm of its words' count, in the top byte.
 
     Counts cover all texts; the array has the same size for any number of words.
+    ``middle`` is the class that parts the words of all texts in halves, rare and common ones.
     """
     cell = F.xxhash64("word").bitwiseAND(CELLS - 1)
     # Spark adds a filter on the size of what explode() reads, which would split each text twice; not so here.
-    counts = (documents.select(F.explode_outer(words_of(F.col(text_column))).alias("word")).where("word <> ''")
+    counts = (documents.select(F.explode_outer(words_of(F.replace(with_plain_spaces(F.col(text_column)), F.lit("\n"), F.lit(" ")))).alias("word")).where("word <> ''")
               .groupBy(cell.alias("id")).agg(F.count(F.lit(1)).alias("n")))
     level = F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)).cast("long")
-    levels = documents.sparkSession.range(CELLS).join(counts, "id", "left").select(F.struct("id", F.shiftleft(level, 56).alias("level")).alias("x"))
-    return levels.agg(F.sort_array(F.collect_list("x"))["level"].alias("classes"))
+    levels = documents.sparkSession.range(CELLS).join(counts, "id", "left").select(
+        F.struct("id", F.shiftleft(level, 56).alias("level")).alias("x"), level.alias("level"), F.coalesce("n", F.lit(0)).alias("n"))
+    return levels.agg(F.sort_array(F.collect_list("x"))["level"].alias("classes"), F.percentile("level", 0.5, F.col("n")).cast("long").alias("middle"))
+
+
+def word_hashes(line: Column) -> Column:
+    """The hashes of a line's distinct words."""
+    return F.array_distinct(F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w)))
 
 
 def word_set(line: Column, classes: Column) -> Column:
     """The distinct words of a line as sorted 63-bit keys: rarity class first, then the word's hash."""
-    hashes = F.transform(F.array_remove(words_of(line), ""), lambda w: F.xxhash64(w))
-    keys = F.transform(hashes, lambda h: F.get(classes, h.bitwiseAND(CELLS - 1)).bitwiseOR(F.shiftrightunsigned(h, 8)))
-    return F.sort_array(F.array_distinct(keys))
+    # Every cell has a class. Spark sorts numbers several times faster if it knows that none is NULL.
+    level = lambda h: F.coalesce(F.get(classes, h.bitwiseAND(CELLS - 1)), F.lit(0))
+    return F.sort_array(F.transform(word_hashes(line), lambda h: level(h).bitwiseOR(F.shiftrightunsigned(h, 8))))
+
+
+def n_below(words: Column, key: int) -> Column:
+    """How many of the sorted ``words`` come before ``key``; no function with a lambda, which takes far longer."""
+    key = F.lit(key).cast("long")
+    return F.array_position(F.sort_array(F.array_append(words, key)), key).cast("int") - 1
 
 
-def parity_bits(words: Column, half: int) -> Column:
-    """64 bits, each the parity of the number of words that hash to it; every word counts in one of two halves."""
-    own = F.filter(words, lambda w: w.bitwiseAND(64) == 64 * half)
-    return F.aggregate(own, F.lit(0).cast("long"), lambda x, w: x.bitwiseXOR(F.call_function(
+def parity_bits(words: Column) -> Column:
+    """64 bits, each the parity of the number of words that hash to it."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda x, w: x.bitwiseXOR(F.call_function(
         "shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
 
 
@@ -115,16 +137,18 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
     documents, work = documents.drop("n_removed"), WorkTables(documents.sparkSession)
     # Tasks get the array as the result of a subquery; as a constant, it would be spelled out in every plan the driver keeps.
     rarity = work.materialize(rarity_classes(documents, text_column), "rarity")
+    middle = (rarity.select("middle").first()[0] or 0) << 56
     classes = F.col("classes")
     row = F.xxhash64("doc_id", text_column).alias("row")
-    lines = documents.select("doc_id", row, F.posexplode(F.split(F.col(text_column), "\n")).alias("line", "words"))
+    lines = documents.select("doc_id", row, F.posexplode(F.split(with_plain_spaces(F.col(text_column)), "\n")).alias("line", "words"))
     # A test of the line itself: one of its word set would build that set twice.
-    words = (lines.where(F.btrim("words", F.lit(" \t\x0b\x0c\r")) != "").select("*", rarity.scalar().alias("classes"))
-             .select("doc_id", "row", "line", word_set(F.col("words"), classes).alias("words")))
+    words = (lines.where(F.trim("words") != "").select("*", rarity.select("classes").scalar().alias("classes"))
+             .select("doc_id", "row", "line", word_set(F.col("words"), classes).alias("words"))
+             .withColumn("rare", n_below(F.col("words"), middle)))
     n = F.size("words").cast("long")
     full_lines = WorkTables(documents.sparkSession)
-    known = full_lines.materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.col("words"), 0).alias("bits"),
-                                     parity_bits(F.col("words"), 1).alias("more_bits"),
+    known = full_lines.materialize(words.select("doc_id", "row", "line", F.xxhash64("words").alias("id"), n.alias("n"), parity_bits(F.slice("words", 1, F.col("rare"))).alias("bits"),
+                                     parity_bits(F.slice("words", F.col("rare") + 1, F.size("words"))).alias("more_bits"),
                                      F.slice("words", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
                                      .alias("prefix")), "lines")
     place = F.struct("doc_id", "row", "line")
@@ -140,8 +164,8 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80, text_column: s
         asked = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
         wanted = small_broadcast(work.materialize(firsts.join(asked, "id").select("id", "first.row", "first.line"), "wanted"))
         full = work.materialize(documents.select(row, text_column).join(wanted, "row")
-                                .select("id", F.get(F.split(F.col(text_column), "\n"), F.col("line")).alias("words"), rarity.scalar().alias("classes"))
-                                .select("id", word_set(F.col("words"), classes).alias("words"))
+                                .select("id", F.get(F.split(with_plain_spaces(F.col(text_column)), "\n"), F.col("line")).alias("words"))
+                                .select("id", word_hashes(F.col("words")).alias("words"))
                                 .dropDuplicates(["id"]), "word-sets")
         common = F.size(F.array_intersect("x", "y"))
         return work.materialize(pairs.join(full.select(F.col("id").alias("later"), F.col("words").alias("x")), "later")

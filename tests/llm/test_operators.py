@@ -124,6 +124,19 @@ def test_similar_lines_go_and_the_first_stays(spark, empty):
     assert lines.remove_similar_lines(empty).isEmpty()
 
 
+def test_word_sets_are_known_to_hold_no_null(spark):
+    """Spark sorts numbers several times faster if their type says that none is NULL."""
+    found = spark.range(1).select(lines.word_set(F.lit("b a  B"), F.array(F.lit(0).cast("long"))).alias("words"))
+    assert not found.schema["words"].dataType.containsNull
+    assert len(found.first().words) == 2
+
+
+def test_all_kinds_of_space_part_the_words_of_a_line(spark):
+    texts = ["a b c d e\n\t\r", "a\tb\x0bc\x0cd e\r\nx\ty", "X Y\r\nz"]
+    found = lines.remove_similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in found] == [(texts[0], 0), ("x\ty", 1), ("z", 1)]
+
+
 def test_plans_of_the_line_search_stay_short(spark):
     """The driver keeps the text of each plan, so a table of word frequencies must not be spelled out there."""
     store = spark._jsparkSession.sharedState().statusStore()
