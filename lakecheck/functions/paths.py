orphan_objects: leave out objects in table folders before shuffling

Symptom: The search for orphaned objects got slower faster than the listing grew.
Evidence: Every object was copied once per location depth and every key was shuffled. Above 200,000 locations the copies were shuffled too: ten times the rows (8.6 million objects) took 2,483 MB of shuffle instead of 44.
Fix: Drop objects and partition locations that lie in a table's folder by anti-joins while they are read. Only the rest is compared with every location.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 548 -> 256 s, shuffle 2.53 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 707 -> 139 MB; at 6 GB of input CPU 1836 -> 502 s, shuffle 15.81 -> 0.31 GB, spill 0.43 -> 0.00 GB, read 1.45 -> 1.57 GB, longest task 34 -> 6 s, peak JVM execution memory of a task 1760 -> 152 MB; with hot keys, at 1 GB of input CPU 512 -> 270 s, shuffle 2.53 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 707 -> 139 MB.

@@ -26,6 +26,11 @@ def prefix_depth(prefix: Column) -> Column:
     return F.size(F.split(prefix, "/", -1))
 
 
+def prefix_at(key: Column, depth: int) -> Column:
+    """The first ``depth`` segments of a key, or NULL when no segment follows them."""
+    return F.nullif(F.substring_index(key, "/", depth), key)
+
+
 def key_segments(key: Column) -> Column:
     return F.split(key, "/", -1)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lakecheck.functions.hashing import names_fingerprint
 from lakecheck.functions.paths import (candidate_prefixes, is_hidden, key_segments,
                                        location_bucket, location_prefix, partition_name,
-                                       prefix_depth, segments_after, top_prefix)
+                                       prefix_at, prefix_depth, segments_after, top_prefix)
+from lakecheck.session import materialize
 from lakecheck.sources.metastore import Metastore
 from lakecheck.operators.inventory import inventory_with_ids
 
@@ -57,6 +58,17 @@ class LocationIndex:
     def cut(self, listing: DataFrame, outer: bool = False) -> DataFrame:
         return cut_keys(listing, self.depths, outer)
 
+    def outside(self, rows: DataFrame, path: str) -> DataFrame:
+        """The rows whose ``path`` lies below none of the locations, by one anti-join
+        per depth: no row is copied, and few locations need no shuffle of the rows."""
+        for depth in self.depths:
+            level = self.locs.where(F.col("depth") == depth).select(
+                F.col("bucket").alias("_bucket"), F.col("prefix").alias("_prefix"))
+            rows = rows.join(F.broadcast(level) if self.broadcast else level,
+                             (F.col("bucket") == F.col("_bucket"))
+                             & (prefix_at(F.col(path), depth) == F.col("_prefix")), "left_anti")
+        return rows
+
 
 def with_place(df: DataFrame, column: str) -> DataFrame:
     """``df`` with ``bucket``, ``prefix`` and ``depth`` of a location column; rows without a readable location go."""
@@ -169,11 +181,17 @@ def approx_storage_partition_counts(inventory: DataFrame, listing: DataFrame,
 
 
 def orphan_objects(ms: Metastore, listing: DataFrame) -> DataFrame:
-    """Objects no descriptor location covers (tables and partitions), per top two key levels."""
-    index = LocationIndex(ms.sds, "LOCATION")
+    """Objects no descriptor location covers (tables and partitions), per top two key levels.
+
+    Most objects and partitions lie in the folder of a table, and tables are few. So what
+    lies there is left out where it is read; only the rest is compared with every location.
+    """
+    of_tables = ms.sds.join(ms.tbls.select("SD_ID"), "SD_ID", "left_semi").select("LOCATION")
+    tables = LocationIndex(materialize(of_tables, "table-locations"), "LOCATION")
+    index = LocationIndex(tables.outside(with_place(ms.sds, "LOCATION"), "prefix"), "LOCATION")
     marks = index.locs.select("bucket", "prefix", F.lit(True).alias("_hit")).distinct()
-    flagged = index.cut(listing, outer=True).join(F.broadcast(marks) if index.broadcast else marks,
-                                                  ["bucket", "prefix"], "left")
+    flagged = index.cut(tables.outside(listing, "key"), outer=True).join(
+        F.broadcast(marks) if index.broadcast else marks, ["bucket", "prefix"], "left")
     per_key = flagged.groupBy("bucket", "key").agg(
         F.max(F.coalesce(F.col("_hit"), F.lit(False))).alias("_covered"),
         F.max("size").alias("size"), F.max("last_modified").alias("last_modified"))

@@ -1,5 +1,6 @@
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakecheck.operators import inventory, storage
@@ -94,6 +95,28 @@ def test_orphan_objects_summarised_by_top_two_levels(spark):
     assert got == {("db/gone", 2, 12), ("top", 1, 11)}
 
 
+@pytest.mark.parametrize("most", [0, 200_000])
+def test_orphan_objects_of_odd_keys_and_places(spark, monkeypatch, most):
+    monkeypatch.setattr(storage, "BROADCAST_MAX_LOCATIONS", most)
+    places = ["s3a://b/db/t1/", "s3://b/db/t1/in/ner", "s3a://c", "hdfs://b/gone", None, "s3a://b/old/p=1", "s3a://b/db/t1/p=1", "s3a://b/old/p=1/q=2"]
+    ms = metastore(spark, tbls=[(i, 1, i, "t", "T", 5) for i in range(5)] + [(9, 1, None, "t", "T", 5)],
+                   sds=list(enumerate(places)))
+    keys = [("b", k) for k in ("db/t1", "db/t1/", "db/t1/p=1/f", "db/t10/f", "DB/t1/f", "old/p=1", "old/p=1/q=2/f", "old/p=2/f",
+                               "gone/f", "/db/t1/f", "db//t1/f", "", "top", None)] + [("c", "/f"), ("c", "f"), ("d", "db/t1/f")]
+    objs = spark.createDataFrame([(b, k, ts(1), size) for b, k in keys for size in (3, None, 3)],
+                                 "bucket string, key string, last_modified timestamp, size long")
+    got = {(r.bucket, r.top_prefix): (r.object_count, r.total_bytes) for r in storage.orphan_objects(ms, objs).collect()}
+    assert got == {(b, k): (1, 3) for b, k in [
+        ("b", "db/t1"), ("b", "db/t10"), ("b", "DB/t1"), ("b", "old/p=1"), ("b", "old/p=2"), ("b", "gone/f"), ("b", "/db"), ("b", "db/"),
+        ("b", ""), ("b", "top"), ("b", None), ("c", "f"), ("d", "db/t1")]}
+
+
+def test_objects_in_table_folders_are_left_out_before_keys_are_cut_and_shuffled(spark):
+    ms = _one_table(spark)
+    plan = storage.orphan_objects(ms, listing(spark, [("bkt", "db/t/f", 1)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.partition("Generate explode")[2].partition("Aggregate")[0]
+
+
 def test_declared_layout_follows_keys_in_order(spark):
     ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, "t", "EXTERNAL_TABLE", 5)],
                    sds=[(1, "s3a://bkt/db/t")], keys=[(1, "m", 1), (1, "y", 0)])
