nested_location_report: add up places and folders by path in one shuffle

Symptom: The report of nested tables shuffled several times what it read and sent every table and partition location to every executor.
Evidence: Folders, places, pairs of nested places and owned bytes were each shuffled by path and joined again; 105 MB of shuffle and 46 MB of broadcast for 863,134 objects.
Fix: Add up places and folders together by path. Join only places that have another path inside, and add up what all places hold in one last step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 736 -> 485 s, shuffle 2.28 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.46 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 210 MB; at 6 GB of input CPU 2663 -> 1381 s, shuffle 15.10 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.84 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 792 -> 499 s, shuffle 2.28 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.46 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 273 -> 210 MB.

@@ -31,6 +31,11 @@ def prefix_at(key: Column, depth: int) -> Column:
     return F.nullif(F.substring_index(key, "/", depth), key)
 
 
+def folder_of(key: Column) -> Column:
+    """The folder that a key lies in, without a last '/'; NULL for keys outside any folder."""
+    return F.when(key.contains("/"), F.substring(key, F.lit(1), F.length(key) - F.length(F.substring_index(key, "/", -1)) - 1))
+
+
 def key_segments(key: Column) -> Column:
     return F.split(key, "/", -1)
 
