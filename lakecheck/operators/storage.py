unseen_data_report: compare folders only at their table's partition depths

Symptom: The report of data that queries never read shuffled three times what it read.
Evidence: Each folder was copied for every depth that any partition in the lake has, and all copies were joined and grouped: 50 of 128 MB. Partition locations were also worked out twice, 22 MB.
Fix: Give each table the depths of its own partitions, mostly one, and cut its folders only there. Keep the partition locations for both uses.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 618 -> 579 s, shuffle 1.55 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 189 MB; at 6 GB of input CPU 1883 -> 1530 s, shuffle 11.06 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.49 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 588 -> 578 s, shuffle 1.55 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 189 MB.

@@ -278,14 +278,15 @@ def unseen_data(ms: Metastore, listing: DataFrame) -> DataFrame:
     Queries read only registered partitions, so this data is paid for and never
     seen. Directory markers and anything below a name that starts with '.' or '_'
     are no data. Objects are added up per folder first, since a location covers all
-    objects of a folder or none.
+    objects of a folder or none. A folder is compared with locations only at the depths
+    that its own table's partitions have, mostly one.
     """
     name = F.concat("NAME", F.lit("."), "TBL_NAME").alias("fully_qualified_table_name")
     tables = with_place(ms.tbls.join(ms.partition_keys.select("TBL_ID"), "TBL_ID", "left_semi")
                         .join(ms.sds.select("SD_ID", "LOCATION"), "SD_ID").join(ms.dbs.select("DB_ID", "NAME"), "DB_ID", "left")
                         .select("TBL_ID", name, "LOCATION"), "LOCATION")
     registered = with_place(ms.partitions.select("TBL_ID", "SD_ID").join(ms.sds.select("SD_ID", "LOCATION"), "SD_ID"), "LOCATION")
-    registered = registered.select("TBL_ID", "bucket", "prefix", "depth").distinct()
+    registered = materialize(registered.select("TBL_ID", "bucket", "prefix", "depth").distinct(), "registered-places")
     file = F.substring_index("key", "/", -1)
     folder = F.expr("left(key, length(key) - length(substring_index(key, '/', -1)))")
     folders = (listing.where((file != "") & ~file.startswith(".") & ~file.startswith("_"))
@@ -293,13 +294,16 @@ def unseen_data(ms: Metastore, listing: DataFrame) -> DataFrame:
                .groupBy("bucket", folder.alias("folder")).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")))
     segments = key_segments(F.col("folder"))
     depths, few = place_depths(tables)
-    side = tables.drop("LOCATION", "depth")
+    partition_depths = registered.groupBy("TBL_ID").agg(F.collect_set("depth").alias("partition_depths"))
+    side = tables.drop("LOCATION", "depth").join(partition_depths, "TBL_ID", "left")
     own = (folders.withColumn("_c", F.explode(candidate_prefixes(segments, depths)))
            .select("bucket", "folder", "n", "bytes", "_c.*").join(F.broadcast(side) if few else side, ["bucket", "prefix"])
            .where(~F.exists(segments_after(segments, F.col("depth")), lambda s: s.startswith(".") | s.startswith("_")))
            .drop("prefix", "depth"))
     covers = registered.select("TBL_ID", "bucket", "prefix", F.lit(True).alias("seen"))
-    marked = (own.withColumn("prefix", F.explode_outer(candidate_prefixes(segments, place_depths(registered)[0])["prefix"]))
+    cuts = F.filter(candidate_prefixes(segments, place_depths(registered)[0]),
+                    lambda cut: F.array_contains("partition_depths", cut["depth"]))
+    marked = (own.withColumn("prefix", F.explode_outer(cuts["prefix"])).drop("partition_depths")
               .join(covers, ["TBL_ID", "bucket", "prefix"], "left")
               .groupBy("TBL_ID", "fully_qualified_table_name", "bucket", "folder", "n", "bytes").agg(F.max("seen").alias("seen")))
     return (marked.groupBy("TBL_ID", "fully_qualified_table_name")

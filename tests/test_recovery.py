@@ -7,7 +7,7 @@ from lakecheck.operators.lake import LakeTable, lake_baseline
 from lakecheck.operators.snapshot import live_snapshot
 from lakecheck.plans import jobs
 from lakecheck.sources.metastore import Metastore
-from tests.lake import listing, metastore
+from tests.lake import listing, metastore, ts
 
 CUTOFF = 100
 DBS = [(1, "sales")]
@@ -50,6 +50,24 @@ def test_unseen_data_is_what_no_registered_partition_covers(spark):
     assert {tuple(r) for r in found} == {(1, "sales.orders", 2, 2, 3), (2, "sales.items", 1, 1, 1)}
 
 
+@pytest.mark.parametrize("most", [0, 200_000])
+def test_unseen_data_of_odd_tables_and_keys(spark, monkeypatch, most):
+    monkeypatch.setattr(storage, "BROADCAST_MAX_LOCATIONS", most)
+    places = ["s3a://b/t", "s3://b/t/", "s3a://b/u", "s3a://b/w", "s3a://b/t/p=1", "s3a://b/t/p=2/q=1", "s3a://b/t/p=2", "s3a://b/w/", "s3a://c/far/p=9", "hdfs://b/u/p=1", None]
+    tables = [(0, 1, 0, "t", "T", 5), (1, 1, 1, "same", "T", 5), (2, 9, 2, "u", "T", 5), (3, 1, 3, "w", "T", 5), (4, 1, 10, "nowhere", "T", 5), (0, 1, 0, "t", "T", 5)]
+    parts = [(i, table, sd, None, 5) for i, (table, sd) in enumerate([(0, 4), (0, 5), (0, 6), (0, 4), (1, 8), (2, 9), (2, None), (3, 7), (None, 4)])]
+    ms = metastore(spark, dbs=[(1, "d")], tbls=tables, sds=list(enumerate(places)), keys=[(i, "p", 0) for i in range(5)], parts=parts)
+    sizes = [("b", "t/p=1/f", 1), ("b", "t/p=2/q=1/f", 2), ("b", "t/p=2/g", None), ("b", "t/p=3/f", 4), ("b", "t/p=3/g", None), ("b", "t/p=10/x/f", 8),
+             ("b", "t/f", 16), ("b", "t/p=1/", 32), ("b", "t/_x/f", 64), ("b", "u/p=1/f", None), ("b", "w/f", 128), ("b", None, 256), ("b", "t", 512)]
+    objects = spark.createDataFrame([(b, k, ts(1), n) for b, k, n in sizes * 2], "bucket string, key string, last_modified timestamp, size long")
+    assert {tuple(r) for r in storage.unseen_data(ms, objects).collect()} == {(0, "d.t", 4, 28, 31), (1, "d.same", 7, 31, 31), (2, None, 1, None, None)}
+
+
+def test_folders_are_compared_at_the_depths_of_their_own_tables_partitions(spark):
+    plan = storage.unseen_data(metastore(spark, **ORIGINAL), listing(spark, STORED))._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Generate" in line and "array_contains(partition_depths" in line for line in plan.splitlines())
+
+
 def test_acceptance_runs_every_suite_and_keeps_failed_verdicts(spark, scratch):
     made = spark.createDataFrame([("t", "count", "1", "2", "COUNT_MISMATCH"), (None, "count", "1", "1", "MATCH"),
                                   ("t", "fingerprint", "", "", "SKIPPED")],
