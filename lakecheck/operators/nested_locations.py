nested_location_report: keep the objects of a folder together

Symptom: Adding up objects by folder took almost as much shuffle as removing their copies.
Evidence: Keys were dealt out by hash, so a folder's objects met only after the next shuffle: 8.6 million objects still made 8.2 million rows there.
Fix: Deal keys out in ranges and take one copy of each object. Most folders are then added up before they are shuffled. The ranges need one more pass over the listing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 736 -> 485 s, shuffle 2.28 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.46 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 210 MB; at 6 GB of input CPU 2663 -> 1381 s, shuffle 15.10 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.84 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 792 -> 499 s, shuffle 2.28 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.46 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 273 -> 210 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecheck.functions.paths import candidate_prefixes, folder_of, key_segments, prefix_at, prefix_depth
-from lakecheck.operators.storage import place_depths, with_place
+from lakecheck.operators.storage import listed_once, place_depths, with_place
 from lakecheck.session import materialize
 
 PLACE = ["bucket", "prefix"]
@@ -24,8 +24,8 @@ def nested_locations(tables: DataFrame, listing: DataFrame) -> DataFrame:
     places themselves. Few places have another path inside. Only these outer places are
     joined to the paths, once per depth that they have.
     """
-    objects = listing.groupBy("bucket", "key").agg(F.max("size").alias("bytes"))
-    folders = objects.select("bucket", folder_of(F.col("key")).alias("prefix"), F.lit(0).alias("tables"), F.lit(1).alias("objects"), "bytes")
+    folders = listed_once(listing).select("bucket", folder_of(F.col("key")).alias("prefix"), F.lit(0).alias("tables"),
+                                          F.lit(1).alias("objects"), F.col("size").alias("bytes"))
     located = with_place(tables, "location").select(*PLACE, F.lit(1).alias("tables"), F.lit(0).alias("objects"), F.lit(0).alias("bytes"))
     paths = (located.unionByName(folders.where("prefix is not null")).groupBy(*PLACE)
              .agg(F.sum("tables").alias("tables"), F.sum("objects").alias("objects"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))

@@ -12,7 +12,7 @@ partial-aggregation work on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecheck.functions.hashing import names_fingerprint
@@ -93,6 +93,17 @@ def cut_keys(listing: DataFrame, depths: list[int], outer: bool = False) -> Data
                     F.col("_c.depth").alias("depth"), F.col("_c.prefix").alias("prefix")))
 
 
+def listed_once(listing: DataFrame) -> DataFrame:
+    """Each object once, with its largest size, in ranges of keys.
+
+    The objects of a folder stay together, so they can be added up where they are.
+    Dealt out by hash, nearly each of them would be shuffled again with its folder.
+    """
+    copies = Window.partitionBy("bucket", "key").orderBy(F.desc("size"))
+    return (listing.select("bucket", "key", "size").repartitionByRange("bucket", "key")
+            .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy"))
+
+
 def objects_by_location(locations: DataFrame, listing: DataFrame) -> DataFrame:
     """Every object paired with each location that contains it (copies once)."""
     index = LocationIndex(locations)

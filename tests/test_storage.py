@@ -117,6 +117,16 @@ def test_objects_in_table_folders_are_left_out_before_keys_are_cut_and_shuffled(
     assert "LeftAnti" in plan.partition("Generate explode")[2].partition("Aggregate")[0]
 
 
+def test_objects_are_listed_once_and_those_of_a_folder_stay_together(spark):
+    keys = [f"t/p={i:02}/{j}" for i in range(20) for j in range(10)] + [None]
+    rows = [("b", k, ts(1), n) for n in (3, None, 5) for k in keys] + [("b", "none", ts(1), None)] * 2
+    objs = spark.createDataFrame(rows, "bucket string, key string, last_modified timestamp, size long").repartition(7)
+    once = storage.listed_once(objs)
+    assert sorted(map(str, once.collect())) == sorted(map(str, objs.groupBy("bucket", "key").agg(F.max("size").alias("size")).collect()))
+    parts = once.rdd.glom().map(lambda part: {r.key[:6] for r in part if r.key}).collect()
+    assert sum(map(len, parts)) <= 21 + len(parts)
+
+
 def test_declared_layout_follows_keys_in_order(spark):
     ms = metastore(spark, dbs=[(1, "db")], tbls=[(1, 1, 1, "t", "EXTERNAL_TABLE", 5)],
                    sds=[(1, "s3a://bkt/db/t")], keys=[(1, "m", 1), (1, "y", 0)])
