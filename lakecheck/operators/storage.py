unseen_data_report: keep the objects of a folder together

Symptom: Adding up objects by folder took a second large shuffle.
Evidence: Keys were dealt out by hash, so 7.9 million objects still made 7.5 million folder rows in the next shuffle.
Fix: Take one copy of each object from ranges of keys, as the report of nested tables does. Most folders are then added up before they are shuffled. The ranges need one more pass over the listing.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 618 -> 579 s, shuffle 1.55 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 189 MB; at 6 GB of input CPU 1883 -> 1530 s, shuffle 11.06 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.49 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 588 -> 578 s, shuffle 1.55 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 189 MB.

@@ -300,8 +300,7 @@ def unseen_data(ms: Metastore, listing: DataFrame) -> DataFrame:
     registered = materialize(registered.select("TBL_ID", "bucket", "prefix", "depth").distinct(), "registered-places")
     file = F.substring_index("key", "/", -1)
     folder = F.expr("left(key, length(key) - length(substring_index(key, '/', -1)))")
-    folders = (listing.where((file != "") & ~file.startswith(".") & ~file.startswith("_"))
-               .groupBy("bucket", "key").agg(F.max("size").alias("size"))
+    folders = (listed_once(listing.where((file != "") & ~file.startswith(".") & ~file.startswith("_")))
                .groupBy("bucket", folder.alias("folder")).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes")))
     segments = key_segments(F.col("folder"))
     depths, few = place_depths(tables)

@@ -68,6 +68,11 @@ def test_folders_are_compared_at_the_depths_of_their_own_tables_partitions(spark
     assert any("Generate" in line and "array_contains(partition_depths" in line for line in plan.splitlines())
 
 
+def test_unseen_data_adds_up_folders_from_ranges_of_keys(spark):
+    plan = storage.unseen_data(metastore(spark, **ORIGINAL), listing(spark, STORED))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(bucket" in plan
+
+
 def test_acceptance_runs_every_suite_and_keeps_failed_verdicts(spark, scratch):
     made = spark.createDataFrame([("t", "count", "1", "2", "COUNT_MISMATCH"), (None, "count", "1", "1", "MATCH"),
                                   ("t", "fingerprint", "", "", "SKIPPED")],
